@@ -11,7 +11,8 @@ from geosluice.plans.sync import DamagedFileError, read_state, sync
 from geosluice.plans.validation import validate_store
 from geosluice.sinks.files import JSON_LINES, PARQUET, FileLayout
 from geosluice.sinks.target import Target
-from geosluice.sources.stores import FolderStore, UploadStore
+from geosluice.sources.folders import FolderStore
+from geosluice.sources.stores import UploadStore
 
 __all__ = [
     "JSON_LINES",

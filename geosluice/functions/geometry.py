@@ -49,7 +49,7 @@ def _collection_members(json: str) -> str:
         child -> named_struct('type', from_json(child, 'type string').type, 'json', child))"""
     return f"""aggregate(
         sequence(1, regexp_count({json}, '[{{]')),
-        array(named_struct('type', '{_OPEN}', 'json', {json})),
+        cast(array(struct('{_OPEN}', {json})) AS array<struct<type: string, json: string>>),
         (members, _) -> flatten(transform(members, member ->
             if(member.type = '{_OPEN}' AND member.json IS NOT NULL,
                concat({marker(_OPEN)}, {children}, {marker(_CLOSE)}),

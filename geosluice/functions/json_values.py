@@ -7,7 +7,7 @@ from geosluice.functions.sql import let
 STRICT_OPTIONS = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 JSON_NULL = "parse_json('null')"
 
-_UNPLAIN_NUMBER = r"\d(?:E|\.0\b)"
+_UNPLAIN_NUMBER = r"\.(?:\d++E|0\b)"
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.E-]*+|[^"\d-]++'
 _ASTRAL = r"[\x{10000}-\x{10FFFF}]"
 _DIGITS_OF_SMALLEST_DOUBLE = 340
@@ -34,7 +34,7 @@ def plain_numbers(json: str) -> str:
     """JSON text written by Spark, with its doubles freed of exponents and of ``.0``."""
     plain = f"format_number(double(token) + 0D, '0.' || repeat('#', {_DIGITS_OF_SMALLEST_DOUBLE}))"
     rewritten = rf"""array_join(transform(regexp_extract_all(json, r'{_TOKEN}', 0),
-        token -> if(token RLIKE r'\A[-\d.]*{_UNPLAIN_NUMBER}', {plain}, token)), '')"""
+        token -> if(token RLIKE r'\A-?\d+{_UNPLAIN_NUMBER}', {plain}, token)), '')"""
     return let("json", json, f"if(json RLIKE r'{_UNPLAIN_NUMBER}', {rewritten}, json)")
 
 
@@ -58,11 +58,10 @@ def canonical_json(value: str) -> str:
     """
     ordered = f"if(json RLIKE r'{_ASTRAL}', {_in_code_point_order('json')}, json)"
     repaired = plain_numbers(_lowercase_escapes(ordered))
-    return let(
-        "json",
-        f"to_json({value}, map('ignoreNullFields', 'false'))",
-        rf"if(json RLIKE r'{_UNPLAIN_NUMBER}|\\u00|{_ASTRAL}', {repaired}, json)",
-    )
+    is_suspect = rf"""json RLIKE r'{_UNPLAIN_NUMBER}' OR contains(json, r'\u00')
+        OR length(json) < octet_length(json) AND json RLIKE r'{_ASTRAL}'"""
+    written = f"to_json({value}, map('ignoreNullFields', 'false'))"
+    return let("json", written, f"if({is_suspect}, {repaired}, json)")
 
 
 def json_kind(value: str) -> str:

@@ -13,13 +13,10 @@ EMPTY_BAG = f"cast(map() AS {BAG_TYPE})"
 
 def sorted_map(names: str, values: str) -> str:
     """A map in name order from two parallel arrays; the last value of a repeated name holds."""
-    last_value = f"element_at({values}, -int(array_position(backwards, name)))"
-    return let(
-        "backwards",
-        f"reverse({names})",
-        "map_from_entries(transform(sort_array(array_distinct(backwards)),"
-        f" name -> struct(name, {last_value})))",
-    )
+    last_values = "transform(ordered, name -> listed[size(listed) - array_position(backwards, name)])"
+    ordered = "sort_array(array_distinct(backwards))"
+    built = let("ordered", ordered, f"map_from_arrays(ordered, {last_values})")
+    return let("backwards", f"reverse({names})", let("listed", values, built))
 
 
 def written_names(json: str) -> str:

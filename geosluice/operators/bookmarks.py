@@ -48,10 +48,10 @@ def build_manifest(entries: DataFrame) -> DataFrame:
 
 
 def saved_bookmarks(entries: DataFrame) -> DataFrame:
-    """The state that raw entries amount to: each key's latest instant, ignoring unusable text."""
+    """The state that raw entries amount to: each key's latest instant, null if none is usable."""
     if isinstance(entries.schema["bookmark"].dataType, StringType):
         entries = entries.selectExpr(*STATE_KEY, f"{parse_instant('bookmark')} AS bookmark")
-    return summarize(entries, STATE_KEY, "max(bookmark) AS bookmark").where("bookmark IS NOT NULL")
+    return summarize(entries, STATE_KEY, "max(bookmark) AS bookmark")
 
 
 def pending_files(manifest: DataFrame, state: DataFrame) -> DataFrame:
@@ -67,7 +67,8 @@ def advance(state: DataFrame, read_files: DataFrame) -> DataFrame:
             read_files.selectExpr(*STATE_KEY, "modified_at AS bookmark"),
         ]
     )
-    return summarize(marks, STATE_KEY, "max(old_bookmark) AS old_bookmark", "max(bookmark) AS bookmark")
+    latest = summarize(marks, STATE_KEY, "max(old_bookmark) AS old_bookmark", "max(bookmark) AS bookmark")
+    return latest.where("bookmark IS NOT NULL")
 
 
 def backlog(manifest: DataFrame, state: DataFrame) -> DataFrame:
@@ -80,10 +81,11 @@ def backlog(manifest: DataFrame, state: DataFrame) -> DataFrame:
             WHEN bookmark IS NULL THEN 'new'
             WHEN {_IS_PENDING} THEN 'changed' ELSE 'unchanged' END AS standing""",
     )
-    stale = state.join(manifest.select(*STATE_KEY).distinct(), list(STATE_KEY), "left_anti")
+    unlisted = state.join(manifest.select(*STATE_KEY).distinct(), list(STATE_KEY), "left_anti")
+    stale = unlisted.selectExpr("dataset", "if(bookmark IS NULL, NULL, 'stale') AS standing")
     to_read = "FILTER (WHERE standing IN ('new', 'changed'))"
     return summarize(
-        union_all([files, stale.selectExpr("dataset", "'stale' AS standing")]),
+        union_all([files, stale]),
         ["dataset"],
         *(
             f"count_if(standing = '{standing}') AS {standing}_files"

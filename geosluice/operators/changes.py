@@ -9,7 +9,7 @@ from geosluice.functions.json_values import json_kind
 from geosluice.functions.properties import canonical_properties
 from geosluice.operators.feed import VERSION, with_features, without_replays
 from geosluice.operators.profiling import KINDS_SEEN
-from geosluice.operators.relational import lookup, summarize, top_row, with_neighbour
+from geosluice.operators.relational import Ordering, lookup, summarize, top_row, with_neighbour
 
 
 def _differences(feed: DataFrame, states: DataFrame, key: str) -> DataFrame:
@@ -19,7 +19,8 @@ def _differences(feed: DataFrame, states: DataFrame, key: str) -> DataFrame:
     pairs them up, and the costly states are computed once.
     """
     versions = feed.select(*VERSION).distinct()
-    linked = with_neighbour(versions, ["source_path"], "modified_at", "modified_at", "next_at", later=True)
+    in_time = Ordering.by_time("modified_at")
+    linked = with_neighbour(versions, ["source_path"], in_time, "modified_at", "next_at", later=True)
     sides = lookup(states, linked, VERSION, "inner").selectExpr(
         "source_path",
         key,
@@ -91,8 +92,8 @@ def validity_history(feed: DataFrame, decimals: int = DEFAULT_DECIMALS) -> DataF
             {geojson_to_wkt("geometry_json", decimals)} AS geometry) AS state""",
     )
     digested = states.selectExpr("*", "unhex(sha2(to_json(state), 256)) AS digest")
-    starts = with_neighbour(digested, feature, "valid_from", "digest", "earlier").where(
-        "earlier IS DISTINCT FROM digest"
-    )
-    stretches = with_neighbour(starts, feature, "valid_from", "valid_from", "valid_to", later=True)
+    in_time = Ordering.by_time("valid_from")
+    compared = with_neighbour(digested, feature, in_time, "digest", "earlier")
+    starts = compared.where("earlier IS DISTINCT FROM digest")
+    stretches = with_neighbour(starts, feature, in_time, "valid_from", "valid_to", later=True)
     return stretches.selectExpr("dataset", "feature_id", "valid_from", "valid_to", "state.*")

@@ -15,11 +15,19 @@ from pyspark.sql import DataFrame
 from geosluice.functions.geometry import in_degrees, make_shape, to_geojson
 from geosluice.functions.properties import property_of, tag_map, without_properties
 from geosluice.functions.sql import identifier, literal
-from geosluice.operators.relational import constant_frame, lookup, summarize, union_all
+from geosluice.operators.relational import constant_frame, lookup, summarize, top_row, union_all
 from geosluice.operators.ways import way_shape, with_points
 from geosluice.sources.osm_xml import ELEMENT_TYPES
 
 IS_LOCATED = f"coalesce({in_degrees('lon', 'lat')}, FALSE)"
+# The last edit of a decoded element. Files write zero or nothing for unknown, as in anonymous edits.
+LAST_EDIT = (
+    "nullif(osm_version, 0) AS osm_version",
+    "nullif(changeset, 0) AS changeset",
+    "timestamp_micros(nullif(edited_micros, 0)) AS edited_at",
+    "nullif(uid, 0) AS uid",
+    "nullif(user_name, '') AS user_name",
+)
 
 
 def distinct_elements(rows: DataFrame, kind: str) -> DataFrame:
@@ -53,6 +61,23 @@ class Extracts:
         )
 
 
+def tables_from_files(elements: DataFrame) -> dict[str, DataFrame]:
+    """Decoded elements as the three tables, by type, with each file's id as its ``extract_id``.
+
+    Of two elements with one id in a file the later holds, so that rows of one id are copies.
+    """
+    members = """transform(members, member -> struct(
+        map('n', 'node', 'w', 'way', 'r', 'relation')[member.type] AS member_type,
+        member.ref AS member_id, member.role AS member_role)) AS members"""
+    tables = {}
+    for kind, specifics in {"node": ["lon", "lat"], "way": ["node_refs"], "relation": [members]}.items():
+        rows = elements.where(f"type = '{kind}'").selectExpr(
+            f"id AS {kind}_id", "file.file_id AS extract_id", *specifics, "tags", *LAST_EDIT, "position"
+        )
+        tables[kind] = top_row(rows, [f"{kind}_id", "extract_id"], ["position"]).drop("position")
+    return tables
+
+
 def element_records(extracts: Extracts, promoted: Sequence[str]) -> DataFrame:
     """All elements in one table, with the ``promoted`` tags as columns and GeoJSON geometry."""
     members = """transform(coalesce(members, array()), member -> struct(member.member_id AS ref,
@@ -148,9 +173,8 @@ def audit_references(extracts: Extracts) -> DataFrame:
 
 def tag_profile(extracts: Extracts) -> DataFrame:
     """Per element type and tag key: how common it is, how varied, and its commonest value."""
-    elements = extracts.stacked("tags").dropDuplicates(["id", "extract_id", "type"])
-    # Each element also emits one entry without a key, which counts the elements of its type.
-    entries = elements.selectExpr("type", f"inline(array_append(map_entries({tag_map('tags')}), NULL))")
+    tagged = extracts.stacked("tags").where("size(tags) > 0").dropDuplicates(["id", "extract_id", "type"])
+    entries = tagged.selectExpr("type", f"explode({tag_map('tags')})")
     values = summarize(entries, ["type", "key AS tag_key", "value"], "count(*) AS uses")
     keys = summarize(
         values,
@@ -160,8 +184,9 @@ def tag_profile(extracts: Extracts) -> DataFrame:
         "min_by(value, struct(-uses, value)) AS top_value",
         "max(uses) AS top_count",
     )
-    totals = summarize(keys, ["type"], "max(element_count) AS total")
-    return keys.where("top_value IS NOT NULL").join(totals.hint("broadcast"), "type").selectExpr(
+    # One row per element type, so there are three at most to broadcast.
+    totals = summarize(extracts.stacked().distinct(), ["type"], "count(*) AS total")
+    return keys.join(totals.hint("broadcast"), "type").selectExpr(
         "type",
         "tag_key",
         "element_count",

@@ -16,11 +16,12 @@ SEPARATOR = "__"
 MAX_COLUMNS = 4_000
 
 
-def flat_values(values: dict[str, str], max_depth: int) -> str:
+def flat_values(values: dict[str, str], max_depth: int, keep_types: bool) -> str:
     """A map from flat column names to scalars, given variants by column name.
 
     Objects are opened ``max_depth`` times. Deeper objects and all arrays become canonical JSON
-    text. If two values get the same name, the one with the smaller text holds.
+    text. Scalars stay variants with ``keep_types`` and otherwise become text too. If two values get
+    the same name, the one with the smaller text holds.
     """
     entries = ", ".join(f"struct({literal(name)} AS key, {v} AS value)" for name, v in values.items())
     opened = f"""aggregate(array_repeat(0, {max_depth}), array({entries}),
@@ -28,18 +29,19 @@ def flat_values(values: dict[str, str], max_depth: int) -> str:
             transform(map_entries({as_members("entry.value")}),
                 member -> struct(entry.key || '{SEPARATOR}' || member.key AS key, member.value)),
             array(entry)))))"""
-    scalars = f"""transform({opened}, entry -> struct(entry.key,
-        if({json_kind("entry.value")} IN ('array', 'object'),
-           cast({as_text("entry.value")} AS variant), entry.value) AS value))"""
     ranks = f"""transform(entries, (entry, place) ->
         struct(is_variant_null(entry.value), {as_text("entry.value")}, place AS place))"""
     smallest_last = f"transform(sort_array({ranks}, FALSE), rank -> entries[rank.place])"
     clash_free = let(
         "entries",
-        scalars,
+        opened,
         f"if(size(array_distinct(entries.key)) = size(entries), entries, {smallest_last})",
     )
-    return let("flat", clash_free, sorted_map("flat.key", "flat.value"))
+    scalar = as_text("value")
+    if keep_types:
+        scalar = f"if({json_kind('value')} IN ('array', 'object'), cast({scalar} AS variant), value)"
+    by_name = let("flat", clash_free, sorted_map("flat.key", "flat.value"))
+    return f"transform_values({by_name}, (_, value) -> {scalar})"
 
 
 def found_names(table: DataFrame, flat: str) -> list[str]:
@@ -50,10 +52,8 @@ def found_names(table: DataFrame, flat: str) -> list[str]:
     return sorted(name for (name,) in names)
 
 
-def spread_columns(
-    flat: str, names: Iterable[str], taken: Iterable[str], keep_types: bool
-) -> list[str]:
-    """One column per name in the map ``flat``, as a JSON scalar or as text.
+def spread_columns(flat: str, names: Iterable[str], taken: Iterable[str]) -> list[str]:
+    """One column per name in the map ``flat``.
 
     Spark and most databases ignore the case of column names, so a name that would clash gets a
     number appended.
@@ -65,8 +65,7 @@ def spread_columns(
             copy += 1
             alias = f"{name}_{copy}"
         used.add(alias.lower())
-        value = property_of(flat, name)
-        columns.append(f"{value if keep_types else as_text(value)} AS {identifier(alias)}")
+        columns.append(f"{property_of(flat, name)} AS {identifier(alias)}")
     return columns
 
 
@@ -91,8 +90,8 @@ def flatten(records: DataFrame, max_depth: int, keep_types: bool = True) -> Data
 
     columns = [f"{value} AS {identifier(name)}" for name, value in fixed.items()]
     if open_values:
-        records = records.selectExpr("*", f"{flat_values(open_values, max_depth)} AS _flat")
-        columns += spread_columns("_flat", found_names(records, "_flat"), fixed, keep_types)
+        records = records.selectExpr("*", f"{flat_values(open_values, max_depth, keep_types)} AS _flat")
+        columns += spread_columns("_flat", found_names(records, "_flat"), fixed)
     flat = records.selectExpr(*columns)
     if "geometry" in fixed:
         flat = flat.withMetadata("geometry", {})

@@ -19,6 +19,7 @@ from geosluice.operators.relational import summarize
 Centres = list[tuple[float, float]]
 
 _HASHED_TOKENS = 1 << 15
+_MODEL_WEIGHTS = 1 << 23
 _CELLS_PER_DEVIATION = 16
 
 
@@ -34,10 +35,12 @@ def train_classifier(examples: DataFrame) -> PipelineModel:
     """A naive Bayes model of ``label`` from ``tokens``, which adds ``predicted`` to such rows.
 
     Training only adds up whole counts, so it takes one pass and does not depend on row order.
+    Tokens are hashed, into fewer buckets when there are many labels, which bounds the model.
     """
     labels = StringIndexer(inputCol="label", outputCol="label_index").fit(examples)
+    buckets = max(min(_HASHED_TOKENS, _MODEL_WEIGHTS // len(labels.labels)), 1)
     stages = [
-        HashingTF(inputCol="tokens", outputCol="counts", numFeatures=_HASHED_TOKENS),
+        HashingTF(inputCol="tokens", outputCol="counts", numFeatures=buckets),
         NaiveBayes(featuresCol="counts", labelCol="label_index", smoothing=0.1, probabilityCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
     ]

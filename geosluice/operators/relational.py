@@ -4,13 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geosluice.functions.sql import identifier, literal
 
-_MINUTE_MICROS = 60_000_000
+
+class Ordering(NamedTuple):
+    """An expression to sort by, and a coarser one that cuts that order into consecutive spans."""
+
+    rank: str
+    span: str
+
+    @classmethod
+    def by_time(cls, instant: str) -> Ordering:
+        """In order of time, with a span per minute."""
+        return cls(instant, f"unix_seconds({instant}) div 60")
 
 
 def constant_frame(spark: SparkSession, columns: str, rows: Iterable[Sequence] = ()) -> DataFrame:
@@ -62,23 +73,22 @@ def top_row(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
 
 
 def with_neighbour(
-    frame: DataFrame, keys: Sequence[str], time: str, value: str, alias: str, *, later: bool = False
+    frame: DataFrame, keys: Sequence[str], order: Ordering, value: str, alias: str, *, later: bool = False
 ) -> DataFrame:
-    """Add ``value`` of the previous row in time, or of the next if ``later``, within each key.
+    """Add ``value`` of the previous row within each key, or of the next one if ``later``.
 
-    Rows must be unique in keys and time. Neighbours are first found within each minute; only a
-    minute's first and last rows then meet per key, so no window has to hold a whole hot key.
+    Rows must be unique in keys and order. Neighbours are first found within each span; only a
+    span's first and last rows then meet per key, so no window has to hold a whole hot key.
     """
     by = ", ".join(keys)
-    order = f"ORDER BY {time} {'DESC' if later else 'ASC'}"
-    minute = f"unix_micros({time}) div {_MINUTE_MICROS}"
-    within = f"OVER (PARTITION BY {by}, {minute} {order})"
-    across = f"OVER (PARTITION BY {by}, if(_opens OR _closes, NULL, {minute}) {order})"
+    sort = f"ORDER BY {order.rank} {'DESC' if later else 'ASC'}"
+    within = f"OVER (PARTITION BY {by}, {order.span} {sort})"
+    across = f"OVER (PARTITION BY {by}, if(_opens OR _closes, NULL, {order.span}) {sort})"
     near = frame.selectExpr(
         "*",
         f"lag({value}) {within} AS _near",
-        f"lag({time}) {within} IS NULL AS _opens",
-        f"lead({time}) {within} IS NULL AS _closes",
+        f"lag(FALSE, 1, TRUE) {within} AS _opens",
+        f"lead(FALSE, 1, TRUE) {within} AS _closes",
     )
     linked = near.selectExpr("*", f"if(_opens, lag({value}) {across}, _near) AS {alias}")
     return linked.drop("_near", "_opens", "_closes")

@@ -7,6 +7,7 @@ Expressions are Spark SQL. They see the input row's columns, the configured valu
 from __future__ import annotations
 
 import re
+import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -18,6 +19,7 @@ from geosluice.operators.masks import Mask, apply_masks
 from geosluice.operators.records import ORIGIN, primary_keys, with_primary_keys
 from geosluice.operators.relational import keep_where, with_columns
 
+_REGISTERING = threading.Lock()
 _SQL_FUNCTIONS = {
     "as_text": (json_values.as_text, "string"),
     "as_string": (json_values.as_string, "string"),
@@ -75,9 +77,10 @@ def register_sql_functions(spark: SparkSession, used_in: str | None = None) -> N
     """Define ``as_text``, ``as_number`` and their kin in SQL; all, or those that a text calls."""
     for name, (body, result) in _SQL_FUNCTIONS.items():
         if used_in is None or re.search(rf"(?i)\b{name}\s*\(", used_in):
-            if not spark.catalog.functionExists(name):
-                signature = f"{name}(json_value variant) RETURNS {result}"
-                spark.sql(f"CREATE TEMPORARY FUNCTION {signature} RETURN {body('json_value')}")
+            signature = f"{name}(json_value variant) RETURNS {result}"
+            with _REGISTERING:
+                if not spark.catalog.functionExists(name):
+                    spark.sql(f"CREATE TEMPORARY FUNCTION {signature} RETURN {body('json_value')}")
 
 
 def apply_maps(tables: Mapping[str, DataFrame], config: MapConfig) -> dict[str, DataFrame]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,8 @@ from geosluice.operators.relational import union_all
 from geosluice.plans.catalog import Catalog, CatalogColumn
 from geosluice.plans.registry import check_specs
 from geosluice.plans.selection import Selection, dataset_files
+from geosluice.session import side_by_side
+from geosluice.sources.decoding import DecodedFiles
 from geosluice.sources.stores import FileStore
 from geosluice.storage import Scratch
 
@@ -22,20 +25,20 @@ _OSM_TYPES = {"id": "string", "type": "string", "members": "array"}
 
 def discover(store: FileStore, specs: Sequence[DatasetSpec]) -> Catalog:
     """A catalog of the datasets that can run, with everything selected. Nothing is loaded."""
-    listing = store.listing([glob for spec in specs for glob in spec.paths])
-    datasets = [found for found in check_specs(specs, listing) if found.status == "ok"]
     with Scratch(store.spark) as scratch:
-        selection = Selection(store, listing, dataset_files(listing, datasets), datasets, scratch)
-        features = [(found.spec, selection.decoded.features(found.spec.name)) for found in datasets]
-        promoted = [_promoted_values(rows, spec) for spec, rows in features if spec.promoted]
+        listing = store.listing([glob for spec in specs for glob in spec.paths], scratch)
+        specs = [found.spec for found in check_specs(specs, listing) if found.status == "ok"]
+        decoded = Selection(store, dataset_files(listing, specs), scratch).decoded
+        tables = side_by_side(store.spark, (partial(_untyped_records, decoded, s) for s in specs))
+        promoted = [_promoted_values(rows, s) for s, rows in zip(specs, tables) if s.promoted]
         # One row per configured field, so the result is as small as the configuration.
         profile = infer_property_types(union_all(promoted)).collect() if promoted else []
 
     inferred = {(row.dataset, row.property): row.inferred_type for row in profile}
     columns = []
-    for spec, rows in features:
+    for spec in specs:
         types = {name: inferred.get((spec.name, name), "string") for name in spec.promoted}
-        types |= _OSM_TYPES if "type" in rows.columns else {}
+        types |= _OSM_TYPES if decoded.has_street_map(spec.name) else {}
         types |= {
             "geometry": "string" if spec.geometry_format == "wkt" else "object",
             "features": "object",
@@ -50,8 +53,10 @@ def discover(store: FileStore, specs: Sequence[DatasetSpec]) -> Catalog:
     return Catalog(columns)
 
 
-def _promoted_values(features: DataFrame, spec: DatasetSpec) -> DataFrame:
+def _untyped_records(decoded: DecodedFiles, spec: DatasetSpec) -> DataFrame:
+    return to_records(decoded.features(spec.name), replace(spec, field_types={}))
+
+
+def _promoted_values(records: DataFrame, spec: DatasetSpec) -> DataFrame:
     entries = ", ".join(f"{literal(name)}, {identifier(name)}" for name in spec.promoted)
-    return to_records(features, replace(spec, field_types={})).selectExpr(
-        f"{literal(spec.name)} AS dataset", f"map({entries}) AS features"
-    )
+    return records.selectExpr(f"{literal(spec.name)} AS dataset", f"map({entries}) AS features")

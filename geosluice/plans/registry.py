@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,7 @@ from geosluice.functions.sql import identifier, literal
 from geosluice.operators.records import ORIGIN, DatasetSpec, to_records
 from geosluice.operators.relational import summarize
 from geosluice.plans.catalog import Catalog
+from geosluice.session import side_by_side
 from geosluice.sources.decoding import read_features
 from geosluice.sources.stores import FileStore
 
@@ -86,6 +88,19 @@ def check_specs(specs: Sequence[DatasetSpec], listing: DataFrame) -> list[Regist
     return registrations
 
 
+def runnable_specs(specs: Sequence[DatasetSpec], listing: DataFrame) -> list[DatasetSpec]:
+    """The specs that a sync runs, under their final names.
+
+    That includes named specs without files, since their files may have vanished. So the listing
+    matters only when a name is missing or claimed twice.
+    """
+    if len({spec.name for spec in specs if spec.name and spec.paths}) == len(specs):
+        return list(specs)
+    checked = check_specs(specs, listing)
+    by_name = {r.spec.name: r.spec for r in checked if r.status == "no_files" and r.spec.name}
+    return list((by_name | {r.spec.name: r.spec for r in checked if r.status == "ok"}).values())
+
+
 def read_dataset(store: FileStore, spec: DatasetSpec, decimals: int = DEFAULT_DECIMALS) -> DataFrame:
     """The records of one dataset as a lazy DataFrame. Damaged files give no rows."""
     return to_records(read_features(store, spec.paths), spec, decimals).drop(ORIGIN)
@@ -103,10 +118,11 @@ def register_views(
     """
     listing = store.listing([glob for spec in specs for glob in spec.paths])
     registrations = check_specs(specs, listing)
-    for registration in registrations:
-        if registration.status == "ok":
-            spec = catalog.typed(registration.spec) if catalog else registration.spec
-            features = read_features(store, spec.paths, listing, registration.formats)
-            records = to_records(features, spec, decimals).drop(ORIGIN)
-            records.createOrReplaceTempView(identifier(spec.name))
+
+    def register(found: Registration) -> None:
+        spec = catalog.typed(found.spec) if catalog else found.spec
+        records = to_records(read_features(store, spec.paths, listing, found.formats), spec, decimals)
+        records.drop(ORIGIN).createOrReplaceTempView(identifier(spec.name))
+
+    side_by_side(store.spark, (partial(register, r) for r in registrations if r.status == "ok"))
     return registrations

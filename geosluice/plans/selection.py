@@ -6,50 +6,42 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from geosluice.functions.paths import SIDECAR_SUFFIXES, matches_any, suffix
-from geosluice.functions.sql import is_one_of, literal
+from geosluice.functions.paths import matches_any
+from geosluice.functions.sql import literal
+from geosluice.operators.records import DatasetSpec
 from geosluice.operators.relational import constant_frame, summarize, union_all
-from geosluice.plans.registry import Registration
-from geosluice.sources.decoding import FILE_COLUMN, DecodedFiles, file_parts
+from geosluice.sources.decoding import FILE_COLUMN, DecodedFiles, file_parts, formats_of, with_parts
 from geosluice.sources.stores import FileStore
 from geosluice.storage import Scratch
 
 _UNSUPPORTED = "unsupported"
 
 
-def dataset_files(listing: DataFrame, datasets: Sequence[Registration]) -> DataFrame:
-    """The listing with one row for each ``dataset`` whose globs fit a file."""
-    wanted_by = (
-        f"if({matches_any('file_path', dataset.spec.paths)}, {literal(dataset.spec.name)}, NULL)"
-        for dataset in datasets
-    )
+def dataset_files(listing: DataFrame, specs: Sequence[DatasetSpec]) -> DataFrame:
+    """One row per file, with its sidecars attached, and ``dataset`` whose globs fit it."""
+    wanted_by = (f"if({matches_any('file_path', s.paths)}, {literal(s.name)}, NULL)" for s in specs)
     names = f"array_compact(array({', '.join(['string(NULL)', *wanted_by])}))"
-    return listing.selectExpr("*", f"explode({names}) AS dataset")
+    files = with_parts(listing, formats_of(glob for spec in specs for glob in spec.paths))
+    return files.selectExpr("*", f"explode({names}) AS dataset")
 
 
 class Selection:
-    """Rows of :func:`dataset_files`, fixed on storage and then decoded, each file once.
+    """Chosen rows of :func:`dataset_files`, fixed on storage and then decoded, each file once.
 
     ``unsupported`` holds the files that are neither data files nor sidecars, or is ``None``.
     """
 
-    def __init__(
-        self,
-        store: FileStore,
-        listing: DataFrame,
-        chosen: DataFrame,
-        datasets: Sequence[Registration],
-        scratch: Scratch,
-    ) -> None:
+    def __init__(self, store: FileStore, chosen: DataFrame, scratch: Scratch) -> None:
         files = summarize(
-            chosen, ["file_path", "file_id", "modified_at"], "sort_array(collect_set(dataset)) AS datasets"
-        ).where(f"NOT {is_one_of(suffix('file_path'), SIDECAR_SUFFIXES)}")
-        formats = {name for dataset in datasets for name in dataset.formats}
-        parts = file_parts(files, listing, formats)
+            chosen,
+            ["file_path", "file_id", "modified_at", "parts"],
+            "sort_array(collect_set(dataset)) AS datasets",
+        )
+        group = f"coalesce(format, '{_UNSUPPORTED}')"
         self._spark = store.spark
-        self._parts = scratch.stage_by(parts, f"coalesce(format, '{_UNSUPPORTED}')")
+        self._parts = scratch.stage_by(file_parts(files, "datasets"), group)
         self.unsupported = self._parts.pop(_UNSUPPORTED, None)
-        self.decoded = DecodedFiles(store.spark, store.read_groups(self._parts, scratch), scratch)
+        self.decoded = DecodedFiles(store.spark, store.read_by_format(self._parts, scratch), scratch)
 
     def sound_files(self) -> DataFrame:
         """``(dataset, file_path, modified_at)`` of the files read to their end, even empty ones."""

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import VariantType
@@ -24,12 +26,14 @@ from geosluice.operators.relational import constant_frame, top_row, union_all, w
 from geosluice.operators.table_maps import apply_maps
 from geosluice.plans.catalog import Catalog
 from geosluice.plans.config import SyncConfig
-from geosluice.plans.registry import Registration, check_specs
+from geosluice.plans.registry import runnable_specs
 from geosluice.plans.selection import Selection, dataset_files
+from geosluice.session import side_by_side
 from geosluice.sinks.batches import batch_list
 from geosluice.sinks.files import JSON_LINES
 from geosluice.sinks.target import Change, Target
 from geosluice.sources.stores import FileStore
+from geosluice.storage import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -71,28 +75,29 @@ def sync(
     :raises DamagedFileError: in a strict run, after saving the work up to the damaged file.
     """
     _check_target(config, target, full_refresh)
-    listing = store.listing(config.globs)
-    datasets = _datasets_to_run(config, listing, catalog)
-    names = [dataset.spec.name for dataset in datasets]
-
-    saved = read_state(target) if state is None else bookmarks.saved_bookmarks(state)
-    if full_refresh:
-        saved = saved.where(f"NOT {is_one_of('dataset', names)}")
-    present = _with_bookmark_key(dataset_files(listing, datasets), config)
-    pending = bookmarks.pending_files(present, saved)
-    if exclude is not None:
-        pending = pending.join(exclude.select("file_path").distinct(), "file_path", "left_anti")
-
-    with target.change(bookmark_by=config.bookmark_by) as change:
-        selection = Selection(store, listing, pending, datasets, change.scratch)
-        run = _Run(config, selection, change, labels or {})
+    with Scratch(store.spark) as scratch, target.change() as change:
+        listing = store.listing(config.globs, scratch)
+        specs = _specs_to_run(config, listing, catalog)
+        is_run = is_one_of("dataset", [spec.name for spec in specs])
+
+        saved = read_state(target) if state is None else bookmarks.saved_bookmarks(state)
+        pending = present = _with_bookmark_key(dataset_files(listing, specs), config)
+        if full_refresh:
+            saved = saved.where(f"NOT {is_run}")
+        else:
+            pending = bookmarks.pending_files(present, saved)
+        if exclude is not None:
+            pending = pending.join(exclude.select("file_path").distinct(), "file_path", "left_anti")
+
+        run = _Run(config, Selection(store, pending, scratch), scratch, change, labels or {})
         if config.load_mode == "replace_files":
-            saved = run.forget_vanished(saved, present, names)
+            saved = run.forget_vanished(saved, saved.where(is_run), present)
+        steps = []
         if not (run.failure and full_refresh):
-            run.write_bookmarks(saved)
-            for dataset in datasets:
-                run.write_dataset(dataset.spec, catalog, full_refresh)
-        run.write_reports()
+            steps += [partial(run.write_dataset, spec, catalog, full_refresh) for spec in specs]
+            steps.append(partial(run.write_bookmarks, saved))
+        side_by_side(store.spark, [*steps, run.report_damaged, run.report_unsupported])
+        run.list_batch_files()
     if run.failure:
         raise run.failure
     return target
@@ -122,18 +127,17 @@ def _check_target(config: SyncConfig, target: Target, full_refresh: bool) -> Non
         raise ValueError(f"the target keeps bookmarks by {kept_by}; changing that needs a full refresh")
 
 
-def _datasets_to_run(
-    config: SyncConfig, listing: DataFrame, catalog: Catalog | None
-) -> list[Registration]:
-    registered = check_specs(config.datasets, listing)
-    # A named dataset without files still runs, since its files may have vanished.
-    by_name = {r.spec.name: r for r in registered if r.status == "no_files" and r.spec.name}
-    by_name |= {r.spec.name: r for r in registered if r.status == "ok"}
-    return [
-        dataset
-        for name, dataset in by_name.items()
-        if config.maps.maps_of(name) and (catalog is None or catalog.selected(name))
+def _specs_to_run(config: SyncConfig, listing: DataFrame, catalog: Catalog | None) -> list[DatasetSpec]:
+    specs = [
+        spec
+        for spec in runnable_specs(config.datasets, listing)
+        if config.maps.maps_of(spec.name) and (catalog is None or catalog.selected(spec.name))
     ]
+    outputs = Counter(table.output for spec in specs for table in config.maps.maps_of(spec.name))
+    for name, uses in outputs.items():
+        if uses > 1 or _is_bookkeeping(name):
+            raise ValueError(f"the table name {name!r} is reserved or used twice")
+    return specs
 
 
 def _with_bookmark_key(files: DataFrame, config: SyncConfig) -> DataFrame:
@@ -148,10 +152,12 @@ class _Run:
         self,
         config: SyncConfig,
         selection: Selection,
+        scratch: Scratch,
         change: Change,
         labels: Mapping[str, object],
     ) -> None:
-        self._config, self._selection, self._change = config, selection, change
+        self._config, self._selection = config, selection
+        self._scratch, self._change = scratch, change
         self._labels = {name: literal(value) for name, value in labels.items()}
         self._vanished: DataFrame | None = None
         self._tables: list[str] = []
@@ -163,22 +169,24 @@ class _Run:
             self.failure = DamagedFileError(f"{path} is damaged: {reason}")
             # A shared bookmark could hide an unfinished file of the same name, so then none counts.
             self._stop_at = path if config.bookmark_by == "path" else ""
-        self._finished = self._before_stop(selection.sound_files(), "file_path")
 
-    def forget_vanished(self, saved: DataFrame, present: DataFrame, names: Sequence[str]) -> DataFrame:
-        """Note the bookmarked paths that have left the store, and return the other bookmarks."""
+    def forget_vanished(self, saved: DataFrame, own: DataFrame, present: DataFrame) -> DataFrame:
+        """Note which of the run's ``own`` bookmarks lost their file, and return all others."""
         key = list(bookmarks.STATE_KEY)
-        self._vanished = saved.where(is_one_of("dataset", names)).join(present, key, "left_anti")
+        self._vanished = own.join(present, key, "left_anti")
         return saved.join(self._vanished, key, "left_anti")
 
     def write_bookmarks(self, saved: DataFrame) -> None:
         """Raise the bookmarks of the finished files, and keep all others."""
-        advanced = bookmarks.advance(saved, _with_bookmark_key(self._finished, self._config))
+        advanced = bookmarks.advance(saved, _with_bookmark_key(self._finished(), self._config))
         self._change.replace(BOOKMARKS, advanced.drop("old_bookmark"))
+        self._change.notes["bookmark_by"] = self._config.bookmark_by
 
     def write_dataset(self, spec: DatasetSpec, catalog: Catalog | None, full_refresh: bool) -> None:
         """Shape, select, map and flatten one dataset, and load each table that results."""
         config = self._config
+        if self._change.version == 1 and not self._selection.decoded.has_rows(spec.name):
+            log.warning("Dataset %r has nothing to load from %s", spec.name, list(spec.paths))
         as_json = config.layout.format == "jsonl"
         if catalog is not None and not as_json:
             spec = catalog.typed(spec)
@@ -188,8 +196,6 @@ class _Run:
             records = catalog.deliver(spec.name, records)
 
         for name, table in apply_maps({spec.name: records}, config.maps).items():
-            if _is_bookkeeping(name):
-                raise ValueError(f"the table name {name!r} is reserved")
             if config.flatten_depth is not None:
                 table = flatten(table, config.flatten_depth, keep_types=as_json)
             if self._labels:
@@ -204,13 +210,19 @@ class _Run:
                 self._change.append(name, table.drop(ORIGIN), config.layout)
             self._tables.append(name)
 
-    def write_reports(self) -> None:
-        """List the files that gave no records, and the batch files if a loader expects them."""
+    def report_damaged(self) -> None:
+        """Put the files that cannot be read to their end on the quarantine list."""
         if self._selection.decoded.has_damage:
             self._report(QUARANTINE, self._selection.decoded.damaged())
+
+    def report_unsupported(self) -> None:
+        """List the files that a glob matches but no decoder takes."""
         if self._selection.unsupported is not None:
             reason = "'the suffix names no supported format' AS reason"
             self._report(UNSUPPORTED, self._selection.unsupported.selectExpr("file", reason))
+
+    def list_batch_files(self) -> None:
+        """List the files just written, if the layout says that a loader expects batches."""
         if self._config.layout.max_records and self._tables:
             lists = (
                 batch_list(self._change, name, self._config.layout).selectExpr(
@@ -220,6 +232,9 @@ class _Run:
             )
             self._change.append(BATCH_FILES, union_all(lists), JSON_LINES)
 
+    def _finished(self) -> DataFrame:
+        return self._before_stop(self._selection.sound_files(), "file_path")
+
     def _before_stop(self, frame: DataFrame, path: str) -> DataFrame:
         return frame if self._stop_at is None else frame.where(f"{path} < {literal(self._stop_at)}")
 
@@ -228,7 +243,7 @@ class _Run:
             raise ValueError(f"table {name!r} needs primary keys to be upserted")
         untyped = [key for key in keys if isinstance(table.schema[key].dataType, VariantType)]
         table = with_primary_keys(type_fields(table, dict.fromkeys(untyped, "string")), keys)
-        table = self._change.scratch.stage(table)
+        table = self._scratch.stage(table)
         has_key = " AND ".join(f"{identifier(key)} IS NOT NULL" for key in keys)
         latest = top_row(table.where(has_key), keys, [ORIGIN])
         self._change.merge(name, latest.drop(ORIGIN), keys, layout=self._config.layout)
@@ -237,7 +252,7 @@ class _Run:
 
     def _replace_files(self, name: str, table: DataFrame, dataset: str) -> None:
         vanished = self._vanished.selectExpr("dataset", f"file_name AS {_SOURCE}")
-        reloaded = self._finished.selectExpr("dataset", f"file_path AS {_SOURCE}")
+        reloaded = self._finished().selectExpr("dataset", f"file_path AS {_SOURCE}")
         touched = vanished.union(reloaded).where(f"dataset = {literal(dataset)}").drop("dataset")
         rows = table.selectExpr("*", f"{ORIGIN}.source AS {_SOURCE}").drop(ORIGIN)
         self._change.merge(name, rows, [_SOURCE], removed=touched, layout=self._config.layout)

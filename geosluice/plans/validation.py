@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from geosluice.functions.paths import SIDECAR_SUFFIXES, is_data_file, suffix, without_suffix
 from geosluice.functions.sql import is_one_of
 from geosluice.operators.relational import summarize
-from geosluice.sinks.files import JSON_LINES
 from geosluice.sinks.target import Target
 from geosluice.sources.decoding import decode_store
 from geosluice.sources.stores import FileStore
+from geosluice.storage import Scratch
 
 REPORT = "file_report"
 QUARANTINE = "quarantine"
@@ -20,32 +22,30 @@ def validate_store(store: FileStore, target: Target) -> Target:
     The status is ``ok`` or ``damaged`` for a data file, ``sidecar`` or ``orphan`` for a Shapefile
     sidecar with or without its ``.shp``, and otherwise ``unsupported``.
     """
-    listing = store.listing()
-    files = listing.selectExpr(
-        "file_path", f"{suffix('file_path')} AS suffix", f"{without_suffix('file_path')} AS bundle"
-    ).selectExpr("*", "bool_or(suffix = 'shp') OVER (PARTITION BY bundle) AS has_shp")
+    with Scratch(store.spark) as scratch:
+        listing = store.listing(scratch=scratch)
+        decoded = decode_store(store, listing, scratch)
+        damaged = decoded.damaged().selectExpr("file.source AS file_path", "reason")
+        report = _report(listing, decoded.features(), damaged)
+        return target.publish(**{REPORT: report, QUARANTINE: damaged})
+
+
+def _report(listing: DataFrame, features: DataFrame, damaged: DataFrame) -> DataFrame:
+    files = listing.selectExpr("file_path", f"{suffix('file_path')} AS suffix").selectExpr(
+        "*", f"bool_or(suffix = 'shp') OVER (PARTITION BY {without_suffix('file_path')}) AS has_shp"
+    )
+    counts = summarize(
+        features, ["file.source AS file_path"], "count(*) AS records", "count_if(shape IS NULL) AS shapeless"
+    )
     status = f"""CASE WHEN reason IS NOT NULL THEN 'damaged'
         WHEN {is_data_file("file_path")} THEN 'ok'
         WHEN {is_one_of("suffix", SIDECAR_SUFFIXES)} THEN if(has_shp, 'sidecar', 'orphan')
         ELSE 'unsupported' END"""
-
-    with target.change() as change:
-        decoded = decode_store(store, listing, change.scratch)
-        damaged = decoded.damaged().selectExpr("file.source AS file_path", "reason")
-        counts = summarize(
-            decoded.features(),
-            ["file.source AS file_path"],
-            "count(*) AS records",
-            "count_if(shape IS NULL) AS shapeless",
-        )
-        judged = files.join(counts, "file_path", "left").join(damaged, "file_path", "left")
-        report = judged.selectExpr("*", f"{status} AS status").selectExpr(
-            "file_path",
-            "suffix",
-            "status",
-            "if(status = 'ok', coalesce(records, 0), NULL) AS record_count",
-            "if(status = 'ok', coalesce(shapeless, 0), NULL) AS null_geometries",
-        )
-        change.replace(REPORT, report)
-        change.replace(QUARANTINE, damaged, JSON_LINES)
-    return target
+    judged = files.join(counts, "file_path", "left").join(damaged, "file_path", "left")
+    return judged.selectExpr("*", f"{status} AS status").selectExpr(
+        "file_path",
+        "suffix",
+        "status",
+        "if(status = 'ok', coalesce(records, 0), NULL) AS record_count",
+        "if(status = 'ok', coalesce(shapeless, 0), NULL) AS null_geometries",
+    )

@@ -12,7 +12,7 @@ from geosluice.queries import DECIMALS
 from geosluice.queries.datasets import FILE_COLUMNS, flat_columns
 from geosluice.queries.features import read_feed
 from geosluice.queries.layers import decoded_layer_rows
-from geosluice.sinks.batches import BatchConfig, write_batches
+from geosluice.sinks.batches import BatchConfig, read_batches, write_batches
 from geosluice.sinks.files import FileLayout
 from geosluice.sinks.target import Target
 
@@ -25,7 +25,7 @@ def export_batches_jsonl(
 ) -> DataFrame:
     """Deliver the feed per dataset as compressed JSON-lines batches, and read the records back."""
     records = feed_records(read_feed(spark, data_dir), "record_id", "dataset", decimals=DECIMALS)
-    written = write_batches(records, "dataset", config).read(config.prefix)
+    written = read_batches(write_batches(records, "dataset", config), config)
     return flat_columns(written, "record_id", "dataset", "geometry", "features", "source", *FILE_COLUMNS)
 
 
@@ -37,10 +37,10 @@ def export_batches_parquet(
     records = rows.selectExpr(
         "* EXCEPT (geom_blob, geometry_json)", f"{geojson_to_wkt('geometry_json', DECIMALS)} AS geometry"
     )
-    written = write_batches(records, "layer", config).read(config.prefix)
+    written = read_batches(write_batches(records, "layer", config), config)
     files = summarize(
         written,
-        ["layer", "_metadata.file_path"],
+        ["layer", "batch_file"],
         "count(*) AS records",
         "sum(length(geometry)) AS characters",
     )

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from geosluice.functions.geometry import geometry_type, to_wkt
-from geosluice.functions.json_values import as_text, has_value
 from geosluice.operators import changes, feed, records
 from geosluice.operators.flatten import flat_values, found_names, spread_columns
 from geosluice.operators.relational import constant_frame, union_all
 from geosluice.queries import DECIMALS
 from geosluice.queries.datasets import flat_columns
-from geosluice.sinks.files import FileLayout
+from geosluice.session import side_by_side
 from geosluice.sinks.target import Target
 from geosluice.sources.tables import read_table
 from geosluice.storage import Scratch
@@ -69,20 +70,21 @@ def flatten_records(
 
     The tables differ in their columns, so the result lists their cells that hold a value.
     """
-    flat = flat_values({"features": "to_variant_object(features)"}, depth)
+    flat = flat_values({"features": "to_variant_object(features)"}, depth, keep_types=False)
     rows = read_properties(spark, data_dir).selectExpr("record_id", "dataset", f"{flat} AS flat")
     by_dataset = Scratch(spark).stage_by(rows, "dataset")
-    with Target(spark, output).change() as change:
-        for dataset, table in by_dataset.items():
-            columns = spread_columns("flat", found_names(table, "flat"), ["record_id"], keep_types=False)
-            change.replace(dataset, table.selectExpr("record_id", *columns))
-    nothing = constant_frame(spark, "record_id bigint, flat map<string, variant>")
+    wide = side_by_side(spark, (partial(_widen, table) for table in by_dataset.values()))
+    Target(spark, output).publish(**dict(zip(by_dataset, wide)))
+    nothing = constant_frame(spark, "record_id bigint, flat map<string, string>")
     cells = union_all([nothing, *by_dataset.values()]).selectExpr(
         "record_id", "explode(flat) AS (column_name, value)"
     )
-    return cells.where(has_value("value")).selectExpr(
-        "record_id", "column_name", f"{as_text('value')} AS value"
-    )
+    return cells.where("value IS NOT NULL")
+
+
+def _widen(table: DataFrame) -> DataFrame:
+    columns = spread_columns("flat", found_names(table, "flat"), ["record_id"])
+    return table.selectExpr("record_id", *columns)
 
 
 def geometry_wkt(spark: SparkSession, data_dir: str, decimals: int = DECIMALS) -> DataFrame:
@@ -95,14 +97,12 @@ def geometry_wkt(spark: SparkSession, data_dir: str, decimals: int = DECIMALS) -
 
 
 def validate_geometries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Sort rows into a clean table and a quarantine, by whether a spatial database would take them.
-
-    Both are written in one pass, as the folders ``table=clean`` and ``table=quarantine``.
-    """
+    """Sort rows into a clean table and a quarantine, by whether a spatial database would take them."""
     checked = feed.with_geometry_status(read_feed(spark, data_dir))
-    routed = checked.selectExpr("*", "if(status = 'ok', 'clean', 'quarantine') AS table")
-    target = Target(spark, output).publish(FileLayout(folders=["table"]), features=routed)
-    return target.read("features").select("record_id", "status", "vertex_count")
+    target = Target(spark, output)
+    with target.change() as change:
+        change.divide(checked, "status = 'ok'", "clean", "quarantine")
+    return target.read("clean").union(target.read("quarantine")).select("record_id", "status", "vertex_count")
 
 
 def primary_key_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

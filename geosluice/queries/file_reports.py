@@ -12,7 +12,9 @@ from geosluice.functions.geometry import (
     sum_over_steps,
 )
 from geosluice.functions.paths import is_shapefile_part, suffix, without_suffix
+from geosluice.operators.extracts import LAST_EDIT
 from geosluice.operators.relational import summarize, union_all
+from geosluice.operators.rewrites import classify_rewrites
 from geosluice.plans import validation
 from geosluice.plans.registry import read_dataset
 from geosluice.queries import DECIMALS
@@ -20,6 +22,7 @@ from geosluice.queries.datasets import PLACES, landing_store
 from geosluice.sinks.target import Target
 from geosluice.sources.decoding import OSM_FORMATS, decode_store, read_sound_rows
 from geosluice.sources.stores import ALL_FILES
+from geosluice.sources.tables import read_table
 from geosluice.storage import Scratch
 
 
@@ -60,7 +63,7 @@ def gpx_track_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Waypoints, segments, distance and climb of each sound GPX file, even one without records."""
     store = landing_store(spark, data_dir)
     traces = store.listing().where(f"{suffix('file_path')} = 'gpx'")
-    decoded = decode_store(store, traces, Scratch(spark))
+    decoded = decode_store(store, traces, Scratch(spark), ["gpx"])
     files = traces.selectExpr("file_path AS source").join(
         decoded.damaged().select("file.source"), "source", "left_anti"
     )
@@ -84,19 +87,15 @@ def gpx_track_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def osm_node_edit_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Street-map nodes with their last edit. Zero and empty mean unknown, as in anonymous edits."""
+    """The nodes of all street-map files with their last edit, which is null where it is unknown."""
     store = landing_store(spark, data_dir)
-    elements = read_sound_rows(store, OSM_FORMATS, ALL_FILES, store.listing())
-    return elements.where("type = 'node'").selectExpr(
-        "file.source",
-        "id AS node_id",
-        "lon",
-        "lat",
-        "nullif(osm_version, 0) AS osm_version",
-        "timestamp_micros(nullif(edited_micros, 0)) AS edited_at",
-        "nullif(uid, 0) AS uid",
-        "nullif(user_name, '') AS user_name",
-    )
+    nodes = read_sound_rows(store, OSM_FORMATS, ALL_FILES, store.listing()).where("type = 'node'")
+    return nodes.selectExpr("file.source", "id AS node_id", "lon", "lat", *LAST_EDIT).drop("changeset")
+
+
+def audit_rewrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each re-upload of a data file, and whether bookmarks by time treat it rightly."""
+    return classify_rewrites(read_table(spark, data_dir, "geo_files"))
 
 
 def shapefile_bundles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The jobs that only look at the names and sizes of files restated in DuckDB SQL, as a cross-check."""
+"""The jobs that need not decode files restated in DuckDB SQL, as a cross-check."""
 
 _FILES = r"""
 WITH uploads AS (
@@ -40,3 +40,14 @@ SELECT bundle, first_delivery, CASE WHEN shp > dbf THEN shp WHEN shp <= dbf THEN
     if(shp IS NULL, if(dbf IS NULL, 'both', 'shp'), if(dbf IS NULL, 'dbf', NULL)) AS waiting_for,
     upload_count
 FROM arrivals"""
+
+AUDIT_REWRITES = f"""{_FILES}
+SELECT file_id, file_path, delivery, lag(modified) OVER history AS previous_modified_at,
+    modified AS modified_at,
+    CASE WHEN file_bytes != lag(file_bytes) OVER history
+        THEN if(modified > previous_modified_at, 'updated', 'missed')
+        ELSE if(modified > previous_modified_at, 'touched', 'repeated') END AS verdict
+FROM uploads
+WHERE file_bytes IS NOT NULL AND suffix IN ('geojson', 'json', 'gpx', 'osm', 'pbf', 'shp', 'gpkg')
+WINDOW history AS (PARTITION BY file_path ORDER BY delivery, file_id)
+QUALIFY previous_modified_at IS NOT NULL"""

@@ -9,7 +9,6 @@ from geosluice.functions.geometry_blobs import blob_geojson, blob_srs_id, blob_v
 from geosluice.operators.feed import with_shape
 from geosluice.operators.relational import summarize
 from geosluice.queries import DECIMALS
-from geosluice.sinks.files import FileLayout
 from geosluice.sinks.target import Target
 from geosluice.sources.tables import read_table
 
@@ -31,17 +30,14 @@ def screen_gpkg_blobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_gpkg_geometry(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Blobs as WKT. Rows with broken WKB are set apart in the output folder ``wkb=broken``."""
+    """Blobs as WKT. Rows whose WKB is broken are reported in a table of their own."""
     rows = decoded_layer_rows(spark, data_dir).selectExpr(
-        "row_id",
-        "source_path",
-        "layer",
-        "fid",
-        f"{geojson_to_wkt('geometry_json', DECIMALS)} AS geometry",
-        "if(geometry_json IS NULL, 'broken', 'sound') AS wkb",
+        "row_id", "source_path", "layer", "fid", f"{geojson_to_wkt('geometry_json', DECIMALS)} AS geometry"
     )
-    written = Target(spark, output).publish(FileLayout(folders=["wkb"]), rows=rows).read("rows")
-    return written.where("wkb = 'sound'").select("row_id", "layer", "fid", "geometry")
+    target = Target(spark, output)
+    with target.change() as change:
+        change.divide(rows, "geometry IS NOT NULL", "decoded", "broken_wkb")
+    return target.read("decoded").drop("source_path")
 
 
 def geometry_geojson(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from geosluice.queries.datasets import (
 )
 from geosluice.sinks.files import PARQUET
 from geosluice.sinks.target import Target
-from geosluice.sources.stores import FolderStore
+from geosluice.sources.folders import FolderStore
 
 _ELEMENT_COLUMNS = ("id", "type", "members", "name", "geometry", "features", "source", *FILE_COLUMNS)
 

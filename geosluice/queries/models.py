@@ -19,20 +19,25 @@ CENTRES = "centres"
 _NOT_EVIDENCE = ("amenity", "id", "@id")
 
 
-def learn_missing_amenity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Guess the amenity of places that lack one, from their names and the properties they have.
-
-    Labelled places whose id ends in 0 or 5 are held out and predicted too, to show the accuracy.
-    """
-    feed = without_replays(read_feed(spark, data_dir).drop("geometry_json"))
+def amenity_examples(feed: DataFrame) -> DataFrame:
+    """The feed's places as the amenity model takes them: ``tokens`` and, if known, a ``label``."""
+    places = with_features(without_replays(feed.drop("geometry_json")).where("dataset = 'places'"))
     amenity = as_string("features['amenity']")
-    places = with_features(feed.where("dataset = 'places'")).selectExpr(
+    return places.selectExpr(
         "record_id",
+        "feature_id",
         f"nullif(lower(trim({amenity})), '') AS label",
         f"{learning.describing_tokens('features', 'name', _NOT_EVIDENCE)} AS tokens",
-        "label IS NOT NULL AND (right(feature_id, 1) IN ('0', '5')) IS NOT TRUE AS trains",
     )
-    places = Scratch(spark).stage(places)
+
+
+def learn_missing_amenity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Guess the amenity of places that lack one, from their names and the properties they have.
+
+    Labelled places whose id ends in 0 or 5 are held out and predicted too, to show the accuracy.
+    """
+    trains = "label IS NOT NULL AND (right(feature_id, 1) IN ('0', '5')) IS NOT TRUE AS trains"
+    places = Scratch(spark).stage(amenity_examples(read_feed(spark, data_dir)).selectExpr("*", trains))
     examples, open_cases = places.where("trains"), places.where("NOT trains")
     if examples.isEmpty():
         return open_cases.selectExpr("record_id", "label", "string(NULL) AS predicted")

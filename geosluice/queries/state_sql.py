@@ -1,6 +1,7 @@
 """The manifest and bookmark jobs restated in DuckDB SQL, as a cross-check."""
 
-_INSTANT = r"""CASE WHEN regexp_full_match({0}, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?')
+_INSTANT = r"""CASE WHEN regexp_full_match(
+        {0}, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?')
     THEN timezone('UTC', TRY_CAST(
         {0} || if(regexp_matches({0}, '(Z|[+-]\d\d:\d\d)$'), '', 'Z') AS TIMESTAMPTZ)) END"""
 
@@ -54,7 +55,7 @@ SELECT dataset,
     count(*) FILTER (NOT is_data) AS unsupported_files,
     coalesce(sum(size_bytes) FILTER (is_data AND reason IS NOT NULL), 0)::BIGINT AS pending_bytes,
     min(modified_at) FILTER (is_data AND reason IS NOT NULL) AS oldest_pending,
-    count(*) FILTER (path IS NULL) AS stale_bookmarks
+    count(mark) FILTER (path IS NULL) AS stale_bookmarks
 FROM (SELECT dataset FROM store_listing UNION SELECT dataset FROM bookmarks)
 LEFT JOIN compared USING (dataset) GROUP BY dataset"""
 

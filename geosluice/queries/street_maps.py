@@ -11,7 +11,9 @@ from geosluice.operators import extracts, relations, roads
 from geosluice.operators.extracts import Extracts
 from geosluice.operators.ways import way_shape
 from geosluice.queries import DECIMALS
+from geosluice.queries.datasets import landing_store
 from geosluice.sinks.target import Target
+from geosluice.sources.decoding import OSM_FORMATS, decode_store
 from geosluice.sources.tables import read_table
 from geosluice.storage import Scratch
 
@@ -24,6 +26,19 @@ def _with_wkt(shapes: DataFrame) -> DataFrame:
     return shapes.selectExpr("* EXCEPT (shape)", f"{to_wkt('shape', DECIMALS)} AS geometry")
 
 
+def import_osm_extracts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the landing store's XML and PBF files as the element tables that these jobs work on.
+
+    The result says for each file with elements how complete the extract that it became is.
+    """
+    store, target = landing_store(spark, data_dir), Target(spark, output)
+    with Scratch(spark) as scratch:
+        elements = decode_store(store, store.listing(), scratch, OSM_FORMATS).elements()
+        sources = elements.selectExpr("file.file_id AS extract_id", "file.source").distinct()
+        target.publish(sources=sources, **extracts.tables_from_files(elements))
+    return target.read("sources").join(extracts.audit_references(Extracts(target.read)), "extract_id")
+
+
 def assemble_ways(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each way's line through those of its nodes that its own extract holds and locates."""
     tables = _read_extracts(spark, data_dir)

@@ -1,22 +1,42 @@
-"""The few session settings that the library relies on."""
+"""The few session settings that the library relies on, and running jobs side by side."""
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-_OPEN_COST = "spark.sql.files.openCostInBytes"
+T = TypeVar("T")
+
+# Decoding costs far more per byte than a plain scan, so even small inputs are worth splitting.
+_SMALLEST_TASK_SETTINGS = (
+    "spark.sql.files.openCostInBytes",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+)
+_PARALLEL_JOBS = 8
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Make an existing session ready for the library. Every source calls this; it is idempotent."""
     # JSON allows a name twice in one object; the later value must hold at every depth.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Decoding costs far more per byte than a plain scan, so small inputs are worth splitting.
-    if spark.conf.get(_OPEN_COST, None) is None:
-        spark.conf.set(_OPEN_COST, "256k")
+    for setting in _SMALLEST_TASK_SETTINGS:
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, "256k")
     # Task functions travel with the job, so executors do not need the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
     return spark
+
+
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent steps at once, so that small jobs do not leave the cluster idle.
+
+    Returns their results in order, or raises the first failure once no step is running any more.
+    """
+    with ThreadPoolExecutor(_PARALLEL_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from geosluice.functions.paths import file_name
 from geosluice.functions.sql import literal
 from geosluice.sinks.files import JSON_LINES, FileLayout
 from geosluice.sinks.target import Change, Target
@@ -45,6 +46,14 @@ def write_batches(records: DataFrame, split_by: str, config: BatchConfig) -> Tar
     return target
 
 
+def read_batches(target: Target, config: BatchConfig) -> DataFrame:
+    """The records of the listed files, each with the name of its ``batch_file``."""
+    key = [*target.tables[config.prefix].layout.folders, "batch_file"]
+    listed = target.read(config.list_table).selectExpr("*", f"{file_name('path')} AS batch_file")
+    records = target.read(config.prefix).selectExpr("*", "_metadata.file_name AS batch_file")
+    return records.join(listed, key, "left_semi")
+
+
 def batch_list(change: Change, table: str, layout: FileLayout) -> DataFrame:
     """The files just written for a table, each with what a loader needs to know to open it."""
     return change.written_files(table).selectExpr(

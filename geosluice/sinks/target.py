@@ -12,21 +12,19 @@ from __future__ import annotations
 import json
 from bisect import bisect_left
 from collections.abc import Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from urllib.parse import quote
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from geosluice.functions.sql import identifier
 from geosluice.operators.relational import lookup, summarize, union_all
-from geosluice.session import prepare_session
+from geosluice.session import prepare_session, side_by_side
 from geosluice.sinks.files import PARQUET, FileLayout, list_files, read_files, write_files
-from geosluice.storage import Folder, Scratch, new_output_folder
+from geosluice.storage import Folder, new_output_folder
 
-_PARALLEL_WRITES = 8
 _MERGES_BETWEEN_REWRITES = 16
 
 
@@ -73,6 +71,8 @@ class Target:
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table in this version."""
+        if name not in self.tables:
+            raise KeyError(f"{self.folder.root} has no table {name!r}, only {list(self.tables)}")
         table = self.tables[name]
         rows = self.read_stored(table)
         if not table.merge_keys:
@@ -87,52 +87,45 @@ class Target:
         schema = StructType.fromJson(table.schema)
         return union_all(read_files(self.spark, group, schema, table.layout) for group in groups)
 
-    def change(self, **notes: object) -> Change:
-        """Begin the next version; ``notes`` are small values to publish with it."""
-        return Change(self, notes)
+    def change(self) -> Change:
+        """Begin the next version."""
+        return Change(self)
 
     def publish(self, layout: FileLayout = PARQUET, /, **tables: DataFrame) -> Target:
         """Replace the named tables in one new version."""
         with self.change() as change:
-            for name, rows in tables.items():
-                change.replace(name, rows, layout)
+            writes = (partial(change.replace, name, rows, layout) for name, rows in tables.items())
+            side_by_side(self.spark, writes)
         return self
 
 
 class Change:
-    """Writes that run side by side and become visible together when the ``with`` block ends.
+    """Writes that become visible together when the ``with`` block ends without an error.
 
-    ``scratch`` holds intermediate tables for as long as the writes may need them.
+    Different tables may be written from different threads. ``notes`` holds small values that are
+    published with the tables.
     """
 
-    def __init__(self, target: Target, notes: dict[str, object]) -> None:
+    def __init__(self, target: Target) -> None:
         self.version = target.version + 1
-        self.scratch = Scratch(target.spark)
+        self.notes = dict(target.notes)
         self._target = target
         self._folder = Folder(target.spark, target.folder.root)
         self._tables = dict(target.tables)
-        self._notes = {**target.notes, **notes}
-        self._pool = ThreadPoolExecutor(_PARALLEL_WRITES)
-        self._writes: dict[str, Future] = {}
 
     def __enter__(self) -> Change:
         return self
 
     def __exit__(self, _kind: object, error: BaseException | None, _trace: object) -> None:
-        with self.scratch:
-            self._pool.shutdown(cancel_futures=error is not None)
         if error is not None:
             self._folder.discard()
             return
-        for write in self._writes.values():
-            if write.exception():
-                self._folder.discard()
-                raise write.exception()
-        tables = {name: asdict(table) for name, table in self._tables.items()}
-        published = json.dumps({"tables": tables, "notes": self._notes}, indent=1)
+        tables = dict(sorted(self._tables.items()))
+        described = {name: asdict(table) for name, table in tables.items()}
+        published = json.dumps({"tables": described, "notes": self.notes})
         self._folder.publish_text(_version_file(self.version), published)
-        self._target.version, self._target.tables = self.version, self._tables
-        self._target.notes = self._notes
+        self._target.version, self._target.tables = self.version, tables
+        self._target.notes = self.notes
 
     def retire(self, name: str) -> None:
         """Leave a table out of the new version."""
@@ -147,6 +140,15 @@ class Change:
         """Add rows. They may bring new columns, but cannot change the type of a stored one."""
         self._add(name, rows, StoredTable({}, layout, []))
 
+    def divide(self, rows: DataFrame, condition: str, passing: str, failing: str) -> None:
+        """Replace two tables in a single pass: the rows that meet a condition, and the others."""
+        folder = self._reserve(f"{passing}-{failing}")
+        routed = rows.selectExpr("*", f"if({condition}, 'yes', 'no') AS passed")
+        write_files(routed, self._folder.path(folder), FileLayout(folders=["passed"]))
+        for name, part in ((passing, f"{folder}/passed=yes"), (failing, f"{folder}/passed=no")):
+            written = [part] if self._folder.exists(part) else []
+            self._tables[name] = StoredTable(rows.schema.jsonValue(), PARQUET, written)
+
     def merge(
         self,
         name: str,
@@ -176,24 +178,23 @@ class Change:
         self._add(name, changes, table)
 
     def written_files(self, name: str) -> DataFrame:
-        """The files that this change wrote for a table, once they are complete."""
-        self._writes[name].result()
+        """The files of the latest write to a table."""
         table = self._tables[name]
         return list_files(self._target.spark, self._folder.path(table.folders[-1]), table.layout)
 
+    def _reserve(self, table: str) -> str:
+        # Dots are escaped too, so that no table name can lead out of the target.
+        table_folder = quote(table, safe="").replace(".", "%2E") or "%"
+        return self._folder.reserve(f"{table_folder}/{self.version:06d}")
+
     def _add(self, name: str, rows: DataFrame, table: StoredTable) -> None:
-        if name in self._writes:
-            raise ValueError(f"table {name!r} is written twice in one change")
         schema, folders = rows.schema, []
         if stored := self._tables.get(name):
             _check_same_kind(name, stored, table)
             schema, folders = _widen(StructType.fromJson(stored.schema), schema), stored.folders
-        # Dots are escaped too, so that no table name can lead out of the target.
-        table_folder = quote(name, safe="").replace(".", "%2E") or "%"
-        folder = self._folder.reserve(f"{table_folder}/{self.version:06d}")
+        folder = self._reserve(name)
+        write_files(rows, self._folder.path(folder), table.layout)
         self._tables[name] = replace(table, schema=schema.jsonValue(), folders=[*folders, folder])
-        write = inheritable_thread_target(rows.sparkSession)(write_files)
-        self._writes[name] = self._pool.submit(write, rows, self._folder.path(folder), table.layout)
 
 
 def _version_file(version: int) -> str:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from geosluice.functions.geometry import make_shape, parse_geojson
 from geosluice.functions.paths import (
     FORMAT_OF_SUFFIX,
+    SIDECAR_SUFFIXES,
     file_format,
     matches_any,
     suffix,
@@ -29,13 +30,13 @@ from geosluice.functions.paths import (
 )
 from geosluice.functions.properties import BAG_TYPE, parse_properties, tag_map
 from geosluice.functions.sql import is_one_of
-from geosluice.operators.relational import constant_frame, lookup, summarize, union_all
+from geosluice.operators.relational import constant_frame, lookup, summarize, union_all, with_columns
 from geosluice.operators.ways import way_shape, with_points
 from geosluice.sources.geojson import decode_geojson
 from geosluice.sources.geopackage import decode_geopackage
 from geosluice.sources.gpx import decode_gpx
 from geosluice.sources.osm_pbf import decode_osm_pbf
-from geosluice.sources.osm_xml import ELEMENT_TYPES, decode_osm_xml
+from geosluice.sources.osm_xml import decode_osm_xml
 from geosluice.sources.shapefile import NEEDED_SIDECARS, decode_shapefiles
 from geosluice.sources.stores import ALL_FILES, FileStore
 from geosluice.storage import Scratch
@@ -49,12 +50,20 @@ DECODERS = {
     "geopackage": decode_geopackage,
 }
 OSM_FORMATS = frozenset({"osm_xml", "osm_pbf"})
-FILE = "struct(file_path AS source, file_id, modified_at, datasets) AS file"
 FILE_COLUMN = """file struct<source: string, file_id: bigint, modified_at: timestamp_ltz,
     datasets: array<string>>"""
 
 # These are decoded in pieces, so a damaged file may have produced rows that must be withdrawn.
 _PIECEWISE_FORMATS = frozenset({"osm_pbf", "shapefile", "geopackage"})
+_POSITION_BITS_PER_PIECE = 45
+# Ways are kept apart from the other street-map elements because only they need a join.
+_KIND = """CASE WHEN error IS NOT NULL THEN 'error' WHEN type IS NULL THEN 'feature'
+    WHEN type = 'way' THEN 'way' ELSE 'element' END"""
+_ELEMENT_KINDS = frozenset({"way", "element"})
+_ELEMENT_COLUMNS = f"""{FILE_COLUMN}, position bigint, type string, id bigint, lon double, lat double,
+    tags array<struct<k: string, v: string>>, node_refs array<bigint>,
+    members array<struct<ref: bigint, role: string, type: string>>,
+    osm_version int, changeset bigint, edited_micros bigint, uid bigint, user_name string"""
 _ROW_COLUMNS = f"""{FILE_COLUMN}, position bigint, driver string, layer string,
     feature_id_json string, properties_json string, geometry_json string, type string, error string"""
 
@@ -70,32 +79,38 @@ def formats_of(globs: Iterable[str]) -> set[str]:
     return formats - {None}
 
 
-def file_parts(files: DataFrame, listing: DataFrame, formats: Iterable[str]) -> DataFrame:
-    """Everything that must be read to decode ``files``: each of them, and Shapefile sidecars.
+def with_parts(listing: DataFrame, formats: Iterable[str]) -> DataFrame:
+    """The listing without sidecars, plus ``parts``: what must be read to decode each file."""
+    itself = "struct(file_path, file_id)"
+    if "shapefile" in formats:
+        # A bundle is at most one file per spelling of a suffix, so this window stays tiny.
+        sidecars = (
+            f"""min(if({suffix("file_path")} = '{kind}', {itself}, NULL))
+                OVER (PARTITION BY {without_suffix("file_path")})"""
+            for kind in NEEDED_SIDECARS
+        )
+        bundle = f"array_compact(array({itself}, {', '.join(sidecars)}))"
+        parts = f"if({suffix('file_path')} = 'shp', {bundle}, array({itself}))"
+    else:
+        parts = f"array({itself})"
+    is_sidecar = is_one_of(suffix("file_path"), SIDECAR_SUFFIXES)
+    return listing.selectExpr("*", f"{parts} AS parts").where(f"NOT {is_sidecar}")
+
+
+def file_parts(files: DataFrame, datasets: str = "array('')") -> DataFrame:
+    """One row per part of each file of :func:`with_parts`, ready for a store to read.
 
-    ``files`` are listing rows plus ``datasets``, the names of those that want each file. In the
-    result ``file_path`` and ``file_id`` say what to read, and ``file`` whom it belongs to.
+    ``file_path`` and ``file_id`` now name the part, and ``file`` the data file that needs it.
+    ``datasets`` is an expression for the names of the datasets that want the file.
     """
-    own = files.selectExpr(FILE, f"{file_format('file_path')} AS format", "file_path", "file_id")
-    if "shapefile" not in formats:
-        return own
-    bundle = f"{without_suffix('file_path')} AS bundle"
-    sidecars = summarize(
-        listing.where(is_one_of(suffix("file_path"), NEEDED_SIDECARS)),
-        [bundle, suffix("file_path")],
-        "min(struct(file_path, file_id)) AS sidecar",
+    return files.selectExpr(
+        file_column(datasets), f"{file_format('file_path')} AS format", "inline(parts)"
     )
-    owners = own.where("format = 'shapefile'").selectExpr("file", "format", bundle)
-    return own.union(owners.join(sidecars, "bundle").selectExpr("file", "format", "sidecar.*"))
 
 
-def read_format(
-    store: FileStore, format_name: str, globs: Sequence[str], listing: DataFrame
-) -> DataFrame:
-    """Lazily, the decoder's rows for the matching files of one format, error rows included."""
-    wanted = f"{matches_any('file_path', globs)} AND {file_format('file_path')} = '{format_name}'"
-    files = listing.where(wanted).selectExpr("*", "array('') AS datasets")
-    return DECODERS[format_name](store.read(file_parts(files, listing, [format_name])))
+def file_column(datasets: str = "array('')") -> str:
+    """The ``file`` column for a row of a listing."""
+    return f"struct(file_path AS source, file_id, modified_at, {datasets} AS datasets) AS file"
 
 
 def read_sound_rows(
@@ -104,7 +119,8 @@ def read_sound_rows(
     """Lazily, the decoders' rows for the matching files that are not damaged."""
     frames = [constant_frame(store.spark, _ROW_COLUMNS)]
     for name in sorted(formats):
-        rows = read_format(store, name, globs, listing)
+        wanted = f"{matches_any('file_path', globs)} AND {file_format('file_path')} = '{name}'"
+        rows = DECODERS[name](store.read(file_parts(with_parts(listing, [name]).where(wanted))))
         sound = rows.where("error IS NULL")
         if name in _PIECEWISE_FORMATS:
             sound = _withdraw(sound, rows.where("error IS NOT NULL"))
@@ -129,7 +145,7 @@ def read_features(
         kinds["feature"] = read_sound_rows(store, others, globs, listing)
     if street_maps := formats & OSM_FORMATS:
         elements = read_sound_rows(store, street_maps, globs, listing)
-        kinds |= {kind: elements.where(f"type = '{kind}'") for kind in ELEMENT_TYPES}
+        kinds |= {kind: elements.where(f"{_KIND} = '{kind}'") for kind in sorted(_ELEMENT_KINDS)}
     return _to_features(store.spark, kinds)
 
 
@@ -141,25 +157,36 @@ class DecodedFiles:
 
     def __init__(self, spark: SparkSession, contents: dict[str, DataFrame], scratch: Scratch):
         self._spark = spark
-        self._piecewise = not _PIECEWISE_FORMATS.isdisjoint(contents)
+        self._piecewise = any(
+            name in _PIECEWISE_FORMATS or "piece" in files.columns for name, files in contents.items()
+        )
         self._staged: dict[str, dict[str, DataFrame]] = {}
         if not contents:
             return
-        decoded = (DECODERS[name](files) for name, files in contents.items())
+        decoded = (_decode_pieces(name, files) for name, files in contents.items())
         rows = union_all([constant_frame(spark, _ROW_COLUMNS), *decoded])
-        group = "if(error IS NULL, coalesce(type, 'feature'), 'error') || ' ' || dataset"
-        staged = scratch.stage_by(rows.selectExpr("*", "explode(file.datasets) AS dataset"), group)
-        for name, table in staged.items():
+        rows = rows.selectExpr("*", "explode(file.datasets) AS dataset")
+        for name, table in scratch.stage_by(rows, f"{_KIND} || ' ' || dataset").items():
             kind, _, dataset = name.partition(" ")
             self._staged.setdefault(dataset, {})[kind] = table
 
     def features(self, dataset: str = "") -> DataFrame:
         """The features of the dataset's sound files."""
-        kinds = dict(self._staged.get(dataset, {}))
-        errors = kinds.pop("error", None)
-        if errors is not None and self._piecewise:
-            kinds = {kind: _withdraw(rows, errors) for kind, rows in kinds.items()}
-        return _to_features(self._spark, kinds)
+        kinds = {kind: rows for kind, rows in self._staged.get(dataset, {}).items() if kind != "error"}
+        return self._sound(_to_features(self._spark, kinds), dataset)
+
+    def elements(self, dataset: str = "") -> DataFrame:
+        """The street-map elements of the dataset's sound files, with ways still as node ids."""
+        staged = (rows for kind, rows in self._staged.get(dataset, {}).items() if kind in _ELEMENT_KINDS)
+        return self._sound(union_all([constant_frame(self._spark, _ELEMENT_COLUMNS), *staged]), dataset)
+
+    def has_rows(self, dataset: str) -> bool:
+        """Whether the dataset's files gave anything at all; known without running a job."""
+        return dataset in self._staged
+
+    def has_street_map(self, dataset: str) -> bool:
+        """Whether the dataset's features have the columns of street-map elements."""
+        return not _ELEMENT_KINDS.isdisjoint(self._staged.get(dataset, ()))
 
     @property
     def has_damage(self) -> bool:
@@ -172,15 +199,29 @@ class DecodedFiles:
         rows = union_all(errors) if errors else constant_frame(self._spark, _ROW_COLUMNS)
         return summarize(rows, ["file"], "min(error) AS reason")
 
+    def _sound(self, rows: DataFrame, dataset: str) -> DataFrame:
+        errors = self._staged.get(dataset, {}).get("error")
+        return _withdraw(rows, errors) if errors is not None and self._piecewise else rows
+
 
-def decode_store(store: FileStore, listing: DataFrame, scratch: Scratch) -> DecodedFiles:
-    """Decode every data file of the listing, as the one dataset with the empty name."""
-    files = listing.where(f"{file_format('file_path')} IS NOT NULL")
-    parts = file_parts(files.selectExpr("*", "array('') AS datasets"), listing, DECODERS)
-    contents = store.read_groups(scratch.stage_by(parts, "format"), scratch)
+def decode_store(
+    store: FileStore, listing: DataFrame, scratch: Scratch, formats: Iterable[str] = tuple(DECODERS)
+) -> DecodedFiles:
+    """Decode the listing's files of the given formats, as the one dataset with the empty name."""
+    parts = file_parts(with_parts(listing, formats)).where(is_one_of("format", formats))
+    contents = store.read_by_format(scratch.stage_by(parts, "format"), scratch)
     return DecodedFiles(store.spark, contents, scratch)
 
 
+def _decode_pieces(format_name: str, files: DataFrame) -> DataFrame:
+    """Decode each piece of a split file like a file of its own, then put them back in order."""
+    if "piece" not in files.columns:
+        return DECODERS[format_name](files)
+    rows = DECODERS[format_name](with_columns(files, file="struct(file AS whole, piece)"))
+    position = f"shiftleft(file.piece, {_POSITION_BITS_PER_PIECE}) + position"
+    return with_columns(rows, file="file.whole", position=position)
+
+
 def _withdraw(rows: DataFrame, errors: DataFrame) -> DataFrame:
     return lookup(rows, errors.select("file").distinct(), ["file"], "left_anti")
 
@@ -200,16 +241,16 @@ def _to_features(spark: SparkSession, kinds: dict[str, DataFrame]) -> DataFrame:
                 f"{parse_geojson('geometry_json')} AS shape",
             )
         )
-    if elements := {kind: kinds[kind] for kind in ELEMENT_TYPES if kind in kinds}:
+    if elements := {kind: rows for kind, rows in kinds.items() if kind != "feature"}:
         frames.append(_street_map_features(elements))
     return union_all(frames)
 
 
 def _street_map_features(elements: dict[str, DataFrame]) -> DataFrame:
     shapes = f"WHEN 'node' THEN {make_shape('Point', 'array(lon, lat)')}"
-    if "way" in elements and "node" in elements:
+    if "way" in elements and "element" in elements:
         nodes = summarize(
-            elements["node"],
+            elements["element"].where("type = 'node'"),
             ["file", "id AS node_id"],
             "max_by(lon, position) AS lon",
             "max_by(lat, position) AS lat",

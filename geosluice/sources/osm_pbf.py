@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from geosluice.sources.binary_rows import read_rows
 from geosluice.sources.protobuf import (
+    Lists,
     Message,
     integer,
     numbers,
@@ -35,8 +36,11 @@ _ID, _KEYS, _VALUES, _INFO, _DENSE_INFO = 1, 2, 3, 4, 5
 _LAT, _LON, _DENSE_TAGS = 8, 9, 10
 _WAY_REFS = 8
 _MEMBER_ROLES, _MEMBER_IDS, _MEMBER_TYPES = 8, 9, 10
-_VERSION, _TIMESTAMP, _UID, _USER = 1, 2, 4, 5
+_VERSION, _TIMESTAMP, _CHANGESET, _UID, _USER = 1, 2, 3, 4, 5
 
+# The format limits a header to 64 KiB and a block to 32 MiB, which is under 2**24 elements.
+_LARGEST_HEADER_BYTES = 1 << 16
+_POSITION_BITS_PER_BLOCK = 24
 _MEMBER_LETTERS = ("n", "w", "r")
 _BLOCK_COLUMNS = {"block_index": pa.int64(), "blob": pa.binary()}
 _ELEMENT_COLUMNS = {
@@ -49,6 +53,7 @@ _ELEMENT_COLUMNS = {
     "node_refs": pa.list_(pa.int64()),
     "members": pa.list_(pa.struct({"ref": pa.int64(), "role": pa.string(), "type": pa.string()})),
     "osm_version": pa.int32(),
+    "changeset": pa.int64(),
     "edited_micros": pa.int64(),
     "uid": pa.int64(),
     "user_name": pa.string(),
@@ -61,23 +66,29 @@ def decode_osm_pbf(files: DataFrame) -> DataFrame:
     return read_rows(blocks.hint("rebalance", "file", "block_index"), _read_block, _ELEMENT_COLUMNS)
 
 
-def _cut_blocks(file_bytes: bytes) -> Iterator[dict]:
-    at = index = 0
-    while at < len(file_bytes) or index == 0:
-        start = at + 4 + struct.unpack_from(">I", file_bytes, at)[0]
-        if start > len(file_bytes):
+def block_ranges(file: pa.NativeFile) -> Iterator[tuple[bytes, int, int]]:
+    """The type of each block and where its content starts and ends, from the headers alone."""
+    end = 0
+    while end < file.size() or end == 0:
+        (header_size,) = struct.unpack(">I", file.read_at(4, end))
+        start = end + 4 + header_size
+        if header_size > _LARGEST_HEADER_BYTES or start > file.size():
             raise ValueError("not a PBF file, or a block header is cut short")
-        header = parse_message(file_bytes[at + 4 : start])
-        at = start + integer(header, _HEADER_DATA_SIZE)
-        if not start <= at <= len(file_bytes):
-            raise ValueError("a block is cut short")
-        if index == 0 and header[_HEADER_TYPE] != [b"OSMHeader"]:
+        header = parse_message(file.read_at(header_size, end + 4))
+        if end == 0 and header[_HEADER_TYPE] != [b"OSMHeader"]:
             raise ValueError("the header block is missing")
-        if header[_HEADER_TYPE] == [b"OSMHeader"]:
-            _inflate(file_bytes[start:at])
-        elif header[_HEADER_TYPE] == [b"OSMData"]:
-            yield {"block_index": [index], "blob": [file_bytes[start:at]]}
-        index += 1
+        end = start + integer(header, _HEADER_DATA_SIZE)
+        if not start <= end <= file.size():
+            raise ValueError("a block is cut short")
+        yield header[_HEADER_TYPE][-1], start, end
+
+
+def _cut_blocks(file_bytes: bytes) -> Iterator[dict]:
+    for index, (kind, start, end) in enumerate(block_ranges(pa.BufferReader(file_bytes))):
+        if kind == b"OSMHeader":
+            _inflate(file_bytes[start:end])
+        elif kind == b"OSMData":
+            yield {"block_index": [index], "blob": [file_bytes[start:end]]}
 
 
 def _inflate(blob: bytes) -> Message:
@@ -99,11 +110,11 @@ def _read_block(block_index: int, blob: bytes) -> Iterator[dict]:
             if nodes := submessages([group], field):
                 found.append(("node", _nodes(nodes, field == _GROUP_DENSE, block, strings)))
     if ways := submessages(groups, _GROUP_WAYS):
-        found.append(("way", _ways(ways, strings)))
+        found.append(("way", _ways(ways, block, strings)))
     if relations := submessages(groups, _GROUP_RELATIONS):
-        found.append(("relation", _relations(relations, strings)))
+        found.append(("relation", _relations(relations, block, strings)))
 
-    position = block_index << 32
+    position = block_index << _POSITION_BITS_PER_BLOCK
     for kind, columns in found:
         count = len(columns["id"])
         yield {**columns, "type": pa.repeat(kind, count), "position": position + np.arange(count)}
@@ -113,7 +124,6 @@ def _read_block(block_index: int, blob: bytes) -> Iterator[dict]:
 def _nodes(nodes: Sequence[Message], dense: bool, block: Message, strings: pa.Array) -> dict:
     """Plain nodes are a message each, dense nodes one message of differences; both are lists."""
     ids = numbers(nodes, _ID).undelta()
-    details = [submessage(node, _DENSE_INFO if dense else _INFO) for node in nodes]
 
     def degrees(field: int, offset_field: int, limit: int) -> np.ndarray:
         stored = numbers(nodes, field).undelta().values
@@ -122,41 +132,57 @@ def _nodes(nodes: Sequence[Message], dense: bool, block: Message, strings: pa.Ar
             raise ValueError("a node is not located")
         return nanodegrees / 1e9
 
-    def detail(field: int) -> np.ndarray:
-        lists = numbers(details, field)
-        return (lists.undelta() if dense and field != _VERSION else lists).aligned_with(ids)
-
     return {
         "id": ids.values,
         "lon": degrees(_LON, _BLOCK_LON_OFFSET, 180),
         "lat": degrees(_LAT, _BLOCK_LAT_OFFSET, 90),
         "tags": _dense_tags(nodes, len(ids.values), strings) if dense else _tags(nodes, strings),
-        "osm_version": np.maximum(detail(_VERSION), 0),
-        "edited_micros": detail(_TIMESTAMP) * integer(block, _BLOCK_DATE_GRANULARITY, 1000) * 1000,
-        "uid": detail(_UID),
-        "user_name": strings.take(detail(_USER)),
+        **_last_edits(nodes, ids, block, strings, dense),
     }
 
 
-def _ways(ways: Sequence[Message], strings: pa.Array) -> dict:
-    refs = numbers(ways, _WAY_REFS).undelta()
+def _ways(ways: Sequence[Message], block: Message, strings: pa.Array) -> dict:
+    ids, refs = numbers(ways, _ID), numbers(ways, _WAY_REFS).undelta()
     return {
-        "id": numbers(ways, _ID).values,
+        "id": ids.values,
         "tags": _tags(ways, strings),
         "node_refs": pa.ListArray.from_arrays(refs.offsets, refs.values),
+        **_last_edits(ways, ids, block, strings),
     }
 
 
-def _relations(relations: Sequence[Message], strings: pa.Array) -> dict:
-    refs = numbers(relations, _MEMBER_IDS).undelta()
+def _relations(relations: Sequence[Message], block: Message, strings: pa.Array) -> dict:
+    ids, refs = numbers(relations, _ID), numbers(relations, _MEMBER_IDS).undelta()
     members = _struct_lists(
         refs.offsets,
         ref=pa.array(refs.values),
         role=strings.take(numbers(relations, _MEMBER_ROLES).aligned_with(refs)),
         type=pa.array(_MEMBER_LETTERS).take(numbers(relations, _MEMBER_TYPES).aligned_with(refs)),
     )
-    ids = numbers(relations, _ID).values
-    return {"id": ids, "tags": _tags(relations, strings), "members": members}
+    return {
+        "id": ids.values,
+        "tags": _tags(relations, strings),
+        "members": members,
+        **_last_edits(relations, ids, block, strings),
+    }
+
+
+def _last_edits(
+    elements: Sequence[Message], ids: Lists, block: Message, strings: pa.Array, dense: bool = False
+) -> dict:
+    details = [submessage(element, _DENSE_INFO if dense else _INFO) for element in elements]
+
+    def detail(field: int) -> np.ndarray:
+        lists = numbers(details, field)
+        return (lists.undelta() if dense and field != _VERSION else lists).aligned_with(ids)
+
+    return {
+        "osm_version": np.maximum(detail(_VERSION), 0),
+        "changeset": detail(_CHANGESET),
+        "edited_micros": detail(_TIMESTAMP) * integer(block, _BLOCK_DATE_GRANULARITY, 1000) * 1000,
+        "uid": detail(_UID),
+        "user_name": strings.take(detail(_USER)),
+    }
 
 
 def _tags(elements: Sequence[Message], strings: pa.Array) -> pa.Array:

@@ -12,7 +12,7 @@ from geosluice.sources.documents import children, parse_xml
 ELEMENT_TYPES = ("node", "way", "relation")
 
 _ELEMENT = """struct<_id: bigint, _lon: string, _lat: string,
-    _version: string, _timestamp: string, _uid: string, _user: string,
+    _version: string, _changeset: string, _timestamp: string, _uid: string, _user: string,
     tag: array<struct<_k: string, _v: string>>, nd: array<struct<_ref: bigint>>,
     member: array<struct<_ref: bigint, _role: string, _type: string>>>"""
 _DOCUMENT = ", ".join(f"{kind}: array<{_ELEMENT}>" for kind in ELEMENT_TYPES)
@@ -45,6 +45,7 @@ def decode_osm_xml(files: DataFrame) -> DataFrame:
         """transform(element.xml.member, member -> named_struct('ref', member._ref,
             'role', coalesce(member._role, ''), 'type', left(member._type, 1))) AS members""",
         "try_cast(element.xml._version AS int) AS osm_version",
+        "try_cast(element.xml._changeset AS bigint) AS changeset",
         f"unix_micros({parse_instant('element.xml._timestamp')}) AS edited_micros",
         "try_cast(element.xml._uid AS bigint) AS uid",
         "element.xml._user AS user_name",

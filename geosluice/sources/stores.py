@@ -6,13 +6,9 @@ and only the chosen ones have their bytes moved or decoded.
 
 from __future__ import annotations
 
-import os
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
-from functools import partial
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from geosluice.functions.paths import glob_folders
@@ -24,14 +20,6 @@ from geosluice.storage import Scratch
 
 ALL_FILES = ("**/*",)
 
-_ENTRY_TYPE = "file_path string, is_folder boolean, modified_ns bigint, size_bytes bigint"
-_ENTRY_SCHEMA = pa.schema(
-    {"file_path": "string", "is_folder": "bool", "modified_ns": "int64", "size_bytes": "int64"}
-)
-_FAN_OUT_LEVELS = 2
-_BATCH_BYTES = 16 << 20
-_LARGEST_CELL_BYTES = 2**31 - _BATCH_BYTES
-
 
 class FileStore(ABC):
     """A set of files, each known by its path below the store's root."""
@@ -40,20 +28,24 @@ class FileStore(ABC):
         self.spark = prepare_session(spark)
 
     @abstractmethod
-    def listing(self, globs: Sequence[str] = ALL_FILES) -> DataFrame:
+    def listing(self, globs: Sequence[str] = ALL_FILES, scratch: Scratch | None = None) -> DataFrame:
         """``(file_path, file_id, modified_at, size_bytes)`` of the files near the globs.
 
         The listing covers the globs' fixed folders, so it holds every match and its sidecars.
-        Times are in whole seconds. ``file_id`` tells different contents of one path apart.
+        Times are in whole seconds. ``file_id`` names one content of one path. A store
+        that can change meanwhile stages it in ``scratch``, so all steps of a run see the same files.
         """
 
     @abstractmethod
     def read(self, files: DataFrame) -> DataFrame:
         """Add ``file_bytes`` to rows that have the listing's ``file_path`` and ``file_id``."""
 
-    def read_groups(self, groups: dict[str, DataFrame], scratch: Scratch) -> dict[str, DataFrame]:
-        """:meth:`read` for several sets of files that are about to be processed together."""
-        return {name: self.read(files) for name, files in groups.items()}
+    @abstractmethod
+    def read_by_format(self, files: dict[str, DataFrame], scratch: Scratch) -> dict[str, DataFrame]:
+        """:meth:`read` for the files of each format, all of which are about to be decoded.
+
+        A store may hand a large file over as several self-contained rows, numbered by ``piece``.
+        """
 
 
 class UploadStore(FileStore):
@@ -73,7 +65,7 @@ class UploadStore(FileStore):
         numbers = self._uploads.selectExpr("sort_array(collect_set(delivery))").first()[0]
         return ((number, UploadStore(self._uploads, number)) for number in numbers)
 
-    def listing(self, globs: Sequence[str] = ALL_FILES) -> DataFrame:
+    def listing(self, globs: Sequence[str] = ALL_FILES, scratch: Scratch | None = None) -> DataFrame:
         prefixes = [f"startswith(file_path, {literal(folder)})" for folder in glob_folders(globs)]
         uploads = self._uploads.where(" OR ".join(prefixes) or "FALSE")
         upload = "struct(delivery, file_id, {} AS deleted, modified_at, size_bytes) AS upload"
@@ -97,100 +89,8 @@ class UploadStore(FileStore):
         contents = self._uploads.selectExpr("file_id", "file_path", "file_bytes")
         return contents.join(files, ["file_id", "file_path"])
 
-    def read_groups(self, groups: dict[str, DataFrame], scratch: Scratch) -> dict[str, DataFrame]:
-        """Scan the table once and deal the bytes out, instead of scanning it once per group."""
-        if len(groups) < 2:
-            return super().read_groups(groups, scratch)
-        wanted = union_all(
-            files.selectExpr("*", f"{literal(name)} AS wanted_by") for name, files in groups.items()
-        )
-        dealt = scratch.stage_by(self.read(wanted), "wanted_by")
-        return {name: files.drop("wanted_by") for name, files in dealt.items()}
-
-
-class FolderStore(FileStore):
-    """Real files below a shared folder or an ``s3://``, ``gs://`` or ``hdfs://`` prefix.
-
-    Executors list and read the files through Arrow's file systems, which take credentials from
-    the usual places of each service. Spark's ``binaryFile`` source would hold the whole listing
-    on one machine, read unchanged files again, and hide empty files and names starting with
-    ``_`` or a dot.
-    """
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark)
-        root = str(root)
-        self._root = root.replace("s3a://", "s3://", 1) if ":/" in root else os.path.abspath(root)
-
-    def listing(self, globs: Sequence[str] = ALL_FILES) -> DataFrame:
-        """The listing is staged, so all steps of a run see the same files and times."""
-        files, base = _open_store(self._root)
-        if files.get_file_info(base).type != fs.FileType.Directory:
-            raise FileNotFoundError(f"{self._root} is not a folder")
-        folders = f"cast({literal(glob_folders(globs))} AS array<string>)"
-        entries = self.spark.sql(f"SELECT explode({folders}) AS file_path, TRUE AS is_folder")
-        tasks = self.spark.sparkContext.defaultParallelism
-        for _ in range(_FAN_OUT_LEVELS):
-            one_level = partial(_list_folders, root=self._root, recursive=False)
-            entries = entries.mapInArrow(one_level, _ENTRY_TYPE).repartition(tasks, "file_path")
-        rest = partial(_list_folders, root=self._root, recursive=True)
-        listed = entries.mapInArrow(rest, _ENTRY_TYPE).selectExpr(
-            "file_path",
-            "modified_ns AS file_id",
-            "timestamp_seconds(modified_ns div 1000000000) AS modified_at",
-            "size_bytes",
-        )
-        return Scratch(self.spark).stage(listed)
-
-    def read(self, files: DataFrame) -> DataFrame:
-        # A list of files is tiny next to the files, so its own size must not set the task count.
-        tasks = max(
-            self.spark.sparkContext.defaultParallelism,
-            int(self.spark.conf.get("spark.sql.shuffle.partitions")),
-        )
-        schema = files.selectExpr("*", "binary(NULL) AS file_bytes").schema
-        read_files = partial(_read_files, root=self._root)
-        return files.repartition(tasks, "file_path").mapInArrow(read_files, schema)
-
-
-def _open_store(root: str) -> tuple[fs.FileSystem, str]:
-    files, base = fs.FileSystem.from_uri(root)
-    return files, base.rstrip("/") + "/"
-
-
-def _list_folders(
-    batches: Iterator[pa.RecordBatch], root: str, recursive: bool
-) -> Iterator[pa.RecordBatch]:
-    """Replace each folder entry by what it holds, and pass file entries on."""
-    files, base = _open_store(root)
-    for batch in batches:
-        entries = batch.to_pylist()
-        yield pa.RecordBatch.from_pylist([e for e in entries if not e["is_folder"]], _ENTRY_SCHEMA)
-        waiting = [base + entry["file_path"] for entry in entries if entry["is_folder"]]
-        while waiting:
-            found = []
-            for info in files.get_file_info(fs.FileSelector(waiting.pop(), allow_not_found=True)):
-                is_folder = info.type == fs.FileType.Directory
-                if is_folder and recursive:
-                    waiting.append(info.path)
-                elif is_folder or info.is_file:
-                    values = (info.path.removeprefix(base), is_folder, info.mtime_ns, info.size)
-                    found.append(dict(zip(_ENTRY_SCHEMA.names, values)))
-            yield pa.RecordBatch.from_pylist(found, _ENTRY_SCHEMA)
-
-
-def _read_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    """Append each file's bytes, in batches of bounded size."""
-    files, base = _open_store(root)
-    for batch in batches:
-        contents, held = [], 0
-        for done, path in enumerate(batch.column("file_path").to_pylist(), start=1):
-            with files.open_input_file(base + path) as stream:
-                if stream.size() > _LARGEST_CELL_BYTES:
-                    raise ValueError(f"{path} exceeds the 2 GB that Spark allows for one value")
-                contents.append(stream.read())
-            held += len(contents[-1])
-            if held >= _BATCH_BYTES or done == batch.num_rows:
-                rows = batch.slice(done - len(contents), len(contents))
-                yield rows.append_column("file_bytes", pa.array(contents, pa.binary()))
-                contents, held = [], 0
+    def read_by_format(self, files: dict[str, DataFrame], scratch: Scratch) -> dict[str, DataFrame]:
+        """Scan the table once and deal the bytes out, instead of scanning it once per format."""
+        if len(files) < 2:
+            return {name: self.read(chosen) for name, chosen in files.items()}
+        return scratch.stage_by(self.read(union_all(files.values())), "format")

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import posixpath
-import re
 import tempfile
 import uuid
-from urllib.parse import unquote
+from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Short row groups let many tasks share what a single task wrote, such as one large file's rows.
+_STAGE_OPTIONS = {"parquet.block.row.count.limit": 50_000}
+
 
 class Folder:
     """Small-file access to one folder through the session's Hadoop file systems."""
@@ -94,7 +96,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="geosluice-"))
     return spark.sparkContext.getCheckpointDir()
@@ -126,7 +128,7 @@ class Scratch:
     def stage(self, frame: DataFrame) -> DataFrame:
         """Write the frame and return the written table."""
         path = self._folder.path(self._folder.reserve("stage"))
-        frame.write.parquet(path)
+        frame.write.options(**_STAGE_OPTIONS).parquet(path)
         return self._spark.read.schema(frame.schema).parquet(path)
 
     def stage_by(self, frame: DataFrame, group: str) -> dict[str, DataFrame]:
@@ -138,7 +140,7 @@ class Scratch:
         name = self._folder.reserve("stage")
         # The leading letter keeps an empty value from becoming Spark's default partition.
         labelled = frame.selectExpr("*", f"'g' || url_encode(string({group})) AS _group")
-        labelled.write.partitionBy("_group").parquet(self._folder.path(name))
+        labelled.write.options(**_STAGE_OPTIONS).parquet(self._folder.path(name), partitionBy="_group")
         reader = self._spark.read.schema(frame.schema)
         return {
             _group_value(entry): reader.parquet(self._folder.path(f"{name}/{entry}"))
@@ -148,4 +150,4 @@ class Scratch:
 
 
 def _group_value(entry: str) -> str:
-    return unquote(unquote(entry.removeprefix("_group=g")).replace("+", " "))
+    return unquote_plus(unquote(entry.removeprefix("_group=g")))

@@ -16,12 +16,12 @@ from geosluice.functions.paths import (
 from geosluice.functions.times import whole_seconds
 from geosluice.operators.bookmarks import STATE_KEY, data_file_entries, normalize_listing
 from geosluice.operators.records import ORIGIN, DatasetSpec, to_records
-from geosluice.operators.relational import summarize
+from geosluice.operators.relational import summarize, with_columns
 from geosluice.session import prepare_session
 from geosluice.sinks.files import BINARY_FILE_COLUMNS, JSON_LINES
 from geosluice.sinks.target import Change, Target
-from geosluice.sources.decoding import FILE, DecodedFiles
-from geosluice.storage import Folder
+from geosluice.sources.decoding import DecodedFiles, file_column
+from geosluice.storage import Folder, Scratch
 from geosluice.streaming.sink import into_target, keep_totals
 
 RECORDS = "records"
@@ -63,23 +63,20 @@ def ingest_uploads(
     wanted = uploads.where(
         f"""file_bytes IS NOT NULL AND {file_format("file_path")} != 'shapefile'
         AND {matches_any("file_path", spec.paths)}"""
-    ).selectExpr(
-        "file_id",
-        "file_path",
-        "file_bytes",
-        f"{whole_seconds('modified_at')} AS modified_at",
-        f"array('{RECORDS}') AS datasets",
     )
+    files = with_columns(wanted, modified_at=whole_seconds("modified_at"))
 
     def load(batch: DataFrame, change: Change) -> None:
-        contents = change.scratch.stage_by(batch, file_format("file.source"))
-        decoded = DecodedFiles(target.spark, contents, change.scratch)
-        records = to_records(decoded.features(RECORDS), spec, decimals)
-        change.append(RECORDS, records.selectExpr(f"{ORIGIN}.file_id", f"* EXCEPT ({ORIGIN})"))
-        damaged = decoded.damaged().selectExpr("file.file_id", "file.source AS file_path", "reason")
-        change.append(QUARANTINE, damaged, JSON_LINES)
-
-    return into_target(wanted.selectExpr(FILE, "file_bytes"), target, load)
+        with Scratch(target.spark) as scratch:
+            contents = scratch.stage_by(batch, file_format("file.source"))
+            decoded = DecodedFiles(target.spark, contents, scratch)
+            records = to_records(decoded.features(), spec, decimals)
+            change.append(RECORDS, records.selectExpr(f"{ORIGIN}.file_id", f"* EXCEPT ({ORIGIN})"))
+            if decoded.has_damage:
+                columns = ("file.file_id", "file.source AS file_path", "reason")
+                change.append(QUARANTINE, decoded.damaged().selectExpr(*columns), JSON_LINES)
+
+    return into_target(files.selectExpr(file_column(), "file_bytes"), target, load)
 
 
 def track_bookmarks(listing: DataFrame, base_folder: str, target: Target) -> DataStreamWriter:

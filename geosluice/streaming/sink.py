@@ -30,7 +30,8 @@ def into_target(
             # Stateful operators save their state only when the batch is consumed.
             batch.write.save(format="noop", mode="append")
             return
-        with target.change(batch_id=batch_id) as change:
+        with target.change() as change:
+            change.notes["batch_id"] = batch_id
             load(batch, change)
 
     checkpoint = target.folder.path(CHECKPOINT_FOLDER)

@@ -12,7 +12,7 @@ from tests.model.formats import read_blob
 
 
 def bag(row):
-    return v.properties(row.properties_json)
+    return v.lowered(v.load(row.properties_json))
 
 
 def geometry(row):
@@ -286,7 +286,7 @@ def stream_ingest_metrics(tables):
         )
 
 
-def decoded_layer_rows(tables):
+def sound_layer_rows(tables):
     for row in tables.layer_rows:
         try:
             shape = read_blob(row.geom_blob)
@@ -297,8 +297,8 @@ def decoded_layer_rows(tables):
 
 
 def decode_gpkg_geometry(tables):
-    return [(row.row_id, row.layer, row.fid, v.wkt(shape)) for row, shape in decoded_layer_rows(tables)]
+    return [(row.row_id, row.layer, row.fid, v.wkt(shape)) for row, shape in sound_layer_rows(tables)]
 
 
 def geometry_geojson(tables):
-    return [(row.row_id, shape["type"], v.geojson(shape)) for row, shape in decoded_layer_rows(tables)]
+    return [(row.row_id, shape["type"], v.geojson(shape)) for row, shape in sound_layer_rows(tables)]

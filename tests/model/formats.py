@@ -2,7 +2,6 @@
 
 import base64
 import io
-import json
 import math
 import sqlite3
 import struct
@@ -14,7 +13,7 @@ from fractions import Fraction
 from itertools import accumulate, pairwise
 from xml.etree import ElementTree
 
-from tests.model.values import on_map, readable, shape
+from tests.model.values import load, lowered, on_map, readable, shape
 
 WKB_NAMES = "- Point LineString Polygon MultiPoint MultiLineString MultiPolygon GeometryCollection"
 
@@ -34,11 +33,10 @@ def take(stream, layout):
 
 
 def read_geojson(data):
-    document = json.loads(data.decode("utf-8-sig"))
+    document = load(data.decode("utf-8-sig"))
     assert "features" in document or document["type"] == "Feature"
     for item in document.get("features", [document]):
-        written = item["properties"] if isinstance(item.get("properties"), dict) else {}
-        properties = {name.lower(): value for name, value in written.items()}
+        properties = lowered(item.get("properties"))
         own = {} if item.get("id") is None else {"id": item["id"]}
         yield Feature("geojson", properties, readable(item.get("geometry")), own=own)
 

@@ -54,7 +54,8 @@ def merge_osm_extracts(tables):
         for number, copies in v.grouped(elements(tables, kind).values(), lambda row: row[0]).items():
             kept = max(copies, key=recency)
             differ = len({row.osm_version for row in copies} - {None}) > 1
-            yield kind, number, kept.extract_id, kept.osm_version, v.canonical(tags(kept)), len(copies), differ
+            features = v.canonical(tags(kept))
+            yield kind, number, kept.extract_id, kept.osm_version, features, len(copies), differ
 
 
 def osm_relation_closure(tables):

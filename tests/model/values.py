@@ -61,17 +61,20 @@ def column_type(values):
 
 
 def load(document):
+    """Parsed JSON whose objects list each name where it last occurs; ``None`` if it is invalid."""
+
+    def by_last_place(pairs):
+        last = {name: place for place, (name, _) in enumerate(pairs)}
+        return dict(pairs[place] for place in sorted(last.values()))
+
     try:
-        return json.loads(document, parse_constant=int)
+        return json.loads(document, parse_constant=int, object_pairs_hook=by_last_place)
     except (TypeError, ValueError):
         return None
 
 
-def properties(document):
-    if not isinstance(load(document), dict):
-        return {}
-    values = load(document)
-    return {name.lower(): values[name] for name, _ in json.loads(document, object_pairs_hook=list)}
+def lowered(written):
+    return {name.lower(): value for name, value in written.items()} if isinstance(written, dict) else {}
 
 
 def _nested_positions(coordinates, depth):

@@ -1,15 +1,21 @@
 """Loading tables outside Spark, and comparing results regardless of row order."""
 
+import gzip
+import json
 import math
 import os
 from collections import namedtuple
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import cache
 from pathlib import Path
 from types import SimpleNamespace
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from geosluice.sources.tables import SCHEMAS
 
@@ -18,6 +24,13 @@ def data_folder(scale):
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def write_table(path, name, rows):
+    """Write tuples as a Parquet file with the columns of the named table."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+
+
 @cache
 def load_tables(folder):
     """Each table as a list of named tuples."""
@@ -38,6 +51,51 @@ def run_sql(folder, sql):
         return list(result.columns), result.fetchall()
 
 
+def put_files(folder, files, seconds=1_700_000_000):
+    """Write files below a folder and give them all the same time."""
+    for name, content in files.items():
+        path = folder / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+        os.utime(path, (seconds, seconds))
+
+
+def json_lines(target, table):
+    """The records of a JSON-lines table, read from its files without Spark."""
+    folders = [Path(target.folder.path(name)) for name in target.tables[table].folders]
+    return [line for folder in folders for path in folder.rglob("part-*") for line in read_lines(path)]
+
+
+def read_lines(path):
+    content = gzip.decompress(path.read_bytes()) if path.suffix == ".gz" else path.read_bytes()
+    return [json.loads(line) for line in content.splitlines()]
+
+
+def column(frame, expression):
+    """The sorted values of one expression."""
+    return sorted((row[0] for row in frame.selectExpr(expression).collect()), key=repr)
+
+
+def physical_plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def settings(spark, values):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def _comparable(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
