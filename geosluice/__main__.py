@@ -21,11 +21,11 @@ def _parser() -> argparse.ArgumentParser:
     inspect = commands.add_parser("discover", help="write a catalog of columns, types and keys")
     check = commands.add_parser("validate", help="report the health of every file")
     for command in (load, inspect, check):
-        command.add_argument("--source", required=True, help="folder or URL that globs start from")
+        command.add_argument("--source", default=".", help="folder or URL that globs start from")
     for command in (load, inspect):
         command.add_argument("--config", required=True, help="JSON file that lists the datasets")
-    for command in (load, check):
-        command.add_argument("--target", required=True, help="folder that receives the tables")
+    check.add_argument("--target", required=True, help="folder that receives the report")
+    load.add_argument("--target", help="folder that receives the tables, unless the config names one")
     inspect.add_argument("--catalog", required=True, help="JSON file to create")
     load.add_argument("--catalog", help="deliver only what this catalog selects")
     load.add_argument("--state", help="JSON lines of dataset, file_name and bookmark to start from")
@@ -46,9 +46,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     if options.command == "discover":
         discover(store, config.datasets).write(spark, options.catalog)
         return
+    if not (root := options.target or config.default_target):
+        raise SystemExit("sync needs --target, or batch_config.storage.root in its config")
     state = options.state and spark.read.json(options.state, SCHEMAS["bookmarks"], mode="FAILFAST")
     catalog = options.catalog and Catalog.read(spark, options.catalog)
-    target = Target(spark, options.target)
+    target = Target(spark, root)
     sync(store, config, target, state=state, catalog=catalog, full_refresh=options.full_refresh)
 
 

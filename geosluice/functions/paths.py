@@ -52,6 +52,11 @@ def is_shapefile_part(path: str) -> str:
     return is_one_of(suffix(path), ("shp", *SIDECAR_SUFFIXES))
 
 
+def bundle_of(path: str) -> str:
+    """A key that a Shapefile shares with its few sidecars, and any other file with none."""
+    return f"if({is_shapefile_part(path)}, {without_suffix(path)}, {path})"
+
+
 def normalize_path(path: str, base_folder: str) -> str:
     """One spelling per file: URLs are kept, local paths become absolute and lose detours."""
     absolute = f"if(startswith({path}, '/'), {path}, {literal(base_folder + '/')} || {path})"

@@ -23,6 +23,7 @@ from geosluice.functions.json_values import (
 from geosluice.functions.properties import parse_properties, written_names
 from geosluice.functions.sql import let
 from geosluice.operators.relational import lookup, summarize
+from geosluice.storage import Scratch
 
 # The aggregate of a ``kind`` column that lists the kinds of non-null values.
 KINDS_SEEN = "array_join(sort_array(collect_set(nullif(kind, 'null'))), ',')"
@@ -165,7 +166,7 @@ def vertex_quantiles(shapes: DataFrame, quantiles: Mapping[str, float]) -> DataF
     )
 
 
-def sample_per_dataset(rows: DataFrame, size: int, row_id: str, seed: int = 0) -> DataFrame:
+def sample_per_dataset(rows: DataFrame, size: int, row_id: str, scratch: Scratch, seed: int = 0) -> DataFrame:
     """A repeatable uniform sample of ``size`` rows of each dataset, or all if it has no more.
 
     The sample is the rows whose ``row_id`` hashes lowest. A threshold from each dataset's count
@@ -173,7 +174,8 @@ def sample_per_dataset(rows: DataFrame, size: int, row_id: str, seed: int = 0) -
     margin makes a short sample less likely than one in 10**20.
     """
     expected = size + 10 * math.sqrt(size) + 100
-    totals = summarize(rows, ["dataset"], "count(*) AS _total")
+    # Staged, the counts have a measured size, so Spark can join them without shuffling the rows.
+    totals = scratch.stage(summarize(rows, ["dataset"], "count(*) AS _total"))
     drawn = lookup(rows, totals, ["dataset"], "inner").selectExpr(
         "*", f"xxhash64({seed}, {row_id}) AS _draw"
     )

@@ -9,7 +9,8 @@ from __future__ import annotations
 import re
 import threading
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,7 +59,8 @@ class TableMap:
 class MapConfig:
     """All maps of a run. Several maps may share a source, to copy or split it.
 
-    A table that no map reads passes through, unless it is in ``removed`` or ``drop_others`` is set.
+    A table without a map of its own is dropped if it is in ``removed``, else takes the first map whose
+    source is a pattern like ``osm_*`` that fits, else passes through unless ``drop_others`` is set.
     """
 
     maps: Sequence[TableMap] = ()
@@ -68,9 +70,11 @@ class MapConfig:
 
     def maps_of(self, source: str) -> list[TableMap]:
         """The maps that turn one input table into outputs; none if the table is removed."""
-        passes = not self.drop_others and source not in self.removed
         own = [table_map for table_map in self.maps if table_map.source == source]
-        return own or ([TableMap(source)] if passes else [])
+        if own or source in self.removed:
+            return own
+        general = (replace(m, source=source) for m in self.maps if fnmatchcase(source, m.source))
+        return [*general, *([] if self.drop_others else [TableMap(source)])][:1]
 
 
 def register_sql_functions(spark: SparkSession, used_in: str | None = None) -> None:

@@ -66,6 +66,7 @@ class SyncConfig:
     bookmark_by: str = "name"
     strict: bool = False
     decimals: int = DEFAULT_DECIMALS
+    default_target: str | None = None
 
     def __post_init__(self) -> None:
         if self.load_mode not in LOAD_MODES:
@@ -95,6 +96,7 @@ class SyncConfig:
             maps=_map_config(settings),
             flatten_depth=depth,
             layout=_layout(settings),
+            default_target=_batch_folder(settings),
             **_given(settings, _RUN_SETTINGS),
         )
 
@@ -119,12 +121,19 @@ def _dataset(entry: Mapping, settings: Mapping) -> DatasetSpec:
 def _layout(settings: Mapping) -> FileLayout:
     if (batches := settings.get("batch_config")) is None:
         return FileLayout(settings.get("output_format", JSON_LINES.format))
-    _check_names(batches, ("encoding", "batch_size"))
+    _check_names(batches, ("encoding", "storage", "batch_size"))
     _check_names(batches.get("encoding", {}), ("format", "compression"))
     batch = BatchConfig(**batches.get("encoding", {}), **_given(batches, ["batch_size"]))
     return FileLayout(batch.format, batch.compression, batch.batch_size)
 
 
+def _batch_folder(settings: Mapping) -> str | None:
+    if (storage := (settings.get("batch_config") or {}).get("storage")) is None:
+        return None
+    _check_names(storage, ("root", "prefix"), required="root")
+    return f"{storage['root'].rstrip('/')}/{storage.get('prefix') or ''}"
+
+
 def _map_config(settings: Mapping) -> MapConfig:
     entries = dict(settings.get("stream_maps") or {})
     drop_others = entries.pop("__else__", "keep") in _REMOVE
@@ -152,7 +161,7 @@ def _table_map(name: str, entry: Mapping, mask_defaults: dict) -> TableMap:
     ]
     return TableMap(
         source=entry.get("__source__", name),
-        name=entry.get("__alias__", name),
+        name=entry.get("__alias__", name if "__source__" in entry else None),
         where=entry.get("__filter__"),
         columns=columns,
         masks=masks,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from geosluice.functions.paths import SIDECAR_SUFFIXES, is_data_file, suffix, without_suffix
+from geosluice.functions.paths import SIDECAR_SUFFIXES, bundle_of, is_data_file, suffix
 from geosluice.functions.sql import is_one_of
 from geosluice.operators.relational import summarize
 from geosluice.sinks.target import Target
@@ -32,7 +32,7 @@ def validate_store(store: FileStore, target: Target) -> Target:
 
 def _report(listing: DataFrame, features: DataFrame, damaged: DataFrame) -> DataFrame:
     files = listing.selectExpr("file_path", f"{suffix('file_path')} AS suffix").selectExpr(
-        "*", f"bool_or(suffix = 'shp') OVER (PARTITION BY {without_suffix('file_path')}) AS has_shp"
+        "*", f"bool_or(suffix = 'shp') OVER (PARTITION BY {bundle_of('file_path')}) AS has_shp"
     )
     counts = summarize(
         features, ["file.source AS file_path"], "count(*) AS records", "count_if(shape IS NULL) AS shapeless"

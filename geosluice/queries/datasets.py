@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from geosluice.functions.json_values import as_text, canonical_json
 from geosluice.operators.records import DatasetSpec
 from geosluice.plans.registry import specs_from_table
-from geosluice.sources.stores import ALL_FILES, UploadStore
+from geosluice.sources.folders import FolderStore
+from geosluice.sources.stores import ALL_FILES, FileStore, UploadStore
 from geosluice.sources.tables import read_table
 
 # Declared up front so that a table has these columns whether or not street maps have arrived yet.
@@ -94,6 +95,11 @@ def landing_store(spark: SparkSession, data_dir: str) -> UploadStore:
     return UploadStore(read_table(spark, data_dir, "geo_files"))
 
 
+def chosen_store(spark: SparkSession, data_dir: str, folder: str | None) -> FileStore:
+    """The real files below ``folder`` if one is given, otherwise the table of uploads."""
+    return FolderStore(spark, folder) if folder else landing_store(spark, data_dir)
+
+
 def configured_specs(spark: SparkSession, data_dir: str) -> dict[int, DatasetSpec]:
     """The datasets that the table of specs configures, by their id."""
     return specs_from_table(read_table(spark, data_dir, "dataset_specs"))

@@ -15,7 +15,13 @@ from geosluice.plans.discovery import discover
 from geosluice.plans.registry import match_files, register_views
 from geosluice.plans.sync import dataset_tables, sync
 from geosluice.queries import DECIMALS, datasets
-from geosluice.queries.datasets import LAYER_COLUMNS, configured_specs, flat_columns, landing_store
+from geosluice.queries.datasets import (
+    LAYER_COLUMNS,
+    chosen_store,
+    configured_specs,
+    flat_columns,
+    landing_store,
+)
 from geosluice.sinks.target import Target
 from geosluice.sources.tables import read_table
 from geosluice.storage import new_output_folder
@@ -77,14 +83,18 @@ def discover_catalog(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def sync_all_datasets(
-    spark: SparkSession, data_dir: str, output: str | None = None, state: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    folder: str | None = None,
+    state: DataFrame | None = None,
 ) -> DataFrame:
     """Extract every configured dataset into its own folder of JSON lines.
 
     Datasets have different promoted columns, so the result gathers them in one JSON object.
     """
     config = SyncConfig(list(configured_specs(spark, data_dir).values()), decimals=DECIMALS)
-    target = sync(landing_store(spark, data_dir), config, Target(spark, output), state=state)
+    target = sync(chosen_store(spark, data_dir, folder), config, Target(spark, output), state=state)
     outputs = [_gather_promoted(name, target.read(name)) for name in dataset_tables(target)]
     promoted = canonical_json("map_filter(promoted, (_, value) -> value IS NOT NULL)")
     records = union_all([constant_frame(spark, _ANY_DATASET), *outputs])
@@ -101,7 +111,7 @@ def _gather_promoted(name: str, records: DataFrame) -> DataFrame:
 
 def sync_from_saved_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Resume the extraction from an earlier run's bookmarks, emitting only newer files."""
-    return sync_all_datasets(spark, data_dir, output, read_table(spark, data_dir, "bookmarks"))
+    return sync_all_datasets(spark, data_dir, output, state=read_table(spark, data_dir, "bookmarks"))
 
 
 def sync_selected_catalog(

@@ -20,8 +20,7 @@ from geosluice.plans.registry import read_dataset
 from geosluice.queries import DECIMALS
 from geosluice.queries.datasets import PLACES, landing_store
 from geosluice.sinks.target import Target
-from geosluice.sources.decoding import OSM_FORMATS, decode_store, read_sound_rows
-from geosluice.sources.stores import ALL_FILES
+from geosluice.sources.decoding import OSM_FORMATS, decode_store
 from geosluice.sources.tables import read_table
 from geosluice.storage import Scratch
 
@@ -89,7 +88,8 @@ def gpx_track_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def osm_node_edit_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of all street-map files with their last edit, which is null where it is unknown."""
     store = landing_store(spark, data_dir)
-    nodes = read_sound_rows(store, OSM_FORMATS, ALL_FILES, store.listing()).where("type = 'node'")
+    decoded = decode_store(store, store.listing(), Scratch(spark), OSM_FORMATS)
+    nodes = decoded.elements().where("type = 'node'")
     return nodes.selectExpr("file.source", "id AS node_id", "lon", "lat", *LAST_EDIT).drop("changeset")
 
 

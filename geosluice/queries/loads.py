@@ -20,12 +20,11 @@ from geosluice.queries.datasets import (
     LAYER_COLUMNS,
     MIXED_COLUMNS,
     RECORD_COLUMNS,
+    chosen_store,
     flat_columns,
-    landing_store,
 )
 from geosluice.sinks.files import PARQUET
 from geosluice.sinks.target import Target
-from geosluice.sources.folders import FolderStore
 
 _ELEMENT_COLUMNS = ("id", "type", "members", "name", "geometry", "features", "source", *FILE_COLUMNS)
 
@@ -47,7 +46,7 @@ def _load(
     spec: DatasetSpec,
     **settings: object,
 ) -> DataFrame:
-    store = FolderStore(spark, folder) if folder else landing_store(spark, data_dir)
+    store = chosen_store(spark, data_dir, folder)
     config = SyncConfig([spec], decimals=DECIMALS, **settings)
     (table_map,) = config.maps.maps_of(spec.name)
     return sync(store, config, Target(spark, output)).read(table_map.output)

@@ -8,6 +8,7 @@ from geosluice.operators import profiling
 from geosluice.operators.feed import with_features, with_shape
 from geosluice.operators.relational import summarize
 from geosluice.queries.features import read_feed, read_properties
+from geosluice.storage import Scratch
 
 
 def infer_property_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def first_record_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_schema_discovery(spark: SparkSession, data_dir: str, size: int = 5_000) -> DataFrame:
     """Each dataset's common properties from a repeatable sample; only the sample is parsed."""
     feed = read_feed(spark, data_dir).select("record_id", "dataset", "properties_json")
-    sample = profiling.sample_per_dataset(feed, size, "record_id")
+    sample = profiling.sample_per_dataset(feed, size, "record_id", Scratch(spark))
     return profiling.property_shares(with_features(sample))
 
 

@@ -13,7 +13,6 @@ from geosluice.functions.sql import identifier, let, literal
 
 # Column metadata that marks a string as JSON text, to be written as a value and not in quotes.
 JSON_TEXT = {"encoding": "json"}
-BINARY_FILE_COLUMNS = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 
 _VALUE_OPTIONS = "map('ignoreNullFields', 'false', 'timeZone', 'UTC', 'timestampFormat', {})".format(
     literal("yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
@@ -97,22 +96,25 @@ def read_files(
     spark: SparkSession, paths: Sequence[str], schema: StructType, layout: FileLayout
 ) -> DataFrame:
     """Read what :func:`write_files` wrote. A layout with subfolders takes one path at a time."""
-    source = "json" if layout.format == "jsonl" else "parquet"
-    return _decode_folders(spark.read.load(list(paths), source, schema), schema.names, layout)
+    rows = spark.read.load(list(paths), "json" if layout.format == "jsonl" else "parquet", schema)
+    if not layout.folders:
+        return rows
+    columns = {name: identifier(name) for name in schema.names}
+    for name in layout.folders:
+        columns[name] = f"coalesce(url_decode({columns[name]}), '') AS {columns[name]}"
+    return rows.selectExpr(*columns.values())
 
 
 def list_files(spark: SparkSession, path: str, layout: FileLayout) -> DataFrame:
     """The folder columns, ``path`` and ``size_bytes`` of each written file, without opening it."""
-    columns = [BINARY_FILE_COLUMNS, *(f"{identifier(n)} string" for n in layout.folders)]
-    files = spark.read.load(path, "binaryFile", ", ".join(columns))
-    listed = _decode_folders(files, [*layout.folders, "path", "length"], layout)
-    return listed.withColumnRenamed("length", "size_bytes")
 
+    def folder_value(levels_up: int) -> str:
+        written = f"split_part(split_part(path, '/', {-1 - levels_up}), '=', -1)"
+        # Spark escapes the encoded value once more, and has a name of its own for an empty one.
+        encoded = f"url_decode(replace({written}, '+', '%2B'))"
+        return f"if({written} = '__HIVE_DEFAULT_PARTITION__', '', url_decode({encoded}))"
 
-def _decode_folders(frame: DataFrame, columns: Sequence[str], layout: FileLayout) -> DataFrame:
-    if not layout.folders:
-        return frame
-    decoded = "coalesce(url_decode({0}), '') AS {0}"
-    return frame.selectExpr(
-        *((decoded if name in layout.folders else "{0}").format(identifier(name)) for name in columns)
-    )
+    depth = len(layout.folders)
+    folders = (f"{folder_value(depth - at)} AS {identifier(name)}" for at, name in enumerate(layout.folders))
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr(*folders, "path", "length AS size_bytes")

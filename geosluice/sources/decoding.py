@@ -23,10 +23,10 @@ from geosluice.functions.geometry import make_shape, parse_geojson
 from geosluice.functions.paths import (
     FORMAT_OF_SUFFIX,
     SIDECAR_SUFFIXES,
+    bundle_of,
     file_format,
     matches_any,
     suffix,
-    without_suffix,
 )
 from geosluice.functions.properties import BAG_TYPE, parse_properties, tag_map
 from geosluice.functions.sql import is_one_of
@@ -83,10 +83,9 @@ def with_parts(listing: DataFrame, formats: Iterable[str]) -> DataFrame:
     """The listing without sidecars, plus ``parts``: what must be read to decode each file."""
     itself = "struct(file_path, file_id)"
     if "shapefile" in formats:
-        # A bundle is at most one file per spelling of a suffix, so this window stays tiny.
         sidecars = (
             f"""min(if({suffix("file_path")} = '{kind}', {itself}, NULL))
-                OVER (PARTITION BY {without_suffix("file_path")})"""
+                OVER (PARTITION BY {bundle_of("file_path")})"""
             for kind in NEEDED_SIDECARS
         )
         bundle = f"array_compact(array({itself}, {', '.join(sidecars)}))"
@@ -113,21 +112,6 @@ def file_column(datasets: str = "array('')") -> str:
     return f"struct(file_path AS source, file_id, modified_at, {datasets} AS datasets) AS file"
 
 
-def read_sound_rows(
-    store: FileStore, formats: Iterable[str], globs: Sequence[str], listing: DataFrame
-) -> DataFrame:
-    """Lazily, the decoders' rows for the matching files that are not damaged."""
-    frames = [constant_frame(store.spark, _ROW_COLUMNS)]
-    for name in sorted(formats):
-        wanted = f"{matches_any('file_path', globs)} AND {file_format('file_path')} = '{name}'"
-        rows = DECODERS[name](store.read(file_parts(with_parts(listing, [name]).where(wanted))))
-        sound = rows.where("error IS NULL")
-        if name in _PIECEWISE_FORMATS:
-            sound = _withdraw(sound, rows.where("error IS NOT NULL"))
-        frames.append(sound)
-    return union_all(frames)
-
-
 def read_features(
     store: FileStore,
     globs: Sequence[str] = ALL_FILES,
@@ -142,9 +126,9 @@ def read_features(
     formats = formats_of(globs) if formats is None else set(formats)
     kinds = {}
     if others := formats - OSM_FORMATS:
-        kinds["feature"] = read_sound_rows(store, others, globs, listing)
+        kinds["feature"] = _read_sound_rows(store, others, globs, listing)
     if street_maps := formats & OSM_FORMATS:
-        elements = read_sound_rows(store, street_maps, globs, listing)
+        elements = _read_sound_rows(store, street_maps, globs, listing)
         kinds |= {kind: elements.where(f"{_KIND} = '{kind}'") for kind in sorted(_ELEMENT_KINDS)}
     return _to_features(store.spark, kinds)
 
@@ -213,6 +197,21 @@ def decode_store(
     return DecodedFiles(store.spark, contents, scratch)
 
 
+def _read_sound_rows(
+    store: FileStore, formats: Iterable[str], globs: Sequence[str], listing: DataFrame
+) -> DataFrame:
+    """Lazily, the decoders' rows for the matching files that are not damaged."""
+    frames = [constant_frame(store.spark, _ROW_COLUMNS)]
+    for name in sorted(formats):
+        wanted = f"{matches_any('file_path', globs)} AND {file_format('file_path')} = '{name}'"
+        rows = DECODERS[name](store.read(file_parts(with_parts(listing, [name]).where(wanted))))
+        sound = rows.where("error IS NULL")
+        if name in _PIECEWISE_FORMATS:
+            sound = _withdraw(sound, rows.where("error IS NOT NULL"))
+        frames.append(sound)
+    return union_all(frames)
+
+
 def _decode_pieces(format_name: str, files: DataFrame) -> DataFrame:
     """Decode each piece of a split file like a file of its own, then put them back in order."""
     if "piece" not in files.columns:

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Sequence
+import posixpath
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -24,7 +27,9 @@ _ENTRY = pa.schema(
 _PIECE = pa.schema(
     {"piece": "int64", "start": "int64", "end": "int64", "prefix": "binary", "suffix": "binary"}
 )
+_URL = re.compile(r"(?s)([a-z][a-z0-9]+):(?=/)(?://([^/]*))?(.*)")
 _FAN_OUT_LEVELS = 2
+_ENTRIES_PER_BATCH = 10_000
 _BATCH_BYTES = 16 << 20
 _LARGEST_VALUE_BYTES = 2**31 - 2 * _BATCH_BYTES
 
@@ -32,21 +37,21 @@ _LARGEST_VALUE_BYTES = 2**31 - 2 * _BATCH_BYTES
 class FolderStore(FileStore):
     """The files below ``root``: a path that all machines share, ``s3://``, ``gs://`` or ``hdfs://``.
 
-    Arrow's file systems do the access, with credentials from each service's usual places. Spark's
-    ``binaryFile`` source would keep the whole listing on one machine, read unchanged files again,
-    hide empty files and names starting with ``_`` or a dot, and give each file to a single task.
-    A sync reads GeoJSON, GPX and OSM files larger than ``piece_bytes`` in pieces.
+    A glob may also be an absolute path or a URL of its own. Arrow's file systems do the access, with
+    credentials from each service's usual places. Spark's ``binaryFile`` source would keep the whole
+    listing on one machine, read unchanged files again, hide empty files and names starting with
+    ``_`` or a dot, and give each file to a single task. A sync reads GeoJSON, GPX and OSM files
+    larger than ``piece_bytes`` in pieces, which are small because Spark's XML parser slows down on
+    long documents.
     """
 
-    def __init__(self, spark: SparkSession, root: str, piece_bytes: int = 16 << 20) -> None:
+    def __init__(self, spark: SparkSession, root: str = ".", piece_bytes: int = 2 << 20) -> None:
         super().__init__(spark)
-        root = str(root)
-        self._root = root.replace("s3a://", "s3://", 1) if ":/" in root else os.path.abspath(root)
+        self._root = str(root) if _URL.match(str(root)) else os.path.abspath(root)
         self._piece_bytes = piece_bytes
 
     def listing(self, globs: Sequence[str] = ALL_FILES, scratch: Scratch | None = None) -> DataFrame:
-        files, base = _open_store(self._root)
-        if files.get_file_info(base).type != fs.FileType.Directory:
+        if not _Files(self._root).is_folder(""):
             raise FileNotFoundError(f"{self._root} is not a folder")
         folders = [(folder, True) for folder in glob_folders(globs)]
         entries = constant_frame(self.spark, "file_path string, is_folder boolean", folders)
@@ -84,49 +89,71 @@ class FolderStore(FileStore):
         return work.mapInArrow(partial(_read_files, root=self._root), schema)
 
 
-def _open_store(root: str) -> tuple[fs.FileSystem, str]:
-    files, base = fs.FileSystem.from_uri(root)
-    return files, base.rstrip("/") + "/"
-
-
-def _open_file(files: fs.FileSystem, path: str) -> pa.NativeFile:
-    """A file that vanished after the listing reads as empty, so it is reported and not bookmarked."""
-    try:
-        return files.open_input_file(path)
-    except FileNotFoundError:
-        return pa.BufferReader(b"")
+class _Files:
+    """Access by a listing's paths, with one connection per bucket or host."""
+
+    def __init__(self, root: str) -> None:
+        self._root = root
+        self._connections: dict[str, tuple[fs.FileSystem, str]] = {}
+
+    def is_folder(self, path: str) -> bool:
+        system, inner = self._locate(path)
+        return system.get_file_info(inner).type == fs.FileType.Directory
+
+    def entries(self, folder: str) -> Iterator[dict]:
+        system, inner = self._locate(folder)
+        for info in system.get_file_info(fs.FileSelector(inner, allow_not_found=True)):
+            path = folder + info.base_name
+            if info.type == fs.FileType.Directory:
+                yield {"file_path": path + "/", "is_folder": True}
+            elif info.is_file:
+                yield {"file_path": path, "modified_ns": info.mtime_ns, "size_bytes": info.size}
+
+    def open(self, path: str) -> pa.NativeFile:
+        """A file that vanished after the listing reads as empty, so it is reported, not bookmarked."""
+        system, inner = self._locate(path)
+        try:
+            return system.open_input_file(inner)
+        except FileNotFoundError:
+            return pa.BufferReader(b"")
+
+    def _locate(self, path: str) -> tuple[fs.FileSystem, str]:
+        # Only the scheme and host are parsed as a URL; percent signs in names are ordinary text.
+        full = path if _URL.match(path) else posixpath.join(self._root, path)
+        scheme, host, inner = (_URL.match(full) or _URL.match(f"file://{full}")).groups("")
+        location = f"{'s3' if scheme == 's3a' else scheme}://{host}/"
+        if location not in self._connections:
+            self._connections[location] = fs.FileSystem.from_uri(location)
+        system, base = self._connections[location]
+        return system, base.rstrip("/") + inner
+
+
+def _list_folders(batches: Iterator[pa.RecordBatch], root: str, recursive: bool) -> Iterator[pa.RecordBatch]:
+    """Replace each folder entry by what it holds, and pass file entries on."""
+    files = _Files(root)
 
+    def opened(entries: Iterable[dict]) -> Iterator[dict]:
+        for entry in entries:
+            if entry.get("is_folder"):
+                inside = files.entries(entry["file_path"])
+                yield from opened(inside) if recursive else inside
+            else:
+                yield entry
 
-def _list_folders(
-    batches: Iterator[pa.RecordBatch], root: str, recursive: bool
-) -> Iterator[pa.RecordBatch]:
-    """Replace each folder entry by what it holds, and pass file entries on."""
-    files, base = _open_store(root)
     for batch in batches:
-        entries = batch.to_pylist()
-        yield pa.RecordBatch.from_pylist([e for e in entries if not e["is_folder"]], _ENTRY)
-        waiting = [base + entry["file_path"] for entry in entries if entry["is_folder"]]
-        while waiting:
-            found = []
-            for info in files.get_file_info(fs.FileSelector(waiting.pop(), allow_not_found=True)):
-                is_folder = info.type == fs.FileType.Directory
-                if is_folder and recursive:
-                    waiting.append(info.path)
-                elif is_folder or info.is_file:
-                    values = (info.path.removeprefix(base), is_folder, info.mtime_ns, info.size)
-                    found.append(dict(zip(_ENTRY.names, values)))
-            yield pa.RecordBatch.from_pylist(found, _ENTRY)
+        for entries in batched(opened(batch.to_pylist()), _ENTRIES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(entries, _ENTRY)
 
 
 def _split_files(
     batches: Iterator[pa.RecordBatch], root: str, format_name: str, size: int
 ) -> Iterator[pa.RecordBatch]:
     """Repeat each file's row once per piece, with the piece's number and range."""
-    files, base = _open_store(root)
+    files = _Files(root)
     for batch in batches:
         owners, pieces = [], []
         for index, path in enumerate(batch.column("file_path").to_pylist()):
-            with _open_file(files, base + path) as file:
+            with files.open(path) as file:
                 is_large = file.size() > size
                 found = split_file(file, format_name, size) if is_large else [Piece(0, file.size())]
                 for number, piece in enumerate(found):
@@ -138,13 +165,13 @@ def _split_files(
 
 def _read_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     """Append the bytes of each file or piece, in batches of bounded size."""
-    files, base = _open_store(root)
+    files = _Files(root)
     for batch in batches:
         wanted = [name for name in batch.schema.names if name in ("file_path", *Piece._fields)]
         contents, held = [], 0
         for done, row in enumerate(batch.select(wanted).to_pylist(), start=1):
             path = row.pop("file_path")
-            with _open_file(files, base + path) as file:
+            with files.open(path) as file:
                 start, end, prefix, suffix = Piece(**row) if row else Piece(0, file.size())
                 if end - start > _LARGEST_VALUE_BYTES:
                     raise ValueError(f"{path} cannot be cut into pieces below Spark's limit of 2 GB")

@@ -21,6 +21,9 @@ _SEARCH_BYTES = 1 << 20
 _OVERLAP_BYTES = 256
 # The root element of each XML format, and the elements that are its records.
 _XML_ELEMENTS = {"osm_xml": (b"osm", b"node|way|relation"), "gpx": (b"gpx", b"wpt|rte|trk")}
+# Byte translation tables: which bytes give JSON its structure, and how each changes the nesting.
+_IS_JSON_MARK = bytes(byte in b'",[]{}' for byte in range(256))
+_DEPTH_STEP = np.array([(byte in b"[{") - (byte in b"]}") for byte in range(256)], np.int8).tobytes()
 
 
 class Piece(NamedTuple):
@@ -96,20 +99,20 @@ def _feature_commas(file: pa.NativeFile, distance: int) -> Iterator[int]:
     Nothing in JSON tells the nesting at an arbitrary offset, so quotes and brackets are counted
     from the start. That is many times faster than parsing and holds one stretch at a time.
     """
-    depth = quotes = opened_at = 0
-    is_escaped = False
+    depth = opened_at = 0
+    in_string = is_escaped = False
     for at in range(0, file.size() - distance, distance):
         stretch = file.read_at(distance, at)
         stretch = b" " + stretch[1:] if is_escaped else stretch
         stretch = stretch.replace(b"\\\\", b"  ").replace(b'\\"', b"  ")
         is_escaped = stretch.endswith(b"\\")
 
-        data = np.frombuffer(stretch, np.uint8)
-        places = np.flatnonzero(_is_any(data, b'",[]{}'))
-        marks = data[places]
-        is_outside = (quotes + np.cumsum(marks == ord('"'))) % 2 == 0
-        steps = (_is_any(marks, b"[{").astype(np.int8) - _is_any(marks, b"]}")) * is_outside
-        in_member = is_outside & (depth + np.cumsum(steps) == 2)
+        places = np.flatnonzero(np.frombuffer(stretch.translate(_IS_JSON_MARK), bool))
+        marks = np.frombuffer(stretch, np.uint8)[places]
+        is_quote = marks == ord('"')
+        is_outside = np.logical_xor.accumulate(is_quote) == in_string
+        steps = np.frombuffer(marks.tobytes().translate(_DEPTH_STEP), np.int8) * is_outside
+        in_member = is_outside & (np.cumsum(steps, dtype=np.int32) == 2 - depth)
         openings = [opened_at, *(at + places[in_member & (steps > 0)]).tolist()]
         for comma in (at + places[in_member & (marks == ord(","))][-1:]).tolist():
             opening = max(place for place in openings if place < comma) + 1
@@ -117,8 +120,4 @@ def _feature_commas(file: pa.NativeFile, distance: int) -> Iterator[int]:
             if re.search(rb'[{,\s]"features"\s*:\s*\[\Z', before):
                 yield comma
         depth, opened_at = depth + int(steps.sum()), openings[-1]
-        quotes += stretch.count(b'"')
-
-
-def _is_any(data: np.ndarray, characters: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(characters))[data]
+        in_string ^= np.count_nonzero(is_quote) % 2 == 1

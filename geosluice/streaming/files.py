@@ -18,7 +18,7 @@ from geosluice.operators.bookmarks import STATE_KEY, data_file_entries, normaliz
 from geosluice.operators.records import ORIGIN, DatasetSpec, to_records
 from geosluice.operators.relational import summarize, with_columns
 from geosluice.session import prepare_session
-from geosluice.sinks.files import BINARY_FILE_COLUMNS, JSON_LINES
+from geosluice.sinks.files import JSON_LINES
 from geosluice.sinks.target import Change, Target
 from geosluice.sources.decoding import DecodedFiles, file_column
 from geosluice.storage import Folder, Scratch
@@ -39,7 +39,7 @@ def watch_folder(spark: SparkSession, root: str, batch_bytes: int = 64 << 30) ->
     files = prepare_session(spark).readStream.load(
         str(root),
         "binaryFile",
-        BINARY_FILE_COLUMNS,
+        "path string, modificationTime timestamp_ltz, length bigint, content binary",
         recursiveFileLookup=True,
         maxBytesPerTrigger=batch_bytes,
         # By default a file over a week older than the newest one would be ignored.

@@ -71,10 +71,10 @@ def test_a_sample_larger_than_the_data_gives_exact_shares(spark, folder):
 
 def test_a_sample_has_its_exact_size_is_uniform_and_ignores_partitioning(spark):
     rows = spark.range(100_000).selectExpr("id", "if(id < 10, 'small', 'large') AS dataset")
-    drawn = sample_per_dataset(rows, 5_000, "id").collect()
+    drawn = sample_per_dataset(rows, 5_000, "id", Scratch(spark)).collect()
     assert Counter(row[:1] + row[2:] for row in drawn) == {("large", 5_000): 5_000, ("small", 10): 10}
     assert np.mean([row.id < 30_000 for row in drawn]) == pytest.approx(0.3, abs=0.03)
-    assert_rows(sample_per_dataset(rows.repartition(7), 5_000, "id"), drawn)
+    assert_rows(sample_per_dataset(rows.repartition(7), 5_000, "id", Scratch(spark)), drawn)
 
 
 def test_amenities_are_predicted_better_than_by_the_commonest_label(spark, tmp_path):

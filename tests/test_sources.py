@@ -10,14 +10,14 @@ import pytest
 from geosluice import DatasetSpec, FolderStore, Target, read_dataset, validate_store
 from geosluice.operators.records import ORIGIN, to_records
 from geosluice.plans.validation import QUARANTINE, REPORT
-from geosluice.queries import loads, street_maps
+from geosluice.queries import extraction, loads, street_maps
 from geosluice.sources.dbase import declared_encoding
 from geosluice.sources.decoding import decode_store, formats_of
 from geosluice.sources.rings import group_rings
 from geosluice.sources.splitting import split_file
 from geosluice.storage import Scratch
-from tests import awkward_tables as awkward
 from tests import builders as b
+from tests.awkward_tables import LAYERS, START, STATION_SHAPES, STATION_TABLE, TRACE
 from tests.model import store_jobs
 from tests.support import assert_rows, column, load_tables, put_files, rows_of, write_table
 
@@ -50,6 +50,22 @@ def test_a_listing_has_hidden_empty_and_deep_files_in_whole_seconds(spark, tmp_p
     assert_rows(listing.selectExpr("file_path", "unix_micros(modified_at)"), [(n, 5_000_000) for n in names])
 
 
+def test_globs_may_lead_outside_the_root(spark, tmp_path):
+    put_files(tmp_path, {f"{folder}/x.json": b.places(folder) for folder in ("root", "a", "b %20", "c")})
+    folders = [".", f"{tmp_path}/a", f"file://{tmp_path}/b %20", "../c"]
+    spec = DatasetSpec([f"{folder}/*.json" for folder in folders])
+    records = read_dataset(FolderStore(spark, tmp_path / "root"), spec)
+    assert_rows(records.select("metadata.source"), [(f"{folder}/x.json",) for folder in folders])
+
+
+def test_registered_views_hold_the_records_of_their_datasets(spark, awkward):
+    runnable = extraction.register_datasets(spark, awkward).where("status = 'ok'")
+    expected = list(store_jobs.sync_all_datasets(load_tables(awkward)))
+    for name in column(runnable, "dataset"):
+        view = spark.sql(f"SELECT geometry, metadata.source FROM `{name}`")
+        assert_rows(view, [(row[2], row[4]) for row in expected if row[0] == name])
+
+
 def test_a_missing_root_is_an_error_and_not_an_empty_store(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         FolderStore(spark, tmp_path / "unmounted").listing()
@@ -61,7 +77,7 @@ def test_only_formats_that_a_glob_can_match_are_planned():
 
 
 def test_shapes_pair_with_rows_before_deleted_ones_are_dropped(spark, tmp_path):
-    rows = decoded(spark, tmp_path, {"s.shp": awkward.STATION_SHAPES, "s.dbf": awkward.STATION_TABLE})
+    rows = decoded(spark, tmp_path, {"s.shp": STATION_SHAPES, "s.dbf": STATION_TABLE})
     assert {geometry: tuple(json.loads(fields).values()) for geometry, fields in rows.collect()} == {
         "POINT (500000.2 12000000.0)": (15, "007", "Zoë", True, "1999-12-31"),
         None: (None, "", "", None, None),
@@ -104,7 +120,7 @@ def test_pbf_gives_the_same_records_as_xml(spark, tmp_path):
 
 def test_street_map_files_become_element_tables(spark, tmp_path):
     files = {"m.osm": b.STREET_MAP_XML, "m.pbf": b.STREET_MAP_PBF, "cut.pbf": b.STREET_MAP_PBF[:-1]}
-    uploads = [(n, path, None, 1, awkward.START, None, files[path]) for n, path in enumerate(files)]
+    uploads = [(n, path, None, 1, START, None, files[path]) for n, path in enumerate(files)]
     write_table(tmp_path / "geo_files.parquet", "geo_files", uploads)
     audit = street_maps.import_osm_extracts(spark, str(tmp_path), tmp_path / "out")
     assert_rows(audit, [(0, "m.osm", 3, 3, 2, 0, 2, 2, 1), (1, "m.pbf", 3, 3, 2, 0, 2, 2, 1)])
@@ -128,12 +144,12 @@ def test_no_corruption_fails_the_job_and_every_cut_is_noticed(spark, tmp_path):
     # Sound files, cut short or with random bytes changed for this test.
     sound = {
         "geojson": b.places(1, 2),
-        "gpx": awkward.TRACE,
+        "gpx": TRACE,
         "osm": b.STREET_MAP_XML.strip(),
         "pbf": b.STREET_MAP_PBF,
-        "gpkg": awkward.LAYERS,
-        "shp": awkward.STATION_SHAPES,
-        "dbf": awkward.STATION_TABLE,
+        "gpkg": LAYERS,
+        "shp": STATION_SHAPES,
+        "dbf": STATION_TABLE,
     }
     draw, files = random.Random(5), {}
     for number in range(60):
@@ -173,7 +189,7 @@ def test_geojson_is_only_cut_between_features(size):
 
 
 def test_files_read_in_pieces_give_the_same_records_in_the_same_order(spark, tmp_path):
-    sound = {"geojson": TRICKY_COLLECTION, "gpx": awkward.TRACE}
+    sound = {"geojson": TRICKY_COLLECTION, "gpx": TRACE}
     sound |= {"osm": b.STREET_MAP_XML, "pbf": b.STREET_MAP_PBF}
     for name, content in zip(("geojson", "gpx", "osm_xml", "osm_pbf"), sound.values()):
         assert len(pieces_of(content, name, 100)) > 2
