@@ -3,11 +3,12 @@
 from geosluice.operators.masks import Mask
 from geosluice.operators.records import DatasetSpec, primary_keys
 from geosluice.operators.table_maps import MapConfig, TableMap, register_sql_functions
+from geosluice.plans.bookkeeping import read_state
 from geosluice.plans.catalog import Catalog
 from geosluice.plans.config import SyncConfig
 from geosluice.plans.discovery import discover
 from geosluice.plans.registry import read_dataset, register_views
-from geosluice.plans.sync import DamagedFileError, read_state, sync
+from geosluice.plans.sync import DamagedFileError, sync
 from geosluice.plans.validation import validate_store
 from geosluice.sinks.files import JSON_LINES, PARQUET, FileLayout
 from geosluice.sinks.target import Target

@@ -95,3 +95,11 @@ def glob_folders(globs: Iterable[str]) -> list[str]:
         if not folders or not folder.startswith(folders[-1]):
             folders.append(folder)
     return folders
+
+
+def formats_of(globs: Iterable[str]) -> set[str]:
+    """The formats that the globs can match, so that no plan is built for the others."""
+    endings = [glob.rpartition("/")[2].rpartition(".")[2].lower() for glob in globs]
+    if any("*" in ending or "?" in ending for ending in endings):
+        return set(FORMAT_OF_SUFFIX.values())
+    return {FORMAT_OF_SUFFIX[ending] for ending in endings if ending in FORMAT_OF_SUFFIX}

@@ -28,6 +28,8 @@ def literal(value: object) -> str:
 
 def identifier(name: str) -> str:
     """A column name quoted so that dots, colons and spaces in it are ordinary characters."""
+    if "${" in name:
+        raise ValueError(f"Spark would take the name {name!r} for a variable")
     return "`" + name.replace("`", "``") + "`"
 
 

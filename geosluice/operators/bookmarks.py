@@ -59,6 +59,11 @@ def pending_files(manifest: DataFrame, state: DataFrame) -> DataFrame:
     return lookup(manifest, state, STATE_KEY).where(_IS_PENDING)
 
 
+def without_keys(state: DataFrame, others: DataFrame) -> DataFrame:
+    """The bookmarks whose dataset and file name do not occur in ``others``."""
+    return state.join(others.select(*STATE_KEY).distinct(), list(STATE_KEY), "left_anti")
+
+
 def advance(state: DataFrame, read_files: DataFrame) -> DataFrame:
     """The state after reading files, beside each ``old_bookmark``. No bookmark ever moves back."""
     marks = union_all(
@@ -81,7 +86,7 @@ def backlog(manifest: DataFrame, state: DataFrame) -> DataFrame:
             WHEN bookmark IS NULL THEN 'new'
             WHEN {_IS_PENDING} THEN 'changed' ELSE 'unchanged' END AS standing""",
     )
-    unlisted = state.join(manifest.select(*STATE_KEY).distinct(), list(STATE_KEY), "left_anti")
+    unlisted = without_keys(state, manifest)
     stale = unlisted.selectExpr("dataset", "if(bookmark IS NULL, NULL, 'stale') AS standing")
     to_read = "FILTER (WHERE standing IN ('new', 'changed'))"
     return summarize(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
@@ -56,14 +57,13 @@ def spread_columns(flat: str, names: Iterable[str], taken: Iterable[str]) -> lis
     """One column per name in the map ``flat``.
 
     Spark and most databases ignore the case of column names, so a name that would clash gets a
-    number appended.
+    number appended. Names come from the data, so any that looks like a Spark variable is defused.
     """
     used, columns = {name.lower() for name in taken}, []
     for name in names:
-        alias, copy = name, 1
-        while alias.lower() in used:
-            copy += 1
-            alias = f"{name}_{copy}"
+        plain = name.replace("${", "$_{")
+        candidates = chain([plain], (f"{plain}_{copy}" for copy in count(2)))
+        alias = next(candidate for candidate in candidates if candidate.lower() not in used)
         used.add(alias.lower())
         columns.append(f"{property_of(flat, name)} AS {identifier(alias)}")
     return columns

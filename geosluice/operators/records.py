@@ -78,6 +78,11 @@ class DatasetSpec:
         return promotable([*self.expose_fields, *self.primary_keys])
 
 
+def globs_of(specs: Iterable[DatasetSpec]) -> list[str]:
+    """The globs of all the datasets."""
+    return [glob for spec in specs for glob in spec.paths]
+
+
 def skip_fields(records: DataFrame, names: Iterable[str], applies: str = "TRUE") -> DataFrame:
     """Remove top-level properties from ``features`` in the rows for which ``applies`` holds."""
     if not (names := _lowered(names)):
@@ -106,7 +111,7 @@ def type_fields(
     if mismatches:
         lost = (f"int({has_value(identifier(name))} AND {typed[name]} IS NULL)" for name in types)
         typed[mismatches] = " + ".join(["0", *lost])
-    return with_columns(records, **typed) if typed else records
+    return with_columns(records, **typed)
 
 
 def with_primary_keys(records: DataFrame, keys: Sequence[str]) -> DataFrame:

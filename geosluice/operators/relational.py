@@ -43,7 +43,8 @@ def summarize(frame: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFr
 
 def with_columns(frame: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns; every expression sees the frame as it was."""
-    return frame.withColumns({name: F.expr(text) for name, text in expressions.items()})
+    columns = {name: F.expr(text) for name, text in expressions.items()}
+    return frame.withColumns(columns) if columns else frame
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

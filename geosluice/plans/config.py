@@ -78,11 +78,6 @@ class SyncConfig:
         if self.decimals < 0 or (self.flatten_depth or 0) < 0:
             raise ValueError("decimals and the flattening depth cannot be negative")
 
-    @property
-    def globs(self) -> list[str]:
-        """The globs of all datasets."""
-        return [glob for spec in self.datasets for glob in spec.paths]
-
     @classmethod
     def from_settings(cls, settings: Mapping) -> SyncConfig:
         """Read the JSON form that the README describes. A misspelled setting is an error."""

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 
 from geosluice.functions.sql import identifier, literal
 from geosluice.operators.profiling import infer_property_types
-from geosluice.operators.records import REPLICATION_KEY, DatasetSpec, to_records
+from geosluice.operators.records import REPLICATION_KEY, DatasetSpec, globs_of, to_records
 from geosluice.operators.relational import union_all
 from geosluice.plans.catalog import Catalog, CatalogColumn
 from geosluice.plans.registry import check_specs
-from geosluice.plans.selection import Selection, dataset_files
+from geosluice.plans.selection import dataset_files, select_files
 from geosluice.session import side_by_side
 from geosluice.sources.decoding import DecodedFiles
 from geosluice.sources.stores import FileStore
@@ -26,19 +26,20 @@ _OSM_TYPES = {"id": "string", "type": "string", "members": "array"}
 def discover(store: FileStore, specs: Sequence[DatasetSpec]) -> Catalog:
     """A catalog of the datasets that can run, with everything selected. Nothing is loaded."""
     with Scratch(store.spark) as scratch:
-        listing = store.listing([glob for spec in specs for glob in spec.paths], scratch)
+        listing = store.listing(globs_of(specs), scratch)
         specs = [found.spec for found in check_specs(specs, listing) if found.status == "ok"]
-        decoded = Selection(store, dataset_files(listing, specs), scratch).decoded
+        decoded = select_files(store, dataset_files(listing, specs), scratch).decoded
         tables = side_by_side(store.spark, (partial(_untyped_records, decoded, s) for s in specs))
         promoted = [_promoted_values(rows, s) for s, rows in zip(specs, tables) if s.promoted]
         # One row per configured field, so the result is as small as the configuration.
         profile = infer_property_types(union_all(promoted)).collect() if promoted else []
+        street_maps = {spec.name for spec in specs if _has_elements(decoded, spec)}
 
     inferred = {(row.dataset, row.property): row.inferred_type for row in profile}
     columns = []
     for spec in specs:
         types = {name: inferred.get((spec.name, name), "string") for name in spec.promoted}
-        types |= _OSM_TYPES if decoded.has_street_map(spec.name) else {}
+        types |= _OSM_TYPES if spec.name in street_maps else {}
         types |= {
             "geometry": "string" if spec.geometry_format == "wkt" else "object",
             "features": "object",
@@ -53,6 +54,10 @@ def discover(store: FileStore, specs: Sequence[DatasetSpec]) -> Catalog:
     return Catalog(columns)
 
 
+def _has_elements(decoded: DecodedFiles, spec: DatasetSpec) -> bool:
+    return decoded.has_street_map(spec.name) and not decoded.elements(spec.name).isEmpty()
+
+
 def _untyped_records(decoded: DecodedFiles, spec: DatasetSpec) -> DataFrame:
     return to_records(decoded.features(spec.name), replace(spec, field_types={}))
 

@@ -10,9 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from geosluice.functions.geometry import DEFAULT_DECIMALS
-from geosluice.functions.paths import file_format, file_name, matches_any, without_suffix
+from geosluice.functions.paths import file_format, file_name, formats_of, matches_any, without_suffix
 from geosluice.functions.sql import identifier, literal
-from geosluice.operators.records import ORIGIN, DatasetSpec, to_records
+from geosluice.operators.records import ORIGIN, DatasetSpec, globs_of, to_records
 from geosluice.operators.relational import summarize
 from geosluice.plans.catalog import Catalog
 from geosluice.session import side_by_side
@@ -103,7 +103,8 @@ def runnable_specs(specs: Sequence[DatasetSpec], listing: DataFrame) -> list[Dat
 
 def read_dataset(store: FileStore, spec: DatasetSpec, decimals: int = DEFAULT_DECIMALS) -> DataFrame:
     """The records of one dataset as a lazy DataFrame. Damaged files give no rows."""
-    return to_records(read_features(store, spec.paths), spec, decimals).drop(ORIGIN)
+    features = read_features(store, store.listing(spec.paths), spec.paths, formats_of(spec.paths))
+    return to_records(features, spec, decimals).drop(ORIGIN)
 
 
 def register_views(
@@ -116,12 +117,12 @@ def register_views(
 
     No file is decoded until a view is queried.
     """
-    listing = store.listing([glob for spec in specs for glob in spec.paths])
+    listing = store.listing(globs_of(specs))
     registrations = check_specs(specs, listing)
 
     def register(found: Registration) -> None:
         spec = catalog.typed(found.spec) if catalog else found.spec
-        records = to_records(read_features(store, spec.paths, listing, found.formats), spec, decimals)
+        records = to_records(read_features(store, listing, spec.paths, found.formats), spec, decimals)
         records.drop(ORIGIN).createOrReplaceTempView(identifier(spec.name))
 
     side_by_side(store.spark, (partial(register, r) for r in registrations if r.status == "ok"))

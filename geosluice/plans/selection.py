@@ -1,52 +1,66 @@
-"""Choosing the files of one run and decoding them."""
+"""The files of one run: choosing them, decoding them, and telling which of them are finished."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from geosluice.functions.paths import matches_any
+from geosluice.functions.paths import formats_of, matches_any
 from geosluice.functions.sql import literal
-from geosluice.operators.records import DatasetSpec
-from geosluice.operators.relational import constant_frame, summarize, union_all
-from geosluice.sources.decoding import FILE_COLUMN, DecodedFiles, file_parts, formats_of, with_parts
+from geosluice.operators.records import DatasetSpec, globs_of
+from geosluice.operators.relational import summarize, union_all
+from geosluice.sources.decoding import DecodedFiles
+from geosluice.sources.parts import file_parts, with_parts
 from geosluice.sources.stores import FileStore
 from geosluice.storage import Scratch
 
-_UNSUPPORTED = "unsupported"
-
 
 def dataset_files(listing: DataFrame, specs: Sequence[DatasetSpec]) -> DataFrame:
     """One row per file, with its sidecars attached, and ``dataset`` whose globs fit it."""
     wanted_by = (f"if({matches_any('file_path', s.paths)}, {literal(s.name)}, NULL)" for s in specs)
     names = f"array_compact(array({', '.join(['string(NULL)', *wanted_by])}))"
-    files = with_parts(listing, formats_of(glob for spec in specs for glob in spec.paths))
-    return files.selectExpr("*", f"explode({names}) AS dataset")
+    return with_parts(listing, formats_of(globs_of(specs))).selectExpr("*", f"explode({names}) AS dataset")
 
 
+@dataclass(frozen=True)
 class Selection:
-    """Chosen rows of :func:`dataset_files`, fixed on storage and then decoded, each file once.
+    """The chosen files. ``unsupported`` holds those that are no data files, if there are any.
 
-    ``unsupported`` holds the files that are neither data files nor sidecars, or is ``None``.
+    ``in_reach`` is a condition on ``file`` that leaves out what a stopped run never got to.
     """
 
-    def __init__(self, store: FileStore, chosen: DataFrame, scratch: Scratch) -> None:
-        files = summarize(
-            chosen,
-            ["file_path", "file_id", "modified_at", "parts"],
-            "sort_array(collect_set(dataset)) AS datasets",
-        )
-        group = f"coalesce(format, '{_UNSUPPORTED}')"
-        self._spark = store.spark
-        self._parts = scratch.stage_by(file_parts(files, "datasets"), group)
-        self.unsupported = self._parts.pop(_UNSUPPORTED, None)
-        self.decoded = DecodedFiles(store.spark, store.read_by_format(self._parts, scratch), scratch)
-
-    def sound_files(self) -> DataFrame:
+    decoded: DecodedFiles
+    parts: Sequence[DataFrame]
+    unsupported: DataFrame | None
+    in_reach: str = "TRUE"
+
+    def stopped_at(self, path: str) -> Selection:
+        """The selection as if files were read in order of path, and reading ended before this one."""
+        return replace(self, in_reach=f"file.source < {literal(path)}")
+
+    def features(self, dataset: str) -> DataFrame:
+        """The features of the dataset's finished files."""
+        return self.decoded.features(dataset).where(self.in_reach)
+
+    def finished_files(self) -> DataFrame:
         """``(dataset, file_path, modified_at)`` of the files read to their end, even empty ones."""
-        nothing = constant_frame(self._spark, f"{FILE_COLUMN}, file_path string")
-        files = union_all([nothing, *self._parts.values()]).where("file_path = file.source")
-        if self.decoded.has_damage:
+        files = union_all(self.parts).where(f"file_path = file.source AND {self.in_reach}")
+        if self.decoded.has_damage():
             files = files.join(self.decoded.damaged(), "file", "left_anti")
         return files.selectExpr("explode(file.datasets) AS dataset", "file_path", "file.modified_at")
+
+
+def select_files(store: FileStore, chosen: DataFrame, scratch: Scratch) -> Selection:
+    """Fix the ``chosen`` rows of :func:`dataset_files` on storage, then decode each file once."""
+    files = summarize(
+        chosen,
+        ["file_path", "file_id", "modified_at", "parts"],
+        "sort_array(collect_set(dataset)) AS datasets",
+    )
+    parts = file_parts(files, "datasets")
+    by_format = scratch.stage_by(parts, "coalesce(format, 'unsupported')")
+    unsupported = by_format.pop("unsupported", None)
+    decoded = DecodedFiles(store.spark, store.read_by_format(by_format, scratch), scratch)
+    return Selection(decoded, list(by_format.values()) or [parts.limit(0)], unsupported)

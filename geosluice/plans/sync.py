@@ -4,49 +4,31 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import VariantType
 
 from geosluice.functions.paths import file_name
-from geosluice.functions.sql import identifier, is_one_of, literal
+from geosluice.functions.sql import is_one_of, literal
 from geosluice.operators import bookmarks
 from geosluice.operators.flatten import flatten
-from geosluice.operators.records import (
-    ORIGIN,
-    DatasetSpec,
-    primary_keys,
-    to_records,
-    type_fields,
-    with_primary_keys,
-)
-from geosluice.operators.relational import constant_frame, top_row, union_all, with_columns
+from geosluice.operators.records import ORIGIN, DatasetSpec, globs_of, to_records
+from geosluice.operators.relational import union_all, with_columns
 from geosluice.operators.table_maps import apply_maps
+from geosluice.plans import bookkeeping, load_modes
 from geosluice.plans.catalog import Catalog
 from geosluice.plans.config import SyncConfig
 from geosluice.plans.registry import runnable_specs
-from geosluice.plans.selection import Selection, dataset_files
+from geosluice.plans.selection import Selection, dataset_files, select_files
 from geosluice.session import side_by_side
-from geosluice.sinks.batches import batch_list
-from geosluice.sinks.files import JSON_LINES
 from geosluice.sinks.target import Change, Target
 from geosluice.sources.stores import FileStore
 from geosluice.storage import Scratch
 
 log = logging.getLogger(__name__)
 
-# The tables that a sync keeps in its target beside the datasets.
-BOOKMARKS = "_bookmarks"
-QUARANTINE = "_quarantine"
-UNSUPPORTED = "_unsupported"
-BATCH_FILES = "_batch_files"
-REJECTED_PREFIX = "_rejected_"
-
-_SOURCE = "_sdc_source"
-_FILES_NAMED_IN_LOG = 1_000
-
 
 class DamagedFileError(RuntimeError):
     """A strict run met a file that cannot be read to its end."""
@@ -76,50 +58,38 @@ def sync(
     """
     _check_target(config, target, full_refresh)
     with Scratch(store.spark) as scratch, target.change() as change:
-        listing = store.listing(config.globs, scratch)
+        listing = store.listing(globs_of(config.datasets), scratch)
         specs = _specs_to_run(config, listing, catalog)
-        is_run = is_one_of("dataset", [spec.name for spec in specs])
+        present = _with_bookmark_key(dataset_files(listing, specs), config)
 
-        saved = read_state(target) if state is None else bookmarks.saved_bookmarks(state)
-        pending = present = _with_bookmark_key(dataset_files(listing, specs), config)
+        saved = bookkeeping.read_state(target) if state is None else bookmarks.saved_bookmarks(state)
         if full_refresh:
-            saved = saved.where(f"NOT {is_run}")
-        else:
-            pending = bookmarks.pending_files(present, saved)
+            saved = saved.where(f"NOT {_belongs_to(specs)}")
+        pending = bookmarks.pending_files(present, saved)
         if exclude is not None:
             pending = pending.join(exclude.select("file_path").distinct(), "file_path", "left_anti")
+        selection, failure = _stop_if_strict(select_files(store, pending, scratch), config)
 
-        run = _Run(config, Selection(store, pending, scratch), scratch, change, labels or {})
+        vanished = None
         if config.load_mode == "replace_files":
-            saved = run.forget_vanished(saved, saved.where(is_run), present)
+            vanished = bookmarks.without_keys(saved.where(_belongs_to(specs)), present)
+            saved = bookmarks.without_keys(saved, vanished)
+
         steps = []
-        if not (run.failure and full_refresh):
-            steps += [partial(run.write_dataset, spec, catalog, full_refresh) for spec in specs]
-            steps.append(partial(run.write_bookmarks, saved))
-        side_by_side(store.spark, [*steps, run.report_damaged, run.report_unsupported])
-        run.list_batch_files()
-    if run.failure:
-        raise run.failure
+        if not (failure and full_refresh):
+            loader = _Loader(config, catalog, labels or {}, full_refresh, selection, vanished, change)
+            steps += [partial(loader.load, spec) for spec in specs]
+            steps.append(partial(_save_bookmarks, change, saved, selection, config))
+        steps.append(partial(bookkeeping.report_damaged, change, selection))
+        steps.append(partial(bookkeeping.report_unsupported, change, selection))
+        side_by_side(store.spark, steps)
+        loaded = [name for name in sorted(change.written) if not bookkeeping.is_bookkeeping(name)]
+        bookkeeping.report_batches(change, loaded, config.layout)
+    if failure:
+        raise failure
     return target
 
 
-def read_state(target: Target) -> DataFrame:
-    """The target's bookmarks, in the form that :func:`sync` takes as ``state``."""
-    if BOOKMARKS in target.tables:
-        return target.read(BOOKMARKS)
-    return constant_frame(target.spark, bookmarks.STATE_COLUMNS)
-
-
-def dataset_tables(target: Target) -> list[str]:
-    """The names of the target's tables that hold records."""
-    return [name for name in target.tables if not _is_bookkeeping(name)]
-
-
-def _is_bookkeeping(table: str) -> bool:
-    own = (BOOKMARKS, QUARANTINE, UNSUPPORTED, BATCH_FILES)
-    return table in own or table.startswith(REJECTED_PREFIX)
-
-
 def _check_target(config: SyncConfig, target: Target, full_refresh: bool) -> None:
     target.refresh()
     kept_by = target.notes.get("bookmark_by", config.bookmark_by)
@@ -135,139 +105,76 @@ def _specs_to_run(config: SyncConfig, listing: DataFrame, catalog: Catalog | Non
     ]
     outputs = Counter(table.output for spec in specs for table in config.maps.maps_of(spec.name))
     for name, uses in outputs.items():
-        if uses > 1 or _is_bookkeeping(name):
+        if uses > 1 or bookkeeping.is_bookkeeping(name):
             raise ValueError(f"the table name {name!r} is reserved or used twice")
     return specs
 
 
+def _belongs_to(specs: Sequence[DatasetSpec]) -> str:
+    return is_one_of("dataset", [spec.name for spec in specs])
+
+
 def _with_bookmark_key(files: DataFrame, config: SyncConfig) -> DataFrame:
     key = "file_path" if config.bookmark_by == "path" else file_name("file_path")
     return files.selectExpr("*", f"{key} AS file_name")
 
 
-class _Run:
-    """The writing half of a sync, which adds the decoded files to one change of the target."""
-
-    def __init__(
-        self,
-        config: SyncConfig,
-        selection: Selection,
-        scratch: Scratch,
-        change: Change,
-        labels: Mapping[str, object],
-    ) -> None:
-        self._config, self._selection = config, selection
-        self._scratch, self._change = scratch, change
-        self._labels = {name: literal(value) for name, value in labels.items()}
-        self._vanished: DataFrame | None = None
-        self._tables: list[str] = []
-        self._stop_at: str | None = None
-        self.failure: DamagedFileError | None = None
-        if config.strict and selection.decoded.has_damage:
-            first = selection.decoded.damaged().selectExpr("min(struct(file.source, reason))")
-            path, reason = first.first()[0]
-            self.failure = DamagedFileError(f"{path} is damaged: {reason}")
-            # A shared bookmark could hide an unfinished file of the same name, so then none counts.
-            self._stop_at = path if config.bookmark_by == "path" else ""
-
-    def forget_vanished(self, saved: DataFrame, own: DataFrame, present: DataFrame) -> DataFrame:
-        """Note which of the run's ``own`` bookmarks lost their file, and return all others."""
-        key = list(bookmarks.STATE_KEY)
-        self._vanished = own.join(present, key, "left_anti")
-        return saved.join(self._vanished, key, "left_anti")
-
-    def write_bookmarks(self, saved: DataFrame) -> None:
-        """Raise the bookmarks of the finished files, and keep all others."""
-        advanced = bookmarks.advance(saved, _with_bookmark_key(self._finished(), self._config))
-        self._change.replace(BOOKMARKS, advanced.drop("old_bookmark"))
-        self._change.notes["bookmark_by"] = self._config.bookmark_by
-
-    def write_dataset(self, spec: DatasetSpec, catalog: Catalog | None, full_refresh: bool) -> None:
-        """Shape, select, map and flatten one dataset, and load each table that results."""
-        config = self._config
-        if self._change.version == 1 and not self._selection.decoded.has_rows(spec.name):
-            log.warning("Dataset %r has nothing to load from %s", spec.name, list(spec.paths))
-        as_json = config.layout.format == "jsonl"
-        if catalog is not None and not as_json:
-            spec = catalog.typed(spec)
-        features = self._before_stop(self._selection.decoded.features(spec.name), "file.source")
-        records = to_records(features, spec, config.decimals)
-        if catalog is not None:
-            records = catalog.deliver(spec.name, records)
-
-        for name, table in apply_maps({spec.name: records}, config.maps).items():
-            if config.flatten_depth is not None:
-                table = flatten(table, config.flatten_depth, keep_types=as_json)
-            if self._labels:
-                table = with_columns(table, **self._labels)
-            if full_refresh:
-                self._change.retire(name)
-            if config.load_mode == "upsert":
-                self._upsert(name, table)
-            elif config.load_mode == "replace_files":
-                self._replace_files(name, table, spec.name)
+def _stop_if_strict(selection: Selection, config: SyncConfig) -> tuple[Selection, DamagedFileError | None]:
+    if not (config.strict and selection.decoded.has_damage()):
+        return selection, None
+    path, reason = selection.decoded.damaged().selectExpr("min(struct(file.source, reason))").first()[0]
+    # A shared bookmark could hide an unfinished file of the same name, so then no file counts.
+    stopped = selection.stopped_at(path if config.bookmark_by == "path" else "")
+    return stopped, DamagedFileError(f"{path} is damaged: {reason}")
+
+
+def _save_bookmarks(change: Change, saved: DataFrame, selection: Selection, config: SyncConfig) -> None:
+    advanced = bookmarks.advance(saved, _with_bookmark_key(selection.finished_files(), config))
+    change.replace(bookkeeping.BOOKMARKS, advanced.drop("old_bookmark"))
+    change.notes["bookmark_by"] = config.bookmark_by
+
+
+@dataclass(frozen=True)
+class _Loader:
+    """Turns one run's decoded files into tables. ``vanished`` is set when files are mirrored."""
+
+    config: SyncConfig
+    catalog: Catalog | None
+    labels: Mapping[str, object]
+    full_refresh: bool
+    selection: Selection
+    vanished: DataFrame | None
+    change: Change
+
+    def load(self, spec: DatasetSpec) -> None:
+        layout, is_idle = self.config.layout, not self.selection.decoded.has_rows(spec.name)
+        for name, records in self._tables(spec).items():
+            if self.full_refresh:
+                self.change.retire(name)
+            if is_idle and name not in self.change.tables:
+                log.warning("Table %r starts empty; there is nothing to load from %s", name, list(spec.paths))
+            elif is_idle and self.vanished is None:
+                continue
+
+            if self.config.load_mode == "upsert":
+                load_modes.upsert(self.change, name, records, layout)
+            elif self.config.load_mode == "replace_files":
+                gone = self.vanished.withColumnRenamed("file_name", "file_path")
+                touched = union_all([gone, self.selection.finished_files()]).where(_belongs_to([spec]))
+                load_modes.replace_files(self.change, name, records, layout, touched)
             else:
-                self._change.append(name, table.drop(ORIGIN), config.layout)
-            self._tables.append(name)
-
-    def report_damaged(self) -> None:
-        """Put the files that cannot be read to their end on the quarantine list."""
-        if self._selection.decoded.has_damage:
-            self._report(QUARANTINE, self._selection.decoded.damaged())
-
-    def report_unsupported(self) -> None:
-        """List the files that a glob matches but no decoder takes."""
-        if self._selection.unsupported is not None:
-            reason = "'the suffix names no supported format' AS reason"
-            self._report(UNSUPPORTED, self._selection.unsupported.selectExpr("file", reason))
-
-    def list_batch_files(self) -> None:
-        """List the files just written, if the layout says that a loader expects batches."""
-        if self._config.layout.max_records and self._tables:
-            lists = (
-                batch_list(self._change, name, self._config.layout).selectExpr(
-                    f"{self._change.version} AS version", f"{literal(name)} AS dataset", "*"
-                )
-                for name in self._tables
-            )
-            self._change.append(BATCH_FILES, union_all(lists), JSON_LINES)
-
-    def _finished(self) -> DataFrame:
-        return self._before_stop(self._selection.sound_files(), "file_path")
-
-    def _before_stop(self, frame: DataFrame, path: str) -> DataFrame:
-        return frame if self._stop_at is None else frame.where(f"{path} < {literal(self._stop_at)}")
-
-    def _upsert(self, name: str, table: DataFrame) -> None:
-        if not (keys := primary_keys(table)):
-            raise ValueError(f"table {name!r} needs primary keys to be upserted")
-        untyped = [key for key in keys if isinstance(table.schema[key].dataType, VariantType)]
-        table = with_primary_keys(type_fields(table, dict.fromkeys(untyped, "string")), keys)
-        table = self._scratch.stage(table)
-        has_key = " AND ".join(f"{identifier(key)} IS NOT NULL" for key in keys)
-        latest = top_row(table.where(has_key), keys, [ORIGIN])
-        self._change.merge(name, latest.drop(ORIGIN), keys, layout=self._config.layout)
-        rejected = table.where(f"NOT ({has_key})").drop(ORIGIN)
-        self._change.append(REJECTED_PREFIX + name, rejected, self._config.layout)
-
-    def _replace_files(self, name: str, table: DataFrame, dataset: str) -> None:
-        vanished = self._vanished.selectExpr("dataset", f"file_name AS {_SOURCE}")
-        reloaded = self._finished().selectExpr("dataset", f"file_path AS {_SOURCE}")
-        touched = vanished.union(reloaded).where(f"dataset = {literal(dataset)}").drop("dataset")
-        rows = table.selectExpr("*", f"{ORIGIN}.source AS {_SOURCE}").drop(ORIGIN)
-        self._change.merge(name, rows, [_SOURCE], removed=touched, layout=self._config.layout)
-
-    def _report(self, table: str, files: DataFrame) -> None:
-        report = files.selectExpr(
-            f"{self._change.version} AS version",
-            "file.source AS file_path",
-            "file.modified_at",
-            "file.datasets",
-            "reason",
-        )
-        self._change.append(table, report, JSON_LINES)
-        named = report.limit(_FILES_NAMED_IN_LOG + 1).collect()
-        for file in named[:_FILES_NAMED_IN_LOG]:
-            log.warning("Not loading %s: %s", file.file_path, file.reason)
-        if len(named) > _FILES_NAMED_IN_LOG:
-            log.warning("More files were not loaded; the table %s lists them all", table)
+                self.change.append(name, records.drop(ORIGIN), layout)
+
+    def _tables(self, spec: DatasetSpec) -> dict[str, DataFrame]:
+        """Shape, select, map, flatten and label the dataset's records."""
+        as_json, depth = self.config.layout.format == "jsonl", self.config.flatten_depth
+        if self.catalog is not None and not as_json:
+            spec = self.catalog.typed(spec)
+        records = to_records(self.selection.features(spec.name), spec, self.config.decimals)
+        if self.catalog is not None:
+            records = self.catalog.deliver(spec.name, records)
+        tables = apply_maps({spec.name: records}, self.config.maps)
+        if depth is not None:
+            tables = {name: flatten(table, depth, keep_types=as_json) for name, table in tables.items()}
+        labels = {name: literal(value) for name, value in self.labels.items()}
+        return {name: with_columns(table, **labels) for name, table in tables.items()}

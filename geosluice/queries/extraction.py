@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from geosluice.functions.json_values import canonical_json
 from geosluice.functions.properties import BAG_TYPE
 from geosluice.functions.sql import identifier, literal
-from geosluice.operators.records import ENVELOPE, REPLICATION_KEY
+from geosluice.operators.records import ENVELOPE, REPLICATION_KEY, globs_of
 from geosluice.operators.relational import constant_frame, union_all
+from geosluice.plans.bookkeeping import dataset_tables
 from geosluice.plans.catalog import Catalog, CatalogColumn
 from geosluice.plans.config import SyncConfig
 from geosluice.plans.discovery import discover
 from geosluice.plans.registry import match_files, register_views
-from geosluice.plans.sync import dataset_tables, sync
+from geosluice.plans.sync import sync
 from geosluice.queries import DECIMALS, datasets
 from geosluice.queries.datasets import (
     LAYER_COLUMNS,
@@ -44,8 +45,8 @@ _ANY_DATASET = f"""dataset string, promoted {BAG_TYPE}, geometry string, feature
 def match_dataset_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current files that each spec's globs match, to check a configuration before a run."""
     specs = configured_specs(spark, data_dir)
-    globs = [glob for spec in specs.values() for glob in spec.paths]
-    return match_files(landing_store(spark, data_dir).listing(globs), specs).selectExpr(
+    listing = landing_store(spark, data_dir).listing(globs_of(specs.values()))
+    return match_files(listing, specs).selectExpr(
         "spec_id",
         "file_path",
         "globs[0] AS first_glob",

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geosluice.operators.records import DatasetSpec
 from geosluice.operators.relational import summarize, union_all
+from geosluice.plans.bookkeeping import QUARANTINE, read_state
 from geosluice.plans.config import SyncConfig
-from geosluice.plans.sync import QUARANTINE, DamagedFileError, read_state, sync
+from geosluice.plans.sync import DamagedFileError, sync
 from geosluice.queries import DECIMALS, datasets
 from geosluice.queries.datasets import MIXED_COLUMNS, RECORD_COLUMNS, flat_columns, landing_store
 from geosluice.sinks.files import PARQUET

@@ -25,7 +25,7 @@ from geosluice.session import prepare_session, side_by_side
 from geosluice.sinks.files import PARQUET, FileLayout, list_files, read_files, write_files
 from geosluice.storage import Folder, new_output_folder
 
-_MERGES_BETWEEN_REWRITES = 16
+_MERGES_BETWEEN_COMPACTIONS = 16
 
 
 @dataclass(frozen=True)
@@ -108,10 +108,11 @@ class Change:
 
     def __init__(self, target: Target) -> None:
         self.version = target.version + 1
+        self.tables = dict(target.tables)
         self.notes = dict(target.notes)
+        self.written: set[str] = set()
         self._target = target
         self._folder = Folder(target.spark, target.folder.root)
-        self._tables = dict(target.tables)
 
     def __enter__(self) -> Change:
         return self
@@ -120,7 +121,7 @@ class Change:
         if error is not None:
             self._folder.discard()
             return
-        tables = dict(sorted(self._tables.items()))
+        tables = dict(sorted(self.tables.items()))
         described = {name: asdict(table) for name, table in tables.items()}
         published = json.dumps({"tables": described, "notes": self.notes})
         self._folder.publish_text(_version_file(self.version), published)
@@ -129,7 +130,7 @@ class Change:
 
     def retire(self, name: str) -> None:
         """Leave a table out of the new version."""
-        self._tables.pop(name, None)
+        self.tables.pop(name, None)
 
     def replace(self, name: str, rows: DataFrame, layout: FileLayout = PARQUET) -> None:
         """Make ``rows`` the whole table."""
@@ -146,8 +147,9 @@ class Change:
         routed = rows.selectExpr("*", f"if({condition}, 'yes', 'no') AS passed")
         write_files(routed, self._folder.path(folder), FileLayout(folders=["passed"]))
         for name, part in ((passing, f"{folder}/passed=yes"), (failing, f"{folder}/passed=no")):
-            written = [part] if self._folder.exists(part) else []
-            self._tables[name] = StoredTable(rows.schema.jsonValue(), PARQUET, written)
+            folders = [part] if self._folder.exists(part) else []
+            self.tables[name] = StoredTable(rows.schema.jsonValue(), PARQUET, folders)
+            self.written.add(name)
 
     def merge(
         self,
@@ -162,24 +164,27 @@ class Change:
 
         Keys are never null. Those in ``removed`` lose their stored rows even without new ones.
         Only the changes are written, and readers resolve them, so a merge costs what its input
-        costs. Now and then the table is rewritten to keep reading cheap.
+        costs. Now and then the table is compacted to keep reading cheap.
         """
         changes = rows.selectExpr("*", "FALSE AS _removed")
         if removed is not None:
             changes = union_all([changes, removed.selectExpr("*", "TRUE AS _removed")])
         changes = changes.selectExpr("*", f"{self.version} AS _version")
-        table = StoredTable({}, layout, [], list(keys), list(order))
-        stored = self._tables.get(name)
-        if stored and len(stored.folders) >= _MERGES_BETWEEN_REWRITES:
-            _check_same_kind(name, stored, table)
-            everything = union_all([self._target.read_stored(stored), changes])
-            changes = _resolve_merges(everything, table).where("NOT _removed")
-            self.retire(name)
-        self._add(name, changes, table)
+        self._add(name, changes, StoredTable({}, layout, [], list(keys), list(order)))
+        if len(self.tables[name].folders) > _MERGES_BETWEEN_COMPACTIONS:
+            self.compact(name)
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many small writes have built as one folder with the same rows."""
+        table = self.tables.pop(name)
+        rows = self._target.read_stored(table)
+        if table.merge_keys:
+            rows = _resolve_merges(rows, table).where("NOT _removed")
+        self._add(name, rows, table)
 
     def written_files(self, name: str) -> DataFrame:
         """The files of the latest write to a table."""
-        table = self._tables[name]
+        table = self.tables[name]
         return list_files(self._target.spark, self._folder.path(table.folders[-1]), table.layout)
 
     def _reserve(self, table: str) -> str:
@@ -189,12 +194,13 @@ class Change:
 
     def _add(self, name: str, rows: DataFrame, table: StoredTable) -> None:
         schema, folders = rows.schema, []
-        if stored := self._tables.get(name):
+        if stored := self.tables.get(name):
             _check_same_kind(name, stored, table)
             schema, folders = _widen(StructType.fromJson(stored.schema), schema), stored.folders
         folder = self._reserve(name)
         write_files(rows, self._folder.path(folder), table.layout)
-        self._tables[name] = replace(table, schema=schema.jsonValue(), folders=[*folders, folder])
+        self.tables[name] = replace(table, schema=schema.jsonValue(), folders=[*folders, folder])
+        self.written.add(name)
 
 
 def _version_file(version: int) -> str:

@@ -1,44 +1,26 @@
-"""From chosen files of any supported format to one table of features.
+"""Routing files to their decoders, either once into staged tables or lazily.
 
-Every feature has these columns:
-
-``file``        its file's ``source`` path, ``file_id`` and ``modified_at``
-``position``    its order within the file
-``driver``      the kind of record, such as ``geojson`` or ``gpx_track``; null for OSM
-``layer``       the GeoPackage layer
-``feature_id``  a GeoJSON Feature's own id, as a variant
-``features``    the property bag
-``shape``       the geometry, see :mod:`geosluice.functions.geometry`
-
-Street-map elements add ``type``, ``id`` and ``members``. A damaged file gives no feature at all.
+A damaged file gives no feature at all, even if most of it could be read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geosluice.functions.geometry import make_shape, parse_geojson
-from geosluice.functions.paths import (
-    FORMAT_OF_SUFFIX,
-    SIDECAR_SUFFIXES,
-    bundle_of,
-    file_format,
-    matches_any,
-    suffix,
-)
-from geosluice.functions.properties import BAG_TYPE, parse_properties, tag_map
+from geosluice.functions.paths import file_format, matches_any
 from geosluice.functions.sql import is_one_of
 from geosluice.operators.relational import constant_frame, lookup, summarize, union_all, with_columns
-from geosluice.operators.ways import way_shape, with_points
+from geosluice.sources.features import ELEMENT_COLUMNS, ROW_COLUMNS, ROW_KIND, STREET_MAP_KINDS, to_features
 from geosluice.sources.geojson import decode_geojson
 from geosluice.sources.geopackage import decode_geopackage
 from geosluice.sources.gpx import decode_gpx
 from geosluice.sources.osm_pbf import decode_osm_pbf
 from geosluice.sources.osm_xml import decode_osm_xml
-from geosluice.sources.shapefile import NEEDED_SIDECARS, decode_shapefiles
-from geosluice.sources.stores import ALL_FILES, FileStore
+from geosluice.sources.parts import UNNAMED, file_parts, with_parts
+from geosluice.sources.shapefile import decode_shapefiles
+from geosluice.sources.stores import FileStore
 from geosluice.storage import Scratch
 
 DECODERS = {
@@ -50,96 +32,20 @@ DECODERS = {
     "geopackage": decode_geopackage,
 }
 OSM_FORMATS = frozenset({"osm_xml", "osm_pbf"})
-FILE_COLUMN = """file struct<source: string, file_id: bigint, modified_at: timestamp_ltz,
-    datasets: array<string>>"""
 
 # These are decoded in pieces, so a damaged file may have produced rows that must be withdrawn.
 _PIECEWISE_FORMATS = frozenset({"osm_pbf", "shapefile", "geopackage"})
-_POSITION_BITS_PER_PIECE = 45
-# Ways are kept apart from the other street-map elements because only they need a join.
-_KIND = """CASE WHEN error IS NOT NULL THEN 'error' WHEN type IS NULL THEN 'feature'
-    WHEN type = 'way' THEN 'way' ELSE 'element' END"""
-_ELEMENT_KINDS = frozenset({"way", "element"})
-_ELEMENT_COLUMNS = f"""{FILE_COLUMN}, position bigint, type string, id bigint, lon double, lat double,
-    tags array<struct<k: string, v: string>>, node_refs array<bigint>,
-    members array<struct<ref: bigint, role: string, type: string>>,
-    osm_version int, changeset bigint, edited_micros bigint, uid bigint, user_name string"""
-_ROW_COLUMNS = f"""{FILE_COLUMN}, position bigint, driver string, layer string,
-    feature_id_json string, properties_json string, geometry_json string, type string, error string"""
-
-
-def formats_of(globs: Iterable[str]) -> set[str]:
-    """The formats that the globs can match, so that no plan is built for the others."""
-    formats = set()
-    for glob in globs:
-        ending = glob.rpartition("/")[2].rpartition(".")[2].lower()
-        if "*" in ending or "?" in ending:
-            return set(DECODERS)
-        formats.add(FORMAT_OF_SUFFIX.get(ending))
-    return formats - {None}
-
-
-def with_parts(listing: DataFrame, formats: Iterable[str]) -> DataFrame:
-    """The listing without sidecars, plus ``parts``: what must be read to decode each file."""
-    itself = "struct(file_path, file_id)"
-    if "shapefile" in formats:
-        sidecars = (
-            f"""min(if({suffix("file_path")} = '{kind}', {itself}, NULL))
-                OVER (PARTITION BY {bundle_of("file_path")})"""
-            for kind in NEEDED_SIDECARS
-        )
-        bundle = f"array_compact(array({itself}, {', '.join(sidecars)}))"
-        parts = f"if({suffix('file_path')} = 'shp', {bundle}, array({itself}))"
-    else:
-        parts = f"array({itself})"
-    is_sidecar = is_one_of(suffix("file_path"), SIDECAR_SUFFIXES)
-    return listing.selectExpr("*", f"{parts} AS parts").where(f"NOT {is_sidecar}")
-
-
-def file_parts(files: DataFrame, datasets: str = "array('')") -> DataFrame:
-    """One row per part of each file of :func:`with_parts`, ready for a store to read.
-
-    ``file_path`` and ``file_id`` now name the part, and ``file`` the data file that needs it.
-    ``datasets`` is an expression for the names of the datasets that want the file.
-    """
-    return files.selectExpr(
-        file_column(datasets), f"{file_format('file_path')} AS format", "inline(parts)"
-    )
-
-
-def file_column(datasets: str = "array('')") -> str:
-    """The ``file`` column for a row of a listing."""
-    return f"struct(file_path AS source, file_id, modified_at, {datasets} AS datasets) AS file"
-
-
-def read_features(
-    store: FileStore,
-    globs: Sequence[str] = ALL_FILES,
-    listing: DataFrame | None = None,
-    formats: Iterable[str] | None = None,
-) -> DataFrame:
-    """Lazily, the features of the matching files. Use :class:`DecodedFiles` to learn of damage.
-
-    A caller that has a listing already, or knows which formats occur, can pass them in.
-    """
-    listing = store.listing(globs) if listing is None else listing
-    formats = formats_of(globs) if formats is None else set(formats)
-    kinds = {}
-    if others := formats - OSM_FORMATS:
-        kinds["feature"] = _read_sound_rows(store, others, globs, listing)
-    if street_maps := formats & OSM_FORMATS:
-        elements = _read_sound_rows(store, street_maps, globs, listing)
-        kinds |= {kind: elements.where(f"{_KIND} = '{kind}'") for kind in sorted(_ELEMENT_KINDS)}
-    return _to_features(store.spark, kinds)
+_POSITION_BITS_PER_PIECE = 42
 
 
 class DecodedFiles:
     """Files decoded in one pass and staged by dataset, however many datasets want each file.
 
-    ``contents`` maps a format to its ``(file, file_path, file_bytes)`` rows.
+    ``contents`` maps a format to its ``(file, file_path, file_bytes)`` rows. What has been staged
+    answers the ``has_`` questions, so they run no job.
     """
 
-    def __init__(self, spark: SparkSession, contents: dict[str, DataFrame], scratch: Scratch):
+    def __init__(self, spark: SparkSession, contents: dict[str, DataFrame], scratch: Scratch) -> None:
         self._spark = spark
         self._piecewise = any(
             name in _PIECEWISE_FORMATS or "piece" in files.columns for name, files in contents.items()
@@ -148,124 +54,90 @@ class DecodedFiles:
         if not contents:
             return
         decoded = (_decode_pieces(name, files) for name, files in contents.items())
-        rows = union_all([constant_frame(spark, _ROW_COLUMNS), *decoded])
+        rows = union_all([constant_frame(spark, ROW_COLUMNS), *decoded])
         rows = rows.selectExpr("*", "explode(file.datasets) AS dataset")
-        for name, table in scratch.stage_by(rows, f"{_KIND} || ' ' || dataset").items():
+        for name, table in scratch.stage_by(rows, f"{ROW_KIND} || ' ' || dataset").items():
             kind, _, dataset = name.partition(" ")
             self._staged.setdefault(dataset, {})[kind] = table
 
-    def features(self, dataset: str = "") -> DataFrame:
+    def features(self, dataset: str = UNNAMED) -> DataFrame:
         """The features of the dataset's sound files."""
-        kinds = {kind: rows for kind, rows in self._staged.get(dataset, {}).items() if kind != "error"}
-        return self._sound(_to_features(self._spark, kinds), dataset)
+        return self._sound(to_features(self._spark, self._staged.get(dataset, {})), dataset)
 
-    def elements(self, dataset: str = "") -> DataFrame:
+    def elements(self, dataset: str = UNNAMED) -> DataFrame:
         """The street-map elements of the dataset's sound files, with ways still as node ids."""
-        staged = (rows for kind, rows in self._staged.get(dataset, {}).items() if kind in _ELEMENT_KINDS)
-        return self._sound(union_all([constant_frame(self._spark, _ELEMENT_COLUMNS), *staged]), dataset)
+        staged = (rows for kind, rows in self._staged.get(dataset, {}).items() if kind in STREET_MAP_KINDS)
+        return self._sound(union_all([constant_frame(self._spark, ELEMENT_COLUMNS), *staged]), dataset)
+
+    def damaged(self) -> DataFrame:
+        """``(file, reason)`` for each damaged file."""
+        errors = [kinds["error"] for kinds in self._staged.values() if "error" in kinds]
+        rows = union_all(errors or [constant_frame(self._spark, ROW_COLUMNS)])
+        return summarize(rows, ["file"], "min(error) AS reason")
 
     def has_rows(self, dataset: str) -> bool:
-        """Whether the dataset's files gave anything at all; known without running a job."""
-        return dataset in self._staged
+        """Whether the dataset's files gave anything but errors."""
+        return any(kind != "error" for kind in self._staged.get(dataset, ()))
 
     def has_street_map(self, dataset: str) -> bool:
         """Whether the dataset's features have the columns of street-map elements."""
-        return not _ELEMENT_KINDS.isdisjoint(self._staged.get(dataset, ()))
+        return any(kind in STREET_MAP_KINDS for kind in self._staged.get(dataset, ()))
 
-    @property
     def has_damage(self) -> bool:
-        """Whether any file is damaged; known without running a job."""
+        """Whether any file is damaged."""
         return any("error" in kinds for kinds in self._staged.values())
 
-    def damaged(self) -> DataFrame:
-        """``(file, reason)`` for each damaged file."""
-        errors = [kinds["error"] for kinds in self._staged.values() if "error" in kinds]
-        rows = union_all(errors) if errors else constant_frame(self._spark, _ROW_COLUMNS)
-        return summarize(rows, ["file"], "min(error) AS reason")
-
     def _sound(self, rows: DataFrame, dataset: str) -> DataFrame:
         errors = self._staged.get(dataset, {}).get("error")
         return _withdraw(rows, errors) if errors is not None and self._piecewise else rows
 
 
 def decode_store(
-    store: FileStore, listing: DataFrame, scratch: Scratch, formats: Iterable[str] = tuple(DECODERS)
+    store: FileStore, listing: DataFrame, scratch: Scratch, formats: Collection[str] = tuple(DECODERS)
 ) -> DecodedFiles:
-    """Decode the listing's files of the given formats, as the one dataset with the empty name."""
+    """Decode all of the listing's files that have one of the formats."""
     parts = file_parts(with_parts(listing, formats)).where(is_one_of("format", formats))
     contents = store.read_by_format(scratch.stage_by(parts, "format"), scratch)
     return DecodedFiles(store.spark, contents, scratch)
 
 
-def _read_sound_rows(
-    store: FileStore, formats: Iterable[str], globs: Sequence[str], listing: DataFrame
+def read_features(
+    store: FileStore, listing: DataFrame, globs: Sequence[str], formats: Collection[str]
 ) -> DataFrame:
-    """Lazily, the decoders' rows for the matching files that are not damaged."""
-    frames = [constant_frame(store.spark, _ROW_COLUMNS)]
-    for name in sorted(formats):
-        wanted = f"{matches_any('file_path', globs)} AND {file_format('file_path')} = '{name}'"
-        rows = DECODERS[name](store.read(file_parts(with_parts(listing, [name]).where(wanted))))
-        sound = rows.where("error IS NULL")
-        if name in _PIECEWISE_FORMATS:
-            sound = _withdraw(sound, rows.where("error IS NOT NULL"))
-        frames.append(sound)
-    return union_all(frames)
+    """Lazily, the features of the listed files that fit a glob and have one of the formats.
+
+    Nothing is staged, so a query may decode street maps and binary files more than once.
+    """
 
+    def sound_rows(names: Collection[str]) -> DataFrame:
+        decoded = (_decode_lazily(store, listing, globs, name) for name in sorted(names))
+        return union_all([constant_frame(store.spark, ROW_COLUMNS), *decoded])
 
-def _decode_pieces(format_name: str, files: DataFrame) -> DataFrame:
+    rows = {}
+    if others := set(formats) - OSM_FORMATS:
+        rows["feature"] = sound_rows(others)
+    if street_maps := set(formats) & OSM_FORMATS:
+        elements = sound_rows(street_maps)
+        rows |= {kind: elements.where(f"{ROW_KIND} = '{kind}'") for kind in STREET_MAP_KINDS}
+    return to_features(store.spark, rows)
+
+
+def _decode_lazily(store: FileStore, listing: DataFrame, globs: Sequence[str], name: str) -> DataFrame:
+    wanted = f"{matches_any('file_path', globs)} AND {file_format('file_path')} = '{name}'"
+    rows = DECODERS[name](store.read(file_parts(with_parts(listing, [name]).where(wanted))))
+    sound = rows.where("error IS NULL")
+    return _withdraw(sound, rows.where("error IS NOT NULL")) if name in _PIECEWISE_FORMATS else sound
+
+
+def _decode_pieces(name: str, files: DataFrame) -> DataFrame:
     """Decode each piece of a split file like a file of its own, then put them back in order."""
     if "piece" not in files.columns:
-        return DECODERS[format_name](files)
-    rows = DECODERS[format_name](with_columns(files, file="struct(file AS whole, piece)"))
+        return DECODERS[name](files)
+    rows = DECODERS[name](with_columns(files, file="struct(file AS whole, piece)"))
     position = f"shiftleft(file.piece, {_POSITION_BITS_PER_PIECE}) + position"
     return with_columns(rows, file="file.whole", position=position)
 
 
 def _withdraw(rows: DataFrame, errors: DataFrame) -> DataFrame:
-    return lookup(rows, errors.select("file").distinct(), ["file"], "left_anti")
-
-
-def _to_features(spark: SparkSession, kinds: dict[str, DataFrame]) -> DataFrame:
-    kinds = kinds or {"feature": constant_frame(spark, _ROW_COLUMNS)}
-    frames = []
-    if "feature" in kinds:
-        frames.append(
-            kinds["feature"].selectExpr(
-                "file",
-                "position",
-                "driver",
-                "layer",
-                "parse_json(feature_id_json) AS feature_id",
-                f"{parse_properties('properties_json')} AS features",
-                f"{parse_geojson('geometry_json')} AS shape",
-            )
-        )
-    if elements := {kind: rows for kind, rows in kinds.items() if kind != "feature"}:
-        frames.append(_street_map_features(elements))
-    return union_all(frames)
-
-
-def _street_map_features(elements: dict[str, DataFrame]) -> DataFrame:
-    shapes = f"WHEN 'node' THEN {make_shape('Point', 'array(lon, lat)')}"
-    if "way" in elements and "element" in elements:
-        nodes = summarize(
-            elements["element"].where("type = 'node'"),
-            ["file", "id AS node_id"],
-            "max_by(lon, position) AS lon",
-            "max_by(lat, position) AS lat",
-        )
-        # Size estimates do not survive decoding, so the nodes must never be broadcast on one.
-        elements["way"] = with_points(elements["way"], nodes.hint("merge"), "file", "position")
-        shapes += f" WHEN 'way' THEN {way_shape('points')}"
-    return union_all(elements.values()).selectExpr(
-        "file",
-        "position",
-        "driver",
-        "layer",
-        "cast(NULL AS variant) AS feature_id",
-        f"cast({tag_map('tags')} AS {BAG_TYPE}) AS features",
-        f"CASE type {shapes} END AS shape",
-        "type",
-        "id",
-        "if(type = 'relation', coalesce(members, array()), NULL) AS members",
-    )
+    damaged = errors.selectExpr("file.file_id").distinct()
+    return lookup(rows.selectExpr("*", "file.file_id"), damaged, ["file_id"], "left_anti").drop("file_id")

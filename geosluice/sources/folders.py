@@ -17,6 +17,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from geosluice.functions.paths import glob_folders
 from geosluice.operators.relational import constant_frame
+from geosluice.session import side_by_side
 from geosluice.sources.splitting import Piece, split_file
 from geosluice.sources.stores import ALL_FILES, FileStore
 from geosluice.storage import Scratch
@@ -30,6 +31,9 @@ _PIECE = pa.schema(
 _URL = re.compile(r"(?s)([a-z][a-z0-9]+):(?=/)(?://([^/]*))?(.*)")
 _FAN_OUT_LEVELS = 2
 _ENTRIES_PER_BATCH = 10_000
+_OPEN_COST_BYTES = 64 << 10
+_TASK_BYTES = 64 << 20
+_MAX_TASKS = 100_000
 _BATCH_BYTES = 16 << 20
 _LARGEST_VALUE_BYTES = 2**31 - 2 * _BATCH_BYTES
 
@@ -55,34 +59,46 @@ class FolderStore(FileStore):
             raise FileNotFoundError(f"{self._root} is not a folder")
         folders = [(folder, True) for folder in glob_folders(globs)]
         entries = constant_frame(self.spark, "file_path string, is_folder boolean", folders)
+        tasks = self.spark.sparkContext.defaultParallelism
         for level in range(_FAN_OUT_LEVELS + 1):
             step = partial(_list_folders, root=self._root, recursive=level == _FAN_OUT_LEVELS)
-            spread = self._spread(entries, "file_path") if level else entries
+            spread = entries.repartition(tasks, "file_path") if level else entries
             entries = spread.mapInArrow(step, from_arrow_schema(_ENTRY))
         listed = entries.selectExpr(
             "file_path",
-            "xxhash64(file_path, modified_ns) AS file_id",
+            "monotonically_increasing_id() AS file_id",
             "timestamp_seconds(modified_ns div 1000000000) AS modified_at",
             "size_bytes",
         )
         return (scratch or Scratch(self.spark)).stage(listed)
 
     def read(self, files: DataFrame) -> DataFrame:
-        return self._fetch(self._spread(files, "file_path"))
+        tasks, _ = self._measure(files)
+        return self._fetch(files.repartition(tasks, "file_path"))
 
     def read_by_format(self, files: dict[str, DataFrame], scratch: Scratch) -> dict[str, DataFrame]:
-        contents = {}
-        for name, chosen in files.items():
-            split = partial(_split_files, root=self._root, format_name=name, size=self._piece_bytes)
-            schema = StructType([*chosen.schema, *from_arrow_schema(_PIECE)])
-            pieces = self._spread(chosen, "file_path").mapInArrow(split, schema)
-            contents[name] = self._fetch(self._spread(pieces, "file_path", "piece"))
-        return contents
-
-    def _spread(self, work: DataFrame, *keys: str) -> DataFrame:
-        """A list of files is tiny next to the files, so its own size must not set the task count."""
-        configured = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return work.repartition(max(configured, self.spark.sparkContext.defaultParallelism), *keys)
+        reads = (partial(self._read_in_pieces, chosen, name) for name, chosen in files.items())
+        return dict(zip(files, side_by_side(self.spark, reads)))
+
+    def _read_in_pieces(self, files: DataFrame, format_name: str) -> DataFrame:
+        tasks, largest = self._measure(files)
+        work = files.repartition(tasks, "file_path")
+        if largest > self._piece_bytes:
+            split = partial(_split_files, root=self._root, format_name=format_name, size=self._piece_bytes)
+            pieces = work.mapInArrow(split, StructType([*files.schema, *from_arrow_schema(_PIECE)]))
+            work = pieces.repartition(tasks, "file_path", "piece")
+        return self._fetch(work)
+
+    def _measure(self, files: DataFrame) -> tuple[int, int]:
+        """How many tasks should read the files, and the size of the largest file.
+
+        Spark would size the tasks by the list of files, which is tiny next to the files themselves.
+        """
+        work, largest = files.selectExpr(f"sum(size_bytes + {_OPEN_COST_BYTES})", "max(size_bytes)").first()
+        if work is None:
+            return 1, 0
+        busy_cores = min(self.spark.sparkContext.defaultParallelism, work // _OPEN_COST_BYTES)
+        return max(busy_cores, min(work // _TASK_BYTES, _MAX_TASKS)), largest
 
     def _fetch(self, work: DataFrame) -> DataFrame:
         schema = StructType([*work.schema, StructField("file_bytes", BinaryType())])

@@ -32,13 +32,13 @@ class FileStore(ABC):
         """``(file_path, file_id, modified_at, size_bytes)`` of the files near the globs.
 
         The listing covers the globs' fixed folders, so it holds every match and its sidecars.
-        Times are in whole seconds. ``file_id`` names one content of one path. A store
+        Times are in whole seconds. ``file_id`` is unique within the listing. A store
         that can change meanwhile stages it in ``scratch``, so all steps of a run see the same files.
         """
 
     @abstractmethod
     def read(self, files: DataFrame) -> DataFrame:
-        """Add ``file_bytes`` to rows that have the listing's ``file_path`` and ``file_id``."""
+        """Add ``file_bytes`` to rows that have the listing's path, id and size."""
 
     @abstractmethod
     def read_by_format(self, files: dict[str, DataFrame], scratch: Scratch) -> dict[str, DataFrame]:

@@ -20,7 +20,8 @@ from geosluice.operators.relational import summarize, with_columns
 from geosluice.session import prepare_session
 from geosluice.sinks.files import JSON_LINES
 from geosluice.sinks.target import Change, Target
-from geosluice.sources.decoding import DecodedFiles, file_column
+from geosluice.sources.decoding import DecodedFiles
+from geosluice.sources.parts import file_column
 from geosluice.storage import Folder, Scratch
 from geosluice.streaming.sink import into_target, keep_totals
 
@@ -72,7 +73,7 @@ def ingest_uploads(
             decoded = DecodedFiles(target.spark, contents, scratch)
             records = to_records(decoded.features(), spec, decimals)
             change.append(RECORDS, records.selectExpr(f"{ORIGIN}.file_id", f"* EXCEPT ({ORIGIN})"))
-            if decoded.has_damage:
+            if decoded.has_damage():
                 columns = ("file.file_id", "file.source AS file_path", "reason")
                 change.append(QUARANTINE, decoded.damaged().selectExpr(*columns), JSON_LINES)
 

@@ -8,11 +8,12 @@ import pyarrow as pa
 import pytest
 
 from geosluice import DatasetSpec, FolderStore, Target, read_dataset, validate_store
+from geosluice.functions.paths import formats_of
 from geosluice.operators.records import ORIGIN, to_records
 from geosluice.plans.validation import QUARANTINE, REPORT
 from geosluice.queries import extraction, loads, street_maps
 from geosluice.sources.dbase import declared_encoding
-from geosluice.sources.decoding import decode_store, formats_of
+from geosluice.sources.decoding import decode_store
 from geosluice.sources.rings import group_rings
 from geosluice.sources.splitting import split_file
 from geosluice.storage import Scratch

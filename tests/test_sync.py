@@ -20,8 +20,8 @@ from geosluice import (
     sync,
 )
 from geosluice.__main__ import main
+from geosluice.plans.bookkeeping import BATCH_FILES, QUARANTINE, REJECTED_PREFIX, UNSUPPORTED, dataset_tables
 from geosluice.plans.catalog import CatalogColumn
-from geosluice.plans.sync import BATCH_FILES, QUARANTINE, REJECTED_PREFIX, UNSUPPORTED, dataset_tables
 from geosluice.storage import Folder
 from tests import builders as b
 from tests.support import assert_rows, column, json_lines, put_files
@@ -75,6 +75,7 @@ def test_only_new_and_newer_files_are_decoded(run, folder):
     assert ids(run()) == ["1", "2", "2", "3", "4"]
     repeated = run()
     assert ids(repeated) == ["1", "2", "2", "3", "4"] and QUARANTINE not in repeated.tables
+    assert len(repeated.tables["places"].folders) == 2
 
 
 def test_a_run_that_dies_before_publishing_can_be_repeated(run, folder, monkeypatch):

@@ -55,8 +55,8 @@ def test_the_newest_of_many_versions_is_found(spark, tmp_path):
         assert Target(spark, tmp_path).notes == {"number": version}
 
 
-def test_merges_respect_order_and_removals_across_rewrites(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(target_module, "_MERGES_BETWEEN_REWRITES", 2)
+def test_merges_respect_order_and_removals_across_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(target_module, "_MERGES_BETWEEN_COMPACTIONS", 2)
     target = Target(spark, tmp_path)
     batches = ["('a', 5, 'first'), ('b', 1, 'first')", "('a', 4, 'late'), ('b', 1, 'tie')", "('c', 1, 'new')"]
     for rows in [*batches, "('a', 3, 'later still')"]:
