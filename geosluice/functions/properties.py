@@ -13,10 +13,10 @@ EMPTY_BAG = f"cast(map() AS {BAG_TYPE})"
 
 def sorted_map(names: str, values: str) -> str:
     """A map in name order from two parallel arrays; the last value of a repeated name holds."""
-    last_values = "transform(ordered, name -> listed[size(listed) - array_position(backwards, name)])"
-    ordered = "sort_array(array_distinct(backwards))"
-    built = let("ordered", ordered, f"map_from_arrays(ordered, {last_values})")
-    return let("backwards", f"reverse({names})", let("listed", values, built))
+    ordered = f"sort_array(transform({names}, (name, place) -> struct(name AS name, place AS place)))"
+    last_of_each = "filter(ordered, (item, at) -> item.name IS DISTINCT FROM get(ordered, at + 1).name)"
+    built = let("listed", values, "map_from_arrays(kept.name, transform(kept, item -> listed[item.place]))")
+    return let("kept", let("ordered", ordered, last_of_each), built)
 
 
 def written_names(json: str) -> str:

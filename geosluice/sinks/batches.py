@@ -7,10 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from geosluice.functions.paths import file_name
-from geosluice.functions.sql import literal
+from geosluice.functions.sql import identifier, literal
 from geosluice.sinks.files import JSON_LINES, FileLayout
 from geosluice.sinks.target import Change, Target
 
+_GROUP = "batch_group"
+
 
 @dataclass(frozen=True)
 class BatchConfig:
@@ -38,20 +40,21 @@ def write_batches(records: DataFrame, split_by: str, config: BatchConfig) -> Tar
     Tasks cut their own files as they write, so no shuffle is needed and a large group is written
     in parallel. A repeated export lists only its own files.
     """
-    layout = FileLayout(config.format, config.compression, config.batch_size, [split_by])
+    layout = FileLayout(config.format, config.compression, config.batch_size, [_GROUP])
     target = Target(records.sparkSession, config.root)
     with target.change() as change:
-        change.replace(config.prefix, records, layout)
-        change.replace(config.list_table, batch_list(change, config.prefix, layout), JSON_LINES)
+        # Folders are named after a copy of the column, so that each file is complete by itself.
+        change.replace(config.prefix, records.selectExpr("*", f"{identifier(split_by)} AS {_GROUP}"), layout)
+        listed = batch_list(change, config.prefix, layout).withColumnRenamed(_GROUP, split_by)
+        change.replace(config.list_table, listed, JSON_LINES)
     return target
 
 
 def read_batches(target: Target, config: BatchConfig) -> DataFrame:
     """The records of the listed files, each with the name of its ``batch_file``."""
-    key = [*target.tables[config.prefix].layout.folders, "batch_file"]
     listed = target.read(config.list_table).selectExpr("*", f"{file_name('path')} AS batch_file")
     records = target.read(config.prefix).selectExpr("*", "_metadata.file_name AS batch_file")
-    return records.join(listed, key, "left_semi")
+    return records.drop(_GROUP).join(listed, [listed.columns[0], "batch_file"], "left_semi")
 
 
 def batch_list(change: Change, table: str, layout: FileLayout) -> DataFrame:

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, NumericType, StringType, StructField, StructType
 
-from geosluice.functions.sql import identifier, let, literal
+from geosluice.functions.json_values import JSON_NULL, plain_numbers
+from geosluice.functions.sql import identifier
 
 # Column metadata that marks a string as JSON text, to be written as a value and not in quotes.
 JSON_TEXT = {"encoding": "json"}
 
-_VALUE_OPTIONS = "map('ignoreNullFields', 'false', 'timeZone', 'UTC', 'timestampFormat', {})".format(
-    literal("yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
-)
+_JSON_OPTIONS = {
+    "ignoreNullFields": True,
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx",
+}
 
 
 @dataclass(frozen=True)
@@ -39,70 +42,68 @@ class FileLayout:
             raise ValueError("the number of records per file cannot be negative")
         object.__setattr__(self, "folders", tuple(self.folders))
 
+    @property
+    def source(self) -> str:
+        """The name of Spark's data source for the format."""
+        return "json" if self.format == "jsonl" else "parquet"
+
     @property
     def writer_options(self) -> dict[str, object]:
-        """Keyword arguments for a batch writer's ``save`` or a stream writer's ``start``."""
-        options = {
-            "format": "text" if self.format == "jsonl" else "parquet",
-            "partitionBy": list(self.folders),
-            "compression": self.compression,
-            "maxRecordsPerFile": self.max_records,
-        }
-        return {name: value for name, value in options.items() if value}
+        """The options of a batch or stream writer."""
+        chosen = {"compression": self.compression, "maxRecordsPerFile": self.max_records}
+        options = {name: value for name, value in chosen.items() if value}
+        return options | _JSON_OPTIONS if self.format == "jsonl" else options
 
 
 PARQUET = FileLayout("parquet")
 JSON_LINES = FileLayout("jsonl")
 
 
-def json_line(schema: StructType) -> str:
-    """A row as one JSON object.
+def as_file_rows(frame: DataFrame, layout: FileLayout) -> DataFrame:
+    """The rows as the layout's writer takes them; folder names are safe on any file system."""
+
+    def prepared(field: StructField) -> str:
+        column = identifier(field.name)
+        if field.name in layout.folders:
+            return f"url_encode({column}) AS {column}"
+        return f"{_json_value(field)} AS {column}" if layout.format == "jsonl" else column
 
-    Nulls are written as nulls, except that a variant column tells JSON null from an absent
-    property and leaves the latter out. Spark's JSON writer can only keep or drop them all.
-    """
-    return f"'{{' || concat_ws(',', {', '.join(map(_json_member, schema))}) || '}}'"
+    return frame.selectExpr(*map(prepared, frame.schema))
 
 
-def _json_member(field: StructField) -> str:
+def _json_value(field: StructField) -> str:
+    """The writer leaves SQL nulls out, which suits an absent property; other nulls must be JSON nulls."""
     column = identifier(field.name)
-    if isinstance(field.dataType, VariantType):
-        value = f"to_json({column})"
-    elif JSON_TEXT.items() <= field.metadata.items():
-        value = f"coalesce({column}, 'null')"
-    else:
-        listed = f"to_json(array({column}), {_VALUE_OPTIONS})"
-        value = let("listed", listed, "substr(listed, 2, length(listed) - 2)")
-    return f"{literal(json.dumps(field.name, ensure_ascii=False) + ':')} || {value}"
+    if _is_json_text(field):
+        return f"coalesce(parse_json({column}), {JSON_NULL})"
+    if isinstance(field.dataType, StringType | NumericType | BooleanType):
+        return f"coalesce(cast({column} AS variant), {JSON_NULL})"
+    if isinstance(field.dataType, ArrayType):
+        return f"coalesce(to_variant_object({column}), {JSON_NULL})"
+    return column
 
 
-def as_file_rows(frame: DataFrame, layout: FileLayout) -> DataFrame:
-    """The rows as the layout's writer takes them; folder names are safe on any file system."""
-    folders = [f"url_encode({name}) AS {name}" for name in map(identifier, layout.folders)]
-    if layout.format == "jsonl":
-        return frame.selectExpr(f"{json_line(frame.schema)} AS _line", *folders)
-    if not folders:
-        return frame
-    kept = (identifier(name) for name in frame.columns if name not in layout.folders)
-    return frame.selectExpr(*kept, *folders)
+def _is_json_text(field: StructField) -> bool:
+    return JSON_TEXT.items() <= field.metadata.items()
 
 
 def write_files(frame: DataFrame, path: str, layout: FileLayout) -> None:
     """Write the frame to a folder that does not exist yet."""
-    as_file_rows(frame, layout).write.save(path, **layout.writer_options)
+    writer = as_file_rows(frame, layout).write
+    writer.save(path, layout.source, partitionBy=list(layout.folders), **layout.writer_options)
 
 
 def read_files(
     spark: SparkSession, paths: Sequence[str], schema: StructType, layout: FileLayout
 ) -> DataFrame:
     """Read what :func:`write_files` wrote. A layout with subfolders takes one path at a time."""
-    rows = spark.read.load(list(paths), "json" if layout.format == "jsonl" else "parquet", schema)
-    if not layout.folders:
-        return rows
-    columns = {name: identifier(name) for name in schema.names}
+    rows = spark.read.load(list(paths), layout.source, schema)
     for name in layout.folders:
-        columns[name] = f"coalesce(url_decode({columns[name]}), '') AS {columns[name]}"
-    return rows.selectExpr(*columns.values())
+        rows = rows.withColumn(name, F.expr(f"coalesce(url_decode({identifier(name)}), '')"))
+    for field in filter(_is_json_text, schema if layout.format == "jsonl" else ()):
+        rows = rows.withColumn(field.name, F.expr(plain_numbers(identifier(field.name))))
+        rows = rows.withMetadata(field.name, field.metadata)
+    return rows
 
 
 def list_files(spark: SparkSession, path: str, layout: FileLayout) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Short row groups let many tasks share what a single task wrote, such as one large file's rows.
-_STAGE_OPTIONS = {"parquet.block.row.count.limit": 50_000}
+_STAGE_OPTIONS = {"parquet.block.row.count.limit": 50_000, "parquet.block.size": 16 << 20}
 
 
 class Folder:

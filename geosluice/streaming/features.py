@@ -54,11 +54,11 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 
 def export_records(records: DataFrame, folder: str) -> DataStreamWriter:
     """Append records as JSON lines to one subfolder per dataset."""
-    options = EXPORT_LAYOUT.writer_options
     return (
         as_file_rows(records, EXPORT_LAYOUT)
-        .writeStream.format(options["format"])
-        .partitionBy(*options["partitionBy"])
+        .writeStream.format(EXPORT_LAYOUT.source)
+        .partitionBy(*EXPORT_LAYOUT.folders)
+        .options(**EXPORT_LAYOUT.writer_options)
         .options(path=folder, checkpointLocation=f"{folder}/{CHECKPOINT_FOLDER}")
     )
 

@@ -64,6 +64,7 @@ SHAPES = [
     b.point(-2e-06, 12345678.9),
     b.point(1.00000005, -10.00000015),
     b.point(0.1 + 0.2, -1 / 3),
+    b.point(1.2345678901234567e-25, 0),
     {"bbox": [0, 0, 1, 1], "coordinates": [1, 2, 3], "type": "Point", "geometries": 5},
     _EMPTY_POINT,
     *(_shape("Point", misshapen) for misshapen in ([1], [1, 2, 3, 4], [[1, 2]], None, "")),

@@ -55,7 +55,7 @@ def test_records_are_json_objects_with_promoted_fields_on_top(run, folder):
     spec = replace(PLACES, expose_fields=["name"], skip_fields=["NOTE"], geometry_format="geojson")
     target = run(SyncConfig([spec]))
     lineage = {
-        "metadata": {"source": "p/a.json", "driver": "geojson", "layer": None},
+        "metadata": {"source": "p/a.json", "driver": "geojson"},
         "_sdc_last_modified": "1970-01-01T00:00:01.000000+00:00",
         "_sdc_filename": "a.json",
     }
