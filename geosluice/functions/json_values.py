@@ -30,9 +30,17 @@ def parse_strict(text: str, data_type: str) -> str:
     )
 
 
+def _plain_decimal(number: str) -> str:
+    # Java 17 gives some large doubles needless digits, printing 5e22 as 4.9999999999999996E22.
+    short = f"format_string('%.14e', {number})"
+    is_large_and_short = f"abs({number}) BETWEEN 1e16 AND 1e37 AND double({short}) = {number}"
+    general = f"format_number({number}, '0.' || repeat('#', {_DIGITS_OF_SMALLEST_DOUBLE}))"
+    return f"if({is_large_and_short}, string(cast({short} AS decimal(38, 0))), {general})"
+
+
 def plain_numbers(json: str) -> str:
     """JSON text written by Spark, with its doubles freed of exponents and of ``.0``."""
-    plain = f"format_number(double(token) + 0D, '0.' || repeat('#', {_DIGITS_OF_SMALLEST_DOUBLE}))"
+    plain = _plain_decimal("(double(token) + 0D)")
     rewritten = rf"""array_join(transform(regexp_extract_all(json, r'{_TOKEN}', 0),
         token -> if(token RLIKE r'\A-?\d+{_UNPLAIN_NUMBER}', {plain}, token)), '')"""
     return let("json", json, f"if(json RLIKE r'{_UNPLAIN_NUMBER}', {rewritten}, json)")

@@ -87,14 +87,30 @@ def matches_any(path: str, globs: Iterable[str]) -> str:
     return f"({path} RLIKE {literal(pattern)})" if patterns else "FALSE"
 
 
+def _fixed_folder(glob: str) -> str:
+    fixed = re.split(r"[*?]", glob)[0]
+    return fixed[: fixed.rfind("/") + 1]
+
+
+def _is_within(folder: str, outer: str) -> bool:
+    """Whether a listing of ``outer`` would reach the folder under the same spelling."""
+    steps = folder.removeprefix(outer).split("/")[:-1]
+    return folder.startswith(outer) and {"", ".", ".."}.isdisjoint(steps)
+
+
 def glob_folders(globs: Iterable[str]) -> list[str]:
     """The fewest folders that hold every match, each with a closing slash or empty for the root."""
-    fixed = {re.split(r"[*?]", glob)[0] for glob in globs}
-    folders: list[str] = []
-    for folder in sorted({prefix[: prefix.rfind("/") + 1] for prefix in fixed}):
-        if not folders or not folder.startswith(folders[-1]):
-            folders.append(folder)
-    return folders
+    fixed = set(map(_fixed_folder, globs))
+    return sorted(f for f in fixed if not any(_is_within(f, outer) for outer in fixed - {f}))
+
+
+def may_hold_matches(folder: str, globs: Iterable[str]) -> bool:
+    """Whether a folder, given with its closing slash, is worth listing for the globs."""
+    return any(
+        (folder.startswith(_fixed_folder(glob)) or glob.startswith(folder))
+        and ("**/" in glob or folder.count("/") <= glob.count("/"))
+        for glob in globs
+    )
 
 
 def formats_of(globs: Iterable[str]) -> set[str]:

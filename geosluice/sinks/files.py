@@ -103,7 +103,7 @@ def read_files(
     for field in filter(_is_json_text, schema if layout.format == "jsonl" else ()):
         rows = rows.withColumn(field.name, F.expr(plain_numbers(identifier(field.name))))
         rows = rows.withMetadata(field.name, field.metadata)
-    return rows
+    return rows.selectExpr(*map(identifier, schema.names)) if layout.folders else rows
 
 
 def list_files(spark: SparkSession, path: str, layout: FileLayout) -> DataFrame:

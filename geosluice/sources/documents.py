@@ -6,6 +6,10 @@ from geosluice.functions.sql import let
 
 _XML_PROLOG = r"\A\x{FEFF}?(?:<\?xml[^>]*>)?(?:\s*<!DOCTYPE[^>\[]*>)?"
 _DECLARES_LATIN_1 = r"(?i)\A<\?xml[^>]*encoding\s*=\s*.(?:ISO-8859-1|latin-?1)\W"
+# Whole units and paired surrogates in either byte order. Decoding anything else would fail the job.
+_UTF_16_AS_HEX = (
+    r"\A(?:FFFE(?:..D[89AB]..D[C-F]|..(?!D[89A-F])..)*+|FEFF(?:D[89AB]..D[C-F]..|(?!D[89A-F])....)*+)\z"
+)
 
 
 def utf8_text(data: str) -> str:
@@ -21,7 +25,7 @@ def parse_xml(data: str, root: str, fields: str) -> str:
     wrapper element makes both visible.
     """
     text = f"""CASE
-        WHEN substr({data}, 1, 2) IN (X'FFFE', X'FEFF') AND length({data}) % 2 = 0
+        WHEN substr({data}, 1, 2) IN (X'FFFE', X'FEFF') AND hex({data}) RLIKE r'{_UTF_16_AS_HEX}'
             THEN decode({data}, 'UTF-16')
         WHEN decode(substr({data}, 1, 200), 'ISO-8859-1') RLIKE r'{_DECLARES_LATIN_1}'
             THEN decode({data}, 'ISO-8859-1')

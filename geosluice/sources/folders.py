@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from geosluice.functions.paths import glob_folders
+from geosluice.functions.paths import glob_folders, may_hold_matches
 from geosluice.operators.relational import constant_frame
 from geosluice.session import side_by_side
 from geosluice.sources.splitting import Piece, split_file
@@ -61,7 +61,7 @@ class FolderStore(FileStore):
         entries = constant_frame(self.spark, "file_path string, is_folder boolean", folders)
         tasks = self.spark.sparkContext.defaultParallelism
         for level in range(_FAN_OUT_LEVELS + 1):
-            step = partial(_list_folders, root=self._root, recursive=level == _FAN_OUT_LEVELS)
+            step = partial(_list_folders, root=self._root, globs=globs, recursive=level == _FAN_OUT_LEVELS)
             spread = entries.repartition(tasks, "file_path") if level else entries
             entries = spread.mapInArrow(step, from_arrow_schema(_ENTRY))
         listed = entries.selectExpr(
@@ -144,17 +144,19 @@ class _Files:
         return system, base.rstrip("/") + inner
 
 
-def _list_folders(batches: Iterator[pa.RecordBatch], root: str, recursive: bool) -> Iterator[pa.RecordBatch]:
+def _list_folders(
+    batches: Iterator[pa.RecordBatch], root: str, globs: Sequence[str], recursive: bool
+) -> Iterator[pa.RecordBatch]:
     """Replace each folder entry by what it holds, and pass file entries on."""
     files = _Files(root)
 
     def opened(entries: Iterable[dict]) -> Iterator[dict]:
         for entry in entries:
-            if entry.get("is_folder"):
+            if not entry.get("is_folder"):
+                yield entry
+            elif may_hold_matches(entry["file_path"], globs):
                 inside = files.entries(entry["file_path"])
                 yield from opened(inside) if recursive else inside
-            else:
-                yield entry
 
     for batch in batches:
         for entries in batched(opened(batch.to_pylist()), _ENTRIES_PER_BATCH):

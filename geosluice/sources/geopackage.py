@@ -58,7 +58,7 @@ def _read_layers(file_bytes: bytes) -> Iterator[dict]:
             names = [column[0] for column in cursor.description]
             blob_at = [name.lower() for name in names].index(str(geometry_column).lower())
             others = [(at, name) for at, name in enumerate(names) if at != blob_at]
-            while rows := cursor.fetchmany(_ROWS_PER_FETCH):
+            while rows := _next_rows(cursor):
                 yield {
                     "position": range(position, position + len(rows)),
                     "layer": [str(layer)] * len(rows),
@@ -70,6 +70,16 @@ def _read_layers(file_bytes: bytes) -> Iterator[dict]:
                 position += len(rows)
 
 
+def _next_rows(cursor: sqlite3.Cursor) -> list[tuple]:
+    """SQLite takes a corrupt length for a lack of memory; only the former is the file's fault."""
+    try:
+        return cursor.fetchmany(_ROWS_PER_FETCH)
+    except MemoryError:
+        if cursor.connection.execute("PRAGMA quick_check(1)").fetchone() == ("ok",):
+            raise
+        raise ValueError("the database is corrupt") from None
+
+
 def _rollback_mode_image(file_bytes: bytes) -> bytearray:
     """A copy that SQLite can open in memory, which it cannot for a file saved in WAL mode."""
     if not file_bytes.startswith(b"SQLite format 3\0"):

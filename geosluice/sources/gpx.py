@@ -47,13 +47,11 @@ def _segments() -> str:
 
 def decode_gpx(files: DataFrame) -> DataFrame:
     """Waypoints as Points and track segments as LineStrings, with fixed sets of properties."""
-    records = let(
-        "records",
-        let("gpx", parse_xml("file_bytes", "gpx", _DOCUMENT),
-            f"if(gpx IS NULL, NULL, concat({_waypoints()}, {_segments()}))"),
-        "if(forall(records, record -> NOT contains(record.geometry_json, 'null')),"
-        " records, array(NULL))",
-    )
+    document = parse_xml("file_bytes", "gpx", _DOCUMENT)
+    found = let("gpx", document, f"if(gpx IS NULL, NULL, concat({_waypoints()}, {_segments()}))")
+    # A coordinate that is missing or no number is the only thing that puts a null into the geometry.
+    all_located = "forall(found, record -> NOT contains(record.geometry_json, 'null'))"
+    records = let("found", found, f"if({all_located}, found, array(NULL))")
     return files.selectExpr("file", f"posexplode({records}) AS (position, record)").selectExpr(
         "file", "position", "record.*", f"if(record IS NULL, '{_DAMAGE}', NULL) AS error"
     )

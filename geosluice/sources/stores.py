@@ -31,7 +31,7 @@ class FileStore(ABC):
     def listing(self, globs: Sequence[str] = ALL_FILES, scratch: Scratch | None = None) -> DataFrame:
         """``(file_path, file_id, modified_at, size_bytes)`` of the files near the globs.
 
-        The listing covers the globs' fixed folders, so it holds every match and its sidecars.
+        The listing holds every match and its sidecars, and may hold other files too.
         Times are in whole seconds. ``file_id`` is unique within the listing. A store
         that can change meanwhile stages it in ``scratch``, so all steps of a run see the same files.
         """

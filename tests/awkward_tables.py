@@ -31,7 +31,7 @@ PROPERTIES = [
     '{"\\ud83c\\udf32": 1, "\\uff5e": {"\\ud83c\\udf32": 1, "\\uff5e": 2, "\\ud7ff": 3}, "z": 0}',
     '{"name": "tab\\t nl\\n bell\\u0007 esc\\u001B \\"q\\" \\\\u001B \\/ \\u007f \\u2028 ${x}"}',
     '{"capacity": 12.0, "rating": 4, "wheelchair": false, "height": 5e-05, "levels": 5.0}',
-    '{"capacity": 1.2e1, "rating": 4.0e0, "wheelchair": "false", "height": 1E+22, "levels": "9"}',
+    '{"capacity": 1.2e1, "rating": 4.0e0, "wheelchair": "false", "height": 5E+22, "levels": "9"}',
     '{"capacity": 12.5, "rating": "5", "wheelchair": 0, "height": true, "levels": 4.999}',
     '{"capacity": 9223372036854775807, "rating": 4.5, "wheelchair": null, "code": 1.50}',
     '{"capacity": 9223372036854775808, "rating": null, "code": {"b": [1.0, null], "a": -0.0}}',
@@ -260,7 +260,8 @@ def _uploads():
         "inbox/p/placeless.gpx": b.gpx('<wpt lat="1,5" lon="2"/>'),
         "traces/p/empty.gpx": b.gpx(""),
         "traces/p/latin.gpx": TRACE.decode().replace("?>", ' encoding="ISO-8859-1"?>').encode("latin-1"),
-        "traces/p/wide.gpx": TRACE.decode().encode("utf-16"),
+        "traces/p/wide.gpx": TRACE.decode().replace("007", "🌲").encode("utf-16"),
+        "traces/p/half a pair.gpx": "<gpx>🌲".encode("utf-16")[:-2],
         "osm/p/off the map.osm": b.osm('<node id="1" lat="0" lon="0"/><node id="2" lat="90.1" lon="0"/>'),
         "osm/p/nowhere.osm": b.osm('<node id="1"/>'),
         "osm/p/ways only.osm": b.osm('<way id="1"><nd ref="2"/><nd ref="3"/></way>'),

@@ -19,7 +19,7 @@ generated = settings(
     phases=[Phase.generate],
     suppress_health_check=list(HealthCheck),
 )
-numbers = st.integers(-(10**20), 10**20) | st.floats(-1e15, 1e15).map(lambda x: float(f"{x:.15g}"))
+numbers = st.integers(-(10**20), 10**20) | st.floats(-1e36, 1e36).map(lambda x: float(f"{x:.15g}"))
 json_value = st.recursive(
     st.none() | st.booleans() | numbers.filter(lambda x: not 0 < abs(x) < 1e-300) | st.text(max_size=6),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=3), inner, max_size=3),
@@ -128,6 +128,14 @@ def test_globs(spark, glob, expected):
 def test_only_the_outermost_fixed_folders_are_listed():
     assert paths.glob_folders(["a/b/*.x", "a/**/y", "ab/c/d.json"]) == ["a/", "ab/c/"]
     assert paths.glob_folders(["a/*", "*.json"]) == [""]
+    elsewhere = ["../", "../../a/", "./", "/a/", "s3://b/"]
+    assert paths.glob_folders(["*", *(folder + "*" for folder in elsewhere)]) == ["", *elsewhere]
+
+
+def test_folders_that_no_glob_reaches_are_not_opened():
+    globs = ["*.json", "a/b/**/*.shp", "c/*/x.gpx"]
+    folders = ["", "a/", "a/b/", "a/b/1/2/", "a/z/", "c/", "c/1/", "c/1/2/", "d/"]
+    assert [f for f in folders if not paths.may_hold_matches(f, globs)] == ["a/z/", "c/1/2/", "d/"]
 
 
 def test_instants_ignore_the_session_zone(spark):
