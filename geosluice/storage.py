@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import tempfile
 import uuid
-from urllib.parse import unquote, unquote_plus
+from urllib.parse import quote, unquote, unquote_plus
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -88,6 +90,13 @@ def publish_file(spark: SparkSession, path: str, text: str) -> None:
     Folder(spark, folder or ".").publish_text(name, text)
 
 
+def arrow_location(qualified: str) -> tuple[fs.FileSystem, str]:
+    """How a Python task reaches a path that :meth:`Folder.qualified_root` has spelled out."""
+    if qualified.startswith("file:"):
+        return fs.LocalFileSystem(), re.sub("^file:/+", "/", qualified)
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", qualified), safe="/:@"))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -127,9 +136,13 @@ class Scratch:
 
     def stage(self, frame: DataFrame) -> DataFrame:
         """Write the frame and return the written table."""
-        path = self._folder.path(self._folder.reserve("stage"))
+        return self._spark.read.schema(frame.schema).parquet(self.write(frame))
+
+    def write(self, frame: DataFrame) -> str:
+        """Write the frame and return the qualified path of its Parquet folder."""
+        path = f"{self._folder.qualified_root()}/{self._folder.reserve('stage')}"
         frame.write.options(**_STAGE_OPTIONS).parquet(path)
-        return self._spark.read.schema(frame.schema).parquet(path)
+        return path
 
     def stage_by(self, frame: DataFrame, group: str) -> dict[str, DataFrame]:
         """Write the frame in one pass as a table per value of the expression ``group``.
