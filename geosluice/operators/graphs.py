@@ -62,17 +62,15 @@ def connected_components(
 ) -> DataFrame:
     """``(vertex, component)`` for undirected edges ``(a, b)``; a component is its smallest vertex.
 
-    While any scope has more edges than one task should hold, the graph is contracted by joins:
-    each vertex merges into the neighbour with the lowest hash, which removes a constant share of
-    them per pass whatever the graph's shape. Tasks then finish scopes of checked size side by side.
+    Each pass deals the edges by hash to tasks of bounded size, which reduce their share to stars.
+    Every vertex then merges into the centre with the lowest hash, which removes a constant
+    share of them whatever the graph's shape. Passes repeat until no edge is left.
     """
-    edges, merges = scratch.stage(edges), []
-    while True:
-        sizes = summarize(edges, scope, "count(*) AS size")
-        largest, total = sizes.selectExpr("coalesce(max(size), 0)", "coalesce(sum(size), 1)").first()
-        if largest <= edges_per_task:
-            break
-        merges.append(scratch.stage(_pick_representatives(edges, scope, seed=len(merges))))
+    edges, merges = scratch.stage(edges.selectExpr(*(f"bigint({name})" for name in [*scope, "a", "b"]))), []
+    while count := edges.count():
+        stars = scratch.stage(_local_stars(edges, scope, math.ceil(count / edges_per_task), len(merges)))
+        merges.append(scratch.stage(_pick_representatives(stars, scope, len(merges))))
+        edges = stars
         for end in ("a", "b"):
             renames = merges[-1].selectExpr(*scope, f"vertex AS {end}", "representative")
             edges = lookup(edges, renames, [*scope, end], "inner").selectExpr(
@@ -80,29 +78,28 @@ def connected_components(
             )
         edges = edges.where("a != b").selectExpr(*scope, "least(a, b) AS a", "greatest(a, b) AS b")
         edges = scratch.stage(edges.distinct())
+    return _expand(merges, scope, scratch) if merges else edges.toDF(*scope, "vertex", "component")
 
-    tasks = max(math.ceil(total / edges_per_task), edges.sparkSession.sparkContext.defaultParallelism)
-    columns = [*scope, "a", "b"]
-    bucketed = edges.selectExpr(
-        *(f"bigint({name}) AS {name}" for name in columns),
-        f"pmod(xxhash64({', '.join(scope)}), {tasks}) AS bucket",
+
+def _local_stars(edges: DataFrame, scope: Sequence[str], tasks: int, seed: int) -> DataFrame:
+    """Edges from each vertex ``a`` to the one with the lowest hash that a task's edges connect it with."""
+    dealt = edges.selectExpr(
+        "*",
+        f"xxhash64({seed}, a) AS a_hash",
+        f"xxhash64({seed}, b) AS b_hash",
+        f"pmod(xxhash64({', '.join([*scope, 'a', 'b'])}), {tasks}) AS bucket",
     )
-    schema = ", ".join(f"{name} bigint" for name in [*scope, "vertex", "component"])
-    labels = bucketed.groupBy("bucket").applyInArrow(_label_in_memory, schema)
-    return _expand(labels, merges, scope, scratch) if merges else scratch.stage(labels)
+    return dealt.groupBy("bucket").applyInArrow(_label_in_memory, edges.schema)
 
 
-def _pick_representatives(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
-    neighbours = edges.selectExpr(*scope, "stack(4, a, a, a, b, b, a, b, b) AS (vertex, neighbour)")
-    lowest = f"min_by(neighbour, xxhash64({seed}, neighbour)) AS representative"
-    return summarize(neighbours, ["vertex", *scope], lowest)
+def _pick_representatives(stars: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
+    return summarize(stars, ["a AS vertex", *scope], f"min_by(b, xxhash64({seed}, b)) AS representative")
 
 
-def _expand(
-    labels: DataFrame, merges: Sequence[DataFrame], scope: Sequence[str], scratch: Scratch
-) -> DataFrame:
+def _expand(merges: Sequence[DataFrame], scope: Sequence[str], scratch: Scratch) -> DataFrame:
     """Carry labels back through the contractions, then name each component by its smallest vertex."""
-    for merge in reversed(merges):
+    labels = merges[-1].selectExpr(*scope, "vertex", "representative AS component")
+    for merge in reversed(merges[:-1]):
         above = labels.withColumnRenamed("vertex", "representative")
         labels = lookup(merge, above, [*scope, "representative"]).selectExpr(
             *scope, "vertex", "coalesce(component, representative) AS component"
@@ -114,10 +111,10 @@ def _expand(
 
 
 def _label_in_memory(edges: pa.Table) -> pa.Table:
-    scope = [name for name in edges.column_names if name not in ("a", "b", "bucket")]
+    scope = edges.column_names[: edges.column_names.index("a")]
     ends = np.array(
         [np.tile(edges[name].to_numpy(), 2) for name in scope]
-        + [np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])]
+        + [np.concatenate([edges[f"a{part}"], edges[f"b{part}"]]) for part in ("_hash", "")]
     )
     order = np.lexsort(ends[::-1])
     is_new = np.concatenate([[True], np.diff(ends[:, order]).any(axis=0)])
@@ -133,4 +130,4 @@ def _label_in_memory(edges: pa.Table) -> pa.Table:
         while ((higher := root[root]) != root).any():
             root = higher
         a, b = root[a], root[b]
-    return pa.table([*vertices, vertices[-1][root]], names=[*scope, "vertex", "component"])
+    return pa.table([*vertices[:-2], vertices[-1], vertices[-1][root]], names=[*scope, "a", "b"])

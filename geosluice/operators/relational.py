@@ -54,7 +54,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     a shuffle, which is not so for a table that was just grouped by the join keys. Joining on a
     hash of the keys as well restores that, and gives the merge a cheap first sort key.
     """
-    key_hash = f"xxhash64({', '.join(map(identifier, keys))}) AS _key_hash"
+    values = [identifier(key) for key in keys]
+    ours, theirs = rows.schema, table.schema
+    if any(ours[key].dataType.simpleString() != theirs[key].dataType.simpleString() for key in keys):
+        # Equal numbers of different types hash differently, so both sides take their common type.
+        common = rows.selectExpr(*values).union(table.selectExpr(*values)).dtypes
+        values = [f"cast({value} AS {kind})" for value, (_, kind) in zip(values, common)]
+    key_hash = f"xxhash64({', '.join(values)}) AS _key_hash"
     joined = rows.selectExpr("*", key_hash).join(
         table.selectExpr("*", key_hash), ["_key_hash", *keys], how
     )
