@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 
 from geosluice.llm.language import fit_languages
 from geosluice.llm.mixing import WORD_COUNT, MixTarget, mix_sources
+from geosluice.llm.near_duplicates import duplicate_classes
+from geosluice.llm.page_text import extract_main_text
+from geosluice.llm.piece_vocabulary import PieceVocabulary
+from geosluice.llm.pieces import encode_and_verify
 from geosluice.llm.quality import fit_quality
+from geosluice.llm.search import top_matches
 from geosluice.llm.token_files import read_token_files, write_token_files
+from geosluice.llm.toxicity import fit_toxicity
 from geosluice.session import prepare_session
 from geosluice.storage import Scratch, new_output_folder
 
@@ -41,6 +47,13 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(Scratch(spark).stage(counted), TRAINING_MIX, tokens="n_tokens")
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, as learned from the labels of the two thirds that are not ``held_out``."""
+    docs, held_out = corpus_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    labels = corpus_table(spark, data_dir, "labels").where(~held_out).selectExpr("doc_id", "toxic AS label")
+    return _predictions(docs, held_out, fit_toxicity(docs, labels).score(), TOXIC_FROM)
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, as learned from the four fifths that are not ``held_out``."""
     docs, held_out = corpus_table(spark, data_dir, "documents"), _in_fold(0, of=5)
@@ -60,6 +73,23 @@ def token_files(
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of exact and near copies, named by the smallest id in it."""
+    return duplicate_classes(corpus_table(spark, data_dir, "documents"))
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, and its length in characters."""
+    texts = extract_main_text(corpus_table(spark, data_dir, "pages"))
+    return texts.selectExpr("*", "bigint(length(text)) AS n_chars")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 matches among all documents for the whole text of every hundredth id."""
+    docs = corpus_table(spark, data_dir, "documents")
+    return top_matches(docs, docs.where("doc_id % 100 = 0").selectExpr("doc_id AS query_id", "text"), k=10)
+
+
 def quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, as learned from the labels of the four fifths that are not ``held_out``."""
     docs, held_out = corpus_table(spark, data_dir, "documents"), _in_fold(0, of=5)
@@ -67,6 +97,18 @@ def quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(docs, held_out, fit_quality(docs, labels).score(), GOOD_FROM)
 
 
+def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text."""
+    return encode_documents(corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``(doc_id, ids, n_tokens, round_trip)`` for each row, under the vocabulary of 32,000 pieces."""
+    vocabulary = PieceVocabulary(tokenizer_path("piece_bpe_32k.model", tokenizer_dir))
+    encoded = docs.select("doc_id", encode_and_verify("text", vocabulary).alias("pieces"))
+    return encoded.selectExpr("doc_id", "pieces.ids", "bigint(size(pieces.ids)) AS n_tokens", "pieces.round_trip")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.expr(f"crc32(string(doc_id)) % {of} = {fold}")
 

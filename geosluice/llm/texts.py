@@ -73,11 +73,11 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def folded(texts: pa.Array, keeps: Callable[[str], bool]) -> tuple[np.ndarray, np.ndarray]:
     """Lower-cased characters, with a zero for each that is not kept and one more after each text."""
     codes, offsets = code_points(texts)
-    codes = np.insert(codes, offsets[1:], 0).astype(np.intp)
+    codes = codes.astype(np.intp)
     present = np.flatnonzero(np.bincount(codes))
     table = np.zeros(present.max(initial=0) + 1, np.uint32)
-    table[present] = [ord(char.lower()[0]) if keeps(char) else 0 for char in map(chr, present)]
-    return table.take(codes), offsets + np.arange(len(offsets))
+    table[present] = [(ord(char.lower()[0]) or 0xFFFD) if keeps(char) else 0 for char in map(chr, present)]
+    return np.insert(table.take(codes), offsets[1:], 0), offsets + np.arange(len(offsets))
 
 
 def word_hashes(texts: pa.Array, in_word: Callable[[str], bool]) -> tuple[np.ndarray, np.ndarray]:
@@ -113,6 +113,6 @@ def encode_by_word(
     cuts[offsets] = True
     cuts = np.flatnonzero(cuts).astype(np.int32)
     words = binary_values(data, cuts).view(pa.string()).dictionary_encode()
-    encoded = [encode(words.dictionary[rows]) for rows in blocks(utf8(words.dictionary)[1], BLOCK_BYTES)]
+    encoded = [encode(words.dictionary[rows]) for rows in blocks(utf8(words.dictionary)[1], 2 * BLOCK_BYTES)]
     ids = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *encoded]).take(words.indices)
     return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, offsets.astype(np.int32))), ids.values)
