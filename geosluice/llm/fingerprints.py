@@ -40,10 +40,9 @@ def difference(left: str, right: str) -> Column:
     A bucket costs the distance between its two quartiles, and double that between the outermost
     ones. A header byte costs 1 for its first step and more for each further one.
     """
-    digests = identifier(left), identifier(right)
 
     def numbers(start: str, digits: int) -> list[str]:
-        return [f"bigint(conv(substr({digest}, {start}, {digits}), 16, 10))" for digest in digests]
+        return [f"bigint(conv(substr(digests[{side}], {start}, {digits}), 16, 10))" for side in (0, 1)]
 
     steps = f"abs({' - '.join(numbers('1 + 2 * i', 2))})"
     header = let("steps", steps, f"if(steps <= 1, steps, (steps - 1) * {_HEADER_PENALTY})")
@@ -60,7 +59,8 @@ def difference(left: str, right: str) -> Column:
         f"aggregate(sequence(0, {count - 1}), 0L, (total, i) -> total + {cost})"
         for count, cost in ((_HEADER_BYTES, header), (BUCKETS // 32, buckets))
     )
-    return F.expr(let("total", total, f"if(total > {MAX_DIFFERENCE}, {MAX_DIFFERENCE}, total)"))
+    bounded = let("total", total, f"if(total > {MAX_DIFFERENCE}, {MAX_DIFFERENCE}, total)")
+    return F.expr(let("digests", f"array({identifier(left)}, {identifier(right)})", bounded))
 
 
 def likeness(left: str, right: str) -> Column:

@@ -123,22 +123,22 @@ def _prefix_lengths(ours: list[int], theirs: np.ndarray) -> np.ndarray:
 def _overlapping_spans(keyed: DataFrame) -> DataFrame:
     """One partition per range of ``key``, with the adjoining rows of its neighbours ``borrowed``.
 
-    What is collected and broadcast is a fixed number of keys per partition.
+    All that is collected is a fixed number of keys per partition.
     """
     partitions = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     drawn = keyed.select("key").orderBy("key.tie").limit(partitions * _SAMPLES_PER_SPAN).collect()
-    bounds = sorted({row.key for row in drawn})[_SAMPLES_PER_SPAN::_SAMPLES_PER_SPAN]
-    span = "0"
-    if bounds:
-        strides = [1 << bit for bit in reversed(range(len(bounds).bit_length()))]
-        passed = f"get({literal([bound.asDict() for bound in bounds])}, low + stride - 1) <= key"
-        span = f"aggregate({literal(strides)}, 0, (low, stride) -> if({passed}, low + stride, low))"
-    placed = keyed.selectExpr("*", f"{span} AS home")
-    ends = summarize(placed, ["home"], "min(key) AS first", "max(key) AS last")
-    spans = f"array(home, if(key = first AND home > 0, home - 1, NULL), if(key = last AND home < {len(bounds)}, home + 1, NULL))"
-    copies = placed.join(F.broadcast(ends), "home").selectExpr("*", f"explode(array_compact({spans})) AS span")
+    firsts = [key.asDict() for key in sorted({row.key for row in drawn})[_SAMPLES_PER_SPAN::_SAMPLES_PER_SPAN]]
+    if not firsts:
+        return keyed.selectExpr("*", "FALSE AS borrowed").repartition(1)
+    strides = [1 << bit for bit in reversed(range(len(firsts).bit_length()))]
+    passed = f"get({literal(firsts)}, low + stride - 1) <= key"
+    placed = keyed.selectExpr("*", f"aggregate({literal(strides)}, 0, (low, stride) -> if({passed}, low + stride, low)) AS home")
+    lasts = [key.asDict() for _, key in sorted(summarize(placed, ["home"], "max(key)").collect())[:-1]]
+    before = f"if(key = get({literal(firsts)}, home - 1), home - 1, NULL)"
+    after = f"if(key = get({literal(lasts)}, home), home + 1, NULL)"
+    copies = placed.selectExpr("*", f"explode(array_compact(array({before}, home, {after}))) AS span")
     lent = copies.selectExpr(*keyed.columns, "span", "span != home AS borrowed")
-    return lent.repartitionById(len(bounds) + 1, "span")
+    return lent.repartitionById(len(firsts) + 1, "span")
 
 
 def _extract_span(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -81,7 +81,7 @@ def decode_ids(vocabulary: PieceVocabulary, lists: pa.ListArray) -> pa.Array:
     if vocabulary.prefix:
         starts = offsets[:-1][filled]
         first_ids = ids[np.searchsorted(piece_offsets, starts, "right") - 1]
-        filled[filled] = (data[starts] == ord(" ")) & (first_ids != vocabulary.byte_ids[ord(" ")])
+        filled[filled] = (data[starts] == ord(" ")) & ~np.isin(first_ids, [vocabulary.unknown, *vocabulary.byte_ids])
         return pc.if_else(filled, pc.binary_replace_slice(texts, 0, 1, b""), texts)
     return texts
 

@@ -20,8 +20,8 @@ from geosluice.llm.texts import word_hashes
 
 SCORE_DECIMALS = 6
 
-_BLOCK = 8
-_LONG_LISTS, _LONG_FROM_SHARE = 1024, 1 / 32
+_BLOCK = 4
+_LONG_LISTS, _LONG_FROM_SHARE = 1024, 1 / 8
 _ROUNDING = 10.0**-SCORE_DECIMALS
 
 
