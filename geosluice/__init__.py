@@ -8,14 +8,16 @@ from geosluice.plans.catalog import Catalog
 from geosluice.plans.config import SyncConfig
 from geosluice.plans.discovery import discover
 from geosluice.plans.registry import read_dataset, register_views
-from geosluice.plans.sync import DamagedFileError, sync
+from geosluice.plans.sync import DamagedFileError, NoFilesError, sync
 from geosluice.plans.validation import validate_store
-from geosluice.sinks.files import JSON_LINES, PARQUET, FileLayout
+from geosluice.s3 import S3Settings
+from geosluice.sinks.files import GEOPARQUET, JSON_LINES, PARQUET, FileLayout
 from geosluice.sinks.target import Target
 from geosluice.sources.folders import FolderStore
 from geosluice.sources.stores import UploadStore
 
 __all__ = [
+    "GEOPARQUET",
     "JSON_LINES",
     "PARQUET",
     "Catalog",
@@ -25,6 +27,8 @@ __all__ = [
     "FolderStore",
     "MapConfig",
     "Mask",
+    "NoFilesError",
+    "S3Settings",
     "SyncConfig",
     "TableMap",
     "Target",

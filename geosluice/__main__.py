@@ -30,6 +30,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--catalog", help="deliver only what this catalog selects")
     load.add_argument("--state", help="JSON lines of dataset, file_name and bookmark to start from")
     load.add_argument("--full-refresh", action="store_true", help="reload all and retire older rows")
+    retired = commands.add_parser("retired", help="list the folders that a target no longer needs")
+    retired.add_argument("--target", required=True, help="folder that holds the tables")
+    retired.add_argument("--keep-versions", type=int, default=1, help="newest versions to leave readable")
     return parser
 
 
@@ -38,11 +41,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     spark = SparkSession.builder.appName("geosluice").getOrCreate()
-    store = FolderStore(spark, options.source)
+    if options.command == "retired":
+        for path in Target(spark, options.target).retired_folders(options.keep_versions):
+            print(path)
+        return
     if options.command == "validate":
-        validate_store(store, Target(spark, options.target))
+        validate_store(FolderStore(spark, options.source), Target(spark, options.target))
         return
     config = SyncConfig.from_settings(json.loads(read_file(spark, options.config)))
+    store = FolderStore(spark, options.source, s3=config.s3)
     if options.command == "discover":
         discover(store, config.datasets).write(spark, options.catalog)
         return
@@ -50,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         raise SystemExit("sync needs --target, or batch_config.storage.root in its config")
     state = options.state and spark.read.json(options.state, SCHEMAS["bookmarks"], mode="FAILFAST")
     catalog = options.catalog and Catalog.read(spark, options.catalog)
-    target = Target(spark, root)
+    target = Target(spark, root, s3=config.s3)
     sync(store, config, target, state=state, catalog=catalog, full_refresh=options.full_refresh)
 
 

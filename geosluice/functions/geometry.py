@@ -9,8 +9,10 @@ closing part, which lets collections nest to any depth. Nothing is reprojected o
 from __future__ import annotations
 
 from geosluice.functions.json_values import STRICT_OPTIONS, parse_strict, plain_numbers
-from geosluice.functions.sql import let
+from geosluice.functions.sql import let, repeat_while
 
+SHAPE = "array<struct<type: string, coordinates: array<array<array<array<double>>>>>>"
+COLLECTION, COLLECTION_END = "GeometryCollection", "CollectionEnd"
 DEFAULT_DECIMALS = 16
 # Mean radius of the Earth in metres.
 EARTH_RADIUS_M = 6_371_008.8
@@ -25,8 +27,6 @@ _DEPTH = {
     "MultiPolygon": 4,
 }
 _FULL_DEPTH = 4
-_OPEN = "GeometryCollection"
-_CLOSE = "CollectionEnd"
 
 
 def _padded(kind: str, coordinates: str) -> str:
@@ -47,13 +47,15 @@ def _collection_members(json: str) -> str:
 
     children = """transform(from_json(member.json, 'geometries array<string>').geometries,
         child -> named_struct('type', from_json(child, 'type string').type, 'json', child))"""
-    return f"""aggregate(
-        sequence(1, regexp_count({json}, '[{{]')),
-        cast(array(struct('{_OPEN}', {json})) AS array<struct<type: string, json: string>>),
-        (members, _) -> flatten(transform(members, member ->
-            if(member.type = '{_OPEN}' AND member.json IS NOT NULL,
-               concat({marker(_OPEN)}, {children}, {marker(_CLOSE)}),
-               array(member)))))"""
+    unopened = f"member.type = '{COLLECTION}' AND member.json IS NOT NULL"
+    opened = f"concat({marker(COLLECTION)}, {children}, {marker(COLLECTION_END)})"
+    return repeat_while(
+        "members",
+        f"cast(array(struct('{COLLECTION}', {json})) AS array<struct<type: string, json: string>>)",
+        f"exists(members, member -> {unopened})",
+        f"flatten(transform(members, member -> if({unopened}, {opened}, array(member))))",
+        most_steps=f"octet_length({json}) div {len('{geometries:[]}')}",
+    )
 
 
 def _member_coordinates() -> str:
@@ -75,7 +77,7 @@ def parse_geojson(json: str) -> str:
     members = let(
         "head",
         parse_strict(json, "struct<type: string>"),
-        f"""if(head.type = '{_OPEN}', {_collection_members(json)},
+        f"""if(head.type = '{COLLECTION}', {_collection_members(json)},
             array(named_struct('type', head.type, 'json', {json})))""",
     )
     parts = f"""transform({members},
@@ -122,13 +124,17 @@ def to_wkt(shape: str, decimals: int = DEFAULT_DECIMALS) -> str:
     """The shape as WKT with a fixed number of decimals and no exponents."""
     opening = f"'GEOMETRYCOLLECTION' || if({_position_width('parts')} = 3, ' Z (', ' (')"
     joined = f"""array_join(transform(parts, part -> CASE part.type
-        WHEN '{_OPEN}' THEN {opening} WHEN '{_CLOSE}' THEN ')'
+        WHEN '{COLLECTION}' THEN {opening} WHEN '{COLLECTION_END}' THEN ')'
         ELSE {_part_wkt(decimals)} END), ', ')"""
     # A collection whose members have no brackets has no position, so it is empty itself.
-    collection = rf"""aggregate(
-        filter(parts, part -> part.type = '{_OPEN}'),
-        replace(replace(wkt, '(, ', '('), ', )', ')'),
-        (text, _) -> regexp_replace(text, r'COLLECTION( Z)? \([^()]*\)', 'COLLECTION EMPTY'))"""
+    hollow = r"r'COLLECTION( Z)? \([^()]*+\)'"
+    collection = repeat_while(
+        "text",
+        "replace(replace(wkt, '(, ', '('), ', )', ')')",
+        f"text RLIKE {hollow}",
+        f"regexp_replace(text, {hollow}, 'COLLECTION EMPTY')",
+        most_steps="size(parts)",
+    )
     return let("parts", shape, let("wkt", joined, f"if(size(parts) > 1, {collection}, wkt)"))
 
 
@@ -145,8 +151,8 @@ def to_geojson(shape: str) -> str:
     )
     coordinates = f"CASE WHEN size(part.coordinates) = 0 THEN '[]' {unpadded} END"
     joined = f"""array_join(transform({shape}, part -> CASE part.type
-        WHEN '{_OPEN}' THEN '{{"geometries":['
-        WHEN '{_CLOSE}' THEN '],"type":"{_OPEN}"}}'
+        WHEN '{COLLECTION}' THEN '{{"geometries":['
+        WHEN '{COLLECTION_END}' THEN '],"type":"{COLLECTION}"}}'
         ELSE concat('{{"coordinates":', {coordinates}, ',"type":"', part.type, '"}}') END), ',')"""
     return plain_numbers(f"replace(replace({joined}, '[,', '['), ',]', ']')")
 

@@ -1,35 +1,15 @@
-"""GeoPackage geometry blobs: a short header, an optional envelope, then ISO WKB.
-
-The header is judged with built-in expressions. Spark has no function that turns bytes into
-doubles, so the WKB itself is read in Arrow batches.
-"""
+"""GeoPackage geometry blobs: a short header, an optional envelope, then ISO WKB."""
 
 from __future__ import annotations
 
-import json
-import math
-import struct
-
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+
+from geosluice.functions.wkb import from_wkb
 
 # Envelope sizes in bytes for the codes 0 to 7 in bits 1 to 3 of the flag byte.
 _ENVELOPE_BYTES = (0, 32, 48, 48, 64, 0, 0, 0)
 _HEADER_BYTES = 8
-# WKB type codes; 1000 is added for Z, 2000 for M and 3000 for both.
-_WKB_TYPES = {
-    1: "Point",
-    2: "LineString",
-    3: "Polygon",
-    4: "MultiPoint",
-    5: "MultiLineString",
-    6: "MultiPolygon",
-    7: "GeometryCollection",
-}
-# Numbers stored and numbers kept per position, by the thousands of the type code.
-_WKB_WIDTHS = {0: (2, 2), 1: (3, 3), 2: (3, 2), 3: (4, 3)}
 
 
 def _flags(blob: str) -> str:
@@ -53,60 +33,7 @@ def blob_srs_id(blob: str) -> str:
     return f"if({blob_verdict(blob)} IN ('flagged_empty', 'kept'), {signed}, NULL)"
 
 
-def blob_geojson(blob: str) -> Column:
-    """The geometry of a kept blob as GeoJSON text, without M; null if its WKB is broken."""
+def blob_shape(blob: str) -> Column:
+    """The shape of a kept blob, without M; null if its WKB is broken."""
     envelope = f"array{_ENVELOPE_BYTES}[shiftright({_flags(blob)}, 1) & 7]"
-    wkb = F.expr(f"substr({blob}, {_HEADER_BYTES + 1} + {envelope})")
-    # Without the flag, a filter on the result would make Spark decode every blob twice.
-    return F.arrow_udf(_wkb_column_to_geojson, StringType()).asNondeterministic()(wkb)
-
-
-def _wkb_column_to_geojson(column: pa.Array) -> pa.Array:
-    encode = json.JSONEncoder(separators=(",", ":"), allow_nan=False, check_circular=False).encode
-
-    def convert(wkb: bytes | None) -> str | None:
-        try:
-            return encode(_read_wkb(wkb or b"", 0)[0])
-        except (struct.error, LookupError, ValueError, RecursionError):
-            return None
-
-    return pa.array([convert(wkb) for wkb in column.to_pylist()], pa.string())
-
-
-def _read_wkb(wkb: bytes, at: int) -> tuple[dict, int]:
-    """The GeoJSON object that starts at ``at``, and where it ends."""
-    order = "><"[wkb[at]]
-    (code,) = struct.unpack_from(order + "I", wkb, at + 1)
-    kind, (stored, kept) = _WKB_TYPES[code % 1000], _WKB_WIDTHS[code // 1000]
-    at += 5
-
-    def read_count() -> int:
-        nonlocal at
-        at += 4
-        return struct.unpack_from(order + "I", wkb, at - 4)[0]
-
-    def read_points(count: int) -> list[tuple]:
-        nonlocal at
-        numbers = struct.unpack_from(f"{order}{count * stored}d", wkb, at)
-        at += 8 * len(numbers)
-        return [numbers[start : start + kept] for start in range(0, len(numbers), stored)]
-
-    if kind == "Point":
-        (point,) = read_points(1)
-        coordinates = [] if math.isnan(point[0]) and math.isnan(point[1]) else point
-    elif kind == "LineString":
-        coordinates = read_points(read_count())
-    elif kind == "Polygon":
-        coordinates = [ring for _ in range(read_count()) if (ring := read_points(read_count()))]
-    else:
-        members = []
-        for _ in range(read_count()):
-            member, at = _read_wkb(wkb, at)
-            members.append(member)
-        if kind == "GeometryCollection":
-            return {"type": kind, "geometries": members}, at
-        if any("Multi" + member["type"] != kind for member in members):
-            raise ValueError(f"a {kind} holds a member of another type")
-        # GeoJSON cannot express an empty member of a multi-geometry.
-        coordinates = [member["coordinates"] for member in members if member["coordinates"]]
-    return {"type": kind, "coordinates": coordinates}, at
+    return from_wkb(F.expr(f"substr({blob}, {_HEADER_BYTES + 1} + {envelope})"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from itertools import product
 
 from geosluice.functions.sql import is_one_of, literal
 
@@ -73,6 +74,11 @@ def normalize_path(path: str, base_folder: str) -> str:
             steps -> '/' || array_join(steps, '/')) END"""
 
 
+def is_web_address(path: str) -> bool:
+    """Whether a glob or path, given as plain text, lies on a web server."""
+    return path.startswith(("http://", "https://"))
+
+
 def matches_any(path: str, globs: Iterable[str]) -> str:
     """Whether the whole path fits one of the globs.
 
@@ -87,6 +93,11 @@ def matches_any(path: str, globs: Iterable[str]) -> str:
     return f"({path} RLIKE {literal(pattern)})" if patterns else "FALSE"
 
 
+def any_case(glob: str) -> list[str]:
+    """Every spelling of a glob with few letters, such as a suffix, in upper and lower case."""
+    return list(map("".join, product(*(sorted({char.lower(), char.upper()}) for char in glob))))
+
+
 def _fixed_folder(glob: str) -> str:
     fixed = re.split(r"[*?]", glob)[0]
     return fixed[: fixed.rfind("/") + 1]

@@ -46,3 +46,14 @@ def let(name: str, value: str, body: str) -> str:
     repeating a costly expression there would repeat its work.
     """
     return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def repeat_while(name: str, start: str, condition: str, step: str, most_steps: str) -> str:
+    """Replace ``name`` by ``step`` until ``condition`` fails; further steps must change nothing.
+
+    Spark has no loop that ends early, and copies the value at every turn. So steps are taken in
+    runs of doubling length, and a generous ``most_steps`` costs only its logarithm.
+    """
+    run = f"aggregate(array_repeat(0, shiftleft(1, doubling)), {name}, ({name}, _) -> {step})"
+    doublings = f"sequence(0, int(log2(greatest({most_steps}, 1))))"
+    return f"aggregate({doublings}, {start}, ({name}, doubling) -> if({condition}, {run}, {name}))"

@@ -1,6 +1,8 @@
 """File manifests and the bookmarks that say which of their files have been read.
 
 A state has one ``bookmark`` per ``(dataset, file_name)``: the file's time when it was last read.
+Kept by parts, it also has ``part_times``, the time of each part by suffix, and the ``changed_parts``
+that led to that reading.
 """
 
 from __future__ import annotations
@@ -8,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
-from geosluice.functions.paths import file_name, is_data_file, normalize_path
+from geosluice.functions.paths import file_name, is_data_file, normalize_path, suffix
 from geosluice.functions.sql import literal
 from geosluice.functions.times import epoch_instant, parse_instant, whole_seconds
 from geosluice.operators.relational import keep_where, lookup, summarize, union_all
@@ -59,6 +61,22 @@ def pending_files(manifest: DataFrame, state: DataFrame) -> DataFrame:
     return lookup(manifest, state, STATE_KEY).where(_IS_PENDING)
 
 
+def files_with_changed_parts(files: DataFrame, state: DataFrame) -> DataFrame:
+    """The files of which a part is new, newer or gone, with their ``part_times`` and ``changed_parts``."""
+    saved = "part_times" if "part_times" in state.columns else f"map({suffix('file_name')}, bookmark)"
+    times = f"map_from_entries(transform(parts, part -> struct({suffix('part.file_path')}, part.modified_at)))"
+    differs = "map_zip_with(part_times, coalesce(saved, map()), (_, now, before) -> (now <= before) IS NOT TRUE)"
+    compared = lookup(files.selectExpr("*", f"{times} AS part_times"), state.selectExpr(*STATE_KEY, f"{saved} AS saved"), STATE_KEY)
+    changed = f"sort_array(map_keys(map_filter({differs}, (_, changed) -> changed))) AS changed_parts"
+    return compared.selectExpr("* EXCEPT (saved)", changed).where("size(changed_parts) > 0")
+
+
+def advance_parts(state: DataFrame, read_files: DataFrame) -> DataFrame:
+    """The state after reading rows of :func:`files_with_changed_parts`, which replace their entries."""
+    marks = read_files.selectExpr(*STATE_KEY, "modified_at AS bookmark", "part_times", "changed_parts")
+    return union_all([marks, without_keys(state, marks)])
+
+
 def without_keys(state: DataFrame, others: DataFrame) -> DataFrame:
     """The bookmarks whose dataset and file name do not occur in ``others``."""
     return state.join(others.select(*STATE_KEY).distinct(), list(STATE_KEY), "left_anti")

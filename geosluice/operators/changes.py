@@ -82,18 +82,21 @@ def schema_changes(feed: DataFrame) -> DataFrame:
 
 
 def validity_history(feed: DataFrame, decimals: int = DEFAULT_DECIMALS) -> DataFrame:
-    """For each feature across all files, from when to when each of its states was valid."""
+    """For each feature across all files, from when to when each of its states was valid.
+
+    Only digests are grouped and ordered. The rows that start a stretch then fetch their state.
+    """
     feature = ["feature_id", "dataset"]
-    identified = without_replays(feed.drop("received_at")).where("feature_id IS NOT NULL")
+    state = f"""struct({canonical_properties("properties_json")} AS features,
+        {geojson_to_wkt("geometry_json", decimals)} AS geometry)"""
+    digests = feed.selectExpr("record_id", *VERSION, "seq", *feature, f"unhex(sha2(to_json({state}), 256)) AS digest")
+    identified = without_replays(digests).where("feature_id IS NOT NULL")
     states = top_row(identified, [*feature, "modified_at"], ["source_path", "seq"]).selectExpr(
-        *feature,
-        "modified_at AS valid_from",
-        f"""struct({canonical_properties("properties_json")} AS features,
-            {geojson_to_wkt("geometry_json", decimals)} AS geometry) AS state""",
+        *feature, "modified_at AS valid_from", "record_id", "digest"
     )
-    digested = states.selectExpr("*", "unhex(sha2(to_json(state), 256)) AS digest")
     in_time = Ordering.by_time("valid_from")
-    compared = with_neighbour(digested, feature, in_time, "digest", "earlier")
+    compared = with_neighbour(states, feature, in_time, "digest", "earlier")
     starts = compared.where("earlier IS DISTINCT FROM digest")
     stretches = with_neighbour(starts, feature, in_time, "valid_from", "valid_to", later=True)
-    return stretches.selectExpr("dataset", "feature_id", "valid_from", "valid_to", "state.*")
+    payloads = stretches.join(feed.select("record_id", "properties_json", "geometry_json"), "record_id")
+    return payloads.selectExpr("*", f"{state} AS state").select("dataset", "feature_id", "valid_from", "valid_to", "state.*")

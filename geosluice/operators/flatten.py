@@ -14,7 +14,6 @@ from geosluice.functions.sql import identifier, let, literal
 from geosluice.operators.records import ORIGIN, primary_keys, with_primary_keys
 
 SEPARATOR = "__"
-MAX_COLUMNS = 4_000
 
 
 def flat_values(values: dict[str, str], max_depth: int, keep_types: bool) -> str:
@@ -46,11 +45,8 @@ def flat_values(values: dict[str, str], max_depth: int, keep_types: bool) -> str
 
 
 def found_names(table: DataFrame, flat: str) -> list[str]:
-    """The names that the map ``flat`` has in any row. Too many for a table is an error."""
-    names = table.selectExpr(f"explode(map_keys({flat}))").distinct().take(MAX_COLUMNS + 1)
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"flattening gives over {MAX_COLUMNS} columns; lower the depth")
-    return sorted(name for (name,) in names)
+    """The names that the map ``flat`` has in any row, which are the schema of the flat table."""
+    return sorted(name for (name,) in table.selectExpr(f"explode(map_keys({flat}))").distinct().collect())
 
 
 def spread_columns(flat: str, names: Iterable[str], taken: Iterable[str]) -> list[str]:

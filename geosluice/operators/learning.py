@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
@@ -18,9 +18,7 @@ from geosluice.operators.relational import summarize
 
 Centres = list[tuple[float, float]]
 
-_LEAST_TOKEN_USES = 5
-_LEAST_TOKEN_SHARE = 0.002
-_MODEL_WEIGHTS = 1 << 22
+_TOKEN_BUCKETS, _SMOOTHING = 1 << 14, 0.01
 _CELLS_PER_DEVIATION = 16
 
 
@@ -35,18 +33,13 @@ def describing_tokens(bag: str, text_property: str, ignored: Sequence[str]) -> s
 def train_classifier(examples: DataFrame) -> PipelineModel:
     """A naive Bayes model of ``label`` from ``tokens``, which adds ``predicted`` to such rows.
 
-    Training only adds up whole counts, so it does not depend on row order. The vocabulary is the
-    common tokens, since a rare one is mostly a proper name that would be memorised, and it shrinks
-    when there are many labels, which bounds the model.
+    Training only adds up whole counts, so it does not depend on row order. Every token counts,
+    by its hash, so the model has a fixed number of weights per label and no vocabulary.
     """
     labels = StringIndexer(inputCol="label", outputCol="label_index").fit(examples)
-    least_uses = max(_LEAST_TOKEN_USES, examples.count() * _LEAST_TOKEN_SHARE)
-    uses = summarize(examples.selectExpr("explode(tokens) AS token"), ["token"], "count(*) AS uses")
-    common = uses.where(f"uses >= {least_uses}").orderBy(["uses", "token"], ascending=False)
-    vocabulary = [row.token for row in common.take(_MODEL_WEIGHTS // len(labels.labels))]
     stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol="tokens", outputCol="counts"),
-        NaiveBayes(featuresCol="counts", labelCol="label_index", smoothing=0.1, probabilityCol=""),
+        HashingTF(numFeatures=_TOKEN_BUCKETS, inputCol="tokens", outputCol="counts"),
+        NaiveBayes(featuresCol="counts", labelCol="label_index", smoothing=_SMOOTHING, probabilityCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
     ]
     return Pipeline(stages=stages).fit(labels.transform(examples))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import MapType, VariantType
@@ -12,6 +12,7 @@ from geosluice.functions.json_values import as_members, as_text, has_value
 from geosluice.functions.masking import INVENTED_KINDS, LOCALES, invent, substitute
 from geosluice.functions.properties import property_of
 from geosluice.functions.sql import identifier, literal
+from geosluice.operators.records import promotable
 from geosluice.operators.relational import with_columns
 
 
@@ -22,6 +23,9 @@ class Mask:
     ``path`` may be given as one text with dots. ``method`` is ``md5``, ``sha256``, ``pool`` for a
     seeded pick from ``pool``, or ``name``, ``street`` or ``phone`` for an invented value in one of
     ``locales``. Null values stay null and absent ones stay absent.
+
+    A property is masked wherever it is, in ``features`` or promoted to a column, and the case of
+    column and property names does not matter.
     """
 
     path: Sequence[str]
@@ -53,6 +57,8 @@ class Mask:
 
 def apply_masks(table: DataFrame, masks: Sequence[Mask], count_as: str | None = None) -> DataFrame:
     """Apply the masks; if ``count_as`` names a column, it receives how many values were replaced."""
+    masks = [placed for mask in masks for placed in _placements(table, mask)]
+    masks = list({tuple(mask.path): mask for mask in masks}.values())
     if count_as:
         present = (f"int({_is_present(table, mask)})" for mask in masks)
         table = with_columns(table, **{count_as: " + ".join(["0", *present])})
@@ -61,6 +67,21 @@ def apply_masks(table: DataFrame, masks: Sequence[Mask], count_as: str | None =
     return table
 
 
+def _placements(table: DataFrame, mask: Mask) -> list[Mask]:
+    """The mask once for each place where the table may hold its value. Having none is an error."""
+    columns = {name.lower(): name for name in table.columns}
+    first, *members = mask.path
+    paths = [(first, *members)]
+    if first.lower() == "features" and members:
+        paths = [(first, members[0].lower(), *members[1:]), *([members] if promotable(members[:1]) else [])]
+    elif first.lower() in columns and promotable([first]) and "features" in columns and _is_bag(table, "features"):
+        paths.append(("features", first.lower(), *members))
+    placed = [replace(mask, path=(columns[name.lower()], *rest)) for name, *rest in paths if name.lower() in columns]
+    if not placed:
+        raise ValueError(f"there is no column {first!r} to mask among {table.columns}")
+    return placed
+
+
 def _is_bag(table: DataFrame, column: str) -> bool:
     data_type = table.schema[column].dataType
     return isinstance(data_type, MapType) and isinstance(data_type.valueType, VariantType)
@@ -83,15 +104,15 @@ def _masked_column(table: DataFrame, mask: Mask) -> str:
     if _is_variant(table, column):
         return _masked_value(identifier(column), members, mask)
     if _is_bag(table, column) and members:
-        return _masked_members(identifier(column), members, mask)
+        return _masked_members(identifier(column), members, mask, key="lower(key)")
     if members:
         raise ValueError(f"column {column!r} holds no JSON, so it has no member {members[0]!r}")
     return mask.stand_in(f"string({identifier(column)})")
 
 
-def _masked_members(bag: str, members: Sequence[str], mask: Mask) -> str:
+def _masked_members(bag: str, members: Sequence[str], mask: Mask, key: str = "key") -> str:
     inner = _masked_value("member", members[1:], mask)
-    return f"transform_values({bag}, (key, member) -> if(key = {literal(members[0])}, {inner}, member))"
+    return f"transform_values({bag}, (key, member) -> if({key} = {literal(members[0])}, {inner}, member))"
 
 
 def _masked_value(value: str, members: Sequence[str], mask: Mask) -> str:

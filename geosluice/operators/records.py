@@ -142,11 +142,14 @@ def _with_metadata(records: DataFrame, name: str, metadata: dict) -> DataFrame:
     return records.select(*columns.values())
 
 
-def to_records(features: DataFrame, spec: DatasetSpec, decimals: int = DEFAULT_DECIMALS) -> DataFrame:
+def to_records(
+    features: DataFrame, spec: DatasetSpec, decimals: int = DEFAULT_DECIMALS, *, rendered: bool = True
+) -> DataFrame:
     """Decoded features as the dataset's records, with the :data:`ORIGIN` column at the end.
 
     GPX properties are a fixed set and stay where they are. Street-map tags can be promoted but
-    are never skipped, and cannot displace an element's own id, type and members.
+    are never skipped, and cannot displace an element's own id, type and members. Unless it is
+    ``rendered``, the geometry stays a shape.
     """
     has_osm = "type" in features.columns
     own = {"id": "feature_id" if "id" in spec.promoted else _ABSENT}
@@ -157,8 +160,9 @@ def to_records(features: DataFrame, spec: DatasetSpec, decimals: int = DEFAULT_D
             "members": f"if(type IS NULL, NULL, coalesce(to_variant_object(members), {JSON_NULL}))",
         }
     as_wkt = spec.geometry_format == "wkt"
+    text = to_wkt("shape", decimals) if as_wkt else to_geojson("shape")
     records = features.selectExpr(
-        f"{to_wkt('shape', decimals) if as_wkt else to_geojson('shape')} AS geometry",
+        f"{text if rendered else 'shape'} AS geometry",
         "features",
         "struct(file.source, driver, layer) AS metadata",
         f"file.modified_at AS {REPLICATION_KEY}",
@@ -181,6 +185,6 @@ def to_records(features: DataFrame, spec: DatasetSpec, decimals: int = DEFAULT_D
     promoted = (f"{value} AS {identifier(name)}" for name, value in columns.items())
     records = records.selectExpr(*promoted, *ENVELOPE, ORIGIN)
     records = type_fields(records, {n: t for n, t in spec.field_types.items() if n in columns})
-    if not as_wkt:
+    if rendered and not as_wkt:
         records = records.withMetadata("geometry", JSON_TEXT)
     return with_primary_keys(records, list(dict.fromkeys(spec.primary_keys)))

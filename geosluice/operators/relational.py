@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from geosluice.functions.sql import identifier, literal
 
+# A prime, so that keys with a common stride still spread over the whole bitmap.
+_BITMAP_BITS = 2**26 - 5
+
 
 class Ordering(NamedTuple):
     """An expression to sort by, and a coarser one that cuts that order into consecutive spans."""
@@ -67,6 +70,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop("_key_hash")
 
 
+def likely_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose integer ``key`` is in ``wanted``, and few others, without shuffling them.
+
+    Use it on wide rows before joining them. What is broadcast is a bitmap of at most a million
+    words, however many keys there are; with very many it merely lets more rows through.
+    """
+    bit = f"int(pmod({identifier(key)}, {_BITMAP_BITS}))"
+    bitmap = summarize(wanted, [f"{bit} div 64 AS _word"], f"bit_or(shiftleft(1L, {bit} % 64)) AS _bits")
+    return rows.join(F.broadcast(bitmap), F.expr(f"{bit} div 64 = _word AND bit_get(_bits, {bit} % 64) = 1"), "left_semi")
+
+
 def top_row(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key with the greatest ``order`` expressions, null being lowest.
 
@@ -110,3 +124,12 @@ def keep_where(frame: DataFrame, condition: str) -> DataFrame:
     judged = frame.selectExpr("*", f"array({condition}) AS _verdict")
     kept = judged.selectExpr("*", "explode_outer(_verdict) AS _keep").where("_keep")
     return kept.drop("_verdict", "_keep")
+
+
+def computed_once(frame: DataFrame, *spread_by: str) -> DataFrame:
+    """A costly frame that several branches of one query can read without repeating its work.
+
+    Spark reuses a shuffle only between identical plans. The generator keeps each branch's own
+    filters and column pruning from reaching below it.
+    """
+    return frame.hint("rebalance", *spread_by).selectExpr("inline_outer(array(struct(*)))")

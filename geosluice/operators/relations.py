@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from geosluice.functions.geometry import make_shape
 from geosluice.functions.properties import tag_value
 from geosluice.functions.sql import let
+from geosluice.operators.containment import covering_polygons, ring_area
 from geosluice.operators.extracts import Extracts, member_entries
 from geosluice.operators.graphs import linked_groups, shortest_paths
 from geosluice.operators.relational import lookup, summarize, union_all
@@ -44,7 +45,11 @@ def nested_relations(extracts: Extracts, scratch: Scratch) -> DataFrame:
 
 
 def relation_extents(extracts: Extracts, scratch: Scratch) -> DataFrame:
-    """The count and bounding box of the located nodes that each relation reaches."""
+    """The count and bounding box of the located nodes that each relation reaches.
+
+    Relations on a common cycle reach the same nodes, so each such circle is worked out once.
+    Boxes are combined from boxes, and only distinct node ids travel for the count.
+    """
     relations = extracts.elements("relation")
     way_members = _members_of_type(relations, "way").select(*_RELATION, "way_id").distinct()
     ways = extracts.elements("way").select(*_WAY, "node_refs")
@@ -56,20 +61,28 @@ def relation_extents(extracts: Extracts, scratch: Scratch) -> DataFrame:
             ),
         ]
     )
-    located = lookup(own_nodes, extracts.located_nodes(), ["extract_id", "node_id"], "inner")
-
     itself = relations.selectExpr(*_RELATION, "relation_id AS descendant_id")
     contents = itself.unionByName(nested_relations(extracts, scratch).drop("depth"))
-    reached = lookup(
-        contents,
-        located.withColumnRenamed("relation_id", "descendant_id"),
-        ["extract_id", "descendant_id"],
+    back = contents.selectExpr("extract_id", "descendant_id AS relation_id", "relation_id AS descendant_id")
+    mutual = contents.join(back, contents.columns, "left_semi")
+    circles = scratch.stage(summarize(mutual, _RELATION, "min(descendant_id) AS circle"))
+    circle = ["circle", "extract_id"]
+
+    held = lookup(own_nodes, circles, _RELATION, "inner").select(*circle, "node_id").distinct()
+    located = scratch.stage(lookup(held, extracts.located_nodes(), ["extract_id", "node_id"], "inner"))
+    leaders = lookup(contents, circles.where("relation_id = circle"), _RELATION, "left_semi")
+    reach = leaders.selectExpr("extract_id", "relation_id AS leader", "descendant_id AS circle")
+    limits = [(bound, axis) for bound in ("min", "max") for axis in ("lon", "lat")]
+    boxes = summarize(located, circle, *(f"{bound}({axis}) AS {bound}_{axis}" for bound, axis in limits))
+    nodes = lookup(reach, located, circle, "inner").select("leader", "extract_id", "node_id").distinct()
+    extents = summarize(
+        union_all([nodes, lookup(reach, boxes, circle, "inner").drop("circle")]),
+        ["leader AS circle", "extract_id"],
+        "count(node_id) AS node_count",
+        *(f"{bound}({bound}_{axis}) AS {bound}_{axis}" for bound, axis in limits),
     )
-    return summarize(
-        reached,
-        ["extract_id", "relation_id"],
-        "count(DISTINCT node_id) AS node_count",
-        *(f"{bound}({axis}) AS {bound}_{axis}" for bound in ("min", "max") for axis in ("lon", "lat")),
+    return lookup(circles, extents, circle).selectExpr(
+        "extract_id", "relation_id", "coalesce(node_count, 0) AS node_count", *map("_".join, limits)
     )
 
 
@@ -131,6 +144,48 @@ def multipolygon_chains(extracts: Extracts, scratch: Scratch) -> DataFrame:
     )
 
 
+def area_polygons(extracts: Extracts, scratch: Scratch) -> DataFrame:
+    """Each area relation's ``shape``: a polygon per outer ring, with the inner rings as its holes.
+
+    An inner ring belongs to the smallest outer ring that covers all its positions. Those without
+    one count as ``orphan_holes``, and chains that are no whole ring as ``broken_rings``.
+    """
+    line = "shape[0].coordinates[0][0]"
+    chains = multipolygon_chains(extracts, scratch).selectExpr(
+        *_RELATION, "role", "chain_id", f"if(size({line}) >= 4, {line}, NULL) AS ring"
+    )
+    chains = scratch.stage(chains)
+    outer, inner = (chains.where(f"role = '{role}' AND ring IS NOT NULL") for role in ("outer", "inner"))
+    corners = inner.selectExpr(*_RELATION, "chain_id", "size(ring) AS corners", "explode(ring) AS corner")
+    covered = covering_polygons(
+        corners.selectExpr(*_RELATION, "chain_id", "corners", "corner[0] AS x", "corner[1] AS y"),
+        outer.selectExpr(*_RELATION, f"struct({ring_area('ring')} AS area, chain_id) AS polygon", "array(ring) AS rings"),
+        _RELATION,
+    )
+    hole = ["chain_id", *_RELATION]
+    around = summarize(covered, [*hole, "polygon"], "count(*) = min(corners) AS whole").where("whole")
+    holes = inner.join(summarize(around, hole, "min(polygon).chain_id AS shell"), hole, "left")
+    placed = union_all([outer.selectExpr("*", "chain_id AS shell"), holes, chains.where("ring IS NULL")])
+    polygons = summarize(
+        placed,
+        [*_RELATION, "shell"],
+        "sort_array(collect_list(struct(role = 'inner', chain_id, ring)) FILTER (WHERE shell IS NOT NULL)).ring AS rings",
+        "count_if(shell IS NULL AND ring IS NOT NULL) AS orphans",
+        "count_if(ring IS NULL) AS broken",
+    )
+    areas = summarize(
+        union_all([_relations_of_type(extracts, "multipolygon").select(*_RELATION), polygons]),
+        ["extract_id", "relation_id"],
+        "int(count(shell)) AS polygon_count",
+        "int(coalesce(sum(array_size(rings)), 0) - count(shell)) AS hole_count",
+        "int(coalesce(sum(orphans), 0)) AS orphan_holes",
+        "int(coalesce(sum(broken), 0)) AS broken_rings",
+        "sort_array(collect_list(struct(shell, rings)) FILTER (WHERE shell IS NOT NULL)).rings AS polygons",
+    )
+    shape = f"if(polygon_count > 0, {make_shape('MultiPolygon', 'polygons')}, NULL) AS shape"
+    return areas.selectExpr("* EXCEPT (polygons)", shape)
+
+
 def _partner_ends(ways: str) -> str:
     """For each way end, the other end at its node; null unless all nodes have exactly two.
 

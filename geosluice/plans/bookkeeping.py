@@ -23,8 +23,6 @@ UNSUPPORTED = "_unsupported"
 BATCH_FILES = "_batch_files"
 REJECTED_PREFIX = "_rejected_"
 
-_FILES_NAMED_IN_LOG = 1_000
-
 
 def is_bookkeeping(table: str) -> bool:
     """Whether the name is reserved for one of these tables."""
@@ -65,11 +63,12 @@ def report_batches(change: Change, tables: Sequence[str], layout: FileLayout) ->
 
 
 def _report(change: Change, table: str, files: DataFrame) -> None:
-    columns = ("file.source AS file_path", "file.modified_at", "file.datasets", "reason")
-    report = files.selectExpr(f"{change.version} AS version", *columns)
-    change.append(table, report, JSON_LINES)
-    named = report.take(_FILES_NAMED_IN_LOG + 1)
-    for file in named[:_FILES_NAMED_IN_LOG]:
-        log.warning("Not loading %s: %s", file.file_path, file.reason)
-    if len(named) > _FILES_NAMED_IN_LOG:
-        log.warning("More files were not loaded; the table %s lists them all", table)
+    """Every run warns of every file, but a file is listed only once for each time and reason."""
+    report = files.selectExpr("file.source AS file_path", "file.modified_at", "file.datasets", "reason")
+    for file_path, reason in report.select("file_path", "reason").hint("rebalance").toLocalIterator():
+        log.warning("Not loading %s: %s", file_path, reason)
+    if table in change.tables:
+        report = report.join(change.target.read(table), report.columns, "left_anti")
+        if report.isEmpty():
+            return
+    change.append(table, report.selectExpr(f"{change.version} AS version", "*"), JSON_LINES)

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from geosluice.functions.geometry import DEFAULT_DECIMALS
 from geosluice.operators.masks import Mask
 from geosluice.operators.records import DatasetSpec
 from geosluice.operators.table_maps import MapConfig, TableMap
+from geosluice.s3 import S3Settings
 from geosluice.sinks.batches import BatchConfig
 from geosluice.sinks.files import JSON_LINES, FileLayout
 
 LOAD_MODES = ("append", "upsert", "replace_files")
+BOOKMARK_KINDS = ("name", "path", "parts")
 
 _REMOVE = (None, "__NULL__")
 _DATASET_DEFAULTS = ("skip_fields", "geometry_format")
@@ -34,6 +36,7 @@ _SETTINGS = (
     "flattening_max_depth",
     "batch_config",
     "output_format",
+    "s3",
     *_DATASET_DEFAULTS,
     *_RUN_SETTINGS,
 )
@@ -54,8 +57,10 @@ class SyncConfig:
     ``load_mode`` says what the records of a changed file do: ``append`` adds them, ``upsert``
     replaces rows with the same primary key, and ``replace_files`` replaces the rows of the same
     file and drops those of vanished files. With ``bookmark_by="name"`` files of one name share a
-    bookmark; with ``"path"`` each has its own. A ``strict`` run stops at a damaged file, where
-    others report it and go on. A ``layout`` with ``max_records`` delivers listed batch files.
+    bookmark; with ``"path"`` each has its own; with ``"parts"`` a Shapefile is also loaded again
+    when only its ``dbf`` or ``cpg`` changes. A ``strict`` run stops at a damaged file, where others
+    report it and go on, and refuses to start a dataset that matches no file. A ``layout`` with
+    ``max_records`` delivers listed batch files. ``s3`` is for the store and the target alike.
     """
 
     datasets: Sequence[DatasetSpec]
@@ -67,14 +72,17 @@ class SyncConfig:
     strict: bool = False
     decimals: int = DEFAULT_DECIMALS
     default_target: str | None = None
+    s3: S3Settings = S3Settings()
 
     def __post_init__(self) -> None:
         if self.load_mode not in LOAD_MODES:
             raise ValueError(f"load_mode must be one of {LOAD_MODES}, not {self.load_mode!r}")
-        if self.bookmark_by not in ("name", "path"):
-            raise ValueError(f"bookmark_by must be name or path, not {self.bookmark_by!r}")
-        if self.load_mode == "replace_files" and self.bookmark_by != "path":
-            raise ValueError("replacing the rows of files needs bookmarks by path")
+        if self.bookmark_by not in BOOKMARK_KINDS:
+            raise ValueError(f"bookmark_by must be one of {BOOKMARK_KINDS}, not {self.bookmark_by!r}")
+        if self.load_mode == "replace_files" and self.bookmark_by == "name":
+            raise ValueError("replacing the rows of files needs bookmarks by path or by parts")
+        if self.layout.format == "geoparquet" and (self.load_mode != "append" or self.flatten_depth is not None):
+            raise ValueError("GeoParquet is read by other programs as it lies, so it is neither merged nor flattened")
         if self.decimals < 0 or (self.flatten_depth or 0) < 0:
             raise ValueError("decimals and the flattening depth cannot be negative")
 
@@ -92,6 +100,7 @@ class SyncConfig:
             flatten_depth=depth,
             layout=_layout(settings),
             default_target=_batch_folder(settings),
+            s3=_s3_settings(settings.get("s3") or {}),
             **_given(settings, _RUN_SETTINGS),
         )
 
@@ -113,6 +122,11 @@ def _dataset(entry: Mapping, settings: Mapping) -> DatasetSpec:
     return DatasetSpec(name=options.pop("table_name", None), **options)
 
 
+def _s3_settings(settings: Mapping) -> S3Settings:
+    _check_names(settings, [setting.name for setting in fields(S3Settings)])
+    return S3Settings(**settings)
+
+
 def _layout(settings: Mapping) -> FileLayout:
     if (batches := settings.get("batch_config")) is None:
         return FileLayout(settings.get("output_format", JSON_LINES.format))

@@ -28,12 +28,16 @@ def discover(store: FileStore, specs: Sequence[DatasetSpec]) -> Catalog:
     with Scratch(store.spark) as scratch:
         listing = store.listing(globs_of(specs), scratch)
         specs = [found.spec for found in check_specs(specs, listing) if found.status == "ok"]
-        decoded = select_files(store, dataset_files(listing, specs), scratch).decoded
-        tables = side_by_side(store.spark, (partial(_untyped_records, decoded, s) for s in specs))
-        promoted = [_promoted_values(rows, s) for s, rows in zip(specs, tables) if s.promoted]
-        # One row per configured field, so the result is as small as the configuration.
-        profile = infer_property_types(union_all(promoted)).collect() if promoted else []
-        street_maps = {spec.name for spec in specs if _has_elements(decoded, spec)}
+        promoted = {name for spec in specs for name in spec.promoted}
+        return catalog_of(select_files(store, dataset_files(listing, specs), scratch, promoted).decoded, specs)
+
+
+def catalog_of(decoded: DecodedFiles, specs: Sequence[DatasetSpec]) -> Catalog:
+    """The catalog of named datasets whose files have been decoded."""
+    typed = side_by_side(decoded.spark, (partial(_promoted_values, decoded, s) for s in specs if s.promoted))
+    # One row per configured field, so the result is as small as the configuration.
+    profile = infer_property_types(union_all(typed)).collect() if typed else []
+    street_maps = {spec.name for spec in specs if _has_elements(decoded, spec)}
 
     inferred = {(row.dataset, row.property): row.inferred_type for row in profile}
     columns = []
@@ -58,10 +62,7 @@ def _has_elements(decoded: DecodedFiles, spec: DatasetSpec) -> bool:
     return decoded.has_street_map(spec.name) and not decoded.elements(spec.name).isEmpty()
 
 
-def _untyped_records(decoded: DecodedFiles, spec: DatasetSpec) -> DataFrame:
-    return to_records(decoded.features(spec.name), replace(spec, field_types={}))
-
-
-def _promoted_values(records: DataFrame, spec: DatasetSpec) -> DataFrame:
+def _promoted_values(decoded: DecodedFiles, spec: DatasetSpec) -> DataFrame:
+    records = to_records(decoded.features(spec.name), replace(spec, field_types={}))
     entries = ", ".join(f"{literal(name)}, {identifier(name)}" for name in spec.promoted)
     return records.selectExpr(f"{literal(spec.name)} AS dataset", f"map({entries}) AS features")

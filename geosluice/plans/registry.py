@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -115,10 +116,15 @@ def register_views(
 ) -> list[Registration]:
     """Make each dataset that can run a temporary view, typed by the catalog if one is given.
 
-    No file is decoded until a view is queried.
+    No file is decoded until a view is queried. Names that differ only in case are an error, unless
+    the session's ``spark.sql.caseSensitive`` is on.
     """
     listing = store.listing(globs_of(specs))
     registrations = check_specs(specs, listing)
+    if store.spark.conf.get("spark.sql.caseSensitive").lower() != "true":
+        names = Counter(found.spec.name.lower() for found in registrations if found.status == "ok")
+        if clashes := sorted(name for name, uses in names.items() if uses > 1):
+            raise ValueError(f"datasets named like {clashes} differ only in case, which this session ignores")
 
     def register(found: Registration) -> None:
         spec = catalog.typed(found.spec) if catalog else found.spec

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from geosluice.functions.paths import formats_of, matches_any
 from geosluice.functions.sql import literal
 from geosluice.operators.records import DatasetSpec, globs_of
-from geosluice.operators.relational import summarize, union_all
+from geosluice.operators.relational import summarize
 from geosluice.sources.decoding import DecodedFiles
 from geosluice.sources.parts import file_parts, with_parts
 from geosluice.sources.stores import FileStore
@@ -32,7 +32,7 @@ class Selection:
     """
 
     decoded: DecodedFiles
-    parts: Sequence[DataFrame]
+    parts: DataFrame
     unsupported: DataFrame | None
     in_reach: str = "TRUE"
 
@@ -44,15 +44,21 @@ class Selection:
         """The features of the dataset's finished files."""
         return self.decoded.features(dataset).where(self.in_reach)
 
+    def is_idle(self) -> bool:
+        """Whether no file was read to its end."""
+        return not self.decoded.has_rows() and self.finished_files().isEmpty()
+
     def finished_files(self) -> DataFrame:
         """``(dataset, file_path, modified_at)`` of the files read to their end, even empty ones."""
-        files = union_all(self.parts).where(f"file_path = file.source AND {self.in_reach}")
+        files = self.parts.where(f"file_path = file.source AND {self.in_reach}")
         if self.decoded.has_damage():
             files = files.join(self.decoded.damaged(), "file", "left_anti")
         return files.selectExpr("explode(file.datasets) AS dataset", "file_path", "file.modified_at")
 
 
-def select_files(store: FileStore, chosen: DataFrame, scratch: Scratch) -> Selection:
+def select_files(
+    store: FileStore, chosen: DataFrame, scratch: Scratch, only_properties: Collection[str] | None = None
+) -> Selection:
     """Fix the ``chosen`` rows of :func:`dataset_files` on storage, then decode each file once."""
     files = summarize(
         chosen,
@@ -60,7 +66,7 @@ def select_files(store: FileStore, chosen: DataFrame, scratch: Scratch) -> Selec
         "sort_array(collect_set(dataset)) AS datasets",
     )
     parts = file_parts(files, "datasets")
-    by_format = scratch.stage_by(parts, "coalesce(format, 'unsupported')")
-    unsupported = by_format.pop("unsupported", None)
-    decoded = DecodedFiles(store.spark, store.read_by_format(by_format, scratch), scratch)
-    return Selection(decoded, list(by_format.values()) or [parts.limit(0)], unsupported)
+    staged = scratch.stage_by(parts, "if(format IS NULL, 'unsupported', 'data')")
+    pieces = store.read_pieces(staged["data"]) if "data" in staged else {}
+    decoded = DecodedFiles(store.spark, pieces, scratch, only_properties)
+    return Selection(decoded, staged.get("data", parts.limit(0)), staged.get("unsupported"))

@@ -20,9 +20,11 @@ from geosluice.operators.table_maps import apply_maps
 from geosluice.plans import bookkeeping, load_modes
 from geosluice.plans.catalog import Catalog
 from geosluice.plans.config import SyncConfig
-from geosluice.plans.registry import runnable_specs
+from geosluice.plans.discovery import catalog_of
+from geosluice.plans.registry import check_specs, runnable_specs
 from geosluice.plans.selection import Selection, dataset_files, select_files
 from geosluice.session import side_by_side
+from geosluice.sinks.geoparquet import as_geoparquet_rows
 from geosluice.sinks.target import Change, Target
 from geosluice.sources.stores import FileStore
 from geosluice.storage import Scratch
@@ -34,6 +36,10 @@ class DamagedFileError(RuntimeError):
     """A strict run met a file that cannot be read to its end."""
 
 
+class NoFilesError(FileNotFoundError):
+    """A strict run was to start a dataset whose globs match no file."""
+
+
 def sync(
     store: FileStore,
     config: SyncConfig,
@@ -55,31 +61,38 @@ def sync(
     :param exclude: a ``file_path`` column of files to leave alone.
     :param labels: constant columns to add to every record.
     :raises DamagedFileError: in a strict run, after saving the work up to the damaged file.
+    :raises NoFilesError: in a strict first run or full refresh, before anything is written.
     """
     _check_target(config, target, full_refresh)
     with Scratch(store.spark) as scratch, target.change() as change:
         listing = store.listing(globs_of(config.datasets), scratch)
+        if config.strict and (full_refresh or not bookkeeping.dataset_tables(target)):
+            _require_files(config, listing, catalog)
         specs = _specs_to_run(config, listing, catalog)
         present = _with_bookmark_key(dataset_files(listing, specs), config)
 
         saved = bookkeeping.read_state(target) if state is None else bookmarks.saved_bookmarks(state)
         if full_refresh:
             saved = saved.where(f"NOT {_belongs_to(specs)}")
-        pending = bookmarks.pending_files(present, saved)
+        choose = bookmarks.files_with_changed_parts if config.bookmark_by == "parts" else bookmarks.pending_files
+        pending = choose(present, saved)
         if exclude is not None:
             pending = pending.join(exclude.select("file_path").distinct(), "file_path", "left_anti")
         selection, failure = _stop_if_strict(select_files(store, pending, scratch), config)
 
         vanished = None
         if config.load_mode == "replace_files":
-            vanished = bookmarks.without_keys(saved.where(_belongs_to(specs)), present)
-            saved = bookmarks.without_keys(saved, vanished)
+            gone = bookmarks.without_keys(saved.where(_belongs_to(specs)), present)
+            if not gone.isEmpty():
+                vanished, saved = gone, bookmarks.without_keys(saved, gone)
 
         steps = []
         if not (failure and full_refresh):
             loader = _Loader(config, catalog, labels or {}, full_refresh, selection, vanished, change)
             steps += [partial(loader.load, spec) for spec in specs]
-            steps.append(partial(_save_bookmarks, change, saved, selection, config))
+            is_own_state = state is None and not full_refresh and bookkeeping.BOOKMARKS in target.tables
+            if not (is_own_state and vanished is None and selection.is_idle()):
+                steps.append(partial(_save_bookmarks, change, saved, pending, selection, config))
         steps.append(partial(bookkeeping.report_damaged, change, selection))
         steps.append(partial(bookkeeping.report_unsupported, change, selection))
         side_by_side(store.spark, steps)
@@ -97,12 +110,18 @@ def _check_target(config: SyncConfig, target: Target, full_refresh: bool) -> Non
         raise ValueError(f"the target keeps bookmarks by {kept_by}; changing that needs a full refresh")
 
 
+def _is_wanted(spec: DatasetSpec, config: SyncConfig, catalog: Catalog | None) -> bool:
+    return bool(config.maps.maps_of(spec.name or "") and (catalog is None or catalog.selected(spec.name)))
+
+
+def _require_files(config: SyncConfig, listing: DataFrame, catalog: Catalog | None) -> None:
+    for found in check_specs(config.datasets, listing):
+        if not found.file_count and _is_wanted(found.spec, config, catalog):
+            raise NoFilesError(f"dataset {found.spec.name!r} matches no file with {list(found.spec.paths)}")
+
+
 def _specs_to_run(config: SyncConfig, listing: DataFrame, catalog: Catalog | None) -> list[DatasetSpec]:
-    specs = [
-        spec
-        for spec in runnable_specs(config.datasets, listing)
-        if config.maps.maps_of(spec.name) and (catalog is None or catalog.selected(spec.name))
-    ]
+    specs = [spec for spec in runnable_specs(config.datasets, listing) if _is_wanted(spec, config, catalog)]
     outputs = Counter(table.output for spec in specs for table in config.maps.maps_of(spec.name))
     for name, uses in outputs.items():
         if uses > 1 or bookkeeping.is_bookkeeping(name):
@@ -115,7 +134,7 @@ def _belongs_to(specs: Sequence[DatasetSpec]) -> str:
 
 
 def _with_bookmark_key(files: DataFrame, config: SyncConfig) -> DataFrame:
-    key = "file_path" if config.bookmark_by == "path" else file_name("file_path")
+    key = file_name("file_path") if config.bookmark_by == "name" else "file_path"
     return files.selectExpr("*", f"{key} AS file_name")
 
 
@@ -124,19 +143,25 @@ def _stop_if_strict(selection: Selection, config: SyncConfig) -> tuple[Selection
         return selection, None
     path, reason = selection.decoded.damaged().selectExpr("min(struct(file.source, reason))").first()[0]
     # A shared bookmark could hide an unfinished file of the same name, so then no file counts.
-    stopped = selection.stopped_at(path if config.bookmark_by == "path" else "")
+    stopped = selection.stopped_at("" if config.bookmark_by == "name" else path)
     return stopped, DamagedFileError(f"{path} is damaged: {reason}")
 
 
-def _save_bookmarks(change: Change, saved: DataFrame, selection: Selection, config: SyncConfig) -> None:
-    advanced = bookmarks.advance(saved, _with_bookmark_key(selection.finished_files(), config))
-    change.replace(bookkeeping.BOOKMARKS, advanced.drop("old_bookmark"))
+def _save_bookmarks(
+    change: Change, saved: DataFrame, pending: DataFrame, selection: Selection, config: SyncConfig
+) -> None:
+    finished = _with_bookmark_key(selection.finished_files(), config)
+    if config.bookmark_by == "parts":
+        advanced = bookmarks.advance_parts(saved, pending.join(finished, list(bookmarks.STATE_KEY), "left_semi"))
+    else:
+        advanced = bookmarks.advance(saved, finished).drop("old_bookmark")
+    change.replace(bookkeeping.BOOKMARKS, advanced)
     change.notes["bookmark_by"] = config.bookmark_by
 
 
 @dataclass(frozen=True)
 class _Loader:
-    """Turns one run's decoded files into tables. ``vanished`` is set when files are mirrored."""
+    """Turns one run's decoded files into tables. ``vanished`` is set when mirrored files are gone."""
 
     config: SyncConfig
     catalog: Catalog | None
@@ -159,8 +184,8 @@ class _Loader:
             if self.config.load_mode == "upsert":
                 load_modes.upsert(self.change, name, records, layout)
             elif self.config.load_mode == "replace_files":
-                gone = self.vanished.withColumnRenamed("file_name", "file_path")
-                touched = union_all([gone, self.selection.finished_files()]).where(_belongs_to([spec]))
+                gone = [] if self.vanished is None else [self.vanished.withColumnRenamed("file_name", "file_path")]
+                touched = union_all([*gone, self.selection.finished_files()]).where(_belongs_to([spec]))
                 load_modes.replace_files(self.change, name, records, layout, touched)
             else:
                 self.change.append(name, records.drop(ORIGIN), layout)
@@ -168,13 +193,18 @@ class _Loader:
     def _tables(self, spec: DatasetSpec) -> dict[str, DataFrame]:
         """Shape, select, map, flatten and label the dataset's records."""
         as_json, depth = self.config.layout.format == "jsonl", self.config.flatten_depth
+        as_geoparquet = self.config.layout.format == "geoparquet"
         if self.catalog is not None and not as_json:
             spec = self.catalog.typed(spec)
-        records = to_records(self.selection.features(spec.name), spec, self.config.decimals)
+        elif as_geoparquet:
+            spec = catalog_of(self.selection.decoded, [spec]).typed(spec)
+        records = to_records(self.selection.features(spec.name), spec, self.config.decimals, rendered=not as_geoparquet)
         if self.catalog is not None:
             records = self.catalog.deliver(spec.name, records)
         tables = apply_maps({spec.name: records}, self.config.maps)
         if depth is not None:
             tables = {name: flatten(table, depth, keep_types=as_json) for name, table in tables.items()}
+        if as_geoparquet:
+            tables = {name: as_geoparquet_rows(table) for name, table in tables.items()}
         labels = {name: literal(value) for name, value in self.labels.items()}
         return {name: with_columns(table, **labels) for name, table in tables.items()}

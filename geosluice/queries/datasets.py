@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from geosluice.functions.json_values import as_text, canonical_json
+from geosluice.functions.paths import any_case
 from geosluice.operators.records import DatasetSpec
 from geosluice.plans.registry import specs_from_table
 from geosluice.sources.folders import FolderStore
@@ -12,7 +13,7 @@ from geosluice.sources.stores import ALL_FILES, FileStore, UploadStore
 from geosluice.sources.tables import read_table
 
 # Declared up front so that a table has these columns whether or not street maps have arrived yet.
-_ELEMENT_TYPES = {"id": "string", "type": "string", "members": "variant"}
+ELEMENT_TYPES = {"id": "string", "type": "string", "members": "variant"}
 
 PLACES = DatasetSpec(
     ["places/**/*.geojson", "places/**/*.json"],
@@ -56,7 +57,7 @@ STREET_MAP_XML, STREET_MAP_PBF = (
         "street_map",
         primary_keys=["type", "id"],
         expose_fields=["name"],
-        field_types={**_ELEMENT_TYPES, "name": "string"},
+        field_types={**ELEMENT_TYPES, "name": "string"},
     )
     for suffix in ("osm", "pbf")
 )
@@ -66,8 +67,10 @@ ASSETS = DatasetSpec(
     expose_fields=["fid", "status"],
     field_types={"fid": "bigint", "status": "string"},
 )
-INBOX = DatasetSpec(["inbox/**/*"], "inbox", field_types=_ELEMENT_TYPES)
-WHOLE_STORE = DatasetSpec(ALL_FILES, "store", field_types=_ELEMENT_TYPES)
+SHAPEFILES = DatasetSpec(any_case("**/*.shp"), "shapefiles")
+LAYERS = DatasetSpec([*SHAPEFILES.paths, *any_case("**/*.gpkg")], "layers")
+INBOX = DatasetSpec(["inbox/**/*"], "inbox", field_types=ELEMENT_TYPES)
+WHOLE_STORE = DatasetSpec(ALL_FILES, "store", field_types=ELEMENT_TYPES)
 
 FILE_COLUMNS = ("_sdc_filename", "_sdc_last_modified")
 RECORD_COLUMNS = ("geometry", "features", "source", "driver", *FILE_COLUMNS)

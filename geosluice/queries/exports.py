@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geosluice.functions.geometry import geojson_to_wkt, to_wkt
+from geosluice.functions.geometry import to_wkt
 from geosluice.functions.properties import canonical_properties
 from geosluice.operators.feed import feed_records, tile_of, with_shape, without_replays
 from geosluice.operators.relational import summarize
@@ -33,9 +33,9 @@ def export_batches_parquet(
     spark: SparkSession, data_dir: str, config: BatchConfig = PARQUET_BATCHES
 ) -> DataFrame:
     """Deliver decoded GeoPackage rows per layer as Parquet batches, and measure what was written."""
-    rows = decoded_layer_rows(spark, data_dir).where("geometry_json IS NOT NULL")
+    rows = decoded_layer_rows(spark, data_dir).where("shape IS NOT NULL")
     records = rows.selectExpr(
-        "* EXCEPT (geom_blob, geometry_json)", f"{geojson_to_wkt('geometry_json', DECIMALS)} AS geometry"
+        "* EXCEPT (geom_blob, shape)", f"{to_wkt('shape', DECIMALS)} AS geometry"
     )
     written = read_batches(write_batches(records, "layer", config), config)
     files = summarize(

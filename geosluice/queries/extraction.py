@@ -23,6 +23,8 @@ from geosluice.queries.datasets import (
     flat_columns,
     landing_store,
 )
+from geosluice.sinks.files import GEOPARQUET
+from geosluice.sinks.geoparquet import BOX
 from geosluice.sinks.target import Target
 from geosluice.sources.tables import read_table
 from geosluice.storage import new_output_folder
@@ -110,6 +112,22 @@ def _gather_promoted(name: str, records: DataFrame) -> DataFrame:
     )
 
 
+def convert_to_geoparquet(
+    spark: SparkSession, data_dir: str, output: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Write every configured dataset as typed GeoParquet, which spatial engines can filter by area.
+
+    The result shows each stored record's WKB as hex, beside its bounding box.
+    """
+    config = SyncConfig(list(configured_specs(spark, data_dir).values()), layout=GEOPARQUET)
+    target = sync(chosen_store(spark, data_dir, folder), config, Target(spark, output))
+    columns = ("hex(geometry) AS geometry_wkb", f"{BOX}.*", "features", "source", "layer")
+    stored = (flat_columns(target.read(name), f"{literal(name)} AS dataset", *columns) for name in dataset_tables(target))
+    nothing = """dataset string, geometry_wkb string, xmin double, ymin double, xmax double, ymax double,
+        features string, source string, layer string"""
+    return union_all([constant_frame(spark, nothing), *stored])
+
+
 def sync_from_saved_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Resume the extraction from an earlier run's bookmarks, emitting only newer files."""
     return sync_all_datasets(spark, data_dir, output, state=read_table(spark, data_dir, "bookmarks"))

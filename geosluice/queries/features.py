@@ -72,14 +72,15 @@ def flatten_records(
     """
     flat = flat_values({"features": "to_variant_object(features)"}, depth, keep_types=False)
     rows = read_properties(spark, data_dir).selectExpr("record_id", "dataset", f"{flat} AS flat")
-    by_dataset = Scratch(spark).stage_by(rows, "dataset")
-    wide = side_by_side(spark, (partial(_widen, table) for table in by_dataset.values()))
-    Target(spark, output).publish(**dict(zip(by_dataset, wide)))
-    nothing = constant_frame(spark, "record_id bigint, flat map<string, string>")
-    cells = union_all([nothing, *by_dataset.values()]).selectExpr(
-        "record_id", "explode(flat) AS (column_name, value)"
-    )
-    return cells.where("value IS NOT NULL")
+    with Scratch(spark) as scratch:
+        by_dataset = scratch.stage_by(rows, "dataset")
+        wide = side_by_side(spark, (partial(_widen, table) for table in by_dataset.values()))
+        Target(spark, output).publish(**dict(zip(by_dataset, wide)))
+        nothing = constant_frame(spark, "record_id bigint, flat map<string, string>")
+        cells = union_all([nothing, *by_dataset.values()]).selectExpr(
+            "record_id", "explode(flat) AS (column_name, value)"
+        )
+        return scratch.keep(cells.where("value IS NOT NULL"))
 
 
 def _widen(table: DataFrame) -> DataFrame:
@@ -108,9 +109,10 @@ def validate_geometries(spark: SparkSession, data_dir: str, output: str | None =
 def primary_key_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Whether each dataset's declared key is safe to merge on; offending rows go to a side table."""
     current = feed.latest_versions(read_feed(spark, data_dir))
-    keyed = Scratch(spark).stage(feed.with_key_value(current, {"buildings": "building_id"}, "id"))
-    Target(spark, output).publish(key_violations=feed.key_violations(keyed))
-    return feed.audit_keys(keyed)
+    with Scratch(spark) as scratch:
+        keyed = scratch.stage(feed.with_key_value(current, {"buildings": "building_id"}, "id"))
+        Target(spark, output).publish(key_violations=feed.key_violations(keyed))
+        return scratch.keep(feed.audit_keys(keyed))
 
 
 def feature_changes(spark: SparkSession, data_dir: str) -> DataFrame:

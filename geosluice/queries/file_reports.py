@@ -20,7 +20,7 @@ from geosluice.plans.registry import read_dataset
 from geosluice.queries import DECIMALS
 from geosluice.queries.datasets import PLACES, landing_store
 from geosluice.sinks.target import Target
-from geosluice.sources.decoding import OSM_FORMATS, decode_store
+from geosluice.sources.decoding import OSM_FORMATS, DecodedFiles, decode_store
 from geosluice.sources.tables import read_table
 from geosluice.storage import Scratch
 
@@ -46,7 +46,11 @@ def amenity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bounding box and size of each file. Nothing is reprojected, so metres stand out."""
     store = landing_store(spark, data_dir)
-    features = decode_store(store, store.listing(), Scratch(spark)).features()
+    with Scratch(spark) as scratch:
+        return scratch.keep(_extents(decode_store(store, store.listing(), scratch).features()))
+
+
+def _extents(features: DataFrame) -> DataFrame:
     extents = summarize(
         features.selectExpr("file.source", f"{bounding_box('shape')} AS box"),
         ["source"],
@@ -62,7 +66,11 @@ def gpx_track_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Waypoints, segments, distance and climb of each sound GPX file, even one without records."""
     store = landing_store(spark, data_dir)
     traces = store.listing().where(f"{suffix('file_path')} = 'gpx'")
-    decoded = decode_store(store, traces, Scratch(spark), ["gpx"])
+    with Scratch(spark) as scratch:
+        return scratch.keep(_track_totals(traces, decode_store(store, traces, scratch, ["gpx"])))
+
+
+def _track_totals(traces: DataFrame, decoded: DecodedFiles) -> DataFrame:
     files = traces.selectExpr("file_path AS source").join(
         decoded.damaged().select("file.source"), "source", "left_anti"
     )
@@ -88,9 +96,10 @@ def gpx_track_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def osm_node_edit_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of all street-map files with their last edit, which is null where it is unknown."""
     store = landing_store(spark, data_dir)
-    decoded = decode_store(store, store.listing(), Scratch(spark), OSM_FORMATS)
-    nodes = decoded.elements().where("type = 'node'")
-    return nodes.selectExpr("file.source", "id AS node_id", "lon", "lat", *LAST_EDIT).drop("changeset")
+    with Scratch(spark) as scratch:
+        nodes = decode_store(store, store.listing(), scratch, OSM_FORMATS).elements().where("type = 'node'")
+        edits = nodes.selectExpr("file.source", "id AS node_id", "lon", "lat", *LAST_EDIT)
+        return scratch.keep(edits.drop("changeset"))
 
 
 def audit_rewrites(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from geosluice.operators.records import DatasetSpec
-from geosluice.operators.relational import summarize, union_all
+from geosluice.operators.relational import lookup, summarize, union_all
 from geosluice.plans.bookkeeping import QUARANTINE, read_state
 from geosluice.plans.config import SyncConfig
 from geosluice.plans.sync import DamagedFileError, sync
@@ -15,6 +15,9 @@ from geosluice.queries import DECIMALS, datasets
 from geosluice.queries.datasets import MIXED_COLUMNS, RECORD_COLUMNS, flat_columns, landing_store
 from geosluice.sinks.files import PARQUET
 from geosluice.sinks.target import Target
+from geosluice.sources.folders import FolderStore
+from geosluice.sources.stores import UploadStore
+from geosluice.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -23,14 +26,18 @@ def _table_config(spec: DatasetSpec, **settings: object) -> SyncConfig:
     return SyncConfig([spec], layout=PARQUET, decimals=DECIMALS, **settings)
 
 
+def _replay(store: UploadStore, target: Target, config: SyncConfig) -> Target:
+    """Replay the store's history: one run per delivery, each stamping its rows with it."""
+    for delivery, store_then in list(store.deliveries()) or [(0, store)]:
+        sync(store_then, config, target, labels={"delivery": delivery})
+    return target
+
+
 def _sync_each_delivery(
     spark: SparkSession, data_dir: str, output: str | None, spec: DatasetSpec, **settings: object
 ) -> DataFrame:
-    """Replay the store's history: one run per delivery, each stamping its rows with it."""
     store, target = landing_store(spark, data_dir), Target(spark, output)
-    for delivery, store_then in list(store.deliveries()) or [(0, store)]:
-        sync(store_then, _table_config(spec, **settings), target, labels={"delivery": delivery})
-    return target.read(spec.name)
+    return _replay(store, target, _table_config(spec, **settings)).read(spec.name)
 
 
 def sync_incremental(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -54,6 +61,26 @@ def sync_replace_changed_files(
     return flat_columns(records, "delivery", *RECORD_COLUMNS)
 
 
+def sync_changed_sidecars(
+    spark: SparkSession, data_dir: str, output: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Mirror Shapefiles whose parts are edited apart, reloading one when its shp, dbf or cpg changes.
+
+    The table of Shapefile uploads is replayed delivery by delivery. With a ``folder``, one run
+    looks at its real files instead, and ``delivery`` counts the runs into ``output``. Each record
+    says which ``changed_parts`` made its run load it.
+    """
+    config = _table_config(datasets.SHAPEFILES, load_mode="replace_files", bookmark_by="parts")
+    target = Target(spark, output)
+    if folder:
+        sync(FolderStore(spark, folder), config, target, labels={"delivery": target.version + 1})
+    else:
+        _replay(UploadStore(read_table(spark, data_dir, "shapefile_uploads")), target, config)
+    causes = read_state(target).selectExpr("file_name AS source", "array_join(changed_parts, ',') AS changed_parts")
+    records = flat_columns(target.read(datasets.SHAPEFILES.name), "delivery", *RECORD_COLUMNS)
+    return lookup(records, causes, ["source"]).select("delivery", "changed_parts", *RECORD_COLUMNS)
+
+
 def sync_full_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the zones of the first delivery, then retire them all for a reload of the current files.
 

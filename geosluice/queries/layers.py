@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geosluice.functions.geometry import geojson_to_wkt, geometry_type, to_geojson
-from geosluice.functions.geometry_blobs import blob_geojson, blob_srs_id, blob_verdict
-from geosluice.operators.feed import with_shape
+from geosluice.functions.geometry import geometry_type, to_geojson, to_wkt
+from geosluice.functions.geometry_blobs import blob_shape, blob_srs_id, blob_verdict
 from geosluice.operators.relational import summarize
 from geosluice.queries import DECIMALS
 from geosluice.sinks.target import Target
@@ -14,9 +13,9 @@ from geosluice.sources.tables import read_table
 
 
 def decoded_layer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that announce a geometry, with ``geometry_json``, which is null for broken WKB."""
+    """The rows that announce a geometry, with their ``shape``, which is null for broken WKB."""
     kept = read_table(spark, data_dir, "layer_rows").where(f"{blob_verdict('geom_blob')} = 'kept'")
-    return kept.withColumn("geometry_json", blob_geojson("geom_blob"))
+    return kept.withColumn("shape", blob_shape("geom_blob"))
 
 
 def screen_gpkg_blobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +31,7 @@ def screen_gpkg_blobs(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_gpkg_geometry(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Blobs as WKT. Rows whose WKB is broken are reported in a table of their own."""
     rows = decoded_layer_rows(spark, data_dir).selectExpr(
-        "row_id", "source_path", "layer", "fid", f"{geojson_to_wkt('geometry_json', DECIMALS)} AS geometry"
+        "row_id", "source_path", "layer", "fid", f"{to_wkt('shape', DECIMALS)} AS geometry"
     )
     target = Target(spark, output)
     with target.change() as change:
@@ -42,7 +41,7 @@ def decode_gpkg_geometry(spark: SparkSession, data_dir: str, output: str | None
 
 def geometry_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blobs as canonical GeoJSON, which keeps every coordinate exactly."""
-    rows = decoded_layer_rows(spark, data_dir).where("geometry_json IS NOT NULL")
-    return with_shape(rows).selectExpr(
+    rows = decoded_layer_rows(spark, data_dir).where("shape IS NOT NULL")
+    return rows.selectExpr(
         "row_id", f"{geometry_type('shape')} AS geometry_type", f"{to_geojson('shape')} AS geometry"
     )

@@ -1,16 +1,22 @@
 """One-off loads of single datasets.
 
-Each reads the table of uploads, or the real files below ``folder`` if that is given, and reports
-damaged and unsupported files in its target.
+Each reads the store that it is given, or else the table of uploads or the real files below ``folder``,
+and reports damaged and unsupported files in its target.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from geosluice.functions.json_values import as_text
+from geosluice.functions.json_values import as_integer, as_text
+from geosluice.functions.paths import without_suffix
+from geosluice.functions.sql import literal
 from geosluice.operators.masks import Mask
-from geosluice.operators.records import DatasetSpec
+from geosluice.operators.records import ORIGIN, REPLICATION_KEY, DatasetSpec
+from geosluice.operators.relational import union_all
 from geosluice.operators.table_maps import MapConfig, TableMap
 from geosluice.plans.config import SyncConfig
 from geosluice.plans.sync import sync
@@ -23,8 +29,10 @@ from geosluice.queries.datasets import (
     chosen_store,
     flat_columns,
 )
+from geosluice.session import side_by_side
 from geosluice.sinks.files import PARQUET
 from geosluice.sinks.target import Target
+from geosluice.sources.stores import FileStore
 
 _ELEMENT_COLUMNS = ("id", "type", "members", "name", "geometry", "features", "source", *FILE_COLUMNS)
 
@@ -123,6 +131,39 @@ def sync_mixed_folder(
     return flat_columns(records, *MIXED_COLUMNS)
 
 
+def sync_sources(store: FileStore, sources: Mapping[str, Sequence[str]], target: Target, strict: bool = False) -> DataFrame:
+    """Load each named list of globs, in buckets, folders or on the web, as a dataset of its own.
+
+    The result holds the records of all of them, which do not depend on the kind of store.
+    """
+    specs = [DatasetSpec(paths, name, field_types=datasets.ELEMENT_TYPES) for name, paths in sources.items()]
+    sync(store, SyncConfig(specs, layout=PARQUET, bookmark_by="path", strict=strict, decimals=DECIMALS), target)
+    return union_all(flat_columns(target.read(name), f"{literal(name)} AS dataset", *MIXED_COLUMNS) for name in sources)
+
+
+def sync_numbered_layers(stores: Mapping[str, FileStore], output: str | None = None) -> DataFrame:
+    """Load all Shapefiles and GeoPackages of each named store, whatever their size, into a target each.
+
+    ``layer`` and ``record_number`` identify a record within its file, so that a loader can prove
+    that none was lost or doubled: a Shapefile's stem and the shape's place from 1, or a
+    GeoPackage's layer and the row's ``fid``.
+    """
+    numbering = {
+        "layer_name": f"coalesce(metadata.layer, {without_suffix('_sdc_filename')})",
+        "record_number": f"if(metadata.driver = 'gpkg', {as_integer('features.fid')}, {ORIGIN}.position + 1)",
+    }
+    maps = MapConfig([TableMap(datasets.LAYERS.name, columns=numbering)])
+    config = SyncConfig([datasets.LAYERS], maps, layout=PARQUET, bookmark_by="path", decimals=DECIMALS)
+
+    def load(name: str, store: FileStore) -> DataFrame:
+        records = sync(store, config, Target(store.spark, output and f"{output}/{name}")).read(datasets.LAYERS.name)
+        place = (f"{literal(name)} AS store", "source", "layer_name AS layer", "record_number")
+        return flat_columns(records, *place, "geometry", "features", "driver", REPLICATION_KEY)
+
+    spark = next(iter(stores.values())).spark
+    return union_all(side_by_side(spark, (partial(load, name, store) for name, store in stores.items())))
+
+
 def sync_mapped_flattened(
     spark: SparkSession,
     data_dir: str,

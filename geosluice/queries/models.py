@@ -37,13 +37,14 @@ def learn_missing_amenity(spark: SparkSession, data_dir: str, output: str | None
     Labelled places whose id ends in 0 or 5 are held out and predicted too, to show the accuracy.
     """
     trains = "label IS NOT NULL AND (right(feature_id, 1) IN ('0', '5')) IS NOT TRUE AS trains"
-    places = Scratch(spark).stage(amenity_examples(read_feed(spark, data_dir)).selectExpr("*", trains))
-    examples, open_cases = places.where("trains"), places.where("NOT trains")
-    if examples.isEmpty():
-        return open_cases.selectExpr("record_id", "label", "string(NULL) AS predicted")
-    model = learning.train_classifier(examples)
-    model.save(f"{output or new_output_folder(spark)}/{AMENITY_MODEL}")
-    return model.transform(open_cases).select("record_id", "label", "predicted")
+    with Scratch(spark) as scratch:
+        places = scratch.stage(amenity_examples(read_feed(spark, data_dir)).selectExpr("*", trains))
+        examples, open_cases = places.where("trains"), places.where("NOT trains")
+        if examples.isEmpty():
+            return scratch.keep(open_cases.selectExpr("record_id", "label", "string(NULL) AS predicted"))
+        model = learning.train_classifier(examples)
+        model.save(f"{output or new_output_folder(spark)}/{AMENITY_MODEL}")
+        return scratch.keep(model.transform(open_cases).select("record_id", "label", "predicted"))
 
 
 def learn_spatial_partitions(
@@ -53,9 +54,10 @@ def learn_spatial_partitions(
     shapes = with_shape(without_replays(read_feed(spark, data_dir).drop("properties_json")))
     point = f"if({geometry_type('shape')} = 'Point', get({positions('shape')}, 0), NULL)"
     located = shapes.selectExpr("record_id", f"{point}[0] AS x", f"{point}[1] AS y")
-    points = Scratch(spark).stage(keep_where(located, in_degrees("x", "y")))
-    centres = learning.learn_centres(points, regions)
-    numbered = [(region, x, y) for region, (x, y) in enumerate(centres)]
-    saved = constant_frame(spark, "region int, x double, y double", numbered)
-    Target(spark, output).publish(**{CENTRES: saved})
-    return learning.with_region(points, centres)
+    with Scratch(spark) as scratch:
+        points = scratch.stage(keep_where(located, in_degrees("x", "y")))
+        centres = learning.learn_centres(points, regions)
+        numbered = [(region, x, y) for region, (x, y) in enumerate(centres)]
+        saved = constant_frame(spark, "region int, x double, y double", numbered)
+        Target(spark, output).publish(**{CENTRES: saved})
+        return scratch.keep(learning.with_region(points, centres))

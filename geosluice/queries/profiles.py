@@ -37,7 +37,8 @@ def first_record_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_schema_discovery(spark: SparkSession, data_dir: str, size: int = 5_000) -> DataFrame:
     """Each dataset's common properties from a repeatable sample; only the sample is parsed."""
     feed = read_feed(spark, data_dir).select("record_id", "dataset", "properties_json")
-    sample = profiling.sample_per_dataset(feed, size, "record_id", Scratch(spark))
+    with Scratch(spark) as scratch:
+        sample = scratch.keep(profiling.sample_per_dataset(feed, size, "record_id", scratch))
     return profiling.property_shares(with_features(sample))
 
 

@@ -24,9 +24,12 @@ def stream_landing_files(
     spark: SparkSession, data_dir: str, output: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Decode each upload once as it arrives in the table, or as a real file below ``folder``."""
-    uploads = files.watch_folder(spark, folder) if folder else stream_table(spark, data_dir, "geo_files")
     target = Target(spark, output)
-    run_available(files.ingest_uploads(uploads, WHOLE_STORE, target, DECIMALS))
+    if folder:
+        run_available(files.ingest_folder(folder, WHOLE_STORE, target, DECIMALS))
+    else:
+        uploads = stream_table(spark, data_dir, "geo_files")
+        run_available(files.ingest_uploads(uploads, WHOLE_STORE, target, DECIMALS))
     return flat_columns(target.read(files.RECORDS), "file_id", *MIXED_COLUMNS)
 
 

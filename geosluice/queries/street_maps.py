@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from geosluice.functions.geometry import to_wkt
@@ -22,6 +24,11 @@ def _read_extracts(spark: SparkSession, data_dir: str) -> Extracts:
     return Extracts(lambda kind: read_table(spark, data_dir, f"osm_{kind}s"))
 
 
+def _in_steps(spark: SparkSession, data_dir: str, job: Callable[[Extracts, Scratch], DataFrame]) -> DataFrame:
+    with Scratch(spark) as scratch:
+        return scratch.keep(job(_read_extracts(spark, data_dir), scratch))
+
+
 def _with_wkt(shapes: DataFrame) -> DataFrame:
     return shapes.selectExpr("* EXCEPT (shape)", f"{to_wkt('shape', DECIMALS)} AS geometry")
 
@@ -105,7 +112,7 @@ def osm_road_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def osm_road_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected pieces of each road network, to spot roads that clipping has cut off."""
-    return roads.road_components(_read_extracts(spark, data_dir), Scratch(spark))
+    return _in_steps(spark, data_dir, roads.road_components)
 
 
 def osm_route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,14 +122,19 @@ def osm_route_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def osm_relation_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each relation contains through any depth of nesting, and the cycles among them."""
-    return relations.nested_relations(_read_extracts(spark, data_dir), Scratch(spark))
+    return _in_steps(spark, data_dir, relations.nested_relations)
 
 
 def osm_relation_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each relation lies: the box around all nodes it reaches through its members."""
-    return relations.relation_extents(_read_extracts(spark, data_dir), Scratch(spark))
+    return _in_steps(spark, data_dir, relations.relation_extents)
 
 
 def osm_multipolygon_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member ways of area relations stitched into rings, showing those that do not close."""
-    return _with_wkt(relations.multipolygon_chains(_read_extracts(spark, data_dir), Scratch(spark)))
+    return _with_wkt(_in_steps(spark, data_dir, relations.multipolygon_chains))
+
+
+def osm_area_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One MultiPolygon per area relation, each inner ring a hole of the smallest outer ring around it."""
+    return _with_wkt(_in_steps(spark, data_dir, relations.area_polygons))

@@ -1,4 +1,4 @@
-"""A DataFrame as a folder of Parquet or JSON-lines files, and back."""
+"""A DataFrame as a folder of Parquet, GeoParquet or JSON-lines files, and back."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, BooleanType, NumericType, StringType, S
 
 from geosluice.functions.json_values import JSON_NULL, plain_numbers
 from geosluice.functions.sql import identifier
+from geosluice.sinks.geoparquet import write_geoparquet
 
 # Column metadata that marks a string as JSON text, to be written as a value and not in quotes.
 JSON_TEXT = {"encoding": "json"}
@@ -36,10 +37,12 @@ class FileLayout:
     folders: Sequence[str] = ()
 
     def __post_init__(self) -> None:
-        if self.format not in ("parquet", "jsonl"):
-            raise ValueError(f"the format must be parquet or jsonl, not {self.format!r}")
+        if self.format not in ("parquet", "geoparquet", "jsonl"):
+            raise ValueError(f"the format must be parquet, geoparquet or jsonl, not {self.format!r}")
         if self.max_records < 0:
             raise ValueError("the number of records per file cannot be negative")
+        if self.format == "geoparquet" and (self.max_records or self.folders):
+            raise ValueError("GeoParquet is written without subfolders and without a bound on records")
         object.__setattr__(self, "folders", tuple(self.folders))
 
     @property
@@ -56,6 +59,7 @@ class FileLayout:
 
 
 PARQUET = FileLayout("parquet")
+GEOPARQUET = FileLayout("geoparquet")
 JSON_LINES = FileLayout("jsonl")
 
 
@@ -89,6 +93,9 @@ def _is_json_text(field: StructField) -> bool:
 
 def write_files(frame: DataFrame, path: str, layout: FileLayout) -> None:
     """Write the frame to a folder that does not exist yet."""
+    if layout.format == "geoparquet":
+        write_geoparquet(frame, path, layout.compression or "zstd")
+        return
     writer = as_file_rows(frame, layout).write
     writer.save(path, layout.source, partitionBy=list(layout.folders), **layout.writer_options)
 

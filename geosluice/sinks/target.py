@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from geosluice.functions.sql import identifier
 from geosluice.operators.relational import lookup, summarize, union_all
+from geosluice.s3 import S3Settings
 from geosluice.session import prepare_session, side_by_side
 from geosluice.sinks.files import PARQUET, FileLayout, list_files, read_files, write_files
 from geosluice.storage import Folder, new_output_folder
@@ -42,9 +43,9 @@ class StoredTable:
 class Target:
     """The tables below ``root``, or below a fresh folder on shared storage if none is given."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str | None = None, *, s3: S3Settings = S3Settings()) -> None:
         self.spark = prepare_session(spark)
-        self.folder = Folder(spark, root or new_output_folder(spark))
+        self.folder = Folder(spark, s3.for_spark(spark, str(root)) if root else new_output_folder(spark))
         self.version = 0
         self.tables: dict[str, StoredTable] = {}
         self.notes: dict[str, object] = {}
@@ -87,6 +88,18 @@ class Target:
         schema = StructType.fromJson(table.schema)
         return union_all(read_files(self.spark, group, schema, table.layout) for group in groups)
 
+    def retired_folders(self, keep_versions: int = 1) -> list[str]:
+        """The paths that published versions wrote and that the newest ``keep_versions`` no longer need.
+
+        They can be deleted, or handed to a store's expiry rule, once no reader is on an older version.
+        """
+        needed, written = set(), set()
+        for version in range(1, self.version + 1):
+            tables = json.loads(self.folder.read_text(_version_file(version)))["tables"]
+            is_kept = version > self.version - max(keep_versions, 1)
+            (needed if is_kept else written).update(name for table in tables.values() for name in table["folders"])
+        return [self.folder.path(name) for name in sorted(written - needed) if self.folder.exists(name)]
+
     def change(self) -> Change:
         """Begin the next version."""
         return Change(self)
@@ -111,7 +124,7 @@ class Change:
         self.tables = dict(target.tables)
         self.notes = dict(target.notes)
         self.written: set[str] = set()
-        self._target = target
+        self.target = target
         self._folder = Folder(target.spark, target.folder.root)
 
     def __enter__(self) -> Change:
@@ -125,8 +138,8 @@ class Change:
         described = {name: asdict(table) for name, table in tables.items()}
         published = json.dumps({"tables": described, "notes": self.notes})
         self._folder.publish_text(_version_file(self.version), published)
-        self._target.version, self._target.tables = self.version, tables
-        self._target.notes = self.notes
+        self.target.version, self.target.tables = self.version, tables
+        self.target.notes = self.notes
 
     def retire(self, name: str) -> None:
         """Leave a table out of the new version."""
@@ -177,7 +190,7 @@ class Change:
     def compact(self, name: str) -> None:
         """Rewrite a table that many small writes have built as one folder with the same rows."""
         table = self.tables.pop(name)
-        rows = self._target.read_stored(table)
+        rows = self.target.read_stored(table)
         if table.merge_keys:
             rows = _resolve_merges(rows, table).where("NOT _removed")
         self._add(name, rows, table)
@@ -185,7 +198,7 @@ class Change:
     def written_files(self, name: str) -> DataFrame:
         """The files of the latest write to a table."""
         table = self.tables[name]
-        return list_files(self._target.spark, self._folder.path(table.folders[-1]), table.layout)
+        return list_files(self.target.spark, self._folder.path(table.folders[-1]), table.layout)
 
     def _reserve(self, table: str) -> str:
         # Dots are escaped too, so that no table name can lead out of the target.

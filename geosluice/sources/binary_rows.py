@@ -7,6 +7,7 @@ import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ Reader = Callable[..., Iterable[dict[str, object]]]
 
 # What malformed bytes can raise. Anything else is a fault of the job and fails the task.
 _FORMAT_ERRORS = (ValueError, LookupError, OverflowError, struct.error, zlib.error, sqlite3.Error)
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES, _BATCH_ROWS = 4 << 20, 64
 
 
 def read_rows(files: DataFrame, reader: Reader, columns: dict[str, pa.DataType]) -> DataFrame:
@@ -32,6 +33,12 @@ def read_rows(files: DataFrame, reader: Reader, columns: dict[str, pa.DataType])
     return files.mapInArrow(partial(_read_batches, reader=reader, schema=schema), result)
 
 
+def as_columns(rows: Iterable[dict]) -> Iterator[dict]:
+    """Single rows in the form that a reader yields."""
+    for group in batched(rows, _BATCH_ROWS):
+        yield {name: [row[name] for row in group] for name in group[0]}
+
+
 def _read_batches(
     batches: Iterator[pa.RecordBatch], reader: Reader, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import codecs
 import datetime
+import json
 import math
 import re
 import struct
-from collections.abc import Iterator
+
+import numpy as np
+
+LAYOUT_BYTES = 12
 
 _DESCRIPTOR_BYTES = 32
 _END_OF_DESCRIPTORS = 0x0D
@@ -30,8 +34,11 @@ def declared_encoding(cpg: bytes | None) -> str:
         return "utf-8"
 
 
-def read_records(header: bytes, rows: bytes, encoding: str) -> Iterator[dict | None]:
-    """Each row as typed values by field name, or ``None`` for a row that is marked deleted."""
+def read_records(header: bytes, rows: bytes, encoding: str) -> tuple[np.ndarray, list[str]]:
+    """The numbers of the rows that are not marked deleted, and each one's fields as a JSON object.
+
+    Fields are decoded a column at a time, and each distinct cell of a column once.
+    """
 
     def text(raw: bytes) -> str:
         return raw.decode(encoding).rstrip("\0").strip(" ")
@@ -49,10 +56,15 @@ def read_records(header: bytes, rows: bytes, encoding: str) -> Iterator[dict | N
     row_size = table_layout(header)[2]
     if start > row_size:
         raise ValueError("the fields of the dbf do not fit its rows")
-    for at in range(0, len(rows), row_size):
-        row = rows[at : at + row_size]
-        deleted = row.startswith(b"*")
-        yield None if deleted else {name: read(row[place]) for name, read, place in fields}
+    table = np.frombuffer(rows, np.uint8).reshape(-1, row_size)
+    live = np.flatnonzero(table[:, 0] != ord("*"))
+    encode, columns = json.JSONEncoder().encode, []
+    for name, read, place in fields:
+        cells = np.ndarray(len(live), f"V{place.stop - place.start}", table[live, place].tobytes()).tolist()
+        key = encode(name)
+        members = {cell: f"{key}:{encode(read(cell))}" for cell in set(cells)}
+        columns.append(map(members.get, cells))
+    return live, ["{" + ",".join(row) + "}" for row in zip(*columns)] if columns else ["{}"] * len(live)
 
 
 def _number(raw: bytes) -> int | float | None:

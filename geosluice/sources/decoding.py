@@ -9,9 +9,10 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geosluice.functions.paths import file_format, matches_any
+from geosluice.functions.paths import matches_any
+from geosluice.functions.properties import parse_properties
 from geosluice.functions.sql import is_one_of
-from geosluice.operators.relational import constant_frame, lookup, summarize, union_all, with_columns
+from geosluice.operators.relational import computed_once, constant_frame, lookup, summarize, union_all, with_columns
 from geosluice.sources.features import ELEMENT_COLUMNS, ROW_COLUMNS, ROW_KIND, STREET_MAP_KINDS, to_features
 from geosluice.sources.geojson import decode_geojson
 from geosluice.sources.geopackage import decode_geopackage
@@ -41,20 +42,26 @@ _POSITION_BITS_PER_PIECE = 42
 class DecodedFiles:
     """Files decoded in one pass and staged by dataset, however many datasets want each file.
 
-    ``contents`` maps a format to its ``(file, file_path, file_bytes)`` rows. What has been staged
-    answers the ``has_`` questions, so they run no job.
+    ``pieces`` maps a format to the rows that its decoder takes. If ``only_properties`` is given,
+    geometry and all other properties are not kept. What has been staged answers the ``has_``
+    questions, so they run no job.
     """
 
-    def __init__(self, spark: SparkSession, contents: dict[str, DataFrame], scratch: Scratch) -> None:
-        self._spark = spark
-        self._piecewise = any(
-            name in _PIECEWISE_FORMATS or "piece" in files.columns for name, files in contents.items()
-        )
+    def __init__(
+        self,
+        spark: SparkSession,
+        pieces: dict[str, DataFrame],
+        scratch: Scratch,
+        only_properties: Collection[str] | None = None,
+    ) -> None:
+        self.spark = spark
+        self._piecewise = _is_piecewise(pieces)
         self._staged: dict[str, dict[str, DataFrame]] = {}
-        if not contents:
+        if not pieces:
             return
-        decoded = (_decode_pieces(name, files) for name, files in contents.items())
-        rows = union_all([constant_frame(spark, ROW_COLUMNS), *decoded])
+        rows = _decode(spark, pieces)
+        if only_properties is not None:
+            rows = _reduced(rows, only_properties)
         rows = rows.selectExpr("*", "explode(file.datasets) AS dataset")
         for name, table in scratch.stage_by(rows, f"{ROW_KIND} || ' ' || dataset").items():
             kind, _, dataset = name.partition(" ")
@@ -62,22 +69,22 @@ class DecodedFiles:
 
     def features(self, dataset: str = UNNAMED) -> DataFrame:
         """The features of the dataset's sound files."""
-        return self._sound(to_features(self._spark, self._staged.get(dataset, {})), dataset)
+        return self._sound(to_features(self.spark, self._staged.get(dataset, {})), dataset)
 
     def elements(self, dataset: str = UNNAMED) -> DataFrame:
         """The street-map elements of the dataset's sound files, with ways still as node ids."""
         staged = (rows for kind, rows in self._staged.get(dataset, {}).items() if kind in STREET_MAP_KINDS)
-        return self._sound(union_all([constant_frame(self._spark, ELEMENT_COLUMNS), *staged]), dataset)
+        return self._sound(union_all([constant_frame(self.spark, ELEMENT_COLUMNS), *staged]), dataset)
 
     def damaged(self) -> DataFrame:
         """``(file, reason)`` for each damaged file."""
         errors = [kinds["error"] for kinds in self._staged.values() if "error" in kinds]
-        rows = union_all(errors or [constant_frame(self._spark, ROW_COLUMNS)])
+        rows = union_all(errors or [constant_frame(self.spark, ROW_COLUMNS)])
         return summarize(rows, ["file"], "min(error) AS reason")
 
-    def has_rows(self, dataset: str) -> bool:
-        """Whether the dataset's files gave anything but errors."""
-        return any(kind != "error" for kind in self._staged.get(dataset, ()))
+    def has_rows(self, dataset: str | None = None) -> bool:
+        """Whether the files of the dataset, or of any, gave anything but errors."""
+        return any(set(kinds) - {"error"} for name, kinds in self._staged.items() if dataset in (name, None))
 
     def has_street_map(self, dataset: str) -> bool:
         """Whether the dataset's features have the columns of street-map elements."""
@@ -97,8 +104,7 @@ def decode_store(
 ) -> DecodedFiles:
     """Decode all of the listing's files that have one of the formats."""
     parts = file_parts(with_parts(listing, formats)).where(is_one_of("format", formats))
-    contents = store.read_by_format(scratch.stage_by(parts, "format"), scratch)
-    return DecodedFiles(store.spark, contents, scratch)
+    return DecodedFiles(store.spark, store.read_pieces(scratch.stage(parts)), scratch)
 
 
 def read_features(
@@ -106,27 +112,34 @@ def read_features(
 ) -> DataFrame:
     """Lazily, the features of the listed files that fit a glob and have one of the formats.
 
-    Nothing is staged, so a query may decode street maps and binary files more than once.
+    Nothing is staged, yet a query decodes each piece once: where ways must meet their nodes, or
+    the pieces of a damaged file be withdrawn, all steps read one shuffle of the decoded rows.
     """
+    parts = file_parts(with_parts(listing, formats).where(matches_any("file_path", globs)))
+    pieces = store.read_pieces(parts.where(is_one_of("format", formats)))
+    rows, kinds = _decode(store.spark, pieces), ["feature"] if set(pieces) - OSM_FORMATS else []
+    if set(pieces) & OSM_FORMATS:
+        kinds += STREET_MAP_KINDS
+    if len(kinds) > 1 or _is_piecewise(pieces):
+        rows = computed_once(rows, "file", "position")
+    features = to_features(store.spark, {kind: rows.where(f"{ROW_KIND} = '{kind}'") for kind in kinds})
+    return _withdraw(features, rows.where("error IS NOT NULL")) if _is_piecewise(pieces) else features
 
-    def sound_rows(names: Collection[str]) -> DataFrame:
-        decoded = (_decode_lazily(store, listing, globs, name) for name in sorted(names))
-        return union_all([constant_frame(store.spark, ROW_COLUMNS), *decoded])
 
-    rows = {}
-    if others := set(formats) - OSM_FORMATS:
-        rows["feature"] = sound_rows(others)
-    if street_maps := set(formats) & OSM_FORMATS:
-        elements = sound_rows(street_maps)
-        rows |= {kind: elements.where(f"{ROW_KIND} = '{kind}'") for kind in STREET_MAP_KINDS}
-    return to_features(store.spark, rows)
+def _is_piecewise(pieces: dict[str, DataFrame]) -> bool:
+    return any(name in _PIECEWISE_FORMATS or "piece" in rows.columns for name, rows in pieces.items())
 
 
-def _decode_lazily(store: FileStore, listing: DataFrame, globs: Sequence[str], name: str) -> DataFrame:
-    wanted = f"{matches_any('file_path', globs)} AND {file_format('file_path')} = '{name}'"
-    rows = DECODERS[name](store.read(file_parts(with_parts(listing, [name]).where(wanted))))
-    sound = rows.where("error IS NULL")
-    return _withdraw(sound, rows.where("error IS NOT NULL")) if name in _PIECEWISE_FORMATS else sound
+def _decode(spark: SparkSession, pieces: dict[str, DataFrame]) -> DataFrame:
+    decoded = (_decode_pieces(name, rows) for name, rows in pieces.items())
+    return union_all([constant_frame(spark, ROW_COLUMNS), *decoded])
+
+
+def _reduced(rows: DataFrame, names: Collection[str]) -> DataFrame:
+    wanted = f"map_filter({parse_properties('properties_json')}, (name, _) -> {is_one_of('name', names)})"
+    changes = {"properties_json": f"to_json({wanted})", "tags": f"filter(tags, tag -> {is_one_of('tag.k', names)})"}
+    changes |= {name: f"if(FALSE, {name}, NULL)" for name in ("geometry_json", "shape", "lon", "lat", "node_refs")}
+    return with_columns(rows, **{name: value for name, value in changes.items() if name in rows.columns})
 
 
 def _decode_pieces(name: str, files: DataFrame) -> DataFrame:

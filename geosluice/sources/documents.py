@@ -5,7 +5,7 @@ from __future__ import annotations
 from geosluice.functions.sql import let
 
 _XML_PROLOG = r"\A\x{FEFF}?(?:<\?xml[^>]*>)?(?:\s*<!DOCTYPE[^>\[]*>)?"
-_DECLARES_LATIN_1 = r"(?i)\A<\?xml[^>]*encoding\s*=\s*.(?:ISO-8859-1|latin-?1)\W"
+_OTHER_ENCODING = r"(?i)\A<\?xml[^>]*encoding\s*=\s*.(?!utf-?8\W)([\w.-]++)"
 # Whole units and paired surrogates in either byte order. Decoding anything else would fail the job.
 _UTF_16_AS_HEX = (
     r"\A(?:FFFE(?:..D[89AB]..D[C-F]|..(?!D[89A-F])..)*+|FEFF(?:D[89AB]..D[C-F]..|(?!D[89A-F])....)*+)\z"
@@ -18,6 +18,18 @@ def utf8_text(data: str) -> str:
     return f"try_validate_utf8(string({unmarked}))"
 
 
+def _in_declared_encoding(data: str) -> str:
+    """XML bytes as text; null if the encoding that they declare is unknown or does not fit them.
+
+    Spark's ``decode`` knows few encodings and fails the job on a bad byte. Java's URL decoder
+    knows them all, and marks such a byte.
+    """
+    declared = f"regexp_extract(decode(substr({data}, 1, 200), 'ISO-8859-1'), r'{_OTHER_ENCODING}')"
+    decoded = f"try_reflect('java.net.URLDecoder', 'decode', regexp_replace(hex({data}), '..', '%$0'), encoding)"
+    checked = let("decoded", decoded, r"if(contains(decoded, '\uFFFD'), NULL, decoded)")
+    return let("encoding", declared, f"if(encoding != '', {checked}, {utf8_text(data)})")
+
+
 def parse_xml(data: str, root: str, fields: str) -> str:
     """The struct of ``fields`` in a well-formed document whose element is ``root``, else null.
 
@@ -27,9 +39,7 @@ def parse_xml(data: str, root: str, fields: str) -> str:
     text = f"""CASE
         WHEN substr({data}, 1, 2) IN (X'FFFE', X'FEFF') AND hex({data}) RLIKE r'{_UTF_16_AS_HEX}'
             THEN decode({data}, 'UTF-16')
-        WHEN decode(substr({data}, 1, 200), 'ISO-8859-1') RLIKE r'{_DECLARES_LATIN_1}'
-            THEN decode({data}, 'ISO-8859-1')
-        ELSE {utf8_text(data)} END"""
+        ELSE {_in_declared_encoding(data)} END"""
     wrapped = f"'<wrapper>' || regexp_replace({text}, r'{_XML_PROLOG}', '') || '</wrapper>'"
     schema = f"{root} array<struct<{fields}>>, _VALUE array<string>, errors string"
     options = "map('ignoreSurroundingSpaces', 'false', 'columnNameOfCorruptRecord', 'errors')"

@@ -19,15 +19,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geosluice.functions.geometry import make_shape, parse_geojson
+from geosluice.functions.geometry import SHAPE, make_shape, parse_geojson
 from geosluice.functions.properties import BAG_TYPE, parse_properties, tag_map
 from geosluice.operators.relational import constant_frame, summarize, union_all
 from geosluice.operators.ways import way_shape, with_points
 from geosluice.sources.parts import FILE_COLUMN
 
-# What decoders give; each leaves out the columns that its format lacks.
+# What decoders give; each leaves out the columns that its format lacks. Text formats give their
+# geometry as JSON, and binary ones as a shape.
 ROW_COLUMNS = f"""{FILE_COLUMN}, position bigint, driver string, layer string,
-    feature_id_json string, properties_json string, geometry_json string, type string, error string"""
+    feature_id_json string, properties_json string, geometry_json string, shape {SHAPE},
+    type string, error string"""
 ELEMENT_COLUMNS = f"""{FILE_COLUMN}, position bigint, type string, id bigint, lon double, lat double,
     tags array<struct<k: string, v: string>>, node_refs array<bigint>,
     members array<struct<ref: bigint, role: string, type: string>>,
@@ -56,7 +58,7 @@ def _json_features(rows: DataFrame) -> DataFrame:
         "layer",
         "parse_json(feature_id_json) AS feature_id",
         f"{parse_properties('properties_json')} AS features",
-        f"{parse_geojson('geometry_json')} AS shape",
+        f"if(geometry_json IS NULL, shape, {parse_geojson('geometry_json')}) AS shape",
     )
 
 

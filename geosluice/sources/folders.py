@@ -1,69 +1,67 @@
-"""Real files below a shared folder or an object-store prefix, listed and read by the executors."""
+"""Real files in shared folders, in object stores or on the web, listed and read by the executors."""
 
 from __future__ import annotations
 
 import os
-import posixpath
-import re
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import batched
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from geosluice.functions.paths import glob_folders, may_hold_matches
-from geosluice.operators.relational import constant_frame
-from geosluice.session import side_by_side
-from geosluice.sources.splitting import Piece, split_file
+from geosluice.functions.paths import glob_folders, is_web_address, matches_any, may_hold_matches
+from geosluice.operators.relational import constant_frame, summarize, union_all
+from geosluice.s3 import S3Settings
+from geosluice.sources.access import URL, Files, Transport
+from geosluice.sources.pieces import PIECE_BYTES, WORK_BYTES, pieces_of_files, task_count
+from geosluice.sources.shapefile import NEEDED_SIDECARS
 from geosluice.sources.stores import ALL_FILES, FileStore
 from geosluice.storage import Scratch
 
 _ENTRY = pa.schema(
     {"file_path": "string", "is_folder": "bool", "modified_ns": "int64", "size_bytes": "int64"}
 )
-_PIECE = pa.schema(
-    {"piece": "int64", "start": "int64", "end": "int64", "prefix": "binary", "suffix": "binary"}
-)
-_URL = re.compile(r"(?s)([a-z][a-z0-9]+):(?=/)(?://([^/]*))?(.*)")
 _FAN_OUT_LEVELS = 2
 _ENTRIES_PER_BATCH = 10_000
-_OPEN_COST_BYTES = 64 << 10
-_TASK_BYTES = 64 << 20
-_MAX_TASKS = 100_000
-_BATCH_BYTES = 16 << 20
-_LARGEST_VALUE_BYTES = 2**31 - 2 * _BATCH_BYTES
 
 
 class FolderStore(FileStore):
     """The files below ``root``: a path that all machines share, ``s3://``, ``gs://`` or ``hdfs://``.
 
-    A glob may also be an absolute path or a URL of its own. Arrow's file systems do the access, with
-    credentials from each service's usual places. Spark's ``binaryFile`` source would keep the whole
-    listing on one machine, read unchanged files again, hide empty files and names starting with
-    ``_`` or a dot, and give each file to a single task. A sync reads GeoJSON, GPX and OSM files
-    larger than ``piece_bytes`` in pieces, which are small because Spark's XML parser slows down on
-    long documents.
+    A glob may also be an absolute path or a URL of its own. Web folders cannot be listed, so an
+    ``http`` or ``https`` glob either is one file's address, or picks among the ``address`` column
+    of ``web_index``. Files larger than ``piece_bytes`` are shared by several tasks.
+
+    Spark's ``binaryFile`` source would keep the whole listing on one machine, read unchanged files
+    again, hide empty files and names starting with ``_`` or a dot, and give each file to one task.
     """
 
-    def __init__(self, spark: SparkSession, root: str = ".", piece_bytes: int = 2 << 20) -> None:
-        super().__init__(spark)
-        self._root = str(root) if _URL.match(str(root)) else os.path.abspath(root)
-        self._piece_bytes = piece_bytes
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str = ".",
+        piece_bytes: int = PIECE_BYTES,
+        *,
+        s3: S3Settings = S3Settings(),
+        web_index: DataFrame | None = None,
+        transport: Transport = Transport(),
+    ) -> None:
+        super().__init__(spark, piece_bytes)
+        self._root = str(root) if URL.match(str(root)) else os.path.abspath(root)
+        if is_web_address(self._root):
+            raise ValueError("a web folder cannot be listed; give the addresses of its files as paths")
+        self._files = Files(self._root, s3.completed(spark), transport)
+        self._web_index = web_index
 
     def listing(self, globs: Sequence[str] = ALL_FILES, scratch: Scratch | None = None) -> DataFrame:
-        if not _Files(self._root).is_folder(""):
+        if not self._files.is_folder(""):
             raise FileNotFoundError(f"{self._root} is not a folder")
-        folders = [(folder, True) for folder in glob_folders(globs)]
-        entries = constant_frame(self.spark, "file_path string, is_folder boolean", folders)
-        tasks = self.spark.sparkContext.defaultParallelism
-        for level in range(_FAN_OUT_LEVELS + 1):
-            step = partial(_list_folders, root=self._root, globs=globs, recursive=level == _FAN_OUT_LEVELS)
-            spread = entries.repartition(tasks, "file_path") if level else entries
-            entries = spread.mapInArrow(step, from_arrow_schema(_ENTRY))
+        entries = self._folder_entries([glob for glob in globs if not is_web_address(glob)])
+        if on_web := [glob for glob in globs if is_web_address(glob)]:
+            entries = entries.union(self._web_entries(on_web))
         listed = entries.selectExpr(
             "file_path",
             "monotonically_increasing_id() AS file_id",
@@ -73,82 +71,44 @@ class FolderStore(FileStore):
         return (scratch or Scratch(self.spark)).stage(listed)
 
     def read(self, files: DataFrame) -> DataFrame:
-        tasks, _ = self._measure(files)
-        return self._fetch(files.repartition(tasks, "file_path"))
-
-    def read_by_format(self, files: dict[str, DataFrame], scratch: Scratch) -> dict[str, DataFrame]:
-        reads = (partial(self._read_in_pieces, chosen, name) for name, chosen in files.items())
-        return dict(zip(files, side_by_side(self.spark, reads)))
-
-    def _read_in_pieces(self, files: DataFrame, format_name: str) -> DataFrame:
-        tasks, largest = self._measure(files)
-        work = files.repartition(tasks, "file_path")
-        if largest > self._piece_bytes:
-            split = partial(_split_files, root=self._root, format_name=format_name, size=self._piece_bytes)
-            pieces = work.mapInArrow(split, StructType([*files.schema, *from_arrow_schema(_PIECE)]))
-            work = pieces.repartition(tasks, "file_path", "piece")
-        return self._fetch(work)
-
-    def _measure(self, files: DataFrame) -> tuple[int, int]:
-        """How many tasks should read the files, and the size of the largest file.
-
-        Spark would size the tasks by the list of files, which is tiny next to the files themselves.
-        """
-        work, largest = files.selectExpr(f"sum(size_bytes + {_OPEN_COST_BYTES})", "max(size_bytes)").first()
-        if work is None:
-            return 1, 0
-        busy_cores = min(self.spark.sparkContext.defaultParallelism, work // _OPEN_COST_BYTES)
-        return max(busy_cores, min(work // _TASK_BYTES, _MAX_TASKS)), largest
-
-    def _fetch(self, work: DataFrame) -> DataFrame:
-        schema = StructType([*work.schema, StructField("file_bytes", BinaryType())])
-        return work.mapInArrow(partial(_read_files, root=self._root), schema)
-
-
-class _Files:
-    """Access by a listing's paths, with one connection per bucket or host."""
-
-    def __init__(self, root: str) -> None:
-        self._root = root
-        self._connections: dict[str, tuple[fs.FileSystem, str]] = {}
-
-    def is_folder(self, path: str) -> bool:
-        system, inner = self._locate(path)
-        return system.get_file_info(inner).type == fs.FileType.Directory
-
-    def entries(self, folder: str) -> Iterator[dict]:
-        system, inner = self._locate(folder)
-        for info in system.get_file_info(fs.FileSelector(inner, allow_not_found=True)):
-            path = folder + info.base_name
-            if info.type == fs.FileType.Directory:
-                yield {"file_path": path + "/", "is_folder": True}
-            elif info.is_file:
-                yield {"file_path": path, "modified_ns": info.mtime_ns, "size_bytes": info.size}
-
-    def open(self, path: str) -> pa.NativeFile:
-        """A file that vanished after the listing reads as empty, so it is reported, not bookmarked."""
-        system, inner = self._locate(path)
-        try:
-            return system.open_input_file(inner)
-        except FileNotFoundError:
-            return pa.BufferReader(b"")
-
-    def _locate(self, path: str) -> tuple[fs.FileSystem, str]:
-        # Only the scheme and host are parsed as a URL; percent signs in names are ordinary text.
-        full = path if _URL.match(path) else posixpath.join(self._root, path)
-        scheme, host, inner = (_URL.match(full) or _URL.match(f"file://{full}")).groups("")
-        location = f"{'s3' if scheme == 's3a' else scheme}://{host}/"
-        if location not in self._connections:
-            self._connections[location] = fs.FileSystem.from_uri(location)
-        system, base = self._connections[location]
-        return system, base.rstrip("/") + inner
+        (work,) = files.selectExpr(f"coalesce({WORK_BYTES}, 0)").first()
+        schema = StructType([*files.schema, StructField("file_bytes", BinaryType())])
+        spread = files.repartition(task_count(self.spark, work), "file_path")
+        return spread.mapInArrow(partial(_with_bytes, self._files), schema)
+
+    def read_pieces(self, parts: DataFrame) -> dict[str, DataFrame]:
+        # Spark would size the tasks by the list of files, which is tiny next to the files themselves.
+        sizes = summarize(parts, ["format"], WORK_BYTES, "max(size_bytes)").collect()
+        return {
+            name: pieces_of_files(
+                name, parts.where(f"format = '{name}'"), self._files, self.piece_bytes, task_count(self.spark, work), largest
+            )
+            for name, work, largest in sorted(sizes)
+        }
+
+    def _folder_entries(self, globs: Sequence[str]) -> DataFrame:
+        folders = [(folder, True) for folder in glob_folders(globs)]
+        entries = constant_frame(self.spark, "file_path string, is_folder boolean", folders)
+        for level in range(_FAN_OUT_LEVELS + 1):
+            step = partial(_list_folders, self._files, globs, level == _FAN_OUT_LEVELS)
+            entries = (self._spread(entries) if level else entries).mapInArrow(step, from_arrow_schema(_ENTRY))
+        return entries
+
+    def _web_entries(self, globs: Sequence[str]) -> DataFrame:
+        addresses = [constant_frame(self.spark, "file_path string", [(glob,) for glob in globs if "*" not in glob])]
+        if self._web_index is not None:
+            addresses.append(self._web_index.where(matches_any("address", globs)).selectExpr("address AS file_path"))
+        found = self._spread(union_all(addresses)).mapInArrow(partial(_probe, self._files), from_arrow_schema(_ENTRY))
+        return found.dropDuplicates(["file_path"])
+
+    def _spread(self, entries: DataFrame) -> DataFrame:
+        return entries.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
 
 
 def _list_folders(
-    batches: Iterator[pa.RecordBatch], root: str, globs: Sequence[str], recursive: bool
+    files: Files, globs: Sequence[str], recursive: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Replace each folder entry by what it holds, and pass file entries on."""
-    files = _Files(root)
 
     def opened(entries: Iterable[dict]) -> Iterator[dict]:
         for entry in entries:
@@ -163,39 +123,20 @@ def _list_folders(
             yield pa.RecordBatch.from_pylist(entries, _ENTRY)
 
 
-def _split_files(
-    batches: Iterator[pa.RecordBatch], root: str, format_name: str, size: int
-) -> Iterator[pa.RecordBatch]:
-    """Repeat each file's row once per piece, with the piece's number and range."""
-    files = _Files(root)
+def _probe(files: Files, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The web addresses that answer, and beside a Shapefile its sidecars, in upper or else lower case."""
     for batch in batches:
-        owners, pieces = [], []
-        for index, path in enumerate(batch.column("file_path").to_pylist()):
-            with files.open(path) as file:
-                is_large = file.size() > size
-                found = split_file(file, format_name, size) if is_large else [Piece(0, file.size())]
-                for number, piece in enumerate(found):
-                    owners.append(index)
-                    pieces.append({"piece": number, **piece._asdict()})
-        columns = [*batch.take(owners).columns, *pa.RecordBatch.from_pylist(pieces, _PIECE).columns]
-        yield pa.record_batch(columns, names=[*batch.schema.names, *_PIECE.names])
-
-
-def _read_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    """Append the bytes of each file or piece, in batches of bounded size."""
-    files = _Files(root)
+        entries = []
+        for address in batch.column("file_path").to_pylist():
+            entries.append(files.web_entry(address))
+            stem, _, suffix = address.rpartition(".")
+            for kind in NEEDED_SIDECARS if entries[-1] and suffix.lower() == "shp" else ():
+                entries.append(files.web_entry(f"{stem}.{kind.upper()}") or files.web_entry(f"{stem}.{kind}"))
+        yield pa.RecordBatch.from_pylist([entry for entry in entries if entry], _ENTRY)
+
+
+def _with_bytes(files: Files, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        wanted = [name for name in batch.schema.names if name in ("file_path", *Piece._fields)]
-        contents, held = [], 0
-        for done, row in enumerate(batch.select(wanted).to_pylist(), start=1):
-            path = row.pop("file_path")
+        for row, path in enumerate(batch.column("file_path").to_pylist()):
             with files.open(path) as file:
-                start, end, prefix, suffix = Piece(**row) if row else Piece(0, file.size())
-                if end - start > _LARGEST_VALUE_BYTES:
-                    raise ValueError(f"{path} cannot be cut into pieces below Spark's limit of 2 GB")
-                contents.append(prefix + file.read_at(end - start, start) + suffix)
-            held += len(contents[-1])
-            if held >= _BATCH_BYTES or done == batch.num_rows:
-                rows = batch.slice(done - len(contents), len(contents))
-                yield rows.append_column("file_bytes", pa.array(contents, pa.binary()))
-                contents, held = [], 0
+                yield batch.slice(row, 1).append_column("file_bytes", pa.array([file.read()], pa.binary()))

@@ -10,19 +10,34 @@ from geosluice.sources.documents import utf8_text
 
 _FEATURE = "id: variant, properties: string, geometry: string"
 _DOCUMENT = f"struct<type: string, features: array<struct<{_FEATURE}>>, {_FEATURE}>"
+_MEMBERS_AS_VALUES = "properties variant, geometry variant"
+_MAY_BE_QUOTED = r'"(?:properties|geometry)"\s*:\s*"'
 _DAMAGE = "not a complete GeoJSON FeatureCollection or Feature in UTF-8"
 
 
+def _without_quoted_members(features: str, text: str) -> str:
+    """Read as text, a member that is a string of JSON would pass for the object that it spells."""
+    document = f"from_json({text}, 'features array<struct<{_MEMBERS_AS_VALUES}>>, {_MEMBERS_AS_VALUES}')"
+    values = let("own", document, "coalesce(own.features, array(struct(own.properties, own.geometry)))")
+    members = (
+        f"'{name}', if(schema_of_variant(typed.{name}) = 'STRING', NULL, feature.{name})"
+        for name in ("properties", "geometry")
+    )
+    checked = f"zip_with(found, {values}, (feature, typed) -> named_struct('id', feature.id, {', '.join(members)}))"
+    return let("found", features, f"if({text} RLIKE r'{_MAY_BE_QUOTED}', {checked}, found)")
+
+
 def decode_geojson(files: DataFrame) -> DataFrame:
     """Split each document into its Features, leaving their members as text for later steps."""
-    features = let(
+    sound = let(
         "document",
-        parse_strict(utf8_text("file_bytes"), _DOCUMENT),
-        """CASE WHEN forall(document.features, feature -> feature IS NOT NULL) THEN document.features
+        parse_strict("text", _DOCUMENT),
+        """CASE WHEN document.type = 'FeatureCollection'
+                AND forall(document.features, feature -> feature IS NOT NULL) THEN document.features
             WHEN document.type = 'Feature' AND document.features IS NULL THEN array(named_struct(
-                'id', document.id, 'properties', document.properties, 'geometry', document.geometry))
-            ELSE array(NULL) END""",
+                'id', document.id, 'properties', document.properties, 'geometry', document.geometry)) END""",
     )
+    features = let("text", utf8_text("file_bytes"), f"coalesce({_without_quoted_members(sound, 'text')}, array(NULL))")
     return files.selectExpr("file", f"posexplode({features}) AS (position, feature)").selectExpr(
         "file",
         "position",

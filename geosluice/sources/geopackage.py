@@ -1,7 +1,7 @@
 """GeoPackage files: one row per feature of every layer.
 
-SQLite only hands over the rows. Spark screens their geometry blobs and spreads the rest over
-tasks, so that one large file's geometry is decoded in parallel.
+SQLite only hands over the rows, by cursor. Spark screens their geometry blobs and spreads the
+rest over tasks, so that one large file's geometry is decoded in parallel.
 """
 
 from __future__ import annotations
@@ -9,87 +9,126 @@ from __future__ import annotations
 import base64
 import json
 import math
+import shutil
 import sqlite3
+import tempfile
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import ExitStack, closing, contextmanager
+from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from geosluice.functions.geometry_blobs import blob_geojson, blob_verdict
-from geosluice.sources.binary_rows import read_rows
+from geosluice.functions.geometry_blobs import blob_shape, blob_verdict
+
+ROW_COLUMNS = {"position": pa.int64(), "layer": pa.string(), "properties_json": pa.string(), "blob": pa.binary()}
+PLAN_COLUMNS = {"first": pa.int64(), "layer_number": pa.int64(), "from_rowid": pa.int64(), "to_rowid": pa.int64()}
 
 _ROWS_PER_FETCH = 2_000
-_COLUMNS = {
-    "position": pa.int64(),
-    "layer": pa.string(),
-    "properties_json": pa.string(),
-    "blob": pa.binary(),
-}
-
-
-def decode_geopackage(files: DataFrame) -> DataFrame:
-    """Rows with a geometry; all their other columns, ``fid`` included, become properties."""
-    rows = (
-        read_rows(files.select("file", "file_bytes"), _read_layers, _COLUMNS)
-        .where(f"error IS NOT NULL OR {blob_verdict('blob')} = 'kept'")
-        .hint("rebalance", "file", "position")
-    )
-    return rows.withColumn("geometry_json", blob_geojson("blob")).selectExpr(
+_IN_MEMORY_BYTES = 32 << 20
+
+
+def decode_geopackage(rows: DataFrame) -> DataFrame:
+    """The rows with a geometry; all their other columns, ``fid`` included, become properties."""
+    kept = rows.where(f"error IS NOT NULL OR {blob_verdict('blob')} = 'kept'")
+    return kept.withColumn("shape", blob_shape("blob")).selectExpr(
         "file",
         "position",
         "'gpkg' AS driver",
         "layer",
         "properties_json",
-        "geometry_json",
-        "coalesce(error, if(geometry_json IS NULL, 'broken WKB in layer ' || layer, NULL)) AS error",
+        "shape",
+        "coalesce(error, if(shape IS NULL, 'broken WKB in layer ' || layer, NULL)) AS error",
     )
 
 
-def _read_layers(file_bytes: bytes) -> Iterator[dict]:
-    encode = json.JSONEncoder(separators=(",", ":"), ensure_ascii=False).encode
-    with closing(sqlite3.connect(":memory:")) as database:
-        database.deserialize(_rollback_mode_image(file_bytes))
-        database.execute("PRAGMA trusted_schema = OFF")
-        layers = database.execute("SELECT table_name, column_name FROM gpkg_geometry_columns")
-        position = 0
-        for layer, geometry_column in layers.fetchall():
-            cursor = database.execute('SELECT * FROM "{}"'.format(str(layer).replace('"', '""')))
+class Stretch(NamedTuple):
+    """Consecutive rows that start at position ``first``: a range of a layer, a layer, or all layers."""
+
+    first: int = 0
+    layer_number: int | None = None
+    from_rowid: int | None = None
+    to_rowid: int | None = None
+
+    def read(self, database: sqlite3.Connection) -> Iterator[dict]:
+        """Batches of :data:`ROW_COLUMNS`."""
+        encode, position = json.JSONEncoder(separators=(",", ":"), ensure_ascii=False).encode, self.first
+        within = "" if self.from_rowid is None else f" WHERE _rowid_ BETWEEN {self.from_rowid} AND {self.to_rowid}"
+        layers = _layers(database)
+        for layer, table, geometry_column in layers if self.layer_number is None else [layers[self.layer_number]]:
+            cursor = database.execute(f"SELECT * FROM {table}{within}")
             names = [column[0] for column in cursor.description]
-            blob_at = [name.lower() for name in names].index(str(geometry_column).lower())
+            blob_at = [name.lower() for name in names].index(geometry_column.lower())
             others = [(at, name) for at, name in enumerate(names) if at != blob_at]
-            while rows := _next_rows(cursor):
+            while rows := cursor.fetchmany(_ROWS_PER_FETCH):
                 yield {
                     "position": range(position, position + len(rows)),
-                    "layer": [str(layer)] * len(rows),
-                    "properties_json": [
-                        encode({name: _json_value(row[at]) for at, name in others}) for row in rows
-                    ],
+                    "layer": [layer] * len(rows),
+                    "properties_json": [encode({name: _json_value(row[at]) for at, name in others}) for row in rows],
                     "blob": [row[blob_at] if type(row[blob_at]) is bytes else None for row in rows],
                 }
                 position += len(rows)
 
 
-def _next_rows(cursor: sqlite3.Cursor) -> list[tuple]:
-    """SQLite takes a corrupt length for a lack of memory; only the former is the file's fault."""
-    try:
-        return cursor.fetchmany(_ROWS_PER_FETCH)
-    except MemoryError:
-        if cursor.connection.execute("PRAGMA quick_check(1)").fetchone() == ("ok",):
-            raise
-        raise ValueError("the database is corrupt") from None
-
-
-def _rollback_mode_image(file_bytes: bytes) -> bytearray:
-    """A copy that SQLite can open in memory, which it cannot for a file saved in WAL mode."""
-    if not file_bytes.startswith(b"SQLite format 3\0"):
+def plan_stretches(database: sqlite3.Connection, wanted: int) -> Iterator[Stretch]:
+    """About that many stretches of equally many rows. A layer without row ids, such as a view, is one."""
+    tables = [table for _, table, _ in _layers(database)]
+    sizes = [database.execute(f"SELECT count(*) FROM {table}").fetchone()[0] for table in tables]
+    step, first = max(-(-sum(sizes) // wanted), 1), 0
+    for number, (table, size) in enumerate(zip(tables, sizes)):
+        if [row[2::2] for row in database.execute(f"PRAGMA table_list({table})")] != [("table", 0)]:
+            yield Stretch(first, number)
+        else:
+            start, last_row = -(2**63), f"SELECT _rowid_ FROM {table} WHERE _rowid_ >= ? ORDER BY 1 LIMIT 1 OFFSET ?"
+            for done in range(0, size, step):
+                (end,) = database.execute(last_row, [start, step - 1]).fetchone() or [2**63 - 1]
+                yield Stretch(first + done, number, start, end)
+                start = end + 1
+        first += size
+
+
+@contextmanager
+def connect(file: pa.NativeFile, mounted_path: str | None = None) -> Iterator[sqlite3.Connection]:
+    """Open the database without changing or locking it.
+
+    A mounted file is read in place. Any other is held in memory if it is small, and otherwise in a
+    file of the task's own that lasts only as long as the connection.
+    """
+    header = file.read_at(100, 0)
+    if not header.startswith(b"SQLite format 3\0"):
         raise ValueError("not an SQLite database")
-    page_size = int.from_bytes(file_bytes[16:18], "big")
-    if len(file_bytes) % (page_size if page_size > 1 else 65_536):
+    page_size = int.from_bytes(header[16:18], "big")
+    if file.size() % (page_size if page_size > 1 else 65_536):
         raise ValueError("the database is cut short")
-    image = bytearray(file_bytes)
-    image[18:20] = b"\x01\x01"
-    return image
+    with ExitStack() as stack:
+        if not mounted_path and file.size() > _IN_MEMORY_BYTES:
+            copy = stack.enter_context(tempfile.NamedTemporaryFile(suffix=".gpkg"))
+            file.seek(0)
+            shutil.copyfileobj(file, copy, _IN_MEMORY_BYTES)
+            copy.flush()
+            mounted_path = copy.name
+        address = f"{Path(mounted_path).as_uri()}?mode=ro&immutable=1" if mounted_path else ":memory:"
+        database = stack.enter_context(closing(sqlite3.connect(address, uri=True)))
+        if not mounted_path:
+            image = bytearray(file.read_at(file.size(), 0))
+            # SQLite cannot open an image in memory that says it was saved in WAL mode.
+            image[18:20] = image[18:20].replace(b"\2", b"\1")
+            database.deserialize(image)
+        database.execute("PRAGMA trusted_schema = OFF")
+        try:
+            yield database
+        except MemoryError:
+            # SQLite takes a corrupt length for a lack of memory; only the former is the file's fault.
+            if database.execute("PRAGMA quick_check(1)").fetchone() == ("ok",):
+                raise
+            raise ValueError("the database is corrupt") from None
+
+
+def _layers(database: sqlite3.Connection) -> list[tuple[str, str, str]]:
+    """Each layer's name, that name quoted for SQL, and its geometry column."""
+    listed = database.execute("SELECT table_name, column_name FROM gpkg_geometry_columns")
+    return [(str(name), '"{}"'.format(str(name).replace('"', '""')), str(column)) for name, column in listed]
 
 
 def _json_value(value: object) -> object:

@@ -20,7 +20,7 @@ _ONLY_UNNAMED = f"array('{UNNAMED}')"
 
 def with_parts(listing: DataFrame, formats: Collection[str]) -> DataFrame:
     """The listing without sidecars, plus each file's ``parts``, if it has one of the formats."""
-    itself = "struct(file_path, file_id, size_bytes)"
+    itself = f"struct({', '.join(listing.columns)})"
     parts = f"array({itself})"
     if "shapefile" in formats:
         sidecars = (

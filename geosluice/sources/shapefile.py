@@ -1,137 +1,137 @@
 """Shapefiles: one row per shape, paired by position with its row of the ``.dbf``.
 
-Spark brings each file together with its sidecars, the bundle is cut into slices of matching
-shapes and rows, and the slices are spread over tasks to be decoded.
+A file is planned as slices of matching shapes and rows, by hopping from one record header to the
+next, so neither its size nor its optional index matters. Any task can read and decode a slice.
 """
 
 from __future__ import annotations
 
-import json
 import struct
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from geosluice.functions.paths import suffix
-from geosluice.operators.relational import summarize
+from geosluice.functions.shape_arrays import SHAPE_TYPE, Part, to_arrow
 from geosluice.sources import dbase
 from geosluice.sources.binary_rows import read_rows
 from geosluice.sources.rings import group_rings
 
 # The index and the projection are not needed to decode a file.
 NEEDED_SIDECARS = ("dbf", "cpg")
+PLAN_COLUMNS = {**dict.fromkeys(("first", "records", "start", "end"), pa.int64()), "encoding": pa.string()}
+SLICE_COLUMNS = {"first": pa.int64(), **dict.fromkeys(("shapes", "header", "rows"), pa.binary()), "encoding": pa.string()}
 
 # Shape type codes; 10 is added for Z and 20 for M.
 _NULL, _POINT, _LINE, _POLYGON, _MULTIPOINT = 0, 1, 3, 5, 8
 _FILE_CODE = struct.pack(">i", 9994)
-_FILE_HEADER_BYTES, _RECORD_HEADER_BYTES = 100, 8
-_SHAPES_PER_SLICE = 2_000
-_SLICE_COLUMNS = {
-    "first": pa.int64(),
-    "shapes": pa.binary(),
-    "header": pa.binary(),
-    "rows": pa.binary(),
-    "encoding": pa.string(),
-}
-_COLUMNS = {"position": pa.int64(), "properties_json": pa.string(), "geometry_json": pa.string()}
-
-
-def decode_shapefiles(parts: DataFrame) -> DataFrame:
-    """Decode the ``.shp`` files and sidecars in ``parts``, where ``file`` names each one's bundle."""
-    bundles = summarize(
-        parts,
-        ["file"],
-        *(
-            f"any_value(if({suffix('file_path')} = '{kind}', file_bytes, NULL), TRUE) AS {kind}"
-            for kind in ("shp", *NEEDED_SIDECARS)
-        ),
-    )
-    slices = read_rows(bundles, _cut_slices, _SLICE_COLUMNS).hint("rebalance", "file", "first")
+_FILE_HEADER_BYTES, _RECORD_HEADER_BYTES, _POINT_BYTES = 100, 8, 16
+_COLUMNS = {"position": pa.int64(), "properties_json": pa.string(), "shape": SHAPE_TYPE}
+
+
+def decode_shapefiles(slices: DataFrame) -> DataFrame:
+    """The records of slices; ``position`` counts a file's shapes from 0, deleted ones included."""
     return read_rows(slices, _read_slice, _COLUMNS).selectExpr("*", "'shapefile' AS driver")
 
 
-def _cut_slices(shp: bytes, dbf: bytes | None, cpg: bytes | None) -> Iterator[dict]:
-    if not shp.startswith(_FILE_CODE):
+class Slice(NamedTuple):
+    """``records`` pairs from number ``first`` on, whose shapes are the bytes from ``start`` to ``end``."""
+
+    first: int
+    records: int
+    start: int
+    end: int
+    encoding: str
+
+    def read(self, shp: pa.NativeFile, dbf: pa.NativeFile) -> dict:
+        """One row of :data:`SLICE_COLUMNS`."""
+        _, header_size, row_size = dbase.table_layout(dbf.read_at(dbase.LAYOUT_BYTES, 0))
+        return {
+            "first": [self.first],
+            "shapes": [shp.read_at(self.end - self.start, min(self.start, shp.size()))],
+            "header": [dbf.read_at(header_size, 0)],
+            "rows": [dbf.read_at(self.records * row_size, header_size + self.first * row_size)],
+            "encoding": [self.encoding],
+        }
+
+
+def plan_slices(
+    piece_bytes: int, shp: pa.NativeFile, dbf: pa.NativeFile | None = None, cpg: pa.NativeFile | None = None
+) -> Iterator[Slice]:
+    """Slices with about ``piece_bytes`` of shapes or of rows. Unequal numbers of the two are damage."""
+    header = shp.read_at(_FILE_HEADER_BYTES, 0)
+    if not header.startswith(_FILE_CODE):
         raise ValueError("not a Shapefile")
-    length = 2 * struct.unpack_from(">I", shp, 24)[0]
-    if not _FILE_HEADER_BYTES <= length <= len(shp):
+    length = 2 * struct.unpack_from(">I", header, 24)[0]
+    if not _FILE_HEADER_BYTES <= length <= shp.size():
         raise ValueError("the shp is cut short")
     if dbf is None:
         raise ValueError("the dbf is missing")
-    row_count, header_size, row_size = dbase.table_layout(dbf)
-    if header_size <= 32 or not row_size or len(dbf) < header_size + row_count * row_size:
+    row_count, header_size, row_size = dbase.table_layout(dbf.read_at(dbase.LAYOUT_BYTES, 0))
+    if header_size <= 32 or not row_size or dbf.size() < header_size + row_count * row_size:
         raise ValueError("the dbf is cut short or not a dBASE table")
 
-    bounds = _record_bounds(shp, _FILE_HEADER_BYTES, length)
-    pair_count = min(len(bounds) - 1, row_count)
-    for first in range(0, pair_count, _SHAPES_PER_SLICE):
-        stop = min(first + _SHAPES_PER_SLICE, pair_count)
-        yield {
-            "first": [first],
-            "shapes": [shp[bounds[first] : bounds[stop]]],
-            "header": [dbf[:header_size]],
-            "rows": [dbf[header_size + first * row_size : header_size + stop * row_size]],
-            "encoding": [dbase.declared_encoding(cpg)],
-        }
+    encoding = dbase.declared_encoding(cpg and cpg.read_at(_FILE_HEADER_BYTES, 0))
+    first, start = 0, _FILE_HEADER_BYTES
+    while start < length:
+        window = shp.read_at(min(piece_bytes + _RECORD_HEADER_BYTES, length - start), start)
+        bounds = _record_bounds(window, piece_bytes // row_size + 1)
+        if len(bounds) < 2 or start + bounds[-1] > length:
+            raise ValueError("a shape is cut short")
+        if first + len(bounds) - 1 > row_count:
+            raise ValueError("the shp has more shapes than the dbf has rows")
+        yield Slice(first, len(bounds) - 1, start, start + bounds[-1], encoding)
+        first, start = first + len(bounds) - 1, start + bounds[-1]
+    if first < row_count:
+        raise ValueError("the shp has fewer shapes than the dbf has rows")
+
+
+def _record_bounds(data: bytes, most: int) -> list[int]:
+    """Where the records start whose headers lie in ``data``, and where the last of them ends."""
+    bounds, at = [0], 0
+    while at + _RECORD_HEADER_BYTES <= len(data) and len(bounds) <= most:
+        at += _RECORD_HEADER_BYTES + 2 * struct.unpack_from(">I", data, at + 4)[0]
+        bounds.append(at)
+    return bounds
 
 
-def _record_bounds(data: bytes, start: int, end: int) -> list[int]:
-    bounds = [start]
-    while start < end:
-        start += _RECORD_HEADER_BYTES + 2 * struct.unpack_from(">I", data, start + 4)[0]
-        bounds.append(start)
-    if start > end:
-        raise ValueError("a shape is cut short")
-    return bounds
+def _read_slice(first: int, shapes: bytes, header: bytes, rows: bytes, encoding: str) -> Iterator[dict]:
+    bounds = _record_bounds(shapes, len(rows))
+    live, properties = dbase.read_records(header, rows, encoding)
+    parts = [_read_shape(shapes[bounds[at] + _RECORD_HEADER_BYTES : bounds[at + 1]]) for at in live.tolist()]
+    yield {"position": first + live, "properties_json": properties, "shape": to_arrow(parts)}
 
 
-def _read_slice(
-    first: int, shapes: bytes, header: bytes, rows: bytes, encoding: str
-) -> Iterator[dict]:
-    encode = json.JSONEncoder(separators=(",", ":"), check_circular=False).encode
-    pairs = zip(
-        pairwise(_record_bounds(shapes, 0, len(shapes))), dbase.read_records(header, rows, encoding)
-    )
-    columns = {name: [] for name in _COLUMNS}
-    for position, ((start, end), properties) in enumerate(pairs, first):
-        if properties is not None:
-            geometry = _read_shape(shapes[start + _RECORD_HEADER_BYTES : end])
-            columns["position"].append(position)
-            columns["properties_json"].append(encode(properties))
-            columns["geometry_json"].append(geometry and encode(geometry))
-    yield columns
-
-
-def _read_shape(shape: bytes) -> dict | None:
-    """One shape as a GeoJSON object in two dimensions, or ``None`` for a null shape."""
+def _read_shape(shape: bytes) -> list[Part] | None:
+    """One shape in two dimensions, or ``None`` for a null shape."""
     (code,) = struct.unpack_from("<I", shape)
     kind = code % 10
     if code == _NULL:
         return None
     if code > 30 or kind not in (_POINT, _LINE, _POLYGON, _MULTIPOINT):
         raise ValueError(f"shape type {code} is not supported")
-    if kind == _POINT:
-        return {"type": "Point", "coordinates": struct.unpack_from("<2d", shape, 4)}
 
-    def read_points(count: int, at: int) -> np.ndarray:
-        return np.frombuffer(shape, "<f8", 2 * count, at).reshape(-1, 2)
+    def read_points(count: int, at: int) -> bytes:
+        if at + count * _POINT_BYTES > len(shape):
+            raise ValueError("a shape is cut short")
+        return shape[at : at + count * _POINT_BYTES]
 
+    if kind == _POINT:
+        return [Part("Point", [[read_points(1, 4)]])]
     if kind == _MULTIPOINT:
         points = read_points(struct.unpack_from("<I", shape, 36)[0], 40)
-        return {"type": "MultiPoint", "coordinates": points.tolist()}
+        return [Part("MultiPoint", [[points]] if points else [])]
 
-    piece_count, point_count = struct.unpack_from("<2I", shape, 36)
-    starts = struct.unpack_from(f"<{piece_count}I", shape, 44)
-    points = read_points(point_count, 44 + 4 * piece_count)
-    pieces = [points[start:end] for start, end in pairwise((*starts, point_count)) if start < end]
+    line_count, point_count = struct.unpack_from("<2I", shape, 36)
+    starts = struct.unpack_from(f"<{line_count}I", shape, 44)
+    points = read_points(point_count, 44 + 4 * line_count)
+    ranges = pairwise((*starts, point_count))
+    lines = [line for start, end in ranges if (line := points[start * _POINT_BYTES : end * _POINT_BYTES])]
     if kind == _LINE:
-        name, members = "LineString", [line.tolist() for line in pieces]
-    else:
-        name = "Polygon"
-        members = [[ring.tolist() for ring in polygon] for polygon in group_rings(pieces)]
-    if len(members) > 1:
-        return {"type": "Multi" + name, "coordinates": members}
-    return {"type": name, "coordinates": members[0] if members else []}
+        return [Part("MultiLineString" if len(lines) > 1 else "LineString", [lines] if lines else [])]
+    polygons = group_rings([np.frombuffer(line, "<f8").reshape(-1, 2) for line in lines])
+    members = [[ring.tobytes() for ring in polygon] for polygon in polygons]
+    return [Part("MultiPolygon" if len(members) > 1 else "Polygon", members)]

@@ -17,10 +17,18 @@ import pyarrow as pa
 
 from geosluice.sources.osm_pbf import block_ranges
 
-_SEARCH_BYTES = 1 << 20
-_OVERLAP_BYTES = 256
-# The root element of each XML format, and the elements that are its records.
-_XML_ELEMENTS = {"osm_xml": (b"osm", b"node|way|relation"), "gpx": (b"gpx", b"wpt|rte|trk")}
+PLAN_COLUMNS = {"start": pa.int64(), "end": pa.int64(), "prefix": pa.binary(), "suffix": pa.binary()}
+
+_LARGEST_VALUE_BYTES = 2**31 - (32 << 20)
+_LONGEST_MARKUP_BYTES = 256 << 20
+_NEARBY_BYTES = 256
+_COLLECTION_START = b'{"type":"FeatureCollection","features":['
+_XML_MARKUP = re.compile(
+    rb"""(?sx) <(?: (?P<closing> /[^<>]*+>)
+        | [^!?/<>] (?: [^<>"']++ | "[^<"]*+" | '[^<']*+' )*+ (?: (?<=/)> | (?P<opening> >) )
+        | !--.*?--> | !\[CDATA\[.*?\]\]> | \?.*?\?> | !DOCTYPE[^>\[]*+>
+        | (?P<unfinished>) )"""
+)
 # Byte translation tables: which bytes give JSON its structure, and how each changes the nesting.
 _IS_JSON_MARK = bytes(byte in b'",[]{}' for byte in range(256))
 _DEPTH_STEP = np.array([(byte in b"[{") - (byte in b"]}") for byte in range(256)], np.int8).tobytes()
@@ -34,33 +42,27 @@ class Piece(NamedTuple):
     prefix: bytes = b""
     suffix: bytes = b""
 
+    def read(self, file: pa.NativeFile) -> bytes:
+        """The piece as a file of its own."""
+        if self.end - self.start > _LARGEST_VALUE_BYTES:
+            raise ValueError("no record ends within 2 GB")
+        return self.prefix + file.read_at(self.end - self.start, min(self.start, file.size())) + self.suffix
+
 
 def split_file(file: pa.NativeFile, format_name: str, piece_bytes: int) -> Iterator[Piece]:
-    """Pieces of about ``piece_bytes``; just one for a format that cannot be cut by ranges."""
-    size = file.size()
-    if format_name == "geojson":
-        return _pieces(size, _feature_commas(file, piece_bytes), b'{"features":[', b"]}", gap=1)
-    if format_name == "osm_pbf":
-        ends = _block_ends(file)
-        header = file.read_at(next(ends, 0), 0)
-        return _pieces(size, _spaced((end for end in ends if end < size), piece_bytes), header)
-    if format_name in _XML_ELEMENTS:
-        root, records = _XML_ELEMENTS[format_name]
-        tag = rb"""(?s).*?<%b(?:\s+[^\s=>]+\s*=\s*(?:"[^"]*"|'[^']*'))*\s*>""" % root
-        if opening := re.match(tag, file.read_at(_SEARCH_BYTES, 0)):
-            cuts = _element_starts(file, records, opening.end(), piece_bytes)
-            return _pieces(size, cuts, opening[0], b"</%b>" % root)
-    return _pieces(size, [])
-
-
-def _pieces(
-    size: int, cuts: Iterable[int], prefix: bytes = b"", suffix: bytes = b"", gap: int = 0
-) -> Iterator[Piece]:
-    start = 0
-    for cut in cuts:
-        yield Piece(start, cut, prefix if start else b"", suffix)
-        start = cut + gap
-    yield Piece(start, size, prefix if start else b"")
+    """A GeoJSON, XML or PBF file as pieces of about ``piece_bytes``, cut only between records."""
+    if file.size() <= piece_bytes:
+        return iter([Piece(0, file.size())])
+    return {"geojson": _geojson_pieces, "osm_pbf": _pbf_pieces}.get(format_name, _xml_pieces)(file, piece_bytes)
+
+
+def _pbf_pieces(file: pa.NativeFile, distance: int) -> Iterator[Piece]:
+    ends = _block_ends(file)
+    header, start = file.read_at(next(ends, 0), 0), 0
+    for cut in _spaced((end for end in ends if end < file.size()), distance):
+        yield Piece(start, cut, header if start else b"")
+        start = cut
+    yield Piece(start, file.size(), header if start else b"")
 
 
 def _spaced(offsets: Iterable[int], distance: int) -> Iterator[int]:
@@ -79,29 +81,70 @@ def _block_ends(file: pa.NativeFile) -> Iterator[int]:
         return
 
 
-def _element_starts(file: pa.NativeFile, names: bytes, at: int, distance: int) -> Iterator[int]:
-    """Jump ahead and take the next start tag; XML allows a bare ``<`` in no text or attribute.
+def _xml_pieces(file: pa.NativeFile, distance: int) -> Iterator[Piece]:
+    marks, start, head = _root_and_children(file, distance), 0, b""
+    if root := next(marks, None):
+        name = re.match(rb"<([^\s>]+)", file.read_at(root[1] - root[0], root[0]))
+        # Zero bytes mean a wide encoding, whose markup a search for single bytes would misread.
+        for cut in _spaced((child for child, _ in marks), distance) if name and 0 not in name[1] else ():
+            yield Piece(start, cut, head, b"</%b>" % name[1])
+            start, head = cut, head or file.read_at(root[1], 0)
+    yield Piece(start, file.size(), head)
+
 
-    A tag inside a comment or CDATA section would leave that open in the piece before it, so the
-    file would be reported as damaged rather than misread.
+def _root_and_children(file: pa.NativeFile, window: int) -> Iterator[tuple[int, int]]:
+    """The range of the root's start tag, then that of the first markup of each thing directly in it.
+
+    Only a pass from the start can tell a tag from the inside of a comment or CDATA section, or a
+    record from an element of the same name that is nested in one. It holds a window at a time.
     """
-    at += distance
-    while at < file.size():
-        window = file.read_at(_SEARCH_BYTES + _OVERLAP_BYTES, at)
-        if found := re.search(rb"<(?:%b)[\s/>]" % names, window):
-            yield at + found.start()
-        at += found.start() + distance if found else _SEARCH_BYTES
+    at, depth, reach = 0, 0, window
+    while at < file.size() and reach <= max(window, _LONGEST_MARKUP_BYTES):
+        data = file.read_at(reach, at)
+        done = len(data)
+        for markup in _XML_MARKUP.finditer(data):
+            kind = markup.lastgroup
+            if kind == "unfinished":
+                done = markup.start()
+                break
+            if kind == "closing":
+                if (depth := depth - 1) <= 0:
+                    return
+                continue
+            if depth == 1 or depth == 0 and kind == "opening":
+                yield at + markup.start(), at + markup.end()
+            depth += kind == "opening"
+        if not done and len(data) < reach:
+            return
+        at, reach = at + done, window if done else 2 * reach
+
+
+def _geojson_pieces(file: pa.NativeFile, distance: int) -> Iterator[Piece]:
+    """The last piece gets the file's own start and end, so the file's type is judged wherever it stands."""
+    start, commas = _feature_commas(file, distance)
+    if not commas:
+        yield Piece(0, file.size())
+        return
+    head = file.read_at(start, 0)
+    for comma in commas:
+        yield Piece(start, comma, _COLLECTION_START, b"]}")
+        start = comma + 1
+    yield Piece(start, file.size(), head)
+
+
+def _before(file: pa.NativeFile, place: int) -> bytes:
+    return file.read_at(min(place, _NEARBY_BYTES), max(place - _NEARBY_BYTES, 0))
 
 
-def _feature_commas(file: pa.NativeFile, distance: int) -> Iterator[int]:
-    """The last comma between two Features in each stretch of a GeoJSON file.
+def _feature_commas(file: pa.NativeFile, distance: int) -> tuple[int, list[int]]:
+    """Where the content of ``features`` starts, and the last comma between two objects in each stretch of it.
 
     Nothing in JSON tells the nesting at an arbitrary offset, so quotes and brackets are counted
     from the start. That is many times faster than parsing and holds one stretch at a time.
     """
-    depth = opened_at = 0
+    depth, opened_at, features_at, commas = 0, 0, -1, []
     in_string = is_escaped = False
-    for at in range(0, file.size() - distance, distance):
+    for at in range(0, file.size(), distance):
         stretch = file.read_at(distance, at)
         stretch = b" " + stretch[1:] if is_escaped else stretch
         stretch = stretch.replace(b"\\\\", b"  ").replace(b'\\"', b"  ")
@@ -114,10 +157,14 @@ def _feature_commas(file: pa.NativeFile, distance: int) -> Iterator[int]:
         steps = np.frombuffer(marks.tobytes().translate(_DEPTH_STEP), np.int8) * is_outside
         in_member = is_outside & (np.cumsum(steps, dtype=np.int32) == 2 - depth)
         openings = [opened_at, *(at + places[in_member & (steps > 0)]).tolist()]
+        for opening in openings[1:]:
+            if re.search(rb'[{,\s]"features"\s*:\s*\[\Z', _before(file, opening + 1)):
+                features_at, commas = opening, []
         for comma in (at + places[in_member & (marks == ord(","))][-1:]).tolist():
-            opening = max(place for place in openings if place < comma) + 1
-            before = file.read_at(min(opening, _OVERLAP_BYTES), max(opening - _OVERLAP_BYTES, 0))
-            if re.search(rb'[{,\s]"features"\s*:\s*\[\Z', before):
-                yield comma
+            in_features = max(place for place in openings if place < comma) == features_at
+            neighbours = _before(file, comma).rstrip()[-1:] + file.read_at(_NEARBY_BYTES, comma + 1).lstrip()[:1]
+            if in_features and neighbours == b"}{" and at + distance < file.size():
+                commas.append(comma)
         depth, opened_at = depth + int(steps.sum()), openings[-1]
         in_string ^= np.count_nonzero(is_quote) % 2 == 1
+    return features_at + 1, commas

@@ -6,26 +6,34 @@ and only the chosen ones have their bytes moved or decoded.
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
+from itertools import groupby
+from os.path import commonprefix
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from geosluice.functions.paths import glob_folders
-from geosluice.functions.sql import literal
+from geosluice.functions.sql import is_one_of, literal
 from geosluice.functions.times import whole_seconds
-from geosluice.operators.relational import summarize, union_all
+from geosluice.operators.relational import summarize
 from geosluice.session import prepare_session
+from geosluice.sources.pieces import PIECE_BYTES, TEXT_FORMATS, WORK_BYTES, pieces_of_values, task_count
 from geosluice.storage import Scratch
 
 ALL_FILES = ("**/*",)
 
+# Chosen uploads are marked in a bitmap of at most this many 64-bit words, by their ids.
+_BITMAP_WORDS = 1 << 14
+
 
 class FileStore(ABC):
     """A set of files, each known by its path below the store's root."""
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, piece_bytes: int) -> None:
         self.spark = prepare_session(spark)
+        self.piece_bytes = piece_bytes
 
     @abstractmethod
     def listing(self, globs: Sequence[str] = ALL_FILES, scratch: Scratch | None = None) -> DataFrame:
@@ -41,10 +49,10 @@ class FileStore(ABC):
         """Add ``file_bytes`` to rows that have the listing's path, id and size."""
 
     @abstractmethod
-    def read_by_format(self, files: dict[str, DataFrame], scratch: Scratch) -> dict[str, DataFrame]:
-        """:meth:`read` for the files of each format, all of which are about to be decoded.
+    def read_pieces(self, parts: DataFrame) -> dict[str, DataFrame]:
+        """For each format among the rows of ``file_parts``, the pieces that its decoder takes.
 
-        A store may hand a large file over as several self-contained rows, numbered by ``piece``.
+        This measures the listed files, but reads none of them until the pieces are used.
         """
 
 
@@ -54,8 +62,8 @@ class UploadStore(FileStore):
     Of a path's uploads the greatest ``(delivery, file_id)`` holds; null bytes delete the path.
     """
 
-    def __init__(self, uploads: DataFrame, after_delivery: int | None = None) -> None:
-        super().__init__(uploads.sparkSession)
+    def __init__(self, uploads: DataFrame, after_delivery: int | None = None, piece_bytes: int = PIECE_BYTES) -> None:
+        super().__init__(uploads.sparkSession, piece_bytes)
         if after_delivery is not None:
             uploads = uploads.where(f"delivery <= {literal(after_delivery)}")
         self._uploads = uploads
@@ -63,25 +71,27 @@ class UploadStore(FileStore):
     def deliveries(self) -> Iterator[tuple[int, UploadStore]]:
         """Each delivery's number and the store as it stood after it, oldest first."""
         numbers = self._uploads.selectExpr("sort_array(collect_set(delivery))").first()[0]
-        return ((number, UploadStore(self._uploads, number)) for number in numbers)
+        return ((number, UploadStore(self._uploads, number, self.piece_bytes)) for number in numbers)
 
     def listing(self, globs: Sequence[str] = ALL_FILES, scratch: Scratch | None = None) -> DataFrame:
         prefixes = [f"startswith(file_path, {literal(folder)})" for folder in glob_folders(globs)]
         uploads = self._uploads.where(" OR ".join(prefixes) or "FALSE")
-        upload = "struct(delivery, file_id, {} AS deleted, modified_at, size_bytes) AS upload"
-        # Deletions are found by a filter, which Parquet answers from its null counts, so
-        # listing does not read the bytes of row groups that hold none.
-        events = uploads.selectExpr("file_path", upload.format("FALSE")).union(
-            uploads.where("file_bytes IS NULL").selectExpr("file_path", upload.format("TRUE"))
+        upload = "struct(delivery, file_id, {} AS measured, bigint({}) AS size_bytes, modified_at) AS upload"
+        # Deletions and unknown sizes are found by a filter, which Parquet answers from its null
+        # counts, so listing does not read the bytes of row groups that hold none.
+        doubtful = uploads.where("file_bytes IS NULL OR size_bytes IS NULL")
+        events = uploads.selectExpr("file_path", upload.format("FALSE", "size_bytes")).union(
+            doubtful.selectExpr("file_path", upload.format("TRUE", "length(file_bytes)"))
         )
         return (
             summarize(events, ["file_path"], "max(upload) AS upload")
-            .where("NOT upload.deleted")
+            .where("upload.size_bytes IS NOT NULL")
             .selectExpr(
                 "file_path",
                 "upload.file_id",
                 f"{whole_seconds('upload.modified_at')} AS modified_at",
                 "upload.size_bytes",
+                "upload.delivery",
             )
         )
 
@@ -89,8 +99,50 @@ class UploadStore(FileStore):
         contents = self._uploads.selectExpr("file_id", "file_path", "file_bytes")
         return contents.join(files, ["file_id", "file_path"])
 
-    def read_by_format(self, files: dict[str, DataFrame], scratch: Scratch) -> dict[str, DataFrame]:
-        """Scan the table once and deal the bytes out, instead of scanning it once per format."""
-        if len(files) < 2:
-            return {name: self.read(chosen) for name, chosen in files.items()}
-        return scratch.stage_by(self.read(union_all(files.values())), "format")
+    def read_pieces(self, parts: DataFrame) -> dict[str, DataFrame]:
+        """Small text files are decoded where they are scanned; only the others are cut and dealt out."""
+        parts = parts.selectExpr("*", f"{needs_cutting('format', 'size_bytes', self.piece_bytes)} AS cut")
+        summary = summarize(
+            parts,
+            ["format", "cut", f"pmod(shiftright(file_id, 6), {_BITMAP_WORDS}) AS word"],
+            "bit_or(shiftleft(1L, int(file_id & 63))) AS bits",
+            f"{WORK_BYTES} AS work",
+            *(f"array(min({name}), max({name})) AS {name}" for name in ("file_id", "delivery", "file_path")),
+        )
+        contents = {}
+        for (name, cut), words in groupby(sorted(summary.collect()), lambda word: word[:2]):
+            words = list(words)
+            scanned = self._uploads.where(_scan_filter(words)).select("file_id", "file_path", "file_bytes")
+            files = scanned.join(parts.where(f"format = '{name}' AND cut = {cut}"), ["file_id", "file_path"])
+            # So few bytes may all lie in one row group, which would leave the other cores idle.
+            if 1 < (tasks := task_count(self.spark, sum(word.work for word in words))) <= self.spark.sparkContext.defaultParallelism:
+                files = files.repartition(tasks, "file")
+            contents[name, cut] = files
+        return pieces_by_format(contents, self.piece_bytes)
+
+
+def needs_cutting(format_name: str, size: str, piece_bytes: int) -> str:
+    """Whether a file that is held as a value is more than its decoder takes as one piece."""
+    return f"(NOT {is_one_of(format_name, TEXT_FORMATS)} OR {size} > {piece_bytes})"
+
+
+def pieces_by_format(contents: dict[tuple[str, bool], DataFrame], piece_bytes: int) -> dict[str, DataFrame]:
+    """The pieces of ``(file, file_path, file_bytes)`` rows, given by format and :func:`needs_cutting`."""
+    pieces = {name: files.select("file", "file_bytes") for (name, cut), files in contents.items() if not cut}
+    for (name, cut), files in contents.items():
+        if cut:
+            large = pieces_of_values(name, files, piece_bytes)
+            pieces[name] = large.unionByName(pieces[name].selectExpr("*", "0L AS piece"), True) if name in pieces else large
+    return pieces
+
+
+def _scan_filter(words: Sequence[Row]) -> str:
+    """Ranges and a prefix let Parquet skip row groups; the bitmap drops other files before any shuffle."""
+    ids, deliveries, paths = ([end for word in words for end in word[name]] for name in ("file_id", "delivery", "file_path"))
+    bitmap = [0] * (words[-1].word + 1)
+    for word in words:
+        bitmap[word.word] = word.bits
+    own_word = f"get(from_json('{json.dumps(bitmap)}', 'array<bigint>'), int(pmod(shiftright(file_id, 6), {_BITMAP_WORDS})))"
+    return f"""file_id >= {min(ids)} AND file_id <= {max(ids)}
+        AND delivery >= {min(deliveries)} AND delivery <= {max(deliveries)}
+        AND startswith(file_path, {literal(commonprefix(paths))}) AND bit_get({own_word}, int(file_id & 63)) = 1"""

@@ -8,11 +8,14 @@ from geosluice.session import prepare_session
 
 _OSM_DETAILS = """tags array<struct<k: string, v: string>>, osm_version int, changeset bigint,
     edited_at timestamp_ltz, uid bigint, user_name string"""
+_UPLOADS = """file_id bigint, file_path string, publisher string, delivery int,
+    modified_at timestamp_ltz, size_bytes bigint, file_bytes binary"""
 
 SCHEMAS = {
     # Every upload to a landing store; null bytes mean that the path was deleted.
-    "geo_files": """file_id bigint, file_path string, publisher string, delivery int,
-        modified_at timestamp_ltz, size_bytes bigint, file_bytes binary""",
+    "geo_files": _UPLOADS,
+    # The same for a store of Shapefiles whose parts are edited apart.
+    "shapefile_uploads": _UPLOADS,
     # The configured datasets over the landing store.
     "dataset_specs": """spec_id bigint, dataset string, paths array<string>,
         primary_keys array<string>, expose_fields array<string>, skip_fields array<string>,

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import posixpath
-import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from functools import partial
 from urllib.parse import quote, unquote, unquote_plus
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from geosluice.s3 import S3Settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Short row groups let many tasks share what a single task wrote, such as one large file's rows.
@@ -90,11 +93,20 @@ def publish_file(spark: SparkSession, path: str, text: str) -> None:
     Folder(spark, folder or ".").publish_text(name, text)
 
 
-def arrow_location(qualified: str) -> tuple[fs.FileSystem, str]:
+def arrow_location(qualified: str, s3: S3Settings = S3Settings()) -> tuple[fs.FileSystem, str]:
     """How a Python task reaches a path that :meth:`Folder.qualified_root` has spelled out."""
-    if qualified.startswith("file:"):
-        return fs.LocalFileSystem(), re.sub("^file:/+", "/", qualified)
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", qualified), safe="/:@"))
+    scheme, _, rest = qualified.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    if scheme in ("s3", "s3a"):
+        return s3.file_system(rest.split("/")[2]), rest.removeprefix("//")
+    return fs.FileSystem.from_uri(quote(qualified, safe="/:@"))
+
+
+def task_location(spark: SparkSession, path: str) -> Callable[[], tuple[fs.FileSystem, str]]:
+    """A function by which a Python task reaches a folder, with the store settings that Spark uses."""
+    qualified = Folder(spark, path).qualified_root()
+    return partial(arrow_location, qualified, S3Settings.of_session(spark, qualified))
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -138,9 +150,13 @@ class Scratch:
         """Write the frame and return the written table."""
         return self._spark.read.schema(frame.schema).parquet(self.write(frame))
 
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """:meth:`stage` a job's result, which stays when the tables that it was made from are removed."""
+        return Scratch(self._spark).stage(frame)
+
     def write(self, frame: DataFrame) -> str:
-        """Write the frame and return the qualified path of its Parquet folder."""
-        path = f"{self._folder.qualified_root()}/{self._folder.reserve('stage')}"
+        """Write the frame and return the path of its Parquet folder."""
+        path = self._folder.path(self._folder.reserve("stage"))
         frame.write.options(**_STAGE_OPTIONS).parquet(path)
         return path
 

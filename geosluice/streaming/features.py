@@ -11,7 +11,7 @@ from geosluice.operators.feed import feed_records
 from geosluice.operators.relational import summarize, top_row
 from geosluice.sinks.files import JSON_LINES, FileLayout, as_file_rows
 from geosluice.sinks.target import Change, Target
-from geosluice.streaming.sink import CHECKPOINT_FOLDER, into_target, keep_totals
+from geosluice.streaming.sink import CHECKPOINT_FOLDER, into_target, keep_totals, with_state_on_disk
 
 FEATURES = "features"
 REJECTED = "rejected"
@@ -49,7 +49,7 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     content = """to_json(struct(dataset, source_path, unix_micros(modified_at) AS modified_at, seq,
         feature_id, properties_json, geometry_json))"""
     digested = feed.selectExpr("*", f"unhex(sha2({content}, 256)) AS digest")
-    return digested.dropDuplicates(["digest"]).drop("digest")
+    return with_state_on_disk(digested).dropDuplicates(["digest"]).drop("digest")
 
 
 def export_records(records: DataFrame, folder: str) -> DataStreamWriter:

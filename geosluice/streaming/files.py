@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -20,8 +22,11 @@ from geosluice.operators.relational import summarize, with_columns
 from geosluice.session import prepare_session
 from geosluice.sinks.files import JSON_LINES
 from geosluice.sinks.target import Change, Target
-from geosluice.sources.decoding import DecodedFiles
+from geosluice.sources.decoding import DECODERS, DecodedFiles, decode_store
+from geosluice.sources.folders import FolderStore
 from geosluice.sources.parts import file_column
+from geosluice.sources.pieces import PIECE_BYTES
+from geosluice.sources.stores import needs_cutting, pieces_by_format
 from geosluice.storage import Folder, Scratch
 from geosluice.streaming.sink import into_target, keep_totals
 
@@ -32,7 +37,7 @@ BUNDLES = "bundles"
 
 
 def watch_folder(spark: SparkSession, root: str, batch_bytes: int = 64 << 30) -> DataFrame:
-    """The files that appear below a folder, as a stream of uploads.
+    """The files that appear below a folder, as a stream of listing entries without their bytes.
 
     Spark's file source takes each path once, and passes over empty files and names that start
     with ``_`` or a dot. For a folder in which files are rewritten, repeat a sync instead.
@@ -50,34 +55,64 @@ def watch_folder(spark: SparkSession, root: str, batch_bytes: int = 64 << 30) ->
         "xxhash64(path) AS file_id",
         f"substr(path, {len(Folder(spark, root).qualified_root()) + 2}) AS file_path",
         "modificationTime AS modified_at",
-        "content AS file_bytes",
+        "length AS size_bytes",
     )
 
 
 def ingest_uploads(
-    uploads: DataFrame, spec: DatasetSpec, target: Target, decimals: int = DEFAULT_DECIMALS
+    uploads: DataFrame,
+    spec: DatasetSpec,
+    target: Target,
+    decimals: int = DEFAULT_DECIMALS,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataStreamWriter:
     """Decode each matching upload on arrival, append its records and list the damaged uploads.
 
     Shapefiles are left to a sync, because their sidecars arrive separately.
     """
-    wanted = uploads.where(
-        f"""file_bytes IS NOT NULL AND {file_format("file_path")} != 'shapefile'
-        AND {matches_any("file_path", spec.paths)}"""
-    )
-    files = with_columns(wanted, modified_at=whole_seconds("modified_at"))
+
+    def decode(batch: DataFrame, scratch: Scratch) -> DecodedFiles:
+        # No filter reaches the scan behind a batch, so it is read once and sorted by what comes next.
+        name = file_format("file.source")
+        route = f"{name} || if({needs_cutting(name, 'length(file_bytes)', piece_bytes)}, '+', '')"
+        routed = scratch.stage_by(batch.selectExpr(file_column(), "file_bytes"), route)
+        contents = {(key.rstrip("+"), key.endswith("+")): files for key, files in routed.items()}
+        return DecodedFiles(target.spark, pieces_by_format(contents, piece_bytes), scratch)
+
+    return _ingest(uploads.where("file_bytes IS NOT NULL"), decode, spec, target, decimals)
+
+
+def ingest_folder(
+    root: str, spec: DatasetSpec, target: Target, decimals: int = DEFAULT_DECIMALS, piece_bytes: int = PIECE_BYTES
+) -> DataStreamWriter:
+    """:func:`ingest_uploads` for the files that :func:`watch_folder` sees, which may be of any size."""
+    store = FolderStore(target.spark, Folder(target.spark, root).qualified_root(), piece_bytes)
+
+    def decode(batch: DataFrame, scratch: Scratch) -> DecodedFiles:
+        return decode_store(store, batch, scratch, set(DECODERS) - {"shapefile"})
+
+    return _ingest(watch_folder(target.spark, root), decode, spec, target, decimals)
+
+
+def _ingest(
+    arrivals: DataFrame,
+    decode: Callable[[DataFrame, Scratch], DecodedFiles],
+    spec: DatasetSpec,
+    target: Target,
+    decimals: int,
+) -> DataStreamWriter:
+    wanted = arrivals.where(f"{file_format('file_path')} != 'shapefile' AND {matches_any('file_path', spec.paths)}")
 
     def load(batch: DataFrame, change: Change) -> None:
         with Scratch(target.spark) as scratch:
-            contents = scratch.stage_by(batch, file_format("file.source"))
-            decoded = DecodedFiles(target.spark, contents, scratch)
+            decoded = decode(batch, scratch)
             records = to_records(decoded.features(), spec, decimals)
             change.append(RECORDS, records.selectExpr(f"{ORIGIN}.file_id", f"* EXCEPT ({ORIGIN})"))
             if decoded.has_damage():
                 columns = ("file.file_id", "file.source AS file_path", "reason")
                 change.append(QUARANTINE, decoded.damaged().selectExpr(*columns), JSON_LINES)
 
-    return into_target(files.selectExpr(file_column(), "file_bytes"), target, load)
+    return into_target(with_columns(wanted, modified_at=whole_seconds("modified_at")), target, load)
 
 
 def track_bookmarks(listing: DataFrame, base_folder: str, target: Target) -> DataStreamWriter:

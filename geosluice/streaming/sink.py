@@ -11,6 +11,21 @@ from geosluice.sinks.target import Change, Target
 
 CHECKPOINT_FOLDER = "_checkpoint"
 
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def with_state_on_disk(stream: DataFrame) -> DataFrame:
+    """Keep state in RocksDB unless the session names a store: without a watermark it outgrows any heap."""
+    for setting, value in _STATE_SETTINGS.items():
+        if stream.sparkSession.conf.get(setting, None) is None:
+            stream.sparkSession.conf.set(setting, value)
+    return stream
+
 
 def into_target(
     stream: DataFrame, target: Target, load: Callable[[DataFrame, Change], None]
@@ -44,7 +59,7 @@ def keep_totals(totals: DataFrame, keys: Sequence[str], target: Target, table: s
     def merge_changed(changed: DataFrame, change: Change) -> None:
         change.merge(table, changed, keys)
 
-    return into_target(totals, target, merge_changed).outputMode("update")
+    return into_target(with_state_on_disk(totals), target, merge_changed).outputMode("update")
 
 
 def run_available(job: DataStreamWriter) -> None:

@@ -306,6 +306,33 @@ def _uploads():
     ]
 
 
+def _shapefile_uploads():
+    def table(*names, encoding="utf-8"):
+        return b.dbf([("NAME", "C", 8)], *((" ", name) for name in names), encoding=encoding)
+
+    one, first = b.shp(b.shape(1, [(1, 2)])), table("first")
+    edits = {
+        "dbf newer": [(2, "dbf", 11, table("second"))],
+        "same second": [(2, "dbf", 10.9, table("unseen"))],
+        "older, then shp": [(2, "dbf", 5, table("older")), (3, "shp", 21, one), (4, "dbf", 6, table("again"))],
+        "late cpg": [(2, "dbf", 11, table("Zoë", encoding="cp1252")), (3, "CPG", 1, b"1252")],
+        "cpg deleted": [(1, "cpg", 1, b"UTF-8"), (3, "cpg", 2, None)],
+        "index only": [(2, "shx", 99, b""), (3, "prj", 99, b"")],
+        "more rows": [(2, "dbf", 11, table("a", "b"))],
+        "mended": [(2, "dbf", 12, table()), (3, "dbf", 11, table("mended"))],
+        "emptied": [(2, "shp", 21, b.shp()), (2, "dbf", 10, table())],
+        "dbf returns": [(2, "dbf", 0, None), (3, "dbf", 10, first)],
+        "shp returns": [(2, "shp", 0, None), (4, "shp", 20, one)],
+        "gone": [(3, "shp", 0, None)],
+    }
+    uploads = [
+        (f"stations/p/{stem}.{suffix}", "p", delivery, START + timedelta(seconds=seconds), None, content)
+        for stem, later in edits.items()
+        for delivery, suffix, seconds, content in [(1, "shp", 20, one), (1, "dbf", 10, first), *later]
+    ]
+    return [(number, *upload) for number, upload in enumerate(uploads, -5)]
+
+
 def _specs():
     return [
         (9, "places", ["places/**/*", None, "places/p/*"], ["ID", None], ["Name", "a.b"], ["NOTE"], None),
@@ -401,6 +428,7 @@ def awkward_tables():
     ]
     return {
         "geo_files": _uploads(),
+        "shapefile_uploads": _shapefile_uploads(),
         "dataset_specs": _specs(),
         "store_listing": _listing(),
         "bookmarks": _bookmarks(),

@@ -26,6 +26,7 @@ class Feature:
     layer: str | None = None
     own: dict = field(default_factory=dict)
     edit: tuple = ()
+    number: int | None = None
 
 
 def take(stream, layout):
@@ -34,7 +35,7 @@ def take(stream, layout):
 
 def read_geojson(data):
     document = load(data.decode("utf-8-sig"))
-    assert "features" in document or document["type"] == "Feature"
+    assert document["type"] == ("FeatureCollection" if "features" in document else "Feature")
     for item in document.get("features", [document]):
         properties = lowered(item.get("properties"))
         own = {} if item.get("id") is None else {"id": item["id"]}
@@ -302,7 +303,8 @@ def read_shapefile(shp, dbf, cpg):
     while stream.tell() < len(shp):
         shapes.append(read_shape(io.BytesIO(stream.read(2 * take(stream, ">4xi")[0]))))
     rows = list(read_dbf(dbf, (cpg or b"utf-8").decode().strip()))
-    return [Feature("shapefile", row, geometry) for geometry, row in zip(shapes, rows) if row is not None]
+    pairs = enumerate(zip(shapes, rows, strict=True), 1)
+    return [Feature("shapefile", row, geometry, number=n) for n, (geometry, row) in pairs if row is not None]
 
 
 READERS = {

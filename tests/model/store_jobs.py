@@ -7,6 +7,8 @@ from hashlib import md5
 from itertools import pairwise
 from types import SimpleNamespace
 
+import numpy as np
+
 from tests.model import values as v
 from tests.model.formats import READERS
 
@@ -183,6 +185,22 @@ def sync_replace_changed_files(tables):
         yield from ((delivery, *record_row(file, feature, v.geojson)) for feature in file.features)
 
 
+def sync_changed_sidecars(tables):
+    uploads, loaded = SimpleNamespace(geo_files=tables.shapefile_uploads), {}
+    for delivery in deliveries(uploads):
+        files = store(uploads, after=delivery)
+        bundles = v.grouped(reversed(files), lambda file: file.path.rpartition(".")[0])
+        loaded = {file.path: loaded[file.path] for file in files if file.path in loaded}
+        for file in files:
+            times = {p.suffix: p.time for p in bundles[file.path.rpartition(".")[0]] if p.suffix in ("shp", "dbf", "cpg")}
+            saved = loaded[file.path][0] if file.path in loaded else {}
+            changed = (times.keys() ^ saved.keys()) | {part for part in times if part in saved and times[part] > saved[part]}
+            if changed and file.features is not None:
+                loaded[file.path] = (times, delivery, ",".join(sorted(changed)), file)
+    for _, *load, file in loaded.values():
+        yield from ((*load, *record_row(file, feature)) for feature in file.features)
+
+
 def sync_full_refresh(tables):
     return [(2, *record_row(*record, v.geojson)) for record in records(store(tables, "zones/**/*"))]
 
@@ -248,6 +266,30 @@ def sync_all_datasets(tables, is_read=lambda dataset, file: True):
             yield spec.name, v.canonical(promoted), geometry, others, *mixed_row(file, feature)[5:]
 
 
+def convert_to_geoparquet(tables):
+    for spec in configured(tables):
+        for file, feature in records(spec.files if spec.status == "ok" else []):
+            points = v.positions(feature.geometry) if feature.geometry else []
+            box = (end((float(p[axis]) for p in points), default=None) for end in (min, max) for axis in (0, 1))
+            stored = feature.geometry and v.wkb(feature.geometry).hex().upper()
+            yield spec.name, stored, *box, split_properties(feature, spec)[1], file.path, feature.layer
+
+
+def join_points_to_areas(tables):
+    located = [(file, f) for file, f in records(store(tables)) if f.geometry and v.positions(f.geometry)]
+    areas = [(file, f) for file, f in located if f.geometry["type"] in ("Polygon", "MultiPolygon")]
+    lows, highs = (np.reshape([end(v.positions(f.geometry), axis=0)[:2] for _, f in areas], (-1, 2)) for end in (np.min, np.max))
+    for file, feature in located:
+        if feature.geometry["type"] != "Point":
+            continue
+        point, found = feature.geometry["coordinates"][:2], []
+        for source, area in (areas[at] for at in np.flatnonzero(((lows <= point) & (highs >= point)).all(axis=1))):
+            polygons = area.geometry["coordinates"]
+            if any(v.covers(rings, point) for rings in ([polygons] if area.geometry["type"] == "Polygon" else polygons)):
+                found.append((source.path, area.layer, rest(area)))
+        yield from ((file.path, v.wkt(feature.geometry), rest(feature), *area) for area in found or [(None,) * 3])
+
+
 def sync_from_saved_state(tables):
     marks = {}
     for row in tables.bookmarks:

@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import UTC, datetime
 
 from tests.model import values as v
+from tests.model.formats import area
 
 KINDS = ("node", "way", "relation")
 
@@ -117,7 +118,7 @@ def stitch(lines):
     return ring
 
 
-def osm_multipolygon_rings(tables):
+def chains(tables):
     ways, located = elements(tables, "way"), places(tables)
     for (extract, number), row in elements(tables, "relation").items():
         if tags(row).get("type") != "multipolygon":
@@ -130,5 +131,23 @@ def osm_multipolygon_rings(tables):
                 closed = set(Counter(end for way in chain for end in ends[way]).values()) == {2}
                 ring = stitch([lines[way] for way in chain]) if closed else []
                 points = [located.get((extract, node)) for node in ring]
-                polygon = v.shape("Polygon", [points]) if points and all(points) else None
-                yield extract, number, role, chain[0], len(chain), closed, v.wkt(polygon)
+                yield extract, number, role, chain[0], len(chain), closed, points if all(points) else []
+
+
+def osm_multipolygon_rings(tables):
+    return [(*chain, v.wkt(v.shape("Polygon", [ring])) if ring else None) for *chain, ring in chains(tables)]
+
+
+def osm_area_polygons(tables):
+    by_relation = v.grouped(sorted(chains(tables)), lambda chain: chain[:2])
+    for key, row in elements(tables, "relation").items():
+        if tags(row).get("type") != "multipolygon":
+            continue
+        outer, inner = ([c[-1] for c in by_relation[key] if c[2] == role and len(c[-1]) > 3] for role in ("outer", "inner"))
+        polygons = [[ring] for ring in outer]
+        for ring in inner:
+            around = [polygon for polygon in polygons if all(v.covers(polygon[:1], point) for point in ring)]
+            min(around, key=lambda polygon: abs(area(polygon[0])), default=[]).append(ring)
+        holes, broken = sum(map(len, polygons)) - len(outer), len(by_relation[key]) - len(outer + inner)
+        geometry = v.wkt(v.shape("MultiPolygon", polygons)) if polygons else None
+        yield *key, len(outer), holes, len(inner) - holes, broken, geometry

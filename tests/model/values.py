@@ -3,8 +3,10 @@
 import json
 import math
 import re
+import struct
 from collections import defaultdict
 from decimal import Decimal
+from fractions import Fraction
 from itertools import pairwise
 
 DEPTH = {
@@ -133,6 +135,41 @@ def geojson(geometry):
     return geometry and canonical(bare(geometry))
 
 
+def wkb(geometry, width=None):
+    name, points = geometry["type"], positions(geometry)
+    width = width or (len(points[0]) if points else 2)
+    names = "- Point LineString Polygon MultiPoint MultiLineString MultiPolygon GeometryCollection".split()
+
+    def pack(item):
+        if isinstance(item, dict):
+            return wkb(item, width)
+        if item and kind(item[0]) == "number":
+            return struct.pack(f"<{width}d", *item)
+        return struct.pack("<I", len(item)) + b"".join(map(pack, item))
+
+    content = geometry.get("geometries") or geometry.get("coordinates")
+    if not points:
+        content = [math.nan] * width if name == "Point" else []
+    elif name.startswith("Multi"):
+        content = [shape(name.removeprefix("Multi"), member) for member in content]
+    return struct.pack("<BI", 1, names.index(name) + 1000 * (width - 2)) + pack(content)
+
+
+def covers(rings, point):
+    x, y, inside = Fraction(point[0]), Fraction(point[1]), []
+    for ring in rings:
+        crossings = 0
+        for a, b in pairwise([*ring, ring[0]]):
+            if min(a[1], b[1]) <= point[1] <= max(a[1], b[1]):
+                x1, y1, x2, y2 = map(Fraction, [*a[:2], *b[:2]])
+                meeting = min(max(x, min(x1, x2)), max(x1, x2)) if y1 == y2 else x1 + (y - y1) * (x2 - x1) / (y2 - y1)
+                if meeting == x:
+                    return True
+                crossings += (y1 > y) != (y2 > y) and x < meeting
+        inside.append(crossings % 2)
+    return inside[0] and not any(inside[1:])
+
+
 def shape(name, coordinates):
     return {"type": name, "coordinates": coordinates}
 

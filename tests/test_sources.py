@@ -179,6 +179,7 @@ TRICKY_FEATURES = [
 ]
 TRICKY_COLLECTION = json.dumps(
     {"bbox": [0] * 99, "other": TRICKY_FEATURES, "features": TRICKY_FEATURES, "last": {"a": 1, "b": 2}}
+    | {"type": "FeatureCollection"}
 ).encode()
 
 
