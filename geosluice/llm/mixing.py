@@ -77,8 +77,7 @@ def plan_mixture(docs: DataFrame, target: MixTarget = MixTarget(), tokens: str =
     It holds the source's ``tokens``, the ``exponent``, its ``weight`` and ``quota``, the number
     of whole ``epochs``, and where the partial epoch that draws the ``rest`` is cut.
     """
-    spark = docs.sparkSession
-    with Scratch(spark) as scratch:
+    with Scratch(docs.sparkSession) as scratch:
         sizes = scratch.stage(docs.selectExpr(_ORIGIN, _draw(target), f"bigint(greatest({tokens}, 0)) AS size"))
         totals = summarize(sizes, ["origin"], "sum(size) AS tokens", "count(*) AS documents")
         quotas = scratch.stage(_quotas(scratch.stage(totals.where("tokens > 0")), target))
@@ -88,7 +87,7 @@ def plan_mixture(docs: DataFrame, target: MixTarget = MixTarget(), tokens: str =
         cut_block = _first_overflow(placed, "slot")
         candidates = lookup(placed.drop("rest"), cut_block, ["origin", "slot"], "inner")
         cut = _first_overflow(candidates, "slot", "draw").selectExpr("origin", "slot AS cut_slot", "draw AS cut_draw")
-        return Scratch(spark).stage(quotas.join(cut, "origin"))
+        return scratch.keep(quotas.join(cut, "origin"))
 
 
 def _quotas(totals: DataFrame, target: MixTarget) -> DataFrame:

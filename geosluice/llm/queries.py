@@ -44,7 +44,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = corpus_table(spark, data_dir, "documents").selectExpr(
         "doc_id", "source", f"bigint(coalesce({WORD_COUNT}, 0)) AS n_tokens"
     )
-    return mix_sources(Scratch(spark).stage(counted), TRAINING_MIX, tokens="n_tokens")
+    with Scratch(spark) as scratch:
+        return scratch.keep(mix_sources(scratch.stage(counted), TRAINING_MIX, tokens="n_tokens"))
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

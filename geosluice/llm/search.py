@@ -23,7 +23,7 @@ from geosluice.llm.arrays import offsets_of
 from geosluice.llm.shard_index import Bm25, ShardIndex, TermCounts
 from geosluice.llm.texts import id_and_text, map_texts, text_blocks
 from geosluice.operators.relational import lookup, summarize
-from geosluice.storage import Scratch, arrow_location
+from geosluice.storage import Scratch, task_location
 
 _FIRST_WAVE = 16
 _SHARD_POSTINGS, _SHARD_DOCUMENTS = 3_000_000, 16_384
@@ -50,10 +50,12 @@ def top_matches(docs: DataFrame, queries: DataFrame, k: int = 10, bm25: Bm25 = B
         weighted = _weighted_queries(queries, counted.where("term IS NOT NULL"), size or 0, bm25)
 
         def search(shards: DataFrame, query_folder: str) -> DataFrame:
+            locate = task_location(spark, query_folder)
+
             def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for doc_ids, documents in _shards(batches):
                     if len(documents.terms):
-                        yield from _hits(ShardIndex(doc_ids, documents, words / size, bm25), query_folder, k)
+                        yield from _hits(ShardIndex(doc_ids, documents, words / size, bm25), *locate(), k)
 
             return shards.mapInArrow(run, "query_id bigint, doc_id bigint, score double")
 
@@ -66,7 +68,7 @@ def top_matches(docs: DataFrame, queries: DataFrame, k: int = 10, bm25: Bm25 = B
         floors = first.where(f"rank = {k}").selectExpr("query_id", "score AS floor")
         bounded = spark.read.schema(weighted.schema).parquet(unbounded).join(floors, "query_id", "left")
         others = search(corpus.where(~early), scratch.write(bounded.fillna({"floor": 0.0})))
-        return Scratch(spark).stage(_ranked(others.unionByName(first.drop("rank")), k))
+        return scratch.keep(_ranked(others.unionByName(first.drop("rank")), k))
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
@@ -112,9 +114,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"term": pa.nulls(1, pa.int64()), **totals})
 
 
-def _hits(index: ShardIndex, query_folder: str, k: int) -> Iterator[pa.RecordBatch]:
-    files, base = arrow_location(query_folder)
-    for part in files.get_file_info(fs.FileSelector(base)):
+def _hits(index: ShardIndex, files: fs.FileSystem, query_folder: str, k: int) -> Iterator[pa.RecordBatch]:
+    for part in files.get_file_info(fs.FileSelector(query_folder)):
         if part.extension != "parquet":
             continue
         with pq.ParquetFile(part.path, filesystem=files) as table:

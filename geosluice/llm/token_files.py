@@ -23,7 +23,7 @@ from geosluice.llm.text_encoder import TextEncoder
 from geosluice.llm.texts import VOCABULARY_BLOCK_BYTES, binary_values, id_and_text, text_blocks
 from geosluice.operators.relational import summarize
 from geosluice.session import prepare_session
-from geosluice.storage import Folder, Scratch, arrow_location
+from geosluice.storage import Folder, Scratch, task_location
 
 _INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("no_id", "?"), ("frame", "<u4"), ("length", "<u4")])
 _FILE_COLUMNS = "file string, task int, sequence int, n_tokens bigint, doc_ids array<bigint>"
@@ -45,11 +45,11 @@ def write_token_files(
     spark, target = docs.sparkSession, Folder(docs.sparkSession, folder)
     if target.exists("manifest"):
         raise FileExistsError(target.path("manifest"))
-    encoder, root = TextEncoder(tokenizer_file), target.qualified_root()
+    encoder, locate = TextEncoder(tokenizer_file), task_location(spark, folder)
     id_type = "<u2" if max(encoder.largest_id, end_id) < 1 << 16 else "<u4"
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, (files, base) = TaskContext.get().partitionId(), arrow_location(root)
+        task, (files, base) = TaskContext.get().partitionId(), locate()
         files.create_dir(base)
         for sequence, batch in enumerate(text_blocks(batches, VOCABULARY_BLOCK_BYTES)):
             encoded = encoder.encode(batch["text"])
@@ -80,8 +80,7 @@ def read_token_files(
     unknown and null ids find nothing. With ``packed``, ``ids`` is a binary of little-endian
     unsigned 32-bit integers instead of an array. A frame that fails its checksum fails the job.
     """
-    source = Folder(prepare_session(spark), folder)
-    root, manifest = source.qualified_root(), spark.read.parquet(source.path("manifest"))
+    locate, manifest = task_location(spark, folder), prepare_session(spark).read.parquet(f"{folder}/manifest")
     if wanted is None:
         requests = manifest.selectExpr("file", "start", "cast(NULL AS array<bigint>) AS wanted")
     else:
@@ -90,7 +89,7 @@ def read_token_files(
         requests = summarize(asked, ["file", "start"], "collect_set(doc_id) AS wanted")
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = arrow_location(root)
+        files, base = locate()
         for request in (row for batch in batches for row in batch.to_pylist()):
             with files.open_input_file(f"{base}/{request['file']}") as file:
                 yield from _documents(FrameReader(file), request["start"], request["wanted"], packed)

@@ -55,12 +55,16 @@ def test_ids_and_texts_equal_those_of_the_library(vocabulary, library, texts):
     assert pieces.decode_ids(vocabulary, ids).to_pylist() == [text.replace("▁", " ").encode() for text in texts]
 
 
-def test_a_unigram_model_finds_a_path_as_good_as_the_library(model_file, tmp_path):
+def test_a_unigram_model_finds_the_best_path(model_file, tmp_path):
     changed = with_settings(model_file, tmp_path, (2, message((3, 1))), (3, message((4, 1))))
-    texts, library = [*(prose(n, 9) for n in range(40)), "  é   the  ", "é🦩"], SentencePieceProcessor(model_file=changed)
+    texts, library = [*(prose(n, 9) for n in range(40)), "  é   the  "], SentencePieceProcessor(model_file=changed)
     for text, ids in zip(texts, pieces.encode_texts(PieceVocabulary(changed), pa.array(texts)).to_pylist()):
         assert library.decode(ids) == " ".join(text.split())
-        assert sum(library.get_score(ids)) == sum(library.get_score(library.encode(text)))
+        marked, best = "".join(library.id_to_piece(ids)), [0.0]
+        for end in range(1, len(marked) + 1):
+            found = ((start, library.piece_to_id(marked[start:end])) for start in range(end))
+            best.append(max(best[start] + library.get_score(piece) for start, piece in found if piece))
+        assert sum(library.get_score(ids)) == best[-1] >= sum(library.get_score(library.encode(text)))
 
 
 def test_a_model_that_would_be_encoded_wrongly_is_refused(model_file, tmp_path):

@@ -42,13 +42,13 @@ def test_results_equal_scoring_every_document(spark, k, partitions):
     assert_rows(top_matches(with_clashes(corpus), with_clashes(asked), k), brute_force(docs, queries, k))
 
 
-def test_most_documents_are_never_scored_in_full():
-    texts = [prose(n, 100, MANY_WORDS) for n in range(3_000)]
+def test_good_matches_spare_most_documents_from_being_scored_in_full():
+    texts = [f"{prose(n % 200, 40, MANY_WORDS)} {prose(1_000 + n, 60, MANY_WORDS)}" for n in range(3_000)]
     counts = TermCounts.of(pa.array(texts))
     index, asked = ShardIndex(np.arange(3_000), counts, 100, Bm25()), counts.terms[: counts.distinct[0]]
     weights = np.array([math.log(3_001 / (counts.terms == term).sum()) for term in asked])
     ((ids, _),) = index.search(asked, weights, np.array([0, len(asked)]), np.zeros(1), 10)
-    assert ids[0] == 0 and index.scored_in_full < 600
+    assert len(ids) == 10 and not any(ids % 200) and index.scored_in_full < 600
 
 
 def test_empty_tables_and_wordless_documents_give_no_rows(spark):
