@@ -69,4 +69,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with Scratch(spark) as scratch:
         for _, stage in STAGES[:-1]:
             docs = scratch.stage(stage(spark, docs, sf_dir))
-        return Scratch(spark).stage(STAGES[-1][1](spark, docs, sf_dir))
+        return scratch.keep(STAGES[-1][1](spark, docs, sf_dir))
