@@ -24,7 +24,7 @@ from geosluice.llm.arrays import GOLDEN, list_sums, offsets_of, ranges, scramble
 from geosluice.llm.bag_minhash import Bags
 from geosluice.llm.texts import binary_values, id_and_text, map_texts
 from geosluice.operators.graphs import connected_components
-from geosluice.operators.relational import lookup, summarize
+from geosluice.operators.relational import likely_matches, lookup, summarize
 from geosluice.storage import Scratch
 
 
@@ -93,7 +93,7 @@ def _duplicates(docs: DataFrame, nearness: Nearness) -> DataFrame:
                 known = classes.selectExpr("component AS a", "vertex AS b")
                 classes = connected_components(known.unionByName(links), [], scratch)
         later = classes.where("vertex != component").selectExpr("vertex AS doc_id", "component AS class_id")
-        return Scratch(docs.sparkSession).stage(later)
+        return scratch.keep(later)
 
 
 def _sketches(texts: DataFrame, nearness: Nearness) -> DataFrame:
@@ -146,7 +146,7 @@ def _with_enough_in_common(members: DataFrame, texts: DataFrame, nearness: Nearn
         values, offsets = Bags.of(block, nearness.shingle_words).units()
         return pa.ListArray.from_arrays(offsets, values.view(np.int64))
 
-    own = texts.join(members.select("doc_id", "known").distinct(), "doc_id")
+    own = _with_texts(members.select("doc_id", "known").distinct(), texts)
     bags = scratch.stage(own.select("doc_id", "known", map_texts("text", units, "array<bigint>").alias("units")))
     uses = bags.selectExpr("doc_id", "known", "size(units) AS size", "explode(units) AS unit")
     crossing = summarize(uses, ["unit"], "min(known) < max(known) AS crosses").where("crosses")
@@ -170,12 +170,16 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
     return blocked.selectExpr("doc_id", "known", "cell", f"{tile} AS tile")
 
 
+def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    return rows.join(likely_matches(texts, rows, "doc_id"), "doc_id")
+
+
 def _links(tiles: DataFrame, texts: DataFrame, nearness: Nearness) -> DataFrame:
     def resolve(tile: pa.Table) -> pa.Table:
         units = Bags.of(tile["text"].combine_chunks(), nearness.shingle_words).units()
         return pa.table(list(_spanning_links(*units, tile["known"].to_numpy().copy(), nearness).T), ["a", "b"])
 
-    return tiles.join(texts, "doc_id").groupBy("cell", "tile").applyInArrow(resolve, "a bigint, b bigint")
+    return _with_texts(tiles, texts).groupBy("cell", "tile").applyInArrow(resolve, "a bigint, b bigint")
 
 
 def _spanning_links(units: np.ndarray, offsets: np.ndarray, classes: np.ndarray, nearness: Nearness) -> np.ndarray:
