@@ -22,11 +22,14 @@ from pyspark.sql import functions as F
 
 from geosluice.llm.arrays import GOLDEN, list_sums, offsets_of, ranges, scramble
 from geosluice.llm.bag_minhash import Bags
+from geosluice.llm.shared_shingles import foreign_shares
 from geosluice.llm.texts import binary_values, id_and_text, map_texts
 from geosluice.operators.graphs import connected_components
 from geosluice.operators.relational import likely_matches, lookup, summarize
 from geosluice.storage import Scratch
 
+_BLOCKS_PER_BATCH = 4
+
 
 @dataclass(frozen=True)
 class Nearness:
@@ -141,16 +144,9 @@ def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _with_enough_in_common(members: DataFrame, texts: DataFrame, nearness: Nearness, scratch: Scratch) -> DataFrame:
     """A link to another class needs the threshold's share of a text to occur outside its class."""
-
-    def units(block: pa.Array) -> pa.Array:
-        values, offsets = Bags.of(block, nearness.shingle_words).units()
-        return pa.ListArray.from_arrays(offsets, values.view(np.int64))
-
-    own = _with_texts(members.select("doc_id", "known").distinct(), texts)
-    bags = scratch.stage(own.select("doc_id", "known", map_texts("text", units, "array<bigint>").alias("units")))
-    uses = bags.selectExpr("doc_id", "known", "size(units) AS size", "explode(units) AS unit")
-    crossing = summarize(uses, ["unit"], "min(known) < max(known) AS crosses").where("crosses")
-    shares = summarize(lookup(uses, crossing, ["unit"], "inner"), ["doc_id"], "count(*) / min(size) AS share")
+    docs = members.select("doc_id", "known", "room").distinct()
+    (batches,) = docs.selectExpr(f"ceil(sum(room) / {_BLOCKS_PER_BATCH})").first()
+    shares = foreign_shares(scratch.stage(_with_texts(docs, texts)), nearness.shingle_words, batches)
     return members.join(shares.where(F.col("share") >= nearness.threshold - 1e-9), "doc_id", "left_semi")
 
 

@@ -1,6 +1,8 @@
 import random
 from collections import Counter
+from functools import reduce
 from itertools import combinations
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +10,7 @@ import pytest
 
 from geosluice.llm.bag_minhash import Bags
 from geosluice.llm.near_duplicates import Nearness, drop_near_duplicates, duplicate_classes
+from geosluice.llm.shared_shingles import foreign_shares
 from tests.llm.corpus import CLASHING, COLUMNS, ODD_TEXTS, documents, prose, with_clashes
 
 
@@ -99,3 +102,13 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
 
 def test_an_empty_table_has_no_classes(spark):
     assert duplicate_classes(documents(spark, [])).collect() == []
+
+
+def test_the_share_of_a_text_that_other_classes_hold(spark):
+    rows = [(n, f"{prose(n % 3, 40)} {prose(n % 7 + 10, 30)} {'ha ' * n} {prose(n + 50, 20)}", n % 6) for n in range(30)]
+    expected = {}
+    for doc_id, text, known in rows:
+        elsewhere = reduce(or_, (bag(other) for _, other, name in rows if name != known))
+        expected[doc_id] = (bag(text) & elsewhere).total() / bag(text).total()
+    shares = foreign_shares(spark.createDataFrame(rows, f"{COLUMNS}, known bigint"), shingle_words=5, batches=4)
+    assert dict(shares.collect()) == pytest.approx(expected)
