@@ -192,7 +192,9 @@ def _spanning_links(units: np.ndarray, offsets: np.ndarray, classes: np.ndarray,
             continue
         own = units[offsets[bag] : offsets[bag + 1]]
         marked[own] = True
-        overlap = list_sums(marked[units[ranges(offsets[others], shared[others])]], offsets_of(shared[others]), np.int64)
+        overlap = list_sums(
+            marked[units[ranges(offsets[others], shared[others])]], offsets_of(shared[others]), np.int64
+        )
         marked[own] = False
         merged = np.unique(classes[others[nearness.reached(overlap, sizes[bag] + sizes[others])]])
         links += [(classes[bag], name) for name in merged]

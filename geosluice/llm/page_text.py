@@ -107,7 +107,9 @@ def common_subsequence(ours: Sequence, theirs: Sequence) -> list[int]:
             found.append(top)
         elif bottom - top > 1 and left < right:
             middle, across = (top + bottom) // 2, np.array(b[left:right])
-            lengths = _prefix_lengths(a[top:middle], across) + _prefix_lengths(a[middle:bottom][::-1], across[::-1])[::-1]
+            lengths = _prefix_lengths(a[top:middle], across) + _prefix_lengths(
+                a[middle:bottom][::-1], across[::-1]
+            )[::-1]
             cut = left + int(lengths.argmax())
             pending += [(top, middle, left, cut), (middle, bottom, cut, right)]
     return [places[place] for place in sorted(found)]
@@ -132,7 +134,9 @@ def _overlapping_spans(keyed: DataFrame) -> DataFrame:
         return keyed.selectExpr("*", "FALSE AS borrowed").repartition(1)
     strides = [1 << bit for bit in reversed(range(len(firsts).bit_length()))]
     passed = f"get({literal(firsts)}, low + stride - 1) <= key"
-    placed = keyed.selectExpr("*", f"aggregate({literal(strides)}, 0, (low, stride) -> if({passed}, low + stride, low)) AS home")
+    placed = keyed.selectExpr(
+        "*", f"aggregate({literal(strides)}, 0, (low, stride) -> if({passed}, low + stride, low)) AS home"
+    )
     lasts = [key.asDict() for _, key in sorted(summarize(placed, ["home"], "max(key)").collect())[:-1]]
     before = f"if(key = get({literal(firsts)}, home - 1), home - 1, NULL)"
     after = f"if(key = get({literal(lasts)}, home), home + 1, NULL)"

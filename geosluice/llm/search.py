@@ -86,7 +86,9 @@ def _weighted_queries(queries: DataFrame, counted: DataFrame, corpus_size: int,
     rarity = f"ln(1 + ({corpus_size} - sum(documents) + 0.5D) / (sum(documents) + 0.5D))"
     weights = summarize(counted, ["term"], f"{literal(bm25.k1 + 1.0)} * {rarity} AS weight")
     listed = summarize(
-        lookup(asked, weights, ["term"], "inner"), ["query_id"], "sort_array(collect_set(struct(term, weight))) AS terms"
+        lookup(asked, weights, ["term"], "inner"),
+        ["query_id"],
+        "sort_array(collect_set(struct(term, weight))) AS terms",
     )
     return listed.selectExpr("query_id", "terms.term AS terms", "terms.weight AS weights")
 
@@ -124,4 +126,6 @@ def _hits(index: ShardIndex, files: fs.FileSystem, query_folder: str, k: int) ->
                 offsets = offsets_of(pc.list_value_length(block["terms"]).to_numpy())
                 ids, scores = zip(*index.search(terms, weights, offsets, block["floor"].to_numpy(), k))
                 asked = block["query_id"].to_numpy().repeat([len(found) for found in ids])
-                yield pa.record_batch({"query_id": asked, "doc_id": np.concatenate(ids), "score": np.concatenate(scores)})
+                yield pa.record_batch(
+                    {"query_id": asked, "doc_id": np.concatenate(ids), "score": np.concatenate(scores)}
+                )

@@ -39,15 +39,21 @@ def foreign_shares(docs: DataFrame, shingle_words: int, batches: int) -> DataFra
         units, low, high = _class_ranges(*(lists.flatten().to_numpy() for lists in (asked, lowest, highest)))
         crosses = np.isin(asked.flatten(), units[low < high])
         bounds = offsets_of(crosses)[offsets_of(asked.value_lengths().to_numpy())]
-        return pa.table({"asker": shard["asker"], "units": pa.ListArray.from_arrays(bounds, asked.flatten().filter(crosses))})
+        return pa.table(
+            {"asker": shard["asker"], "units": pa.ListArray.from_arrays(bounds, asked.flatten().filter(crosses))}
+        )
 
     def measure(batch: pa.Table, answers: pa.Table) -> pa.Table:
         units, offsets = units_of(batch)
         crosses = np.isin(units, answers["units"].combine_chunks().flatten())
         return pa.table({"doc_id": batch["doc_id"], "share": list_sums(crosses, offsets, np.int64) / np.diff(offsets)})
 
-    by_batch = docs.selectExpr("doc_id", "text", "known", f"pmod(xxhash64(doc_id), {batches}) AS batch").groupBy("batch")
-    answers = by_batch.applyInArrow(offer, _OFFER).groupBy("shard").applyInArrow(answer, "asker bigint, units array<bigint>")
+    by_batch = docs.selectExpr(
+        "doc_id", "text", "known", f"pmod(xxhash64(doc_id), {batches}) AS batch"
+    ).groupBy("batch")
+    answers = by_batch.applyInArrow(offer, _OFFER).groupBy("shard").applyInArrow(
+        answer, "asker bigint, units array<bigint>"
+    )
     return by_batch.cogroup(answers.groupBy("asker")).applyInArrow(measure, "doc_id bigint, share double")
 
 

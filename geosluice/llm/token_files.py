@@ -61,7 +61,9 @@ def write_token_files(
                 write_frames(file, frames, level)
             place = [pa.array([number], pa.int32()) for number in (task, sequence)]
             doc_ids = pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"])
-            yield pa.record_batch([[name], *place, [len(ids)], doc_ids], ["file", "task", "sequence", "n_tokens", "doc_ids"])
+            yield pa.record_batch(
+                [[name], *place, [len(ids)], doc_ids], ["file", "task", "sequence", "n_tokens", "doc_ids"]
+            )
 
     order = "doc_id", F.xxhash64("text")
     ordered = id_and_text(docs).repartitionByRange(*order).sortWithinPartitions(*order)

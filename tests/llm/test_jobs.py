@@ -28,12 +28,17 @@ def folder():
 
 
 def joined(result, folder, table):
-    return result.toPandas().merge(pd.read_parquet(f"{folder}/{table}.parquet"), on=result.columns[0], suffixes=("", "_given"))
+    return result.toPandas().merge(
+        pd.read_parquet(f"{folder}/{table}.parquet"), on=result.columns[0], suffixes=("", "_given")
+    )
 
 
 @pytest.mark.parametrize(
     ("job", "sql"),
-    [(queries.similar_documents, queries_sql.SIMILAR_DOCUMENTS), (queries.near_duplicates, queries_sql.NEAR_DUPLICATES)],
+    [
+        (queries.similar_documents, queries_sql.SIMILAR_DOCUMENTS),
+        (queries.near_duplicates, queries_sql.NEAR_DUPLICATES),
+    ],
     ids=["search", "near duplicates"],
 )
 def test_job_agrees_with_its_sql(spark, folder, job, sql):

@@ -105,7 +105,9 @@ def test_an_empty_table_has_no_classes(spark):
 
 
 def test_the_share_of_a_text_that_other_classes_hold(spark):
-    rows = [(n, f"{prose(n % 3, 40)} {prose(n % 7 + 10, 30)} {'ha ' * n} {prose(n + 50, 20)}", n % 6) for n in range(30)]
+    rows = [
+        (n, f"{prose(n % 3, 40)} {prose(n % 7 + 10, 30)} {'ha ' * n} {prose(n + 50, 20)}", n % 6) for n in range(30)
+    ]
     expected = {}
     for doc_id, text, known in rows:
         elsewhere = reduce(or_, (bag(other) for _, other, name in rows if name != known))

@@ -42,8 +42,12 @@ def with_settings(model_file, folder, *fields):
 def test_ranges_of_the_suffix_array_hold_every_occurrence(text, patterns):
     codes, _ = code_points(pa.array([text]))
     suffixes = pieces.suffix_array(codes, max(map(len, patterns)))
-    for pattern, first, count in zip(patterns, *pieces.occurrence_ranges(codes, suffixes, *code_points(pa.array(patterns)))):
-        assert sorted(suffixes[first : first + count]) == [at for at in range(len(text)) if text.startswith(pattern, at)]
+    for pattern, first, count in zip(
+        patterns, *pieces.occurrence_ranges(codes, suffixes, *code_points(pa.array(patterns)))
+    ):
+        assert sorted(suffixes[first : first + count]) == [
+            at for at in range(len(text)) if text.startswith(pattern, at)
+        ]
 
 
 @settings(max_examples=150, deadline=None)
@@ -83,4 +87,10 @@ def test_odd_and_repeated_texts_make_the_round_trip(spark, vocabulary, library):
 def test_any_ids_can_be_decoded(spark, vocabulary, library):
     lists = [None, [], [1, *library.encode("a b"), 2], [0, None, -1, 32_000], [library.piece_to_id("<0xFF>")]]
     frame = spark.createDataFrame([(ids,) for ids in lists], "ids array<int>")
-    assert [text for (text,) in frame.select(pieces.decode("ids", vocabulary)).collect()] == ["", "", "a b", " ⁇ " * 4, "�"]
+    assert [text for (text,) in frame.select(pieces.decode("ids", vocabulary)).collect()] == [
+        "",
+        "",
+        "a b",
+        " ⁇ " * 4,
+        "�",
+    ]

@@ -18,7 +18,9 @@ def spoiled(seed):
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [*map(prose, range(150)), *map(spoiled, range(60)), prose(0), None]
-    return fit_quality(with_clashes(documents(spark, texts)), labels(spark, [1] * 150 + [0] * 60 + [1, None]), steps=200)
+    return fit_quality(
+        with_clashes(documents(spark, texts)), labels(spark, [1] * 150 + [0] * 60 + [1, None]), steps=200
+    )
 
 
 @pytest.mark.parametrize("size", [0, 3, CHUNK, CHUNK + 1, 1_000])

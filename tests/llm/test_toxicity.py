@@ -37,7 +37,9 @@ def test_the_kernel_equals_a_sum_over_all_subsequences():
     expected = [[slow_kernel(word, landmark) for landmark in landmarks] for word in words]
     nystrom = Landmarks(pa.array(landmarks))
     assert np.allclose(nystrom.kernel(pa.array(words)), expected, atol=1e-5)
-    assert np.allclose(nystrom.coordinates(pa.array(words)) @ nystrom.coordinates(pa.array(landmarks)).T, expected, atol=1e-5)
+    assert np.allclose(
+        nystrom.coordinates(pa.array(words)) @ nystrom.coordinates(pa.array(landmarks)).T, expected, atol=1e-5
+    )
 
 
 def test_the_folded_machine_is_the_optimum_of_its_kernel_problem():
