@@ -124,7 +124,7 @@ def to_wkt(shape: str, decimals: int = DEFAULT_DECIMALS) -> str:
     """The shape as WKT with a fixed number of decimals and no exponents."""
     opening = f"'GEOMETRYCOLLECTION' || if({_position_width('parts')} = 3, ' Z (', ' (')"
     joined = f"""array_join(transform(parts, part -> CASE part.type
-        WHEN '{COLLECTION}' THEN {opening} WHEN '{COLLECTION_END}' THEN ')'
+        WHEN '{COLLECTION}' THEN opening WHEN '{COLLECTION_END}' THEN ')'
         ELSE {_part_wkt(decimals)} END), ', ')"""
     # A collection whose members have no brackets has no position, so it is empty itself.
     hollow = r"r'COLLECTION( Z)? \([^()]*+\)'"
@@ -135,7 +135,8 @@ def to_wkt(shape: str, decimals: int = DEFAULT_DECIMALS) -> str:
         f"regexp_replace(text, {hollow}, 'COLLECTION EMPTY')",
         most_steps="size(parts)",
     )
-    return let("parts", shape, let("wkt", joined, f"if(size(parts) > 1, {collection}, wkt)"))
+    rendered = let("opening", f"if(size(parts) > 1, {opening}, NULL)", joined)
+    return let("parts", shape, let("wkt", rendered, f"if(size(parts) > 1, {collection}, wkt)"))
 
 
 def geojson_to_wkt(json: str, decimals: int = DEFAULT_DECIMALS) -> str:

@@ -38,7 +38,9 @@ def to_arrow(shapes: Sequence[Sequence[Part] | None]) -> pa.Array:
     types = pa.array([part.type for part in parts], pa.string())
     offsets = _offsets([len(shape or ()) for shape in shapes])
     missing = pa.array((np.diff(offsets) == 0) | (np.diff(faults[offsets]) > 0))
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([types, nested], ["type", "coordinates"]), mask=missing)
+    return pa.ListArray.from_arrays(
+        offsets, pa.StructArray.from_arrays([types, nested], ["type", "coordinates"]), mask=missing
+    )
 
 
 def from_arrow(shapes: pa.Array) -> list[list[Part]]:

@@ -66,7 +66,9 @@ def files_with_changed_parts(files: DataFrame, state: DataFrame) -> DataFrame:
     saved = "part_times" if "part_times" in state.columns else f"map({suffix('file_name')}, bookmark)"
     times = f"map_from_entries(transform(parts, part -> struct({suffix('part.file_path')}, part.modified_at)))"
     differs = "map_zip_with(part_times, coalesce(saved, map()), (_, now, before) -> (now <= before) IS NOT TRUE)"
-    compared = lookup(files.selectExpr("*", f"{times} AS part_times"), state.selectExpr(*STATE_KEY, f"{saved} AS saved"), STATE_KEY)
+    compared = lookup(
+        files.selectExpr("*", f"{times} AS part_times"), state.selectExpr(*STATE_KEY, f"{saved} AS saved"), STATE_KEY
+    )
     changed = f"sort_array(map_keys(map_filter({differs}, (_, changed) -> changed))) AS changed_parts"
     return compared.selectExpr("* EXCEPT (saved)", changed).where("size(changed_parts) > 0")
 

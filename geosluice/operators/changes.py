@@ -99,4 +99,6 @@ def validity_history(feed: DataFrame, decimals: int = DEFAULT_DECIMALS) -> DataF
     starts = compared.where("earlier IS DISTINCT FROM digest")
     stretches = with_neighbour(starts, feature, in_time, "valid_from", "valid_to", later=True)
     payloads = stretches.join(feed.select("record_id", "properties_json", "geometry_json"), "record_id")
-    return payloads.selectExpr("*", f"{state} AS state").select("dataset", "feature_id", "valid_from", "valid_to", "state.*")
+    return payloads.selectExpr("*", f"{state} AS state").select(
+        "dataset", "feature_id", "valid_from", "valid_to", "state.*"
+    )

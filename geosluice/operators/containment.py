@@ -25,6 +25,12 @@ _ON_EDGE = f"""y BETWEEN least(e[1], e[3]) AND greatest(e[1], e[3])
 _CROSSES = f"(e[1] > y) != (e[3] > y) AND ({_SIDE} > 0) = (e[3] > e[1])"
 
 
+def _edges(ring: str) -> str:
+    """Each edge as the four numbers of its two ends; the last one closes the ring."""
+    end = f"{ring}[(place + 1) % size({ring})]"
+    return f"transform({ring}, (start, place) -> array(start[0], start[1], {end}[0], {end}[1]))"
+
+
 def ring_area(ring: str) -> str:
     """Twice the area of a closed ring of degrees, in decimals, so that equal rings tie exactly."""
     x1, y1, x2, y2 = (f"cast(e[{place}] AS decimal(15, 12))" for place in range(4))
@@ -44,7 +50,8 @@ def covering_polygons(points: DataFrame, polygons: DataFrame, scope: Sequence[st
         for end in ("min", "max")
         for place, axis in enumerate("xy")
     )
-    size = f"greatest(max_x / 2 - min_x / 2, max_y / 2 - min_y / 2, greatest(abs(min_x), abs(min_y), 1) * {literal(_FINEST_CELL)})"
+    finest = f"greatest(abs(min_x), abs(min_y), 1) * {literal(_FINEST_CELL)}"
+    size = f"greatest(max_x / 2 - min_x / 2, max_y / 2 - min_y / 2, {finest})"
     boxed = polygons.selectExpr("*", *limits).selectExpr(
         "*", f"int(ceil(log2({size}))) AS grid", "int(ceil(sqrt(size(flatten(rings))) / 4)) AS strips"
     )
@@ -59,7 +66,9 @@ def covering_polygons(points: DataFrame, polygons: DataFrame, scope: Sequence[st
 
     entries = boxed.drop("rings")
     for axis in "xy":
-        entries = entries.selectExpr("*", f"explode(sequence({cell('min_' + axis)}, {cell('max_' + axis)})) AS cell_{axis}")
+        entries = entries.selectExpr(
+            "*", f"explode(sequence({cell('min_' + axis)}, {cell('max_' + axis)})) AS cell_{axis}"
+        )
     seekers = points.selectExpr("*", f"explode(cast({literal(grids)} AS array<int>)) AS grid").selectExpr(
         "*", f"{cell('x')} AS cell_x", f"{cell('y')} AS cell_y"
     )
@@ -91,7 +100,10 @@ def points_in_areas(features: DataFrame, scratch: Scratch) -> DataFrame:
         WHEN 'Point' THEN 'point' WHEN 'Polygon' THEN 'area' WHEN 'MultiPolygon' THEN 'area' END END"""
     numbered = features.selectExpr("struct(*) AS feature", f"{role} AS role", "uuid() AS number")
     rows = scratch.stage(numbered.where("role IS NOT NULL"))
-    points, areas = (rows.where(f"role = '{name}'").selectExpr(f"feature AS {name}", f"number AS {name}_id") for name in ("point", "area"))
+    points, areas = (
+        rows.where(f"role = '{name}'").selectExpr(f"feature AS {name}", f"number AS {name}_id")
+        for name in ("point", "area")
+    )
     position = "point.shape[0].coordinates[0][0][0]"
     polygons = areas.selectExpr("area_id", "posexplode(area.shape[0].coordinates) AS (member, rings)")
     covered = covering_polygons(

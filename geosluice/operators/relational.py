@@ -78,7 +78,9 @@ def likely_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """
     bit = f"int(pmod({identifier(key)}, {_BITMAP_BITS}))"
     bitmap = summarize(wanted, [f"{bit} div 64 AS _word"], f"bit_or(shiftleft(1L, {bit} % 64)) AS _bits")
-    return rows.join(F.broadcast(bitmap), F.expr(f"{bit} div 64 = _word AND bit_get(_bits, {bit} % 64) = 1"), "left_semi")
+    return rows.join(
+        F.broadcast(bitmap), F.expr(f"{bit} div 64 = _word AND bit_get(_bits, {bit} % 64) = 1"), "left_semi"
+    )
 
 
 def top_row(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

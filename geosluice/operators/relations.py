@@ -159,7 +159,9 @@ def area_polygons(extracts: Extracts, scratch: Scratch) -> DataFrame:
     corners = inner.selectExpr(*_RELATION, "chain_id", "size(ring) AS corners", "explode(ring) AS corner")
     covered = covering_polygons(
         corners.selectExpr(*_RELATION, "chain_id", "corners", "corner[0] AS x", "corner[1] AS y"),
-        outer.selectExpr(*_RELATION, f"struct({ring_area('ring')} AS area, chain_id) AS polygon", "array(ring) AS rings"),
+        outer.selectExpr(
+            *_RELATION, f"struct({ring_area('ring')} AS area, chain_id) AS polygon", "array(ring) AS rings"
+        ),
         _RELATION,
     )
     hole = ["chain_id", *_RELATION]
@@ -169,7 +171,8 @@ def area_polygons(extracts: Extracts, scratch: Scratch) -> DataFrame:
     polygons = summarize(
         placed,
         [*_RELATION, "shell"],
-        "sort_array(collect_list(struct(role = 'inner', chain_id, ring)) FILTER (WHERE shell IS NOT NULL)).ring AS rings",
+        """sort_array(collect_list(struct(role = 'inner', chain_id, ring))
+            FILTER (WHERE shell IS NOT NULL)).ring AS rings""",
         "count_if(shell IS NULL AND ring IS NOT NULL) AS orphans",
         "count_if(ring IS NULL) AS broken",
     )

@@ -131,7 +131,9 @@ def sync_mixed_folder(
     return flat_columns(records, *MIXED_COLUMNS)
 
 
-def sync_sources(store: FileStore, sources: Mapping[str, Sequence[str]], target: Target, strict: bool = False) -> DataFrame:
+def sync_sources(
+    store: FileStore, sources: Mapping[str, Sequence[str]], target: Target, strict: bool = False
+) -> DataFrame:
     """Load each named list of globs, in buckets, folders or on the web, as a dataset of its own.
 
     The result holds the records of all of them, which do not depend on the kind of store.

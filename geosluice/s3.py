@@ -31,13 +31,18 @@ class S3Settings:
         """The ``fs.s3a`` settings of the session, those for the path's own bucket first."""
         hadoop, address = spark._jsc.hadoopConfiguration(), _ADDRESS.fullmatch(path)
         bucket = f"fs.s3a.bucket.{address[1]}" if address else "fs.s3a"
-        return cls(*(hadoop.get(f"{bucket}.{key}") or hadoop.get(f"fs.s3a.{key}") or None for _, key in _NAMES.values()))
+        return cls(
+            *(hadoop.get(f"{bucket}.{key}") or hadoop.get(f"fs.s3a.{key}") or None for _, key in _NAMES.values())
+        )
 
     def completed(self, spark: SparkSession) -> S3Settings:
         """With each gap filled from the environment, or else from the session."""
         session = self.of_session(spark)
         return S3Settings(
-            *(getattr(self, name) or os.environ.get(variable) or getattr(session, name) for name, (variable, _) in _NAMES.items())
+            *(
+                getattr(self, name) or os.environ.get(variable) or getattr(session, name)
+                for name, (variable, _) in _NAMES.items()
+            )
         )
 
     def file_system(self, bucket: str) -> fs.FileSystem:

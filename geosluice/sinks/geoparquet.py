@@ -62,8 +62,12 @@ def write_geoparquet(rows: DataFrame, path: str, compression: str) -> None:
             draft, codes = f"{folder}/.{uuid.uuid4().hex}.draft", set()
             with pq.ParquetWriter(draft, schema, files, compression=compression, store_schema=False) as writer:
                 for batch in batches:
-                    writer.write_batch(batch.cast(schema))
-                    codes.update(pc.binary_slice(batch["geometry"].drop_null(), 1, 5).unique().to_pylist())
+                    writer.write_batch(batch.rename_columns(schema.names).cast(schema))
+                    codes.update(
+                        pc.binary_slice(
+                            batch[schema.get_field_index("geometry")].drop_null(), 1, 5
+                        ).unique().to_pylist()
+                    )
                 writer.add_key_value_metadata({"geo": _geo_metadata(codes, in_degrees_only)})
             files.move(draft, f"{folder}/part-{number:05d}.parquet")
 
@@ -73,7 +77,9 @@ def write_geoparquet(rows: DataFrame, path: str, compression: str) -> None:
             yield from ()
 
         if count:
-            staged.mapInArrow(write_task, "unused int").write.save(format="noop", mode="append")
+            # Spark cannot hand a column to Python under a name with a dot in it.
+            numbered = staged.toDF(*(f"column_{place}" for place in range(len(schema))))
+            numbered.mapInArrow(write_task, "unused int").write.save(format="noop", mode="append")
         else:
             write_file(0, [])
 

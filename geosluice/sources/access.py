@@ -100,7 +100,9 @@ class Files:
         if (scheme, host) not in self._connections:
             is_bucket = scheme in ("s3", "s3a")
             self._connections[scheme, host] = (
-                (self._transport.bucket(self._s3, host), host) if is_bucket else fs.FileSystem.from_uri(f"{scheme}://{host}/")
+                (self._transport.bucket(self._s3, host), host)
+                if is_bucket
+                else fs.FileSystem.from_uri(f"{scheme}://{host}/")
             )
         system, base = self._connections[scheme, host]
         return system, base.rstrip("/") + inner

@@ -81,7 +81,12 @@ class FolderStore(FileStore):
         sizes = summarize(parts, ["format"], WORK_BYTES, "max(size_bytes)").collect()
         return {
             name: pieces_of_files(
-                name, parts.where(f"format = '{name}'"), self._files, self.piece_bytes, task_count(self.spark, work), largest
+                name,
+                parts.where(f"format = '{name}'"),
+                self._files,
+                self.piece_bytes,
+                task_count(self.spark, work),
+                largest,
             )
             for name, work, largest in sorted(sizes)
         }

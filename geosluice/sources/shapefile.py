@@ -23,7 +23,11 @@ from geosluice.sources.rings import group_rings
 # The index and the projection are not needed to decode a file.
 NEEDED_SIDECARS = ("dbf", "cpg")
 PLAN_COLUMNS = {**dict.fromkeys(("first", "records", "start", "end"), pa.int64()), "encoding": pa.string()}
-SLICE_COLUMNS = {"first": pa.int64(), **dict.fromkeys(("shapes", "header", "rows"), pa.binary()), "encoding": pa.string()}
+SLICE_COLUMNS = {
+    "first": pa.int64(),
+    **dict.fromkeys(("shapes", "header", "rows"), pa.binary()),
+    "encoding": pa.string(),
+}
 
 # Shape type codes; 10 is added for Z and 20 for M.
 _NULL, _POINT, _LINE, _POLYGON, _MULTIPOINT = 0, 1, 3, 5, 8

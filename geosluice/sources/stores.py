@@ -17,15 +17,15 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from geosluice.functions.paths import glob_folders
 from geosluice.functions.sql import is_one_of, literal
 from geosluice.functions.times import whole_seconds
-from geosluice.operators.relational import summarize
+from geosluice.operators.relational import summarize, union_all
 from geosluice.session import prepare_session
 from geosluice.sources.pieces import PIECE_BYTES, TEXT_FORMATS, WORK_BYTES, pieces_of_values, task_count
 from geosluice.storage import Scratch
 
 ALL_FILES = ("**/*",)
 
-# Chosen uploads are marked in a bitmap of at most this many 64-bit words, by their ids.
-_BITMAP_WORDS = 1 << 14
+# Chosen uploads are marked by their ids in a bitmap of at most 16,384 words.
+_WORD, _BIT = "int(pmod(shiftright(file_id, 6), 16384))", "int(file_id & 63)"
 
 
 class FileStore(ABC):
@@ -60,6 +60,7 @@ class UploadStore(FileStore):
     """A table with one row per upload, seen as it stood after one delivery or as it is now.
 
     Of a path's uploads the greatest ``(delivery, file_id)`` holds; null bytes delete the path.
+    The listing also has each file's ``delivery``, and the ``reported_bytes`` that its sender gave.
     """
 
     def __init__(self, uploads: DataFrame, after_delivery: int | None = None, piece_bytes: int = PIECE_BYTES) -> None:
@@ -76,7 +77,8 @@ class UploadStore(FileStore):
     def listing(self, globs: Sequence[str] = ALL_FILES, scratch: Scratch | None = None) -> DataFrame:
         prefixes = [f"startswith(file_path, {literal(folder)})" for folder in glob_folders(globs)]
         uploads = self._uploads.where(" OR ".join(prefixes) or "FALSE")
-        upload = "struct(delivery, file_id, {} AS measured, bigint({}) AS size_bytes, modified_at) AS upload"
+        upload = """struct(delivery, file_id, {} AS measured, bigint({}) AS size_bytes,
+            size_bytes AS reported_bytes, modified_at) AS upload"""
         # Deletions and unknown sizes are found by a filter, which Parquet answers from its null
         # counts, so listing does not read the bytes of row groups that hold none.
         doubtful = uploads.where("file_bytes IS NULL OR size_bytes IS NULL")
@@ -91,6 +93,7 @@ class UploadStore(FileStore):
                 "upload.file_id",
                 f"{whole_seconds('upload.modified_at')} AS modified_at",
                 "upload.size_bytes",
+                "upload.reported_bytes",
                 "upload.delivery",
             )
         )
@@ -104,8 +107,8 @@ class UploadStore(FileStore):
         parts = parts.selectExpr("*", f"{needs_cutting('format', 'size_bytes', self.piece_bytes)} AS cut")
         summary = summarize(
             parts,
-            ["format", "cut", f"pmod(shiftright(file_id, 6), {_BITMAP_WORDS}) AS word"],
-            "bit_or(shiftleft(1L, int(file_id & 63))) AS bits",
+            ["format", "cut", f"{_WORD} AS word"],
+            f"bit_or(shiftleft(1L, {_BIT})) AS bits",
             f"{WORK_BYTES} AS work",
             *(f"array(min({name}), max({name})) AS {name}" for name in ("file_id", "delivery", "file_path")),
         )
@@ -115,7 +118,8 @@ class UploadStore(FileStore):
             scanned = self._uploads.where(_scan_filter(words)).select("file_id", "file_path", "file_bytes")
             files = scanned.join(parts.where(f"format = '{name}' AND cut = {cut}"), ["file_id", "file_path"])
             # So few bytes may all lie in one row group, which would leave the other cores idle.
-            if 1 < (tasks := task_count(self.spark, sum(word.work for word in words))) <= self.spark.sparkContext.defaultParallelism:
+            tasks = task_count(self.spark, sum(word.work for word in words))
+            if 1 < tasks <= self.spark.sparkContext.defaultParallelism:
                 files = files.repartition(tasks, "file")
             contents[name, cut] = files
         return pieces_by_format(contents, self.piece_bytes)
@@ -132,17 +136,20 @@ def pieces_by_format(contents: dict[tuple[str, bool], DataFrame], piece_bytes: i
     for (name, cut), files in contents.items():
         if cut:
             large = pieces_of_values(name, files, piece_bytes)
-            pieces[name] = large.unionByName(pieces[name].selectExpr("*", "0L AS piece"), True) if name in pieces else large
+            small = [pieces[name].selectExpr("*", "0L AS piece")] if name in pieces else []
+            pieces[name] = union_all([large, *small])
     return pieces
 
 
 def _scan_filter(words: Sequence[Row]) -> str:
     """Ranges and a prefix let Parquet skip row groups; the bitmap drops other files before any shuffle."""
-    ids, deliveries, paths = ([end for word in words for end in word[name]] for name in ("file_id", "delivery", "file_path"))
+    ids, deliveries, paths = (
+        [end for word in words for end in word[name]] for name in ("file_id", "delivery", "file_path")
+    )
     bitmap = [0] * (words[-1].word + 1)
     for word in words:
         bitmap[word.word] = word.bits
-    own_word = f"get(from_json('{json.dumps(bitmap)}', 'array<bigint>'), int(pmod(shiftright(file_id, 6), {_BITMAP_WORDS})))"
+    own_word = f"get(from_json('{json.dumps(bitmap)}', 'array<bigint>'), {_WORD})"
     return f"""file_id >= {min(ids)} AND file_id <= {max(ids)}
         AND delivery >= {min(deliveries)} AND delivery <= {max(deliveries)}
-        AND startswith(file_path, {literal(commonprefix(paths))}) AND bit_get({own_word}, int(file_id & 63)) = 1"""
+        AND startswith(file_path, {literal(commonprefix(paths))}) AND bit_get({own_word}, {_BIT}) = 1"""

@@ -192,9 +192,13 @@ def sync_changed_sidecars(tables):
         bundles = v.grouped(reversed(files), lambda file: file.path.rpartition(".")[0])
         loaded = {file.path: loaded[file.path] for file in files if file.path in loaded}
         for file in files:
-            times = {p.suffix: p.time for p in bundles[file.path.rpartition(".")[0]] if p.suffix in ("shp", "dbf", "cpg")}
+            times = {
+                p.suffix: p.time for p in bundles[file.path.rpartition(".")[0]] if p.suffix in ("shp", "dbf", "cpg")
+            }
             saved = loaded[file.path][0] if file.path in loaded else {}
-            changed = (times.keys() ^ saved.keys()) | {part for part in times if part in saved and times[part] > saved[part]}
+            changed = (times.keys() ^ saved.keys()) | {
+                part for part in times if part in saved and times[part] > saved[part]
+            }
             if changed and file.features is not None:
                 loaded[file.path] = (times, delivery, ",".join(sorted(changed)), file)
     for _, *load, file in loaded.values():
@@ -278,14 +282,18 @@ def convert_to_geoparquet(tables):
 def join_points_to_areas(tables):
     located = [(file, f) for file, f in records(store(tables)) if f.geometry and v.positions(f.geometry)]
     areas = [(file, f) for file, f in located if f.geometry["type"] in ("Polygon", "MultiPolygon")]
-    lows, highs = (np.reshape([end(v.positions(f.geometry), axis=0)[:2] for _, f in areas], (-1, 2)) for end in (np.min, np.max))
+    lows, highs = (
+        np.reshape([end(v.positions(f.geometry), axis=0)[:2] for _, f in areas], (-1, 2)) for end in (np.min, np.max)
+    )
     for file, feature in located:
         if feature.geometry["type"] != "Point":
             continue
         point, found = feature.geometry["coordinates"][:2], []
         for source, area in (areas[at] for at in np.flatnonzero(((lows <= point) & (highs >= point)).all(axis=1))):
             polygons = area.geometry["coordinates"]
-            if any(v.covers(rings, point) for rings in ([polygons] if area.geometry["type"] == "Polygon" else polygons)):
+            if any(
+                v.covers(rings, point) for rings in ([polygons] if area.geometry["type"] == "Polygon" else polygons)
+            ):
                 found.append((source.path, area.layer, rest(area)))
         yield from ((file.path, v.wkt(feature.geometry), rest(feature), *area) for area in found or [(None,) * 3])
 

@@ -143,7 +143,9 @@ def osm_area_polygons(tables):
     for key, row in elements(tables, "relation").items():
         if tags(row).get("type") != "multipolygon":
             continue
-        outer, inner = ([c[-1] for c in by_relation[key] if c[2] == role and len(c[-1]) > 3] for role in ("outer", "inner"))
+        outer, inner = (
+            [c[-1] for c in by_relation[key] if c[2] == role and len(c[-1]) > 3] for role in ("outer", "inner")
+        )
         polygons = [[ring] for ring in outer]
         for ring in inner:
             around = [polygon for polygon in polygons if all(v.covers(polygon[:1], point) for point in ring)]

@@ -14,6 +14,7 @@ from types import SimpleNamespace
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,8 @@ from geosluice.sources.tables import SCHEMAS
 
 
 def data_folder(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -1,16 +1,20 @@
-"""Every job with a fixed result, against its SQL or its plain-Python model, on two sets of tables."""
+"""Every job against its columns, and against worked examples, its SQL or its plain-Python model."""
 
 import inspect
 import pkgutil
 from concurrent.futures import ThreadPoolExecutor
+from configparser import ConfigParser
 from importlib import import_module
+from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
 from geosluice import queries
 from geosluice.queries import files_sql, layers_sql, state_sql, street_maps_sql
+from tests import worked_examples
 from tests.model import feed_jobs, store_jobs, street_map_jobs
-from tests.support import assert_rows, load_tables, run_sql
+from tests.support import assert_rows, load_tables, run_sql, write_table
 
 JOBS = {
     name: function
@@ -30,28 +34,54 @@ MODELS = {
     for name, function in vars(module).items()
     if name in JOBS
 }
+PROMISED = ConfigParser()
+PROMISED.read(Path(__file__).with_name("result_columns.ini"))
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward"])
-def started(request, spark):
-    """A data folder and the selected jobs, started several at a time to keep the suite short."""
-    folder = request.getfixturevalue(request.param)
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    names = [case["name"] for case in cases if case["started"] == request.param]
+@pytest.fixture(scope="module")
+def worked(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("worked")
+    for name, rows in worked_examples.TABLES.items():
+        write_table(folder / f"{name}.parquet", name, rows)
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def run(request, spark):
+    """A job's data folder and result. The selected jobs start several at a time to keep the suite short."""
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = dict.fromkeys((case["tables"], case["name"]) for case in selected)
+    folders = {tables: request.getfixturevalue(tables) for tables, _ in cases}
     with ThreadPoolExecutor(4) as pool:
-        yield folder, {name: pool.submit(JOBS[name], spark, folder) for name in names}
+        running = {(tables, name): pool.submit(JOBS[name], spark, folders[tables]) for tables, name in cases}
+        yield lambda tables, name: (folders[tables], running[tables, name].result())
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_agrees_with_its_sql(started, name):
-    folder, running = started
+@pytest.mark.parametrize("tables", ["worked"])
+def test_job_gives_the_rows_worked_out_by_hand(run, tables, name):
+    assert_rows(run(tables, name)[1], worked_examples.RESULTS[name])
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_job_agrees_with_its_sql(run, tables, name):
+    folder, result = run(tables, name)
     columns, rows = run_sql(folder, SQL[name])
-    assert running[name].result().columns == columns
-    assert_rows(running[name].result(), rows)
+    assert result.columns == columns
+    assert_rows(result, rows)
 
 
 @pytest.mark.parametrize("name", sorted(MODELS, reverse=True))
-def test_job_agrees_with_its_model(started, name):
-    folder, running = started
-    assert_rows(running[name].result(), MODELS[name](load_tables(folder)))
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_job_agrees_with_its_model(run, tables, name):
+    folder, result = run(tables, name)
+    assert_rows(result, MODELS[name](load_tables(folder)))
+
+
+@pytest.mark.parametrize("name", PROMISED["columns"])
+@pytest.mark.parametrize("tables", ["sample"])
+def test_job_has_the_columns_it_promises(run, tables, name):
+    promised = StructType.fromDDL(PROMISED["columns"][name])
+    assert run(tables, name)[1].dtypes == [(column.name, column.dataType.simpleString()) for column in promised]

@@ -1,18 +1,24 @@
 """What keeps jobs distributed: split hot keys, contracted graphs, pruned scans, no Python per row."""
 
+import json
 import random
 import re
+import time
+from functools import reduce
 from itertools import pairwise
 
 import pytest
 
+from geosluice.functions.geometry import geojson_to_wkt
 from geosluice.operators.graphs import linked_groups, shortest_paths
-from geosluice.operators.relational import Ordering, with_neighbour
+from geosluice.operators.relational import Ordering, likely_matches, with_neighbour
 from geosluice.operators.ways import with_points
 from geosluice.plans.registry import read_dataset
 from geosluice.queries import datasets, features, mapping, profiles, state, street_maps
 from geosluice.storage import Scratch
+from tests.builders import point
 from tests.model.street_map_jobs import groups_sharing
+from tests.model.values import wkt
 from tests.support import assert_rows, physical_plan, settings
 
 LONG_PLANS = {"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "1000"}
@@ -37,6 +43,30 @@ def test_a_node_that_a_third_of_all_references_name_is_split_over_tasks(spark):
     assert "skew=true" in physical_plan(total)
 
 
+def test_keys_of_different_integer_types_still_meet(spark):
+    ways = spark.sql("SELECT 1 AS extract, 1 AS way, array(1L, 2L) AS node_refs")
+    nodes = spark.range(3).selectExpr("1L AS extract", "int(id) AS node_id", "double(id) AS lon", "0D AS lat")
+    assert with_points(ways, nodes, "extract", "way").first().points == [[1, 0], [2, 0]]
+
+
+def test_a_bitmap_lets_the_wanted_rows_through_without_shuffling_them(spark):
+    wanted = spark.createDataFrame([(-7,), (5,), (5,), (None,), (2**40,)], "id bigint")
+    rows = spark.range(-100, 100).union(spark.range(2**40, 2**40 + 9))
+    assert_rows(likely_matches(rows, wanted, "id"), [(-7,), (5,), (2**40,)])
+
+
+def test_collections_take_time_in_proportion_to_their_members(spark):
+    def collection(*members):
+        return {"type": "GeometryCollection", "geometries": list(members)}
+
+    deep = reduce(lambda inner, _: collection(collection(), inner), range(100), point(1, 2))
+    shapes = [collection(*[point(1, 2)] * 20_000), collection(*[collection(point(1, 2)), collection()] * 5_000), deep]
+    start = time.perf_counter()
+    rendered = spark.createDataFrame([(json.dumps(shape),) for shape in shapes], "text_in string")
+    assert_rows(rendered.selectExpr(geojson_to_wkt("text_in", 7)), [(wkt(shape),) for shape in shapes])
+    assert time.perf_counter() - start < 30
+
+
 @pytest.mark.parametrize("later", [False, True])
 def test_neighbours_across_minutes_equal_a_plain_window(spark, later):
     rows = spark.range(3_000).selectExpr(
@@ -47,7 +77,7 @@ def test_neighbours_across_minutes_equal_a_plain_window(spark, later):
     assert_rows(found, rows.selectExpr("*", plain).collect())
 
 
-@pytest.mark.parametrize("edges_per_task", [100, 100_000], ids=["contracted", "direct"])
+@pytest.mark.parametrize("edges_per_task", [100, 100_000], ids=["many tasks", "one task"])
 def test_linked_groups_equal_a_search(spark, edges_per_task):
     draw = random.Random(0)
     chain = draw.sample(range(-500, 500), 600)

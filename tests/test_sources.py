@@ -134,6 +134,27 @@ def test_street_map_files_become_element_tables(spark, tmp_path):
     assert_rows(member_types, [(["way", "node", "relation"],)] * 2)
 
 
+def test_xml_is_read_in_the_encoding_that_it_declares(spark, tmp_path):
+    def trace(declared, name, codec):
+        body = f'<gpx><wpt lon="1" lat="2"><name>{name}</name></wpt></gpx>'
+        return f'<?xml version="1.0" encoding="{declared}"?>{body}'.encode(codec)
+
+    names = {"windows-1252": "Café €", "ISO-8859-1": "Zoë +%", "Shift_JIS": "駅", "KOI8-R": "мост"}
+    files = {f"{codec}.gpx": trace(codec, name, codec) for codec, name in names.items()}
+    files |= {"unknown.gpx": trace("no-such", "x", "ascii"), "misfit.gpx": trace("US-ASCII", "é", "utf-8")}
+    assert sorted(
+        row[2] for row in decoded(spark, tmp_path, files, "string(features.name)").collect()
+    ) == sorted(names.values())
+
+
+def test_quoted_json_is_no_geometry_and_no_properties(spark, tmp_path):
+    quoted = b.feature('{"a": 1}', json.dumps(b.point()))
+    files = {"a.json": b.collection(quoted, b.feature({"geometry": "text"})), "b.json": json.dumps(quoted).encode()}
+    assert_rows(
+        decoded(spark, tmp_path, files), [(None, "{}"), (None, "{}"), ("POINT (1.5 2.5)", '{"geometry":"text"}')]
+    )
+
+
 def test_a_geopackage_saved_in_wal_mode_is_read(spark, tmp_path):
     row = (b.blob(b.wkb(1, (1, 2))), float("inf"))
     content = bytearray(b.geopackage({"a": ("geom BLOB, n REAL", [row])}))

@@ -45,6 +45,8 @@ def test_a_job_resumes_without_losing_or_doubling_rows(spark, awkward, tmp_path,
     result = job(spark, str(tmp_path), str(output))
 
     assert_rows(result, expected(tables) if callable(expected) else run_sql(awkward, expected)[1])
+    state_files = {path.suffix for path in (output / CHECKPOINT_FOLDER).glob("state/*/*/*")}
+    assert not state_files or ".changelog" in state_files
     if job is streams.stream_upsert_features:
         rejected = Target(spark, output).read(features.REJECTED).select("record_id")
         assert_rows(rejected, [(row.record_id,) for row in rows if row.feature_id is None])

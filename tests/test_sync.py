@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from hashlib import md5
 
 import pytest
 
@@ -22,9 +23,11 @@ from geosluice import (
 from geosluice.__main__ import main
 from geosluice.plans.bookkeeping import BATCH_FILES, QUARANTINE, REJECTED_PREFIX, UNSUPPORTED, dataset_tables
 from geosluice.plans.catalog import CatalogColumn
+from geosluice.queries.incremental import sync_changed_sidecars
 from geosluice.storage import Folder
 from tests import builders as b
 from tests.support import assert_rows, column, json_lines, put_files
+from tests.support import settings as session_settings
 
 PLACES = DatasetSpec(["**/*.json"], "places", primary_keys=["ID"])
 CONFIG = SyncConfig([PLACES], decimals=1)
@@ -98,6 +101,59 @@ def test_damaged_and_unsupported_files_are_reported_and_not_bookmarked(run, fold
     assert column(read_state(target), "file_name") == ["a.json"]
 
 
+def test_every_file_is_warned_of_but_a_repeated_run_writes_nothing(run, folder, caplog):
+    put_files(folder, {"a.json": b.places(1), "cut.json": b"{", **{f"{n}.txt": b"" for n in range(1_200)}})
+    config = SyncConfig([replace(PLACES, paths=["*"])])
+    assert run(config).tables == run(config).tables
+    assert caplog.text.count("Not loading") == 2 * 1_201
+
+
+def test_the_folders_that_are_listed_as_retired_are_those_no_longer_read(run, folder, tmp_path, capsys):
+    put_files(folder, {"a.json": b.places(1)})
+    first, second = run(), run(full_refresh=True)
+    main(["retired", f"--target={tmp_path}/out"])
+    earlier = sorted(first.folder.path(name) for table in first.tables.values() for name in table.folders)
+    assert capsys.readouterr().out.split() == earlier and second.retired_folders(keep_versions=2) == []
+
+
+def test_a_shapefile_is_replaced_when_only_a_sidecar_changes(spark, folder, tmp_path):
+    def load(files, seconds):
+        put_files(folder, files, seconds)
+        return sync_changed_sidecars(spark, "", tmp_path / "out", folder).select(
+            "delivery", "changed_parts", "features"
+        ).collect()
+
+    def table(*names):
+        return b.dbf([("N", "C", 4)], *((" ", name) for name in names))
+
+    assert load({"s.shp": b.shp(b.shape(0)), "s.dbf": table("a")}, 10) == [(1, "dbf,shp", '{"n":"a"}')]
+    assert load({"s.dbf": table("é"), "s.prj": b""}, 11) == [(2, "dbf", '{"n":"é"}')]
+    assert load({"s.cpg": b"1252"}, 1) == [(3, "cpg", '{"n":"Ã©"}')]
+    assert load({"s.dbf": table("too", "many")}, 12) == [(3, "cpg", '{"n":"Ã©"}')]
+
+
+def test_masks_follow_promoted_properties_and_ignore_the_case_of_names(run, folder):
+    # The name and the numbers are made up for this test.
+    put_files(folder, {"a.json": b.places(1, Operator="Pat Doe", Phone="555-0100", contact={"fax": "555-0199"})})
+    masks = dict.fromkeys(["features.operator", "features.Phone", "Features.Contact.fax"], "md5")
+    dataset = {"table_name": "places", "paths": ["*"], "expose_fields": ["operator", "contact"]}
+    (record,) = json_lines(
+        run(SyncConfig.from_settings({"files": [dataset], "stream_maps": {"places": {"__mask__": masks}}})), "places"
+    )
+    found = [record["operator"], record["features"]["phone"], record["contact"]["fax"]]
+    assert found == [md5(clear).hexdigest() for clear in (b"Pat Doe", b"555-0100", b"555-0199")]
+
+
+def test_views_whose_names_differ_only_in_case_are_never_mixed_up(spark, folder):
+    put_files(folder, {"a.json": b.places(1), "b.json": b.places(2)})
+    store, specs = FolderStore(spark, folder), [DatasetSpec(["a.json"], "twin"), DatasetSpec(["b.json"], "Twin")]
+    with pytest.raises(ValueError, match="only in case"):
+        register_views(store, specs)
+    with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
+        register_views(store, specs)
+        assert [column(spark.table(name), "_sdc_filename") for name in ("twin", "Twin")] == [["a.json"], ["b.json"]]
+
+
 @pytest.mark.parametrize(("bookmark_by", "finished"), [("path", ["1"]), ("name", [])])
 def test_a_strict_run_resumes_after_its_finished_files(spark, run, folder, tmp_path, bookmark_by, finished):
     config = replace(CONFIG, strict=True, bookmark_by=bookmark_by)
