@@ -37,22 +37,23 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-# A class such as "has-sidebar" describes the surroundings, not the element.
-_NAME_WORD = re.compile(r"\b(?:has|no|with|without|category|tag)[-_]\S*|([a-z]+)")
+# A class such as "has-sidebar" describes the surroundings, and a long number a single post.
+_NAME_WORD = re.compile(r"\b(?:has|no|with|without|category|tag)[-_]\S*|([a-z]+|(?<!\d)\d\d?(?!\d))")
 _HUGE_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 
 class Place(NamedTuple):
     """What an element passes on to the text inside it.
 
-    ``path`` hashes the tags and classes of the enclosing blocks, and ``box`` numbers the nearest
-    container, 0 for none. ``article`` is 2 in an article, 1 elsewhere in the main part, else 0.
+    ``path`` hashes the tags, ids and classes of the enclosing containers. ``box``, ``main`` and
+    ``article`` number the nearest container, main part and article, and are 0 outside any.
     """
 
     tag: str = ""
     block: str = ""
     path: int = 0
     box: int = 0
+    main: int = 0
     article: int = 0
     furniture: bool = False
     unseen: bool = False
@@ -110,22 +111,23 @@ def read_lines(html: str) -> list[Line]:
 
 
 def _enter(parent: Place, tag: str, attribute_text: str, number: int) -> Place:
-    _, block, path, box, article, furniture, unseen, link = parent
+    _, block, path, box, main, article, furniture, unseen, link = parent
     attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
-    classes, role = attributes.get("class", ""), attributes.get("role", "")
-    words = _NAME_WORD.findall(f"{classes} {attributes.get('id', '')} {role}") if attributes else ()
-    marked = not _FURNITURE_WORDS.isdisjoint(words) or not article and (tag == "header" or "header" in words)
+    role = attributes.get("role", "")
+    words = _NAME_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')} {role}")
+    marked = not _FURNITURE_WORDS.isdisjoint(words) or not (main or article) and (tag == "header" or "header" in words)
     hidden = "hidden" in attributes or "style" in attributes and _INVISIBLE_STYLE.search(attributes["style"])
     unseen = unseen or tag in _UNSEEN or bool(hidden)
     if tag not in _BLOCKS:
-        return Place(tag, block, path, box, article, furniture, unseen or marked, link or tag == "a")
+        return Place(tag, block, path, box, main, article, furniture, unseen or marked, link or tag == "a")
     if tag in ("html", "body"):
         return Place(tag)
     if "main" in (tag, role):
-        article, furniture = max(article, 1), False
+        main, furniture = number, False
     else:
         furniture = furniture or marked or tag in _FURNITURE_TAGS
     if "article" in (tag, role) or attributes.get("itemprop") == "articlebody":
-        article = 2
-    path = crc32(f"{tag} {classes}".encode(), path)
-    return Place(tag, tag, path, number if tag in _CONTAINERS else box, article, furniture, unseen, link)
+        article = number
+    if tag in _CONTAINERS:
+        box, path = number, crc32(" ".join([tag, *words]).encode(), path)
+    return Place(tag, tag, path, box, main, article, furniture, unseen, link)

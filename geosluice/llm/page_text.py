@@ -16,7 +16,6 @@ one page from either side. Pages are therefore shuffled once and parsed once.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import chain
 from os.path import commonprefix
@@ -29,6 +28,7 @@ from pyspark.sql import functions as F
 
 from geosluice.functions.sql import literal
 from geosluice.llm.html_lines import Line, read_lines
+from geosluice.llm.page_layout import Layout
 from geosluice.llm.texts import text_blocks, whole_text
 from geosluice.operators.relational import summarize
 from geosluice.session import prepare_session
@@ -39,35 +39,10 @@ _SAMPLES_PER_SPAN = 32
 
 
 class Page(NamedTuple):
-    """A parsed page. ``around`` tells for each line whether it lies outside a recognised article."""
+    """A row and its parsed html."""
 
     row: dict
     lines: list[Line]
-    around: list[bool]
-    main_box: int | None
-
-    @classmethod
-    def of(cls, row: dict) -> Page:
-        """The article is what the markup declares, or else the box with the headline and most prose."""
-        lines = read_lines(row["text"])
-        level = max((line.place.article for line in lines if not line.place.furniture), default=0)
-        around = [line.place.furniture or line.place.article < level for line in lines]
-        prose = Counter()
-        for line, outside in zip(lines, around):
-            if not outside:
-                prose[line.place.box] += len(line.text) * line.prose
-        headed = [line.place.box for line, outside in zip(lines, around) if line.place.block == "h1" and not outside]
-        box = max(prose, key=prose.get, default=0)
-        if level:
-            return cls(row, lines, around, box)
-        if not box or box not in headed or 2 * prose[box] < prose.total():
-            return cls(row, lines, around, None)
-        inside = [number for number, line in enumerate(lines) if line.place.box == box]
-        return cls(row, lines, [out or not inside[0] <= number <= inside[-1] for number, out in enumerate(around)], box)
-
-    def keys(self) -> list[tuple[int, str]]:
-        """What must be equal for two lines to be aligned."""
-        return [(line.place.path, "" if outside else line.text) for line, outside in zip(self.lines, self.around)]
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -147,7 +122,7 @@ def _overlapping_spans(keyed: DataFrame) -> DataFrame:
 
 def _extract_span(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     before = page = None
-    for block in chain((map(Page.of, block.to_pylist()) for block in text_blocks(batches, 1 << 20)), [[None]]):
+    for block in chain((map(_parsed, block.to_pylist()) for block in text_blocks(batches, 1 << 20)), [[None]]):
         results = []
         for after in block:
             if page and not page.row["borrowed"]:
@@ -156,6 +131,10 @@ def _extract_span(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pylist(results, _RESULT)
 
 
+def _parsed(row: dict) -> Page:
+    return Page(row, read_lines(row["text"]))
+
+
 def _partners(page: Page, *neighbours: Page | None) -> list[Page]:
     """The neighbours on the same host, the one whose path starts most alike first."""
     host, path = page.row["key"]["host"], page.row["key"]["path"]
@@ -166,26 +145,17 @@ def _partners(page: Page, *neighbours: Page | None) -> list[Page]:
 
 def _main_text(page: Page, partners: list[Page]) -> str:
     for partner in partners:
-        if kept := _checked(page, _unshared(page, partner)):
-            break
-    else:
-        kept = _checked(page, range(len(page.lines)))
-    return " ".join(line.text for line in kept)
+        common = {line.text for line in page.lines} & {line.text for line in partner.lines}
+        layout = Layout.of(page.lines, common)
+        if text := layout.checked_text(_unshared(layout, Layout.of(partner.lines, common))):
+            return text
+    return Layout.of(page.lines, set()).checked_text(range(len(page.lines)))
 
 
-def _unshared(page: Page, partner: Page) -> list[int]:
+def _unshared(page: Layout, partner: Layout) -> list[int]:
     """The numbers of the lines that the partner lacks, or that stand in a box of the page's own text."""
-    shared = set(common_subsequence(page.keys(), partner.keys()))
-    own_boxes = {page.main_box}
+    shared, own_boxes = set(common_subsequence(page.keys(), partner.keys())), set(page.article_boxes)
     for number, line in enumerate(page.lines):
-        headline = line.place.block == "h1" and page.main_box
-        if not page.around[number] and line.place.box and (headline or number not in shared and line.prose):
+        if number not in shared and line.prose and line.place.box and not page.around[number]:
             own_boxes.add(line.place.box)
     return [number for number, line in enumerate(page.lines) if number not in shared or line.place.box in own_boxes]
-
-
-def _checked(page: Page, numbers: Sequence[int]) -> list[Line]:
-    """Without what lies around the article, and without boxes that hold nothing but links."""
-    lines = [page.lines[number] for number in numbers if not page.around[number]]
-    with_prose = {page.main_box} | {line.place.box for line in lines if line.prose}
-    return [line for line in lines if line.place.box in with_prose]
