@@ -1,9 +1,10 @@
 """A quality classifier that reads bytes: a small convolutional network in NumPy.
 
 A text is covered by overlapping chunks. Learned filters slide over the embedded bytes of each
-chunk and are max-pooled, and a dense layer describes the chunk. The mean and the maximum of
-those descriptions over all chunks give the text's one probability, so both its general tone
-and its most striking passage count, wherever that lies.
+chunk and are max-pooled over either half. A dense layer describes the chunk from those maxima and
+from how many the halves share, which exposes text that repeats itself. The mean and the maximum
+of the descriptions over all chunks give the text's one probability, so both its general tone and
+its most striking passage count, wherever that lies.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from geosluice.llm.arrays import offsets_of, owners, ranges
 from geosluice.llm.texts import map_texts, utf8
 from geosluice.llm.training import SampleBound, binary_examples, sigmoid
 
-CHUNK, STRIDE, WIDTH = 128, 120, 4
+CHUNK, STRIDE, WIDTH = 127, 120, 4
 EMBEDDING, FILTERS, HIDDEN = 8, 32, 16
 
 _PADDING = 256
@@ -48,7 +49,7 @@ class QualityModel(NamedTuple):
     def _probabilities(self, texts: pa.Array) -> pa.Array:
         chunks, offsets = cut_chunks(texts)
         pieces = (chunks[at : at + _CHUNKS_AT_ONCE] for at in range(0, len(chunks), _CHUNKS_AT_ONCE))
-        pooled = np.concatenate([_responses(self, piece).max(axis=2).T for piece in pieces])
+        pooled = np.concatenate([_responses(self, piece).max(axis=3) for piece in pieces], axis=1)
         return pa.array(_combine(self, pooled.astype(np.float64), offsets)[-1].round(6))
 
 
@@ -94,7 +95,7 @@ def _untrained(random: np.random.Generator) -> QualityModel:
     weights = (
         random.normal(0, 1, (_PADDING + 1, EMBEDDING)),
         random.normal(0, 0.5 * (WIDTH * EMBEDDING) ** -0.5, (FILTERS, WIDTH * EMBEDDING)),
-        random.normal(0, 0.5 * FILTERS**-0.5, (FILTERS, HIDDEN)),
+        random.normal(0, 0.5 * FILTERS**-0.5, (FILTERS + 1, HIDDEN)),
         np.zeros(HIDDEN),
         np.zeros(2 * HIDDEN),
         np.zeros(1),
@@ -103,16 +104,21 @@ def _untrained(random: np.random.Generator) -> QualityModel:
 
 
 def _responses(model: QualityModel, chunks: np.ndarray) -> np.ndarray:
-    """The convolution, indexed by filter, chunk and position."""
+    """The convolution, indexed by filter, chunk, half and position."""
     embedded = model.embedding.take(chunks, axis=0).reshape(len(chunks), -1)
     windows = sliding_window_view(embedded, WIDTH * EMBEDDING, axis=1)[:, ::EMBEDDING]
     flat = np.ascontiguousarray(windows).reshape(-1, WIDTH * EMBEDDING)
-    return (model.filters @ flat.T).reshape(FILTERS, len(chunks), -1)
+    return (model.filters @ flat.T).reshape(FILTERS, len(chunks), 2, -1)
+
+
+def _chunk_features(pooled: np.ndarray) -> np.ndarray:
+    echoes = (abs(pooled[:, :, 0] - pooled[:, :, 1]) < 1e-4).sum(axis=0)
+    return np.vstack([pooled.max(axis=2), echoes / 2 - FILTERS / 8]).T
 
 
 def _combine(model: QualityModel, pooled: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """From pooled filters: the description of each chunk, that of each text, and its probability."""
-    hidden = np.tanh(pooled @ model.dense + model.dense_bias)
+    hidden = np.tanh(_chunk_features(pooled) @ model.dense + model.dense_bias)
     mean = np.add.reduceat(hidden, offsets[:-1]) / np.diff(offsets)[:, None]
     summary = np.hstack([mean, np.maximum.reduceat(hidden, offsets[:-1])])
     return hidden, summary, sigmoid(summary @ model.output + model.output_bias)
@@ -121,15 +127,14 @@ def _combine(model: QualityModel, pooled: np.ndarray, offsets: np.ndarray) -> tu
 def _gradient(model: QualityModel, chunks: np.ndarray, offsets: np.ndarray, good: np.ndarray) -> QualityModel:
     """The gradient of the mean cross-entropy; only each filter's best window in a chunk has a part."""
     responses = _responses(model, chunks)
-    best = responses.argmax(axis=2)[:, :, None]
-    pooled = np.take_along_axis(responses, best, axis=2)[:, :, 0].T
+    pooled, best = responses.max(axis=3), responses.reshape(FILTERS, len(chunks), -1).argmax(axis=2, keepdims=True)
     hidden, summary, chance = _combine(model, pooled, offsets)
 
     text, error = owners(offsets), (chance - good) / len(good)
     by_mean = model.output[:HIDDEN] / np.diff(offsets)[text, None]
     by_maximum = model.output[HIDDEN:] * (hidden == summary[text, HIDDEN:])
     at_dense = error[text, None] * (by_mean + by_maximum) * (1 - hidden**2)
-    at_pooled = model.dense @ at_dense.T
+    at_pooled = model.dense[:FILTERS] @ at_dense.T
 
     # How much error each byte value carries at each tap of each filter.
     window_bytes = chunks[np.arange(len(chunks))[:, None], best + np.arange(WIDTH)]
@@ -139,7 +144,7 @@ def _gradient(model: QualityModel, chunks: np.ndarray, offsets: np.ndarray, good
     return QualityModel(
         embedding=carried.T @ model.filters.reshape(taps.size, EMBEDDING),
         filters=(carried @ model.embedding).reshape(FILTERS, -1),
-        dense=pooled.T @ at_dense,
+        dense=_chunk_features(pooled).T @ at_dense,
         dense_bias=at_dense.sum(axis=0),
         output=summary.T @ error,
         output_bias=error.sum(keepdims=True),

@@ -38,7 +38,7 @@ def test_the_gradient_equals_finite_differences():
     chunks, offsets = cut_chunks(pa.array([prose(1), spoiled(1)]))
 
     def loss(weights):
-        chance = quality._combine(weights, quality._responses(weights, chunks).max(axis=2).T, offsets)[-1]
+        chance = quality._combine(weights, quality._responses(weights, chunks).max(axis=3), offsets)[-1]
         return -np.log(np.where(good, chance, 1 - chance)).mean()
 
     for name, slope in quality._gradient(network, chunks, offsets, good)._asdict().items():
