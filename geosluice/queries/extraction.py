@@ -121,10 +121,8 @@ def convert_to_geoparquet(
     """
     config = SyncConfig(list(configured_specs(spark, data_dir).values()), layout=GEOPARQUET)
     target = sync(chosen_store(spark, data_dir, folder), config, Target(spark, output))
-    columns = ("hex(geometry) AS geometry_wkb", f"{BOX}.*", "features", "source", "layer")
-    stored = (
-        flat_columns(target.read(name), f"{literal(name)} AS dataset", *columns) for name in dataset_tables(target)
-    )
+    columns = ("hex(geometry) AS geometry_wkb", f"{BOX}.*", "features", "metadata.source", "metadata.layer")
+    stored = (target.read(name).selectExpr(f"{literal(name)} AS dataset", *columns) for name in dataset_tables(target))
     nothing = """dataset string, geometry_wkb string, xmin double, ymin double, xmax double, ymax double,
         features string, source string, layer string"""
     return union_all([constant_frame(spark, nothing), *stored])
