@@ -1,7 +1,7 @@
 """Classes of near copies, by banded BagMinHash signatures and exact multiset overlap.
 
-1. Texts with equal bags collapse into one, so a group of exact copies costs one row each.
-2. The rest meet in buckets, one per band. Buckets with the same smallest id form a *cell*.
+1. Texts with equal bags are linked to the first of them, which alone is compared with others.
+2. Texts meet in buckets, one per band. Buckets with the same smallest id form a *cell*.
 3. Cells are cut into *tiles* of bounded size, each with the cell's smallest text, and every tile
    is resolved exactly. That finishes small cells and joins up large groups of near copies.
 4. Where a cut cell still holds several classes, texts that share too little with all other
@@ -81,7 +81,8 @@ def _duplicates(docs: DataFrame, nearness: Nearness) -> DataFrame:
         originals = summarize(sketches, ["bag"], "min(doc_id) AS a", "max(doc_id) AS last").where("a < last")
         copies = lookup(sketches.select("bag", "doc_id"), originals, ["bag"], "inner").where("a < doc_id")
         copies = scratch.stage(copies.select("a", "doc_id", "bag"))
-        members = scratch.stage(_cell_members(sketches.join(copies, ["doc_id", "bag"], "left_anti")))
+        members = _cell_members(sketches, scratch).join(copies, ["doc_id", "bag"], "left_anti")
+        members = scratch.stage(members.drop("bag"))
         cells = summarize(members, ["cell"], "int(ceil(sum(room))) AS blocks")
         placed = scratch.stage(lookup(members, cells, ["cell"], "inner"))
         links = _links(_first_tiles(placed), texts, nearness).unionByName(copies.selectExpr("a", "doc_id AS b"))
@@ -117,10 +118,13 @@ def _sketches(texts: DataFrame, nearness: Nearness) -> DataFrame:
     return texts.select("doc_id", F.expr(room).alias("room"), sketched).select("doc_id", "room", "sketch.*")
 
 
-def _cell_members(sketches: DataFrame) -> DataFrame:
-    entries = sketches.selectExpr("doc_id", "room", "explode(bands) AS bucket")
-    buckets = summarize(entries, ["bucket"], "min(doc_id) AS cell", "max(doc_id) AS last").where("cell < last")
-    return lookup(entries, buckets, ["bucket"], "inner").select("cell", "doc_id", "room").distinct()
+def _cell_members(sketches: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each text once per cell, for the buckets that hold more than copies of one text."""
+    entries = sketches.selectExpr("doc_id", "bag", "room", "explode(bands) AS bucket")
+    buckets = summarize(entries, ["bucket"], "min(doc_id) AS cell", "min(xxhash64(bag)) < max(xxhash64(bag)) AS mixed")
+    buckets = scratch.stage(buckets.where("mixed").drop("mixed"))
+    found = lookup(likely_matches(entries, buckets, "bucket"), buckets, ["bucket"], "inner")
+    return found.select("cell", "doc_id", "bag", "room").distinct()
 
 
 def _first_tiles(placed: DataFrame) -> DataFrame:
