@@ -26,7 +26,7 @@ from geosluice.operators.relational import lookup, summarize
 from geosluice.storage import Scratch, task_location
 
 _FIRST_WAVE = 16
-_SHARD_POSTINGS, _SHARD_DOCUMENTS = 3_000_000, 16_384
+_SHARD_POSTINGS, _SHARD_DOCUMENTS = 1_500_000, 16_384
 _QUERIES_PER_BLOCK = 512
 
 
