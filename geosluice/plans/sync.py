@@ -89,7 +89,7 @@ def sync(
         steps = []
         if not (failure and full_refresh):
             loader = _Loader(config, catalog, labels or {}, full_refresh, selection, vanished, change)
-            steps += [partial(loader.load, spec) for spec in specs]
+            steps += [partial(loader.load, spec) for spec in _typed(specs, config, catalog, selection)]
             is_own_state = state is None and not full_refresh and bookkeeping.BOOKMARKS in target.tables
             if not (is_own_state and vanished is None and selection.is_idle()):
                 steps.append(partial(_save_bookmarks, change, saved, pending, selection, config))
@@ -129,6 +129,15 @@ def _specs_to_run(config: SyncConfig, listing: DataFrame, catalog: Catalog | Non
     return specs
 
 
+def _typed(
+    specs: list[DatasetSpec], config: SyncConfig, catalog: Catalog | None, selection: Selection
+) -> list[DatasetSpec]:
+    """Parquet takes its column types from the catalog. GeoParquet has no variants, so it finds them if need be."""
+    if catalog is None and config.layout.format == "geoparquet":
+        catalog = catalog_of(selection.decoded, specs)
+    return specs if catalog is None or config.layout.format == "jsonl" else list(map(catalog.typed, specs))
+
+
 def _belongs_to(specs: Sequence[DatasetSpec]) -> str:
     return is_one_of("dataset", [spec.name for spec in specs])
 
@@ -194,10 +203,6 @@ class _Loader:
         """Shape, select, map, flatten and label the dataset's records."""
         as_json, depth = self.config.layout.format == "jsonl", self.config.flatten_depth
         as_geoparquet = self.config.layout.format == "geoparquet"
-        if self.catalog is not None and not as_json:
-            spec = self.catalog.typed(spec)
-        elif as_geoparquet:
-            spec = catalog_of(self.selection.decoded, [spec]).typed(spec)
         records = to_records(self.selection.features(spec.name), spec, self.config.decimals, rendered=not as_geoparquet)
         if self.catalog is not None:
             records = self.catalog.deliver(spec.name, records)
