@@ -5,7 +5,10 @@ A damaged file gives no feature at all, even if most of it could be read.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection, Sequence
+from functools import partial
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,7 @@ from geosluice.functions.paths import matches_any
 from geosluice.functions.properties import parse_properties
 from geosluice.functions.sql import is_one_of
 from geosluice.operators.relational import computed_once, constant_frame, lookup, summarize, union_all, with_columns
+from geosluice.session import side_by_side
 from geosluice.sources.features import ELEMENT_COLUMNS, ROW_COLUMNS, ROW_KIND, STREET_MAP_KINDS, to_features
 from geosluice.sources.geojson import decode_geojson
 from geosluice.sources.geopackage import decode_geopackage
@@ -55,17 +59,27 @@ class DecodedFiles:
         only_properties: Collection[str] | None = None,
     ) -> None:
         self.spark = spark
-        self._piecewise = _is_piecewise(pieces)
+
+        def write(name: str) -> dict[str, str]:
+            rows = _decode_pieces(name, pieces[name]).unionByName(blank, allowMissingColumns=True)
+            if only_properties is not None:
+                rows = _reduced(rows, only_properties)
+            rows = rows.selectExpr("*", "explode(file.datasets) AS dataset")
+            return scratch.write_by(rows, f"{ROW_KIND} || ' ' || dataset")
+
+        # One job per format keeps the plans small, and no format waits for the shuffles of another.
+        blank = union_all(constant_frame(spark, columns) for columns in (ROW_COLUMNS, ELEMENT_COLUMNS))
+        paths, self._partly_decoded = defaultdict(list), set()
+        for name, written in zip(pieces, side_by_side(spark, (partial(write, name) for name in pieces))):
+            for group, path in written.items():
+                kind, _, dataset = group.partition(" ")
+                paths[dataset, kind].append(path)
+                if kind == "error" and _is_piecewise(name, pieces[name]):
+                    self._partly_decoded.add(dataset)
         self._staged: dict[str, dict[str, DataFrame]] = {}
-        if not pieces:
-            return
-        rows = _decode(spark, pieces)
-        if only_properties is not None:
-            rows = _reduced(rows, only_properties)
-        rows = rows.selectExpr("*", "explode(file.datasets) AS dataset")
-        for name, table in scratch.stage_by(rows, f"{ROW_KIND} || ' ' || dataset").items():
-            kind, _, dataset = name.partition(" ")
-            self._staged.setdefault(dataset, {})[kind] = table
+        reader = spark.read.schema(blank.schema)
+        for (dataset, kind), folders in paths.items():
+            self._staged.setdefault(dataset, {})[kind] = reader.parquet(*folders)
 
     def features(self, dataset: str = UNNAMED) -> DataFrame:
         """The features of the dataset's sound files."""
@@ -95,8 +109,7 @@ class DecodedFiles:
         return any("error" in kinds for kinds in self._staged.values())
 
     def _sound(self, rows: DataFrame, dataset: str) -> DataFrame:
-        errors = self._staged.get(dataset, {}).get("error")
-        return _withdraw(rows, errors) if errors is not None and self._piecewise else rows
+        return _withdraw(rows, self._staged[dataset]["error"]) if dataset in self._partly_decoded else rows
 
 
 def decode_store(
@@ -117,29 +130,24 @@ def read_features(
     """
     parts = file_parts(with_parts(listing, formats).where(matches_any("file_path", globs)))
     pieces = store.read_pieces(parts.where(is_one_of("format", formats)))
-    rows, kinds = _decode(store.spark, pieces), ["feature"] if set(pieces) - OSM_FORMATS else []
-    if set(pieces) & OSM_FORMATS:
-        kinds += STREET_MAP_KINDS
-    if len(kinds) > 1 or _is_piecewise(pieces):
+    rows = union_all([constant_frame(store.spark, ROW_COLUMNS), *starmap(_decode_pieces, pieces.items())])
+    kinds = {kind for name in pieces for kind in (STREET_MAP_KINDS if name in OSM_FORMATS else ["feature"])}
+    piecewise = any(starmap(_is_piecewise, pieces.items()))
+    if piecewise or len(kinds) > 1:
         rows = computed_once(rows, "file", "position")
     features = to_features(store.spark, {kind: rows.where(f"{ROW_KIND} = '{kind}'") for kind in kinds})
-    return _withdraw(features, rows.where("error IS NOT NULL")) if _is_piecewise(pieces) else features
-
-
-def _is_piecewise(pieces: dict[str, DataFrame]) -> bool:
-    return any(name in _PIECEWISE_FORMATS or "piece" in rows.columns for name, rows in pieces.items())
+    return _withdraw(features, rows.where("error IS NOT NULL")) if piecewise else features
 
 
-def _decode(spark: SparkSession, pieces: dict[str, DataFrame]) -> DataFrame:
-    decoded = (_decode_pieces(name, rows) for name, rows in pieces.items())
-    return union_all([constant_frame(spark, ROW_COLUMNS), *decoded])
+def _is_piecewise(name: str, pieces: DataFrame) -> bool:
+    return name in _PIECEWISE_FORMATS or "piece" in pieces.columns
 
 
 def _reduced(rows: DataFrame, names: Collection[str]) -> DataFrame:
     wanted = f"map_filter({parse_properties('properties_json')}, (name, _) -> {is_one_of('name', names)})"
     changes = {"properties_json": f"to_json({wanted})", "tags": f"filter(tags, tag -> {is_one_of('tag.k', names)})"}
     changes |= {name: f"if(FALSE, {name}, NULL)" for name in ("geometry_json", "shape", "lon", "lat", "node_refs")}
-    return with_columns(rows, **{name: value for name, value in changes.items() if name in rows.columns})
+    return with_columns(rows, **changes)
 
 
 def _decode_pieces(name: str, files: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ are values in a table are cut where they are scanned. Records never depend on th
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
 from functools import partial
 
@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from geosluice.functions.paths import suffix
-from geosluice.operators.relational import summarize
+from geosluice.functions.sql import is_one_of
+from geosluice.operators.relational import summarize, union_all
 from geosluice.sources import geopackage, shapefile
 from geosluice.sources.access import Files
 from geosluice.sources.binary_rows import as_columns, read_rows
@@ -24,10 +25,10 @@ from geosluice.sources.splitting import PLAN_COLUMNS, Piece, split_file
 
 # Pieces are small because Spark's XML parser slows down on long documents.
 PIECE_BYTES = 2 << 20
-TEXT_FORMATS = ("geojson", "gpx", "osm_xml")
 # The bytes of some files, and an allowance for opening each.
 WORK_BYTES = "sum(size_bytes + 4096)"
 
+_TEXT_FORMATS = ("geojson", "gpx", "osm_xml")
 _SMALLEST_TASK_BYTES, _LARGEST_TASK_BYTES, _MOST_TASKS = 512 << 10, 64 << 20, 100_000
 _PIECE_COLUMNS = {"piece": pa.int64(), "file_bytes": pa.binary()}
 
@@ -38,6 +39,19 @@ def task_count(spark: SparkSession, work_bytes: int) -> int:
     return max(1, busy_cores, min(work_bytes // _LARGEST_TASK_BYTES, _MOST_TASKS))
 
 
+def needs_cutting(format_name: str, size: str, piece_bytes: int) -> str:
+    """Whether a file that is held as a value is more than its decoder takes as one piece."""
+    return f"(NOT {is_one_of(format_name, _TEXT_FORMATS)} OR {size} > {piece_bytes})"
+
+
+def by_format(found: Iterable[tuple[str, DataFrame]]) -> dict[str, DataFrame]:
+    """Unite a format's whole files with its cut ones; each of the former is then a piece 0."""
+    pieces = {}
+    for name, rows in found:
+        pieces[name] = union_all([pieces[name], rows]).fillna({"piece": 0}) if name in pieces else rows
+    return pieces
+
+
 def pieces_of_values(name: str, parts: DataFrame, piece_bytes: int) -> DataFrame:
     """The pieces of ``(file, file_path, file_bytes)`` rows of one format, dealt evenly to tasks."""
     if name == "osm_pbf":

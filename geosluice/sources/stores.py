@@ -9,17 +9,18 @@ from __future__ import annotations
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import groupby
 from os.path import commonprefix
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from geosluice.functions.paths import glob_folders
-from geosluice.functions.sql import is_one_of, literal
+from geosluice.functions.sql import literal
 from geosluice.functions.times import whole_seconds
-from geosluice.operators.relational import summarize, union_all
-from geosluice.session import prepare_session
-from geosluice.sources.pieces import PIECE_BYTES, TEXT_FORMATS, WORK_BYTES, pieces_of_values, task_count
+from geosluice.operators.relational import summarize
+from geosluice.session import prepare_session, side_by_side
+from geosluice.sources.pieces import PIECE_BYTES, WORK_BYTES, by_format, needs_cutting, pieces_of_values, task_count
 from geosluice.storage import Scratch
 
 ALL_FILES = ("**/*",)
@@ -112,33 +113,18 @@ class UploadStore(FileStore):
             f"{WORK_BYTES} AS work",
             *(f"array(min({name}), max({name})) AS {name}" for name in ("file_id", "delivery", "file_path")),
         )
-        contents = {}
-        for (name, cut), words in groupby(sorted(summary.collect()), lambda word: word[:2]):
-            words = list(words)
+
+        def pieces(name: str, cut: bool, words: list[Row]) -> tuple[str, DataFrame]:
             scanned = self._uploads.where(_scan_filter(words)).select("file_id", "file_path", "file_bytes")
             files = scanned.join(parts.where(f"format = '{name}' AND cut = {cut}"), ["file_id", "file_path"])
             # So few bytes may all lie in one row group, which would leave the other cores idle.
             tasks = task_count(self.spark, sum(word.work for word in words))
             if 1 < tasks <= self.spark.sparkContext.defaultParallelism:
                 files = files.repartition(tasks, "file")
-            contents[name, cut] = files
-        return pieces_by_format(contents, self.piece_bytes)
-
-
-def needs_cutting(format_name: str, size: str, piece_bytes: int) -> str:
-    """Whether a file that is held as a value is more than its decoder takes as one piece."""
-    return f"(NOT {is_one_of(format_name, TEXT_FORMATS)} OR {size} > {piece_bytes})"
-
+            return name, pieces_of_values(name, files, self.piece_bytes) if cut else files.select("file", "file_bytes")
 
-def pieces_by_format(contents: dict[tuple[str, bool], DataFrame], piece_bytes: int) -> dict[str, DataFrame]:
-    """The pieces of ``(file, file_path, file_bytes)`` rows, given by format and :func:`needs_cutting`."""
-    pieces = {name: files.select("file", "file_bytes") for (name, cut), files in contents.items() if not cut}
-    for (name, cut), files in contents.items():
-        if cut:
-            large = pieces_of_values(name, files, piece_bytes)
-            small = [pieces[name].selectExpr("*", "0L AS piece")] if name in pieces else []
-            pieces[name] = union_all([large, *small])
-    return pieces
+        groups = groupby(sorted(summary.collect()), lambda word: word[:2])
+        return by_format(side_by_side(self.spark, [partial(pieces, *key, list(words)) for key, words in groups]))
 
 
 def _scan_filter(words: Sequence[Row]) -> str:

@@ -166,16 +166,17 @@ class Scratch:
         The values must be few and not null. A value that no row has gets no entry, which tells
         the caller what is present without another job.
         """
+        reader = self._spark.read.schema(frame.schema)
+        return {value: reader.parquet(path) for value, path in self.write_by(frame, group).items()}
+
+    def write_by(self, frame: DataFrame, group: str) -> dict[str, str]:
+        """As :meth:`stage_by`, but return each table's path."""
         name = self._folder.reserve("stage")
         # The leading letter keeps an empty value from becoming Spark's default partition.
         labelled = frame.selectExpr("*", f"'g' || url_encode(string({group})) AS _group")
         labelled.write.options(**_STAGE_OPTIONS).parquet(self._folder.path(name), partitionBy="_group")
-        reader = self._spark.read.schema(frame.schema)
-        return {
-            _group_value(entry): reader.parquet(self._folder.path(f"{name}/{entry}"))
-            for entry in sorted(self._folder.entries(name))
-            if entry.startswith("_group=")
-        }
+        entries = (entry for entry in sorted(self._folder.entries(name)) if entry.startswith("_group="))
+        return {_group_value(entry): self._folder.path(f"{name}/{entry}") for entry in entries}
 
 
 def _group_value(entry: str) -> str:

@@ -25,8 +25,7 @@ from geosluice.sinks.target import Change, Target
 from geosluice.sources.decoding import DECODERS, DecodedFiles, decode_store
 from geosluice.sources.folders import FolderStore
 from geosluice.sources.parts import file_column
-from geosluice.sources.pieces import PIECE_BYTES
-from geosluice.sources.stores import needs_cutting, pieces_by_format
+from geosluice.sources.pieces import PIECE_BYTES, by_format, needs_cutting, pieces_of_values
 from geosluice.storage import Folder, Scratch
 from geosluice.streaming.sink import into_target, keep_totals
 
@@ -76,8 +75,11 @@ def ingest_uploads(
         name = file_format("file.source")
         route = f"{name} || if({needs_cutting(name, 'length(file_bytes)', piece_bytes)}, '+', '')"
         routed = scratch.stage_by(batch.selectExpr(file_column(), "file_bytes"), route)
-        contents = {(key.rstrip("+"), key.endswith("+")): files for key, files in routed.items()}
-        return DecodedFiles(target.spark, pieces_by_format(contents, piece_bytes), scratch)
+        pieces = by_format(
+            (key[:-1], pieces_of_values(key[:-1], files, piece_bytes)) if key.endswith("+") else (key, files)
+            for key, files in routed.items()
+        )
+        return DecodedFiles(target.spark, pieces, scratch)
 
     return _ingest(uploads.where("file_bytes IS NOT NULL"), decode, spec, target, decimals)
 
