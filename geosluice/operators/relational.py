@@ -16,15 +16,15 @@ _BITMAP_BITS = 2**26 - 5
 
 
 class Ordering(NamedTuple):
-    """An expression to sort by, and a coarser one that cuts that order into consecutive spans."""
+    """An expression to sort by, and ever coarser ones that cut that order into consecutive spans."""
 
     rank: str
-    span: str
+    spans: Sequence[str]
 
     @classmethod
     def by_time(cls, instant: str) -> Ordering:
-        """In order of time, with a span per minute."""
-        return cls(instant, f"unix_seconds({instant}) div 60")
+        """In order of time, with a span per minute and per day."""
+        return cls(instant, [f"unix_seconds({instant}) div {seconds}" for seconds in (60, 86_400)])
 
 
 def constant_frame(spark: SparkSession, columns: str, rows: Iterable[Sequence] = ()) -> DataFrame:
@@ -101,20 +101,21 @@ def with_neighbour(
     """Add ``value`` of the previous row within each key, or of the next one if ``later``.
 
     Rows must be unique in keys and order. Neighbours are first found within each span; only a
-    span's first and last rows then meet per key, so no window has to hold a whole hot key.
+    span's first and last rows then meet in the next coarser one, and at last per key, so no window
+    has to hold a whole hot key.
     """
-    by = ", ".join(keys)
     sort = f"ORDER BY {order.rank} {'DESC' if later else 'ASC'}"
-    within = f"OVER (PARTITION BY {by}, {order.span} {sort})"
-    across = f"OVER (PARTITION BY {by}, if(_opens OR _closes, NULL, {order.span}) {sort})"
-    near = frame.selectExpr(
-        "*",
-        f"lag({value}) {within} AS _near",
-        f"lag(FALSE, 1, TRUE) {within} AS _opens",
-        f"lead(FALSE, 1, TRUE) {within} AS _closes",
-    )
-    linked = near.selectExpr("*", f"if(_opens, lag({value}) {across}, _near) AS {alias}")
-    return linked.drop("_near", "_opens", "_closes")
+    frame = frame.selectExpr("*", "NULL AS _near", "TRUE AS _opens", "TRUE AS _closes")
+    for span in (*order.spans, "NULL"):
+        place = f"_opens OR _closes, if(_opens OR _closes, {span}, {order.spans[0]})"
+        window = f"OVER (PARTITION BY {', '.join(keys)}, {place} {sort})"
+        frame = with_columns(
+            frame,
+            _near=f"if(_opens, lag({value}) {window}, _near)",
+            _opens=f"_opens AND lag(FALSE, 1, TRUE) {window}",
+            _closes=f"_closes AND lead(FALSE, 1, TRUE) {window}",
+        )
+    return frame.drop("_opens", "_closes").withColumnRenamed("_near", alias)
 
 
 def keep_where(frame: DataFrame, condition: str) -> DataFrame:

@@ -8,7 +8,7 @@ from geosluice.functions.paths import is_data_file
 from geosluice.functions.times import whole_seconds
 from geosluice.operators.relational import Ordering, with_neighbour
 
-_UPLOAD_ORDER = Ordering("struct(delivery, file_id)", "struct(delivery, shiftright(file_id, 16))")
+_UPLOAD_ORDER = Ordering("struct(delivery, file_id)", ["struct(delivery, shiftright(file_id, 16))"])
 
 
 def classify_rewrites(uploads: DataFrame) -> DataFrame:
