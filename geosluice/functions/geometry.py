@@ -106,9 +106,27 @@ def geometry_type(shape: str) -> str:
     return f"{shape}[0].type"
 
 
+def _fixed_point(decimals: int) -> str:
+    """The double ``n`` with that many decimals, rounded to nearest.
+
+    Java formats a double from its shortest digits and pads them with zeros. Where that would
+    show, the fraction is taken as 62 binary places and rounded in whole numbers instead.
+    """
+    formatted = f"""format_number(n, '{("0." + "0" * decimals).rstrip(".")}')"""
+    if not 7 < decimals <= 18:
+        return formatted
+    unit, one = 10**decimals, 2**62
+    scaled = f"cast(bigint(places) AS decimal(19, 0)) * {unit}BD + floor(places % 1 * {unit})"
+    is_tie = f"abs(n) % 1 * {2 ** (decimals + 1)} % 2 = 1"
+    digits = let("up", f"({scaled} + {one // 2}) div {one}", f"up - if({is_tie}, up % 2, 0)")
+    sign = "if(n < 0 OR n = 0 AND startswith(string(n), '-'), '-', '')"
+    text = f"concat({sign}, bigint(abs(n)) + digits div {unit}, '.', lpad(digits % {unit}, {decimals}, '0'))"
+    exact = let("digits", let("places", f"abs(n) % 1 * {one}", digits), text)
+    return f"if(abs(n) < {one}, {exact}, {formatted})"
+
+
 def _part_wkt(decimals: int) -> str:
-    pattern = ("0." + "0" * decimals).rstrip(".")
-    point = f"array_join(transform(point, n -> format_number(n, '{pattern}')), ' ')"
+    point = f"array_join(transform(point, n -> {_fixed_point(decimals)}), ' ')"
     line = f"""'(' || array_join(transform(line, point -> {point}),
         if(part.type = 'MultiPoint', '), (', ', ')) || ')'"""
     body = f"""array_join(transform(part.coordinates,

@@ -141,3 +141,12 @@ def test_folders_that_no_glob_reaches_are_not_opened():
 def test_instants_ignore_the_session_zone(spark):
     expected = {"1970-01-01T00:00:01": 1, "1970-01-01T01:00:00+01:00": 0, "1970-01-01": None}
     check(spark, f"unix_seconds({times.parse_instant('text')})", expected)
+
+
+@pytest.mark.parametrize("decimals", [8, 16, 18])
+def test_many_decimals_are_rounded_from_the_exact_double(spark, decimals):
+    numbers = [46.1, 11.4646872, -0.0, 1 - 2**-53, 2**-9, 3 * 2**-17, 5e-17, 1e-300, 2.0**60]
+    numbers += [(-1.37) ** n for n in range(-130, 100)]
+    line = json.dumps({"type": "LineString", "coordinates": [[number, 0] for number in numbers]})
+    (rendered,) = spark.range(1).selectExpr(geometry.geojson_to_wkt(literal(line), decimals)).first()
+    assert rendered == f"LINESTRING ({', '.join(f'{number:.{decimals}f} {0:.{decimals}f}' for number in numbers)})"
