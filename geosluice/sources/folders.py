@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import batched
+from itertools import batched, count, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,9 @@ from geosluice.storage import Scratch
 _ENTRY = pa.schema(
     {"file_path": "string", "is_folder": "bool", "modified_ns": "int64", "size_bytes": "int64"}
 )
-_FAN_OUT_LEVELS = 2
+_LISTING = "file_path string, file_id bigint, modified_at timestamp_ltz, size_bytes bigint"
+# A task opens this many folders and hands the rest back; each further pass opens four times as many.
+_FOLDERS_PER_TASK, _MOST_PASSES = 256, 32
 _ENTRIES_PER_BATCH = 10_000
 
 
@@ -59,16 +61,29 @@ class FolderStore(FileStore):
     def listing(self, globs: Sequence[str] = ALL_FILES, scratch: Scratch | None = None) -> DataFrame:
         if not self._files.is_folder(""):
             raise FileNotFoundError(f"{self._root} is not a folder")
-        entries = self._folder_entries([glob for glob in globs if not is_web_address(glob)])
+        scratch, in_folders = scratch or Scratch(self.spark), [glob for glob in globs if not is_web_address(glob)]
+        found = [constant_frame(self.spark, _LISTING)]
+
+        def keep_files(entries: DataFrame) -> DataFrame | None:
+            described = entries.selectExpr(
+                "*",
+                f"monotonically_increasing_id() * {_MOST_PASSES} + {len(found)} AS file_id",
+                "timestamp_seconds(modified_ns div 1000000000) AS modified_at",
+            )
+            staged = scratch.stage_by(described, "if(is_folder, 'folders', 'files')")
+            if "files" in staged:
+                found.append(staged["files"].select(found[0].columns))
+            return staged.get("folders")
+
+        folders = constant_frame(self.spark, "file_path string", [(folder,) for folder in glob_folders(in_folders)])
+        for allowance in (_FOLDERS_PER_TASK * 4**done for done in count()):
+            step = partial(_list_folders, self._files, in_folders, allowance)
+            if (folders := keep_files(folders.mapInArrow(step, from_arrow_schema(_ENTRY)))) is None:
+                break
+            folders = self._spread(folders.select("file_path"))
         if on_web := [glob for glob in globs if is_web_address(glob)]:
-            entries = entries.union(self._web_entries(on_web))
-        listed = entries.selectExpr(
-            "file_path",
-            "monotonically_increasing_id() AS file_id",
-            "timestamp_seconds(modified_ns div 1000000000) AS modified_at",
-            "size_bytes",
-        )
-        return (scratch or Scratch(self.spark)).stage(listed)
+            keep_files(self._web_entries(on_web))
+        return union_all(found)
 
     def read(self, files: DataFrame) -> DataFrame:
         (work,) = files.selectExpr(f"coalesce({WORK_BYTES}, 0)").first()
@@ -91,14 +106,6 @@ class FolderStore(FileStore):
             for name, work, largest in sorted(sizes)
         }
 
-    def _folder_entries(self, globs: Sequence[str]) -> DataFrame:
-        folders = [(folder, True) for folder in glob_folders(globs)]
-        entries = constant_frame(self.spark, "file_path string, is_folder boolean", folders)
-        for level in range(_FAN_OUT_LEVELS + 1):
-            step = partial(_list_folders, self._files, globs, level == _FAN_OUT_LEVELS)
-            entries = (self._spread(entries) if level else entries).mapInArrow(step, from_arrow_schema(_ENTRY))
-        return entries
-
     def _web_entries(self, globs: Sequence[str]) -> DataFrame:
         addresses = [constant_frame(self.spark, "file_path string", [(glob,) for glob in globs if "*" not in glob])]
         if self._web_index is not None:
@@ -111,21 +118,22 @@ class FolderStore(FileStore):
 
 
 def _list_folders(
-    files: Files, globs: Sequence[str], recursive: bool, batches: Iterator[pa.RecordBatch]
+    files: Files, globs: Sequence[str], allowance: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each folder entry by what it holds, and pass file entries on."""
-
-    def opened(entries: Iterable[dict]) -> Iterator[dict]:
-        for entry in entries:
-            if not entry.get("is_folder"):
-                yield entry
-            elif may_hold_matches(entry["file_path"], globs):
-                inside = files.entries(entry["file_path"])
-                yield from opened(inside) if recursive else inside
-
-    for batch in batches:
-        for entries in batched(opened(batch.to_pylist()), _ENTRIES_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(entries, _ENTRY)
+    """The files below the folders, breadth first, and the folders that the allowance left unopened."""
+
+    def entries() -> Iterator[dict]:
+        waiting = [folder for batch in batches for folder in batch.column("file_path").to_pylist()]
+        for folder in islice(waiting, allowance):
+            for entry in files.entries(folder):
+                if not entry.get("is_folder"):
+                    yield entry
+                elif may_hold_matches(entry["file_path"], globs):
+                    waiting.append(entry["file_path"])
+        yield from ({"file_path": folder, "is_folder": True} for folder in waiting[allowance:])
+
+    for group in batched(entries(), _ENTRIES_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(group, _ENTRY)
 
 
 def _probe(files: Files, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

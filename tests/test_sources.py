@@ -51,6 +51,14 @@ def test_a_listing_has_hidden_empty_and_deep_files_in_whole_seconds(spark, tmp_p
     assert_rows(listing.selectExpr("file_path", "unix_micros(modified_at)"), [(n, 5_000_000) for n in names])
 
 
+def test_a_wide_tree_deep_below_the_root_is_listed_by_several_tasks(spark, tmp_path):
+    names = [f"a/b/c/d/{n}/{'e/' * (n % 3)}x.json" for n in range(900)]
+    put_files(tmp_path, dict.fromkeys(names, b""))
+    listing = FolderStore(spark, tmp_path).listing()
+    assert column(listing, "file_path") == sorted(names) and len(set(column(listing, "file_id"))) == 900
+    assert len(listing.inputFiles()) > 2
+
+
 def test_globs_may_lead_outside_the_root(spark, tmp_path):
     put_files(tmp_path, {f"{folder}/x.json": b.places(folder) for folder in ("root", "a", "b %20", "c")})
     folders = [".", f"{tmp_path}/a", f"file://{tmp_path}/b %20", "../c"]
