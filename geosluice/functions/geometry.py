@@ -110,19 +110,21 @@ def _fixed_point(decimals: int) -> str:
     """The double ``n`` with that many decimals, rounded to nearest.
 
     Java formats a double from its shortest digits and pads them with zeros. Where that would
-    show, the fraction is taken as 62 binary places and rounded in whole numbers instead.
+    show, the fraction is scaled by the twos of the power of ten, which is exact, and by its fives
+    in whole numbers with 20 binary places.
     """
     formatted = f"""format_number(n, '{("0." + "0" * decimals).rstrip(".")}')"""
     if not 7 < decimals <= 18:
         return formatted
-    unit, one = 10**decimals, 2**62
-    scaled = f"cast(bigint(places) AS decimal(19, 0)) * {unit}BD + floor(places % 1 * {unit})"
-    is_tie = f"abs(n) % 1 * {2 ** (decimals + 1)} % 2 = 1"
-    digits = let("up", f"({scaled} + {one // 2}) div {one}", f"up - if({is_tie}, up % 2, 0)")
+    unit, fives = 10**decimals, 5**decimals
+    low, beyond = "(bigint(places) & 1048575)", "(places - bigint(places))"
+    rounded = f"shiftright({low} * {fives} + bigint({beyond} * {fives}) + 524288, 20)"
+    half_up = f"shiftright(bigint(places), 20) * {fives} + {rounded}"
+    half_even = f"({half_up}) & if({low} = 524288 AND {beyond} = 0, -2L, -1L)"
+    digits = let("places", f"abs(n - bigint(n)) * {2 ** (decimals + 20)}", half_even)
     sign = "if(n < 0 OR n = 0 AND startswith(string(n), '-'), '-', '')"
-    text = f"concat({sign}, bigint(abs(n)) + digits div {unit}, '.', lpad(digits % {unit}, {decimals}, '0'))"
-    exact = let("digits", let("places", f"abs(n) % 1 * {one}", digits), text)
-    return f"if(abs(n) < {one}, {exact}, {formatted})"
+    text = f"concat({sign}, abs(bigint(n)) + digits div {unit}, '.', lpad(digits % {unit}, {decimals}, '0'))"
+    return f"if(abs(n) BETWEEN 1e{14 - decimals} AND 4e18, {let('digits', digits, text)}, {formatted})"
 
 
 def _part_wkt(decimals: int) -> str:
