@@ -47,6 +47,7 @@ class Place(NamedTuple):
 
     ``path`` hashes the tags, ids and classes of the enclosing containers. ``box``, ``main`` and
     ``article`` number the nearest container, main part and article, and are 0 outside any.
+    ``furniture`` counts the enclosing blocks that are marked as a menu, an advert or the like.
     """
 
     tag: str = ""
@@ -55,7 +56,7 @@ class Place(NamedTuple):
     box: int = 0
     main: int = 0
     article: int = 0
-    furniture: bool = False
+    furniture: int = 0
     unseen: bool = False
     link: bool = False
 
@@ -123,11 +124,11 @@ def _enter(parent: Place, tag: str, attribute_text: str, number: int) -> Place:
     if tag in ("html", "body"):
         return Place(tag)
     if "main" in (tag, role):
-        main, furniture = number, False
+        main, furniture = number, 0
     else:
-        furniture = furniture or marked or tag in _FURNITURE_TAGS
+        furniture += marked or tag in _FURNITURE_TAGS
     if "article" in (tag, role) or attributes.get("itemprop") == "articlebody":
         article = number
-    if tag in _CONTAINERS:
+    if tag in _CONTAINERS and (any(words) or article in (0, number)):
         box, path = number, crc32(" ".join([tag, *words]).encode(), path)
     return Place(tag, tag, path, box, main, article, furniture, unseen, link)

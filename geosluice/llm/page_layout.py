@@ -6,7 +6,7 @@ from collections import Counter
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from geosluice.llm.html_lines import Line
+from geosluice.llm.html_lines import Line, Place
 
 # Text that a neighbouring page has too is probably template, so it weighs this little.
 _COMMON_WEIGHT = 0.1
@@ -23,7 +23,10 @@ class Layout(NamedTuple):
     def of(cls, lines: list[Line], common: set[str]) -> Layout:
         """The article is what the markup declares, or else runs from the headline over the bulk of the prose."""
         weights = [len(line.text) * line.prose * (_COMMON_WEIGHT if line.text in common else 1) for line in lines]
-        numbers = [number for number, line in enumerate(lines) if not line.place.furniture]
+        # A mark that encloses the page's own article, such as "content-sidebar-wrap", was misread.
+        top = min((line.place for line in lines if _is_headline(line)), key=lambda at: at.furniture, default=Place())
+        allowed = top.furniture if top.article else 0
+        numbers = [number for number, line in enumerate(lines) if line.place.furniture <= allowed]
         if declared := _declared(lines, weights, numbers, "article") or _declared(lines, weights, numbers, "main"):
             numbers = declared
 
@@ -43,7 +46,7 @@ class Layout(NamedTuple):
         elif not declared:
             numbers = range(min(core), max(core) + 1)
         inside = set(numbers)
-        around = [line.place.furniture or number not in inside for number, line in enumerate(lines)]
+        around = [line.place.furniture > allowed or number not in inside for number, line in enumerate(lines)]
         return cls(lines, around, {lines[number].place.box for number in core} - {0})
 
     def keys(self) -> list[tuple[int, str]]:

@@ -50,7 +50,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Blocks are joined by one space, and ``text`` is empty for null, empty or wordless html. Of two
     equally near neighbours the earlier is used. A page has none if its URL is null or names no
-    host, and another copy of the same path or text does not count as one. Repeated rows each give
+    host, and a page with the same URL or the same text does not count as one. Repeated rows each give
     a row, other columns are ignored, and an empty table gives no rows.
     """
     prepare_session(pages.sparkSession)
@@ -82,10 +82,8 @@ def common_subsequence(ours: Sequence, theirs: Sequence) -> list[int]:
             found.append(top)
         elif bottom - top > 1 and left < right:
             middle, across = (top + bottom) // 2, np.array(b[left:right])
-            lengths = _prefix_lengths(a[top:middle], across) + _prefix_lengths(
-                a[middle:bottom][::-1], across[::-1]
-            )[::-1]
-            cut = left + int(lengths.argmax())
+            from_the_end = _prefix_lengths(a[middle:bottom][::-1], across[::-1])[::-1]
+            cut = left + int((_prefix_lengths(a[top:middle], across) + from_the_end).argmax())
             pending += [(top, middle, left, cut), (middle, bottom, cut, right)]
     return [places[place] for place in sorted(found)]
 
