@@ -80,7 +80,8 @@ def pieces_of_files(name: str, parts: DataFrame, files: Files, piece_bytes: int,
     if name == "geopackage":
         columns = {"file_path": pa.string(), **geopackage.PLAN_COLUMNS}
         plans = planned(paths, partial(_plan_geopackage, files, piece_bytes), columns, "first")
-        return _dealt(read_rows(plans, partial(_read_geopackage, files), geopackage.ROW_COLUMNS), "position")
+        rows = read_rows(plans, partial(_read_geopackage, files), geopackage.ROW_COLUMNS)
+        return _dealt(rows, "position") if largest > piece_bytes else rows
     columns = {"file_path": pa.string(), "piece": pa.int64(), **PLAN_COLUMNS}
     plans = planned(paths, partial(_plan_document, files, name, piece_bytes), columns, "piece")
     pieces = read_rows(plans, partial(_read_document, files), _PIECE_COLUMNS)
