@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from geosluice.llm.arrays import offsets_of, ranges, run_offsets
 from geosluice.llm.piece_vocabulary import SPACE_MARK, PieceVocabulary
-from geosluice.llm.texts import VOCABULARY_BLOCK_BYTES, binary_values, code_points, encode_by_word, map_texts, utf8
+from geosluice.llm.texts import binary_values, code_points, encode_by_word, map_texts, utf8
 from geosluice.session import prepare_session
 
+# Work is done once per distinct word of a block, so larger blocks save time and cost memory.
+_BLOCK_BYTES = 16 << 20
 # So few words are longer than this that their further edges are quicker taken one by one.
 _SIDE_BY_SIDE_DEPTH = 48
 _ROWS_PER_DECODE = 256
@@ -29,7 +31,7 @@ _ROWS_PER_DECODE = 256
 
 def encode(text: Column | str, vocabulary: PieceVocabulary) -> Column:
     """The piece ids of the whole text, without start or end marks; none for a null or empty text."""
-    return map_texts(text, partial(encode_texts, vocabulary), "array<int>", VOCABULARY_BLOCK_BYTES)
+    return map_texts(text, partial(encode_texts, vocabulary), "array<int>", _BLOCK_BYTES)
 
 
 def decode(ids: Column | str, vocabulary: PieceVocabulary) -> Column:
@@ -58,7 +60,7 @@ def encode_and_verify(text: Column | str, vocabulary: PieceVocabulary) -> Column
         same = [pc.equal(decode_ids(vocabulary, ids[rows]), texts[rows].cast(pa.binary())) for rows in parts]
         return pa.StructArray.from_arrays([ids, pa.concat_arrays(same)], ["ids", "round_trip"])
 
-    return map_texts(text, compute, "ids array<int>, round_trip boolean", VOCABULARY_BLOCK_BYTES)
+    return map_texts(text, compute, "ids array<int>, round_trip boolean", _BLOCK_BYTES)
 
 
 def encode_texts(vocabulary: PieceVocabulary, texts: pa.Array) -> pa.ListArray:

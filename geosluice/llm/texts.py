@@ -14,8 +14,6 @@ from geosluice.llm.arrays import GOLDEN, blocks, offsets_of, owners, scramble
 from geosluice.session import prepare_session
 
 BLOCK_BYTES = 1 << 18
-# For work that is done once per distinct word, where larger blocks mean less work.
-VOCABULARY_BLOCK_BYTES = 32 << 20
 
 _INVERSE_GOLDEN = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 
@@ -38,7 +36,10 @@ def map_texts(
     """The column that ``compute`` makes of blocks of whole texts, one value for each."""
 
     def by_block(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in blocks(utf8(texts)[1], block_bytes)])
+        results = pa.concat_arrays([compute(texts[rows]) for rows in blocks(utf8(texts)[1], block_bytes)])
+        # Workers outlive the job, and would otherwise hold on to its peak during later ones.
+        pa.default_memory_pool().release_unused()
+        return results
 
     prepare_session(SparkSession.active())
     return F.arrow_udf(by_block, returns)(whole_text(text))

@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from geosluice.llm.arrays import blocks, offsets_of, ranges, run_offsets
 from geosluice.llm.seekable import FrameReader, write_frames
 from geosluice.llm.text_encoder import TextEncoder
-from geosluice.llm.texts import VOCABULARY_BLOCK_BYTES, binary_values, id_and_text, text_blocks
+from geosluice.llm.texts import binary_values, id_and_text, text_blocks
 from geosluice.operators.relational import summarize
 from geosluice.session import prepare_session
 from geosluice.storage import Folder, Scratch, task_location
 
 _INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("no_id", "?"), ("frame", "<u4"), ("length", "<u4")])
 _FILE_COLUMNS = "file string, task int, sequence int, n_tokens bigint, doc_ids array<bigint>"
-_IDS_PER_BATCH = 1 << 20
+_TEXT_BYTES_PER_FILE, _IDS_PER_BATCH = 32 << 20, 1 << 20
 
 
 def write_token_files(
@@ -51,7 +51,7 @@ def write_token_files(
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, (files, base) = TaskContext.get().partitionId(), locate()
         files.create_dir(base)
-        for sequence, batch in enumerate(text_blocks(batches, VOCABULARY_BLOCK_BYTES)):
+        for sequence, batch in enumerate(text_blocks(batches, _TEXT_BYTES_PER_FILE)):
             encoded = encoder.encode(batch["text"])
             offsets = encoded.offsets.to_numpy()
             ids = np.insert(encoded.values.to_numpy().astype(id_type), offsets[1:], end_id)
