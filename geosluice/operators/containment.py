@@ -19,7 +19,8 @@ from geosluice.storage import Scratch
 
 # Cells stay wide enough, next to their distance from the origin, to be numbered exactly.
 _FINEST_CELL = 2.0**-40
-_SIDE = "((e[2] - e[0]) * (y - e[1]) - (e[3] - e[1]) * (x - e[0]))"
+# Measured from the point, so that it is as precise near one end of the edge as near the other.
+_SIDE = "((e[0] - x) * (e[3] - y) - (e[2] - x) * (e[1] - y))"
 _ON_EDGE = f"""y BETWEEN least(e[1], e[3]) AND greatest(e[1], e[3])
     AND x BETWEEN least(e[0], e[2]) AND greatest(e[0], e[2]) AND {_SIDE} = 0"""
 _CROSSES = f"(e[1] > y) != (e[3] > y) AND ({_SIDE} > 0) = (e[3] > e[1])"

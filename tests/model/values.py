@@ -147,7 +147,7 @@ def wkb(geometry, width=None):
             return struct.pack(f"<{width}d", *item)
         return struct.pack("<I", len(item)) + b"".join(map(pack, item))
 
-    content = geometry.get("geometries") or geometry.get("coordinates")
+    content = geometry["geometries" if name == "GeometryCollection" else "coordinates"]
     if not points:
         content = [math.nan] * width if name == "Point" else []
     elif name.startswith("Multi"):
