@@ -68,7 +68,7 @@ def fit_toxicity(
     """Train on a sample, within ``bound``, of the texts that ``labels`` (doc_id, label) marks 0 or 1.
 
     Repeated texts count once, and other columns are ignored. Without examples of both labels the
-    model gives all texts one score, which leans to the label it saw and is 0.5 for empty tables.
+    model gives all texts one score, which is at most 0.5, and just that for empty tables.
     """
     return _fit(*binary_examples(docs, labels, bound))
 
@@ -122,7 +122,10 @@ def _fit(texts: pa.Array, toxic: np.ndarray, weights: np.ndarray) -> ToxicityMod
     words = split_words(texts)
     machine = _train_machine(words, toxic)
     evidence = _evidence(words, machine.margins(words.vocabulary))
-    return ToxicityModel(machine, fit_logistic(evidence, toxic, weights, ridge=0.3))
+    calibration = fit_logistic(evidence, toxic, weights, ridge=0.3)
+    # However many of the examples are toxic, no text is convicted without evidence.
+    calibration[-1] = min(calibration[-1], 0)
+    return ToxicityModel(machine, calibration)
 
 
 def _train_machine(words: Words, toxic: np.ndarray) -> WordMachine:

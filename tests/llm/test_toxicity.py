@@ -72,3 +72,5 @@ def test_without_both_labels_all_texts_get_one_score(spark):
     trusting = fit_toxicity(documents(spark, [prose(1), None]), labels(spark, [0, 0]))
     (score,) = set(values(spark, [None, "idiot"], trusting.score()))
     assert score < 0.5
+    wary = fit_toxicity(documents(spark, INSULTS), labels(spark, [1] * len(INSULTS)))
+    assert values(spark, [None, prose(1)], wary.score()) == [0.5, 0.5]
