@@ -12,11 +12,13 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Decoding costs far more per byte than a plain scan, so even small inputs are worth splitting.
-_SMALLEST_TASK_SETTINGS = (
-    "spark.sql.files.openCostInBytes",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize",
-)
+_DEFAULTS = {
+    # Decoding costs far more per byte than a plain scan, so even small inputs are worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A batch for Python is held several times over, all outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _PARALLEL_JOBS = 8
 
 
@@ -24,9 +26,9 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     """Make an existing session ready for the library. Every source calls this; it is idempotent."""
     # JSON allows a name twice in one object; the later value must hold at every depth.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    for setting in _SMALLEST_TASK_SETTINGS:
+    for setting, value in _DEFAULTS.items():
         if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, "256k")
+            spark.conf.set(setting, value)
     # Task functions travel with the job, so executors do not need the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
     return spark
