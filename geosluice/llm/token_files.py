@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from geosluice.llm.arrays import blocks, offsets_of, ranges, run_offsets
 from geosluice.llm.seekable import FrameReader, write_frames
 from geosluice.llm.text_encoder import TextEncoder
-from geosluice.llm.texts import binary_values, id_and_text, text_blocks
+from geosluice.llm.texts import binary_values, id_and_text
 from geosluice.operators.relational import summarize
 from geosluice.session import prepare_session
 from geosluice.storage import Folder, Scratch, task_location
 
 _INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("no_id", "?"), ("frame", "<u4"), ("length", "<u4")])
 _FILE_COLUMNS = "file string, task int, sequence int, n_tokens bigint, doc_ids array<bigint>"
-_TEXT_BYTES_PER_FILE, _IDS_PER_BATCH = 32 << 20, 1 << 20
+_TEXT_BYTES_PER_FILE, _IDS_PER_BATCH = 24 << 20, 1 << 20
 
 
 def write_token_files(
@@ -51,7 +51,7 @@ def write_token_files(
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, (files, base) = TaskContext.get().partitionId(), locate()
         files.create_dir(base)
-        for sequence, batch in enumerate(text_blocks(batches, _TEXT_BYTES_PER_FILE)):
+        for sequence, batch in enumerate(_gathered(batches)):
             encoded = encoder.encode(batch["text"])
             offsets = encoded.offsets.to_numpy()
             ids = np.insert(encoded.values.to_numpy().astype(id_type), offsets[1:], end_id)
@@ -102,6 +102,18 @@ def read_token_files(
     return spread.mapInArrow(read_files, f"doc_id bigint, start bigint, n_tokens bigint, ids {ids_type}")
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of one file at a time."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= _TEXT_BYTES_PER_FILE:
+            yield pa.concat_batches(held)
+            held = []
+    if any(map(len, held)):
+        yield pa.concat_batches(held)
+
+
 def _frames(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, frame_tokens: int) -> Iterator[bytes]:
     index = np.zeros(len(doc_ids), _INDEX_ENTRY)
     index["doc_id"], index["no_id"], index["length"] = doc_ids.fill_null(0), doc_ids.is_null(), np.diff(offsets)
