@@ -130,12 +130,16 @@ def read_features(
     """
     parts = file_parts(with_parts(listing, formats).where(matches_any("file_path", globs)))
     pieces = store.read_pieces(parts.where(is_one_of("format", formats)))
-    rows = union_all([constant_frame(store.spark, ROW_COLUMNS), *starmap(_decode_pieces, pieces.items())])
-    kinds = {kind for name in pieces for kind in (STREET_MAP_KINDS if name in OSM_FORMATS else ["feature"])}
-    piecewise = any(starmap(_is_piecewise, pieces.items()))
-    if piecewise or len(kinds) > 1:
+    return union_all([to_features(store.spark, {}), *starmap(_lazy_features, pieces.items())])
+
+
+def _lazy_features(name: str, pieces: DataFrame) -> DataFrame:
+    spark, piecewise = pieces.sparkSession, _is_piecewise(name, pieces)
+    rows = union_all([constant_frame(spark, ROW_COLUMNS), _decode_pieces(name, pieces)])
+    if piecewise or name in OSM_FORMATS:
         rows = computed_once(rows, "file", "position")
-    features = to_features(store.spark, {kind: rows.where(f"{ROW_KIND} = '{kind}'") for kind in kinds})
+    kinds = STREET_MAP_KINDS if name in OSM_FORMATS else ["feature"]
+    features = to_features(spark, {kind: rows.where(f"{ROW_KIND} = '{kind}'") for kind in kinds})
     return _withdraw(features, rows.where("error IS NOT NULL")) if piecewise else features
 
 
