@@ -70,7 +70,9 @@ def test_collections_take_time_in_proportion_to_their_members(spark):
 @pytest.mark.parametrize("later", [False, True])
 def test_neighbours_across_minutes_and_days_equal_a_plain_window(spark, later):
     rows = spark.range(3_000).selectExpr(
-        "id % 3 AS k", "timestamp_millis(id * id * 7 + id * id * id div 20 - 200000) AS time", "nullif(id % 5, 0) AS value"
+        "id % 3 AS k",
+        "timestamp_millis(id * id * 7 + id * id * id div 20 - 200000) AS time",
+        "nullif(id % 5, 0) AS value",
     )
     plain = f"{'lead' if later else 'lag'}(value) OVER (PARTITION BY k ORDER BY time)"
     found = with_neighbour(rows, ["k"], Ordering.by_time("time"), "value", "other", later=later)
