@@ -18,7 +18,8 @@ from geosluice.operators.relational import summarize
 
 Centres = list[tuple[float, float]]
 
-_TOKEN_BUCKETS, _SMOOTHING = 1 << 14, 0.01
+# Less smoothing would let the model memorise proper names, and more buckets would favour common labels.
+_TOKEN_BUCKETS, _SMOOTHING = 1 << 12, 0.15
 _CELLS_PER_DEVIATION = 16
 
 
