@@ -10,14 +10,20 @@ lines are deleted. Three rules keep that from going wrong:
 * A page may be alone on its host. So a last check removes what is left of the parts that the
   markup itself sets apart from the article.
 
-The order is cut into spans of equal size, whatever the sizes of the hosts, and each span borrows
-one page from either side. Pages are therefore shuffled once and parsed once.
+Copies and recrawls say nothing about the template, so a page's neighbours are the nearest pages on
+either side with another address and other text, however far away they are.
+
+The order is cut into spans of equal size, whatever the sizes of the hosts. A first pass over digests
+of the texts finds the few pages that each span must borrow, so the html is shuffled only once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import chain
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache
+from hashlib import blake2b
+from itertools import batched, groupby, islice, product
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -29,20 +35,47 @@ from pyspark.sql import functions as F
 from geosluice.functions.sql import literal
 from geosluice.llm.html_lines import Line, read_lines
 from geosluice.llm.page_layout import Layout
-from geosluice.llm.texts import text_blocks, whole_text
-from geosluice.operators.relational import summarize
+from geosluice.llm.texts import map_texts, text_blocks, whole_text
 from geosluice.session import prepare_session
 
 _RESULT = pa.schema([("page_id", pa.int64()), ("url", pa.binary()), ("text", pa.string())])
-_URL = r"(?s)^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^?#]*)"
+_URL = r"(?s)^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^?#]*)\??([^#]*)"
+_TRACKING = r"^(?:utm_[^&]*&?)++|&utm_[^&]*"
+_KEY = "struct<host: string, path: string, html: bigint, query: string, tie: bigint>"
 _SAMPLES_PER_SPAN = 32
+_PARSED_PAGES, _RESULTS_AT_ONCE = 8, 64
+
+
+class Key(NamedTuple):
+    """A row's place in the order. ``html`` is a hash, so that the copies of a page stand together."""
+
+    host: str
+    path: str
+    html: int
+    query: str
+    tie: int
+
+    @property
+    def page(self) -> tuple[str, str, int]:
+        """What all copies of a page have in common."""
+        return self.host, self.path, self.html
 
 
 class Page(NamedTuple):
-    """A row and its parsed html."""
+    """The first copy of a page. ``digest`` is that of its text before differencing, and empty without any."""
+
+    key: Key
+    digest: bytes
+    html: str = ""
 
-    row: dict
-    lines: list[Line]
+    @property
+    def address(self) -> tuple[str, str]:
+        """Where the page is on its host."""
+        return self.key.path, self.key.query
+
+    def suits(self, other: Page) -> bool:
+        """Whether the two can be differenced."""
+        return self.key.host == other.key.host and self.address != other.address and self.digest != other.digest
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -50,16 +83,19 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Blocks are joined by one space, and ``text`` is empty for null, empty or wordless html. Of two
     equally near neighbours the earlier is used. A page has none if its URL is null or names no
-    host, and a page with the same URL or the same text does not count as one. Repeated rows each give
-    a row, other columns are ignored, and an empty table gives no rows.
+    host. Pages without text, with the same text, or with the same path and query (``utm_`` parameters
+    aside) are passed over. Rows with the same host, path and html each give a row with the same text,
+    other columns are ignored, and an empty table gives no rows.
     """
     prepare_session(pages.sparkSession)
-    host, path = (F.regexp_extract(whole_text("url"), _URL, group) for group in (1, 2))
-    key = F.struct(F.lower(host).alias("host"), path.alias("path"), F.xxhash64("page_id", "url").alias("tie"))
+    host, path, query = (F.regexp_extract(whole_text("url"), _URL, group) for group in (1, 2, 3))
+    html, tie = whole_text("html"), F.xxhash64("page_id", "url")
+    parts = F.lower(host), path, F.xxhash64(html), F.regexp_replace(query, _TRACKING, ""), tie
+    key = F.struct(*(part.alias(name) for part, name in zip(parts, Key._fields)))
     keyed = pages.select(
-        F.col("page_id").cast("bigint"), F.col("url").cast("binary"), whole_text("html").alias("text"), key.alias("key")
+        F.col("page_id").cast("bigint"), F.col("url").cast("binary"), html.alias("text"), key.alias("key")
     )
-    ordered = _overlapping_spans(keyed).sortWithinPartitions("key", F.xxhash64("text"))
+    ordered = _overlapping_spans(keyed).sortWithinPartitions("key")
     texts = ordered.mapInArrow(_extract_span, "page_id bigint, url binary, text string")
     return texts.withColumn("url", F.col("url").cast("string"))
 
@@ -96,7 +132,7 @@ def _prefix_lengths(ours: list[int], theirs: np.ndarray) -> np.ndarray:
 
 
 def _overlapping_spans(keyed: DataFrame) -> DataFrame:
-    """One partition per range of ``key``, with the adjoining rows of its neighbours ``borrowed``.
+    """One partition per range of ``key``, with the rows that it needs from other ranges ``borrowed``.
 
     All that is collected is a fixed number of keys per partition.
     """
@@ -108,46 +144,134 @@ def _overlapping_spans(keyed: DataFrame) -> DataFrame:
     strides = [1 << bit for bit in reversed(range(len(firsts).bit_length()))]
     passed = f"get({literal(firsts)}, low + stride - 1) <= key"
     placed = keyed.selectExpr(
-        "*", f"aggregate({literal(strides)}, 0, (low, stride) -> if({passed}, low + stride, low)) AS home"
+        "*", f"aggregate({literal(strides)}, 0, (low, stride) -> if({passed}, low + stride, low)) AS span"
     )
-    lasts = [key.asDict() for _, key in sorted(summarize(placed, ["home"], "max(key)").collect())[:-1]]
-    before = f"if(key = get({literal(firsts)}, home - 1), home - 1, NULL)"
-    after = f"if(key = get({literal(lasts)}, home), home + 1, NULL)"
-    copies = placed.selectExpr("*", f"explode(array_compact(array({before}, home, {after}))) AS span")
-    lent = copies.selectExpr(*keyed.columns, "span", "span != home AS borrowed")
-    return lent.repartitionById(len(firsts) + 1, "span")
+    loans = keyed.sparkSession.createDataFrame(_loans(placed, len(firsts) + 1), f"key {_KEY}, spans array<int>")
+    lent = keyed.join(F.broadcast(loans), "key").dropDuplicates(["key"])
+    borrowed = lent.selectExpr(*keyed.columns, "explode(spans) AS span", "TRUE AS borrowed")
+    return placed.selectExpr("*", "FALSE AS borrowed").unionByName(borrowed).repartitionById(len(firsts) + 1, "span")
+
+
+def _loans(placed: DataFrame, spans: int) -> list[tuple[Key, list[int]]]:
+    """The rows that may be a neighbour, or the first copy, of a page in other spans, and those spans."""
+    hosted = placed.where("key.host != ''")
+    digests = hosted.select("span", "key", map_texts("text", _digests, "binary").alias("digest"))
+    ordered = digests.repartitionById(spans, "span").sortWithinPartitions("key")
+    ends, first_copies, homes = defaultdict(list), {}, {}
+    for span, key, digest in sorted(ordered.mapInArrow(_span_ends, ordered.schema).collect()):
+        page = Page(Key(*key), bytes(digest))
+        homes[page.key] = span
+        ends[span].append(first_copies.setdefault(page.key.page, page))
+    loans = defaultdict(set)
+    for direction in (1, -1):
+        passed = []
+        for span in list(ends)[::direction]:
+            for page in passed:
+                loans[page.key].add(span)
+            passed = _shortlist([*ends[span][::-direction], *passed])
+    return [(key, sorted(wanted - {homes[key]})) for key, wanted in loans.items()]
+
+
+def _span_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A span's first page, whose first copy may lie earlier, and the shortlists from either end of the rest."""
+    first, head, tail, last = [], [], [], None
+    for batch in batches:
+        for row in batch.to_pylist():
+            page = Page(Key(**row["key"]), row["digest"])
+            if page.digest and page.key.page != last:
+                if first:
+                    head, tail = _shortlist([*head, page]), _shortlist([page, *tail])
+                first, last = first or [page], page.key.page
+    if first:
+        ends = [row | {"key": page.key._asdict(), "digest": page.digest} for page in {*first, *head, *tail}]
+        yield pa.RecordBatch.from_pylist(ends, batch.schema)
+
+
+def _shortlist(nearest_first: list[Page]) -> list[Page]:
+    """Each page of the first host that, for some address and text, is the first to differ in both.
+
+    There are at most six such pages, and no page beyond them can be anyone's nearest neighbour.
+    """
+    kept = nearest_first[:1]
+    for page in nearest_first[1:]:
+        if page.key.host != kept[0].key.host:
+            break
+        addresses = {other.address for other in kept} - {page.address} or {None}
+        digests = {other.digest for other in kept} - {page.digest} or {None}
+        seekers = product(addresses, digests)
+        if any(all(other.address == at or other.digest == digest for other in kept) for at, digest in seekers):
+            kept.append(page)
+    return kept
 
 
 def _extract_span(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    before = page = None
-    for block in chain((map(_parsed, block.to_pylist()) for block in text_blocks(batches, 1 << 20)), [[None]]):
-        results = []
-        for after in block:
-            if page and not page.row["borrowed"]:
-                results.append(page.row | {"text": _main_text(page, _partners(page, before, after))})
-            before, page = page, after
-        yield pa.RecordBatch.from_pylist(results, _RESULT)
+    parse = lru_cache(_PARSED_PAGES)(read_lines)
+
+    def results() -> Iterator[dict]:
+        for page, copies, neighbours in _with_neighbours(_distinct_pages(batches, parse)):
+            if copies:
+                text = _main_text(parse(page.html), (parse(other.html) for other in _partners(page, neighbours)))
+                yield from ({"page_id": page_id, "url": url, "text": text} for page_id, url in copies)
+
+    for rows in batched(results(), _RESULTS_AT_ONCE):
+        yield pa.RecordBatch.from_pylist(list(rows), _RESULT)
+
+
+def _distinct_pages(
+    batches: Iterator[pa.RecordBatch], parse: Callable[[str], list[Line]]
+) -> Iterator[tuple[Page, list]]:
+    """Each page once, with the ids and URLs of its copies that are not borrowed."""
+    rows = (row for block in text_blocks(batches, 1 << 20) for row in block.to_pylist())
+    for _, run in groupby(rows, lambda row: Key(**row["key"]).page):
+        page, copies = None, []
+        for row in run:
+            page = page or Page(Key(**row["key"]), _digest(parse(row["text"])), row["text"])
+            if not row["borrowed"]:
+                copies.append((row["page_id"], row["url"]))
+        yield page, copies
+
+
+def _with_neighbours(pages: Iterable[tuple[Page, list]]) -> Iterator[tuple[Page, list, list[Page]]]:
+    """Add the nearest earlier and the nearest later page that suit each; it waits until the later one comes."""
+    earlier, waiting = [], {}
+    for page, copies in pages:
+        if not (page.key.host and page.digest):
+            yield page, copies, []
+            continue
+        if earlier and earlier[0].key.host != page.key.host:
+            yield from (entry for group in waiting.values() for entry in group)
+            waiting = {}
+        # The waiting groups all share an address or all a text, so what suits neither of two suits none.
+        if any(page.suits(group[0][0]) for group in islice(waiting.values(), 2)):
+            for kind in [kind for kind, group in waiting.items() if page.suits(group[0][0])]:
+                yield from ((other, rows, [*before, page]) for other, rows, before in waiting.pop(kind))
+        before = [other for other in earlier if page.suits(other)][:1]
+        waiting.setdefault((page.address, page.digest), []).append((page, copies, before))
+        earlier = _shortlist([page, *earlier])
+    yield from (entry for group in waiting.values() for entry in group)
+
+
+def _digests(pages: pa.Array) -> pa.Array:
+    return pa.array([_digest(read_lines(html)) for html in pages.to_pylist()], pa.binary())
 
 
-def _parsed(row: dict) -> Page:
-    return Page(row, read_lines(row["text"]))
+def _digest(lines: list[Line]) -> bytes:
+    text = _main_text(lines, [])
+    return blake2b(text.encode(), digest_size=16).digest() if text else b""
 
 
-def _partners(page: Page, *neighbours: Page | None) -> list[Page]:
-    """The neighbours on the same host, the one whose path starts most alike first."""
-    host, path = page.row["key"]["host"], page.row["key"]["path"]
-    same_host = [other for other in neighbours if other and host and other.row["key"]["host"] == host]
-    others = [other for other in same_host if other.row["url"] != page.row["url"]]
-    return sorted(others, key=lambda other: -len(commonprefix([path, other.row["key"]["path"]])))
+def _partners(page: Page, neighbours: list[Page]) -> list[Page]:
+    """The neighbours, the one whose path starts most alike first."""
+    return sorted(neighbours, key=lambda other: -len(commonprefix([page.key.path, other.key.path])))
 
 
-def _main_text(page: Page, partners: list[Page]) -> str:
+def _main_text(lines: list[Line], partners: Iterable[list[Line]]) -> str:
     for partner in partners:
-        common = {line.text for line in page.lines} & {line.text for line in partner.lines}
-        layout = Layout.of(page.lines, common)
-        if text := layout.checked_text(_unshared(layout, Layout.of(partner.lines, common))):
+        common = {line.text for line in lines} & {line.text for line in partner}
+        layout = Layout.of(lines, common)
+        if text := layout.checked_text(_unshared(layout, Layout.of(partner, common))):
             return text
-    return Layout.of(page.lines, set()).checked_text(range(len(page.lines)))
+    return Layout.of(lines, set()).checked_text(range(len(lines)))
 
 
 def _unshared(page: Layout, partner: Layout) -> list[int]:
