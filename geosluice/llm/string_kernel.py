@@ -9,7 +9,9 @@ training, and a trained machine folds back into one weight per subsequence for s
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
+from operator import xor
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +24,7 @@ SUBSEQUENCE, MAX_SKIPPED, DECAY = 3, 3, 0.7
 
 _FEATURE_BITS = 22
 _WORDS_AT_ONCE = 1024
+_SHAPES = [(0, *rest) for rest in combinations(range(1, SUBSEQUENCE + MAX_SKIPPED), SUBSEQUENCE - 1)]
 
 
 class WordMachine(NamedTuple):
@@ -45,6 +48,29 @@ class WordMachine(NamedTuple):
             margins[rows[close]] = products[close] / _lengths(features[:, close], skipped) + self.bias
         return np.maximum(margins, -1)
 
+    def may_be_positive(self, words: pa.Array) -> np.ndarray:
+        """True for every word with a positive margin and for few others, at a fraction of the cost of margins."""
+        table = np.zeros(1 << _FEATURE_BITS, np.float32)
+        table[self.features] = self.weights
+        codes, offsets = code_points(words)
+        alphabet = np.arange(codes.max(initial=1) + 1, dtype=np.uint64)
+        hashes = [_letter_hashes(alphabet, turn).astype(np.intp) for turn in range(SUBSEQUENCE)]
+        sizes, possible = np.diff(offsets), np.full(len(words), self.bias >= 0)
+        for size in np.flatnonzero(np.bincount(sizes)):
+            alike = np.flatnonzero(sizes == size)
+            for rows in np.split(alike, range(_WORDS_AT_ONCE, len(alike), _WORDS_AT_ONCE)):
+                letters = np.ones((size + 2, len(rows)), np.intp)
+                letters[1:-1] = codes.take(offsets[rows] + np.arange(size)[:, None])
+                turns, products, squares = [hashed.take(letters) for hashed in hashes], 0, 0
+                for shape in _SHAPES:
+                    count, decay = max(size + 2 - shape[-1], 0), DECAY ** (shape[-1] + 1 - SUBSEQUENCE)
+                    features = reduce(xor, (turn[at : at + count] for turn, at in zip(turns, shape)))
+                    products += decay * table.take(features).sum(axis=0)
+                    squares += count * decay**2
+                # A vector is shortest when no subsequence repeats; the slack covers rounding.
+                possible[rows] |= products >= (-self.bias - 1e-3) * squares**0.5
+        return possible
+
 
 class Landmarks:
     """The Nystrom approximation of the kernel by its values at a few words."""
@@ -96,9 +122,8 @@ def _subsequences(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.
     """
     codes, offsets = code_points(words)
     sizes = np.diff(offsets)
-    shapes = np.array([(0, *rest) for rest in combinations(range(1, SUBSEQUENCE + MAX_SKIPPED), SUBSEQUENCE - 1)])
     for size in np.unique(sizes[sizes + 2 >= SUBSEQUENCE]):
-        picks = (np.arange(size + 2)[:, None, None] + shapes).reshape(-1, SUBSEQUENCE)
+        picks = (np.arange(size + 2)[:, None, None] + _SHAPES).reshape(-1, SUBSEQUENCE)
         picks = picks[picks[:, -1] < size + 2]
         alike = np.flatnonzero(sizes == size)
         for rows in np.split(alike, range(_WORDS_AT_ONCE, len(alike), _WORDS_AT_ONCE)):
@@ -106,10 +131,14 @@ def _subsequences(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.
             letters[1:-1] = codes[offsets[rows] + np.arange(size)[:, None]]
             hashes = np.zeros((len(picks), len(rows)), np.uint32)
             for turn, places in enumerate(picks.T):
-                hashes ^= (scramble(letters * SUBSEQUENCE + turn) >> (64 - _FEATURE_BITS)).astype(np.uint32)[places]
+                hashes ^= _letter_hashes(letters, turn)[places]
             yield rows, hashes, picks[:, -1] - picks[:, 0] + 1 - SUBSEQUENCE
 
 
+def _letter_hashes(letters: np.ndarray, turn: int) -> np.ndarray:
+    return (scramble(letters * SUBSEQUENCE + turn) >> (64 - _FEATURE_BITS)).astype(np.uint32)
+
+
 def _lengths(features: np.ndarray, skipped: np.ndarray) -> np.ndarray:
     """The length of each word's vector, in which all uses of one subsequence add up."""
     gap_bits, count = MAX_SKIPPED.bit_length(), features.shape[1]

@@ -5,13 +5,15 @@ Sentences get their labels from their documents: all those of a clean document a
 a toxic one the most suspicious are toxic. A labelled sentence is just a document of one. Training
 alternates between choosing witnesses and fitting the machine to them. No word list is used.
 
-Disguises are met twice: marks inside a word are dropped and spaced-out letters are joined, and
-the kernel tolerates the letters that are still inserted or missing.
+Disguises are met three times: marks inside a word are dropped, neighbouring words are also read as
+one, whatever white space and marks part them, and the kernel tolerates the letters that are still
+inserted or missing.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from geosluice.llm.arrays import owners, run_offsets
-from geosluice.llm.string_kernel import Landmarks, WordMachine
+from geosluice.llm.string_kernel import MAX_SKIPPED, Landmarks, WordMachine
 from geosluice.llm.texts import map_texts
 from geosluice.llm.training import SampleBound, binary_examples, fit_logistic, logistic
 
@@ -45,10 +47,14 @@ class Words(NamedTuple):
 
 
 class ToxicityModel(NamedTuple):
-    """The machine, and how the margins of a text's worst words turn into a probability."""
+    """The machine, and how the margins of a text's worst words turn into a probability.
+
+    ``reach`` is the length of the longest toxic word that was learned, plus the letters that the kernel skips.
+    """
 
     machine: WordMachine
     calibration: np.ndarray
+    reach: int
 
     def score(self, text: Column | str = "text") -> Column:
         """The probability that the text is toxic, from all its words and nothing else.
@@ -59,7 +65,8 @@ class ToxicityModel(NamedTuple):
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts)
-        return pa.array(logistic(_evidence(words, self.machine.margins(words.vocabulary)), self.calibration).round(5))
+        margins = _bridged_margins(words, self.machine, self.reach)
+        return pa.array(logistic(_evidence(words, margins), self.calibration).round(5))
 
 
 def fit_toxicity(
@@ -104,13 +111,49 @@ def _mend(text: str) -> str:
     return _LONG_RUN.sub(overlapping_parts, _SPACED_LETTERS.sub(lambda run: run[0].replace(" ", ""), text))
 
 
+def _joined_runs(words: Words, reach: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """All runs of two, then three and more neighbouring words of a text with at most ``reach`` letters.
+
+    Each step gives the distinct spellings, and per run its spelling, its first place and its last.
+    """
+    sizes = pc.utf8_length(words.vocabulary).to_numpy()[words.uses]
+    places = np.flatnonzero(sizes)
+    # The size of the word after each; no run reaches past the end of a text.
+    following = np.append(np.where(np.diff(owners(words.texts)[places]), reach, sizes[places[1:]]), reach)
+    first = last = np.arange(len(places))
+    spellings, numbers, letters = words.vocabulary, words.uses[places], sizes[places]
+    while (fits := letters + following[last] <= reach).any():
+        first, last, letters = first[fits], last[fits] + 1, (letters + following[last])[fits]
+        pairs = pa.array(numbers[fits].astype(np.int64) << 32 | words.uses[places[last]]).dictionary_encode()
+        heads, tails = np.divmod(pairs.dictionary.to_numpy(), 1 << 32)
+        parts = spellings.take(heads), words.vocabulary.take(tails), pa.scalar("", spellings.type)
+        spellings, numbers = pc.binary_join_element_wise(*parts), pairs.indices.to_numpy()
+        yield spellings, numbers, places[first], places[last]
+
+
+def _bridged_margins(words: Words, machine: WordMachine, reach: int) -> np.ndarray:
+    """The margin at each place. A run that reads as a toxic word, and worse than its parts, counts as one word."""
+    margins, found = machine.margins(words.vocabulary)[words.uses], []
+    for spellings, numbers, first, last in _joined_runs(words, reach):
+        suspect, joined = machine.may_be_positive(spellings), np.zeros(len(spellings), np.float32)
+        joined[suspect] = machine.margins(spellings.filter(suspect))
+        toxic = (joined > 0)[numbers]
+        found += zip(joined[numbers[toxic]], first[toxic], last[toxic] + 1)
+    taken = np.zeros(len(margins), bool)
+    for margin, start, stop in sorted(found, reverse=True):
+        if margin > margins[start:stop].max() and not taken[start:stop].any():
+            taken[start:stop], margins[start:stop] = True, -1
+            margins[start] = margin
+    return margins
+
+
 def _evidence(words: Words, margins: np.ndarray) -> np.ndarray:
     """Per text, from 0 to 2: its worst word, its second worst, and the mean of its few worst.
 
     The few grow with the root of the length, as a long text has more chances of a false alarm.
     """
-    places = np.flatnonzero((margins > -1)[words.uses])
-    text, strength = np.searchsorted(words.texts, places, "right") - 1, np.minimum(margins[words.uses[places]], 1) + 1
+    places = np.flatnonzero(margins > -1)
+    text, strength = np.searchsorted(words.texts, places, "right") - 1, np.minimum(margins[places], 1) + 1
     strength = strength[np.lexsort((-strength, text))] ** 2 / 2
     rank = np.arange(len(text)) - np.searchsorted(text, text)
     few = 2 + np.sqrt(np.diff(words.texts)) // 8
@@ -121,11 +164,13 @@ def _evidence(words: Words, margins: np.ndarray) -> np.ndarray:
 def _fit(texts: pa.Array, toxic: np.ndarray, weights: np.ndarray) -> ToxicityModel:
     words = split_words(texts)
     machine = _train_machine(words, toxic)
-    evidence = _evidence(words, machine.margins(words.vocabulary))
+    toxic_sizes = pc.utf8_length(words.vocabulary).to_numpy()[machine.margins(words.vocabulary) > 0]
+    reach = int(toxic_sizes.max(initial=0)) + MAX_SKIPPED
+    evidence = _evidence(words, _bridged_margins(words, machine, reach))
     calibration = fit_logistic(evidence, toxic, weights, ridge=0.3)
     # However many of the examples are toxic, no text is convicted without evidence.
     calibration[-1] = min(calibration[-1], 0)
-    return ToxicityModel(machine, calibration)
+    return ToxicityModel(machine, calibration, reach)
 
 
 def _train_machine(words: Words, toxic: np.ndarray) -> WordMachine:

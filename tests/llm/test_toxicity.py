@@ -59,6 +59,29 @@ def test_unseen_texts_are_told_apart_however_the_insults_are_disguised(spark, mo
     assert min(scores[: len(toxic)]) >= 0.7 and max(scores[len(toxic) :]) < 0.2
 
 
+def test_insults_parted_by_any_white_space_score_like_whole_ones(spark, model):
+    # The disguises are made up for the test.
+    spellings = ["idiot {} moron", "i. d. i. o. t {} m - o - r - o - n", "i  d  i  o  t {} m\no\nr\no\nn"]
+    spellings += ["id io t {} mo ro n", "i\tdiot {} mor\r\non"]
+    texts = [f"{prose(900, 40)} {words.format(prose(901, 9))} {prose(902, 40)}" for words in spellings]
+    whole, *parted = values(spark, texts, model.score())
+    assert min(parted) >= 0.7 and parted == pytest.approx([whole] * len(parted), abs=0.01)
+    assert len(set(values(spark, ["worthless stupid", "worth less stu pid"], model.score()))) == 1
+
+
+def test_the_quick_bound_misses_no_positive_word(model):
+    parts = [*WORDS[:40], *(insult[:cut] for insult in INSULTS for cut in range(10)), "é", "梦"]
+    words = pa.array([left + right for left in parts for right in parts])
+    positive, possible = model.machine.margins(words) > 0, model.machine.may_be_positive(words)
+    assert positive.any() and possible[positive].all() and not possible.all()
+
+
+def test_fragments_of_different_texts_are_not_joined(model):
+    texts = ["ka id", "", "iot mo", "ron ka"]
+    alone = [model._probabilities(pa.array([text]))[0] for text in texts]
+    assert list(model._probabilities(pa.array(texts))) == alone
+
+
 def test_odd_texts_are_harmless_and_repeats_score_alike(spark, model):
     scores = values(spark, ODD_TEXTS * 2, model.score())
     assert scores[: len(ODD_TEXTS)] == scores[len(ODD_TEXTS) :] and scores[0] == scores[1]
