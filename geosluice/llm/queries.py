@@ -21,7 +21,7 @@ from geosluice.session import prepare_session
 from geosluice.storage import Scratch, new_output_folder
 
 TOXIC_FROM, GOOD_FROM = 0.7, 0.3
-TRAINING_MIX = MixTarget(entropy=0.97, max_epochs=4, budget=0.8)
+TRAINING_MIX = MixTarget(entropy=0.97, max_epochs=4, budget=1.0)
 END_OF_DOCUMENT = 2
 
 

@@ -79,6 +79,14 @@ def test_page_text_is_the_article(spark, folder):
     assert list(rows.n_chars) == list(map(len, rows.text))
 
 
+def test_sources_that_are_even_enough_keep_every_document_once(spark, tmp_path):
+    rows = [(n, prose(n, 20 + n % 7), "kn", f"source {n % 3}", 0) for n in range(100)]
+    docs = spark.createDataFrame(rows, DOCUMENT_COLUMNS)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    for mixed in (queries.source_mixture(spark, str(tmp_path)), corpus_pipeline.mix(spark, docs, str(tmp_path))):
+        assert sorted(row.doc_id for row in mixed.collect()) == list(range(100))
+
+
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean = [(n, prose(n), "kn", "web" if n < 150 else None, None) for n in range(200)]
     # The insults are made up for the test and aimed at nobody.
