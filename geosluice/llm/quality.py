@@ -16,7 +16,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 
-from geosluice.llm.arrays import offsets_of, owners, ranges
+from geosluice.llm.arrays import blocks, offsets_of, owners, ranges
 from geosluice.llm.texts import map_texts, utf8
 from geosluice.llm.training import SampleBound, binary_examples, sigmoid
 
@@ -25,7 +25,7 @@ EMBEDDING, FILTERS, HIDDEN = 8, 32, 16
 
 _PADDING = 256
 _CHUNKS_AT_ONCE = 32
-_TEXTS_PER_STEP, _CHUNKS_PER_STEP = 32, 512
+_TEXTS_PER_STEP, _CHUNKS_PER_BLOCK = 32, 2048
 _LEARNING_RATE, _WEIGHT_DECAY = 0.01, 0.05
 
 
@@ -126,8 +126,13 @@ def _combine(model: QualityModel, pooled: np.ndarray, offsets: np.ndarray) -> tu
 
 def _gradient(model: QualityModel, chunks: np.ndarray, offsets: np.ndarray, good: np.ndarray) -> QualityModel:
     """The gradient of the mean cross-entropy; only each filter's best window in a chunk has a part."""
-    responses = _responses(model, chunks)
-    pooled, best = responses.max(axis=3), responses.reshape(FILTERS, len(chunks), -1).argmax(axis=2, keepdims=True)
+    pooled = np.empty((FILTERS, len(chunks), 2), model.filters.dtype)
+    best = np.empty((FILTERS, len(chunks), 1), np.uint8)
+    for at in range(0, len(chunks), _CHUNKS_AT_ONCE):
+        rows = slice(at, at + _CHUNKS_AT_ONCE)
+        responses = _responses(model, chunks[rows])
+        pooled[:, rows] = responses.max(axis=3)
+        best[:, rows, 0] = responses.reshape(*responses.shape[:2], -1).argmax(axis=2)
     hidden, summary, chance = _combine(model, pooled, offsets)
 
     text, error = owners(offsets), (chance - good) / len(good)
@@ -137,9 +142,11 @@ def _gradient(model: QualityModel, chunks: np.ndarray, offsets: np.ndarray, good
     at_pooled = model.dense[:FILTERS] @ at_dense.T
 
     # How much error each byte value carries at each tap of each filter.
-    window_bytes = chunks[np.arange(len(chunks))[:, None], best + np.arange(WIDTH)]
     taps = np.arange(FILTERS * WIDTH).reshape(FILTERS, 1, WIDTH) * (_PADDING + 1)
-    carried = np.bincount((taps + window_bytes).ravel(), at_pooled.repeat(WIDTH), taps.size * (_PADDING + 1))
+    carried = np.zeros(taps.size * (_PADDING + 1))
+    for rows in np.split(np.arange(len(chunks)), range(_CHUNKS_PER_BLOCK, len(chunks), _CHUNKS_PER_BLOCK)):
+        window_bytes = chunks[rows[:, None], best[:, rows] + np.arange(WIDTH)]
+        carried += np.bincount((taps + window_bytes).ravel(), at_pooled[:, rows].repeat(WIDTH), len(carried))
     carried = carried.reshape(taps.size, -1)
     return QualityModel(
         embedding=carried.T @ model.filters.reshape(taps.size, EMBEDDING),
@@ -151,6 +158,18 @@ def _gradient(model: QualityModel, chunks: np.ndarray, offsets: np.ndarray, good
     )
 
 
+def _batch_gradient(
+    model: QualityModel, chunks: np.ndarray, starts: np.ndarray, sizes: np.ndarray, good: np.ndarray
+) -> list[np.ndarray]:
+    """The gradient over whole texts, added up a block of texts at a time to bound its memory."""
+    total = [np.zeros(weights.shape) for weights in model]
+    for texts in blocks(offsets_of(sizes), _CHUNKS_PER_BLOCK):
+        part = _gradient(model, chunks[ranges(starts[texts], sizes[texts])], offsets_of(sizes[texts]), good[texts])
+        for slope, added in zip(total, part):
+            slope += added * len(good[texts]) / len(good)
+    return total
+
+
 def _train(
     model: QualityModel,
     chunks: np.ndarray,
@@ -159,15 +178,12 @@ def _train(
     steps: int,
     random: np.random.Generator,
 ) -> None:
-    """Adam with weight decay, in place. A step sees a fresh random run of each long text's chunks."""
+    """Adam with weight decay, in place. A step pools over all chunks of its texts, as scoring does."""
     classes = np.flatnonzero(good), np.flatnonzero(~good)
     means, squares = ([np.zeros_like(weights) for weights in model] for _ in range(2))
     for step in range(1, steps + 1):
         texts = np.concatenate([random.choice(members, _TEXTS_PER_STEP // 2) for members in classes])
-        available = offsets[texts + 1] - offsets[texts]
-        shown = np.minimum(available, _CHUNKS_PER_STEP // _TEXTS_PER_STEP)
-        rows = ranges(offsets[texts] + random.integers(available - shown + 1), shown)
-        gradient = _gradient(model, chunks[rows], offsets_of(shown), good[texts])
+        gradient = _batch_gradient(model, chunks, offsets[texts], offsets[texts + 1] - offsets[texts], good[texts])
         rate = _LEARNING_RATE * min(1, 2 * (1 - step / (steps + 1)))
         for weights, slope, mean, square in zip(model, gradient, means, squares):
             mean += 0.1 * (slope - mean)

@@ -47,6 +47,28 @@ def test_the_gradient_equals_finite_differences():
         assert loss(moved) - loss(network) == pytest.approx((slope * step).sum(), rel=1e-3)
 
 
+def test_a_training_step_pools_over_all_chunks_of_long_texts(monkeypatch):
+    chunks, offsets = cut_chunks(pa.array([prose(1, 1_000), prose(2, 50_000) + spoiled(2)]))
+    random, combine, pooled_over = np.random.default_rng(0), quality._combine, set()
+
+    def watched(network, pooled, bounds):
+        pooled_over.update(np.diff(bounds))
+        return combine(network, pooled, bounds)
+
+    monkeypatch.setattr(quality, "_combine", watched)
+    quality._train(quality._untrained(random), chunks, offsets, np.array([True, False]), 1, random)
+    assert pooled_over == set(np.diff(offsets))
+
+
+def test_the_gradient_does_not_depend_on_its_blocks(monkeypatch):
+    random, good = np.random.default_rng(0), np.array([True, True, False])
+    network = QualityModel(*(random.normal(0, 0.2, weights.shape) for weights in quality._untrained(random)))
+    chunks, offsets = cut_chunks(pa.array([prose(1, 10), prose(2, 30), prose(3, 1_000)]))
+    whole = quality._gradient(network, chunks, offsets, good)
+    monkeypatch.setattr(quality, "_CHUNKS_PER_BLOCK", 5)
+    assert all(map(np.allclose, quality._batch_gradient(network, chunks, offsets[:-1], np.diff(offsets), good), whole))
+
+
 def test_unseen_texts_are_told_apart_by_all_their_bytes(spark, model):
     good, bad = list(map(prose, range(500, 530))), list(map(spoiled, range(600, 630)))
     scores = values(spark, [*good, " ".join(good * 20), *bad, " ".join(good + bad * 20)], model.score())
