@@ -6,7 +6,6 @@ import sqlite3
 import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
 from itertools import batched
 
 import pyarrow as pa
@@ -15,10 +14,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 Reader = Callable[..., Iterable[dict[str, object]]]
+Step = tuple[Reader, dict[str, pa.DataType]]
 
 # What malformed bytes can raise. Anything else is a fault of the job and fails the task.
 _FORMAT_ERRORS = (ValueError, LookupError, OverflowError, struct.error, zlib.error, sqlite3.Error)
 _BATCH_BYTES, _BATCH_ROWS = 4 << 20, 64
+# The rows of a small file take far more memory than their buffers say, so held parts are counted too.
+_BATCH_PARTS = 128
 
 
 def read_rows(files: DataFrame, reader: Reader, columns: dict[str, pa.DataType]) -> DataFrame:
@@ -28,9 +30,21 @@ def read_rows(files: DataFrame, reader: Reader, columns: dict[str, pa.DataType])
     long columns; those it leaves out are null. Each result row keeps its ``file``. Malformed
     bytes end that input with one row whose ``error`` says why, and such rows are passed on.
     """
-    schema = pa.schema({**columns, "error": pa.string()})
-    result = StructType([files.schema["file"], *from_arrow_schema(schema)])
-    return files.mapInArrow(partial(_read_batches, reader=reader, schema=schema), result)
+    return read_in_turn(files, (reader, columns))
+
+
+def read_in_turn(files: DataFrame, *steps: Step) -> DataFrame:
+    """:func:`read_rows` with each step on the rows of the one before, all in one Python worker per task."""
+    readers = [(reader, pa.schema({**columns, "error": pa.string()})) for reader, columns in steps]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for reader, schema in readers:
+            batches = _read_batches(batches, reader, schema)
+        yield from batches
+        # Workers outlive the task, and would otherwise hold on to its peak during later ones.
+        pa.default_memory_pool().release_unused()
+
+    return files.mapInArrow(read, StructType([files.schema["file"], *from_arrow_schema(readers[-1][1])]))
 
 
 def as_columns(rows: Iterable[dict]) -> Iterator[dict]:
@@ -44,18 +58,23 @@ def _read_batches(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         held, owners, size = [], [], 0
-        for index, arguments in enumerate(batch.drop_columns(["file"]).to_pylist()):
+        for index, arguments in enumerate(_as_dicts(batch.drop_columns(["file"]))):
             for rows in _read_one(reader, arguments, schema):
                 held.append(rows)
                 owners += [index] * rows.num_rows
                 size += rows.get_total_buffer_size()
-                if size >= _BATCH_BYTES:
+                if size >= _BATCH_BYTES or len(held) >= _BATCH_PARTS:
                     yield _with_files(held, batch.column("file").take(owners))
                     held, owners, size = [], [], 0
         if held:
             yield _with_files(held, batch.column("file").take(owners))
 
 
+def _as_dicts(batch: pa.RecordBatch) -> Iterator[dict]:
+    for start in range(0, batch.num_rows, _BATCH_ROWS):
+        yield from batch.slice(start, _BATCH_ROWS).to_pylist()
+
+
 def _read_one(reader: Reader, arguments: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     error = arguments.pop("error", None)
     if error is None:

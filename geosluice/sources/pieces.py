@@ -20,7 +20,7 @@ from geosluice.functions.sql import is_one_of
 from geosluice.operators.relational import summarize, union_all
 from geosluice.sources import geopackage, shapefile
 from geosluice.sources.access import Files
-from geosluice.sources.binary_rows import as_columns, read_rows
+from geosluice.sources.binary_rows import Step, as_columns, read_in_turn, read_rows
 from geosluice.sources.splitting import PLAN_COLUMNS, Piece, split_file
 
 # Pieces are small because Spark's XML parser slows down on long documents.
@@ -68,23 +68,25 @@ def pieces_of_values(name: str, parts: DataFrame, piece_bytes: int) -> DataFrame
 def pieces_of_files(name: str, parts: DataFrame, files: Files, piece_bytes: int, tasks: int, largest: int) -> DataFrame:
     """The pieces of ``(file, file_path)`` rows of one format, read by that many tasks."""
 
-    def planned(rows: DataFrame, plan: partial, columns: dict, number: str) -> DataFrame:
-        plans = read_rows(rows.repartition(tasks, "file"), plan, columns)
-        return plans.repartition(tasks, "file", number) if largest > piece_bytes else plans
+    def read(rows: DataFrame, plan: Step, number: str, fetch: Step) -> DataFrame:
+        rows = rows.repartition(tasks, "file")
+        if largest <= piece_bytes:
+            return read_in_turn(rows, plan, fetch)
+        return read_rows(read_rows(rows, *plan).repartition(tasks, "file", number), *fetch)
 
     if name == "shapefile":
         columns = {"shp": pa.string(), "dbf": pa.string(), **shapefile.PLAN_COLUMNS}
-        plans = planned(_bundles(parts, "file_path"), partial(_plan_shapefile, files, piece_bytes), columns, "first")
-        return read_rows(plans, partial(_read_shapefile, files), shapefile.SLICE_COLUMNS)
+        plan = partial(_plan_shapefile, files, piece_bytes), columns
+        fetch = partial(_read_shapefile, files), shapefile.SLICE_COLUMNS
+        return read(_bundles(parts, "file_path"), plan, "first", fetch)
     paths = parts.select("file", "file_path")
     if name == "geopackage":
-        columns = {"file_path": pa.string(), **geopackage.PLAN_COLUMNS}
-        plans = planned(paths, partial(_plan_geopackage, files, piece_bytes), columns, "first")
-        rows = read_rows(plans, partial(_read_geopackage, files), geopackage.ROW_COLUMNS)
+        plan = partial(_plan_geopackage, files, piece_bytes), {"file_path": pa.string(), **geopackage.PLAN_COLUMNS}
+        rows = read(paths, plan, "first", (partial(_read_geopackage, files), geopackage.ROW_COLUMNS))
         return _dealt(rows, "position") if largest > piece_bytes else rows
     columns = {"file_path": pa.string(), "piece": pa.int64(), **PLAN_COLUMNS}
-    plans = planned(paths, partial(_plan_document, files, name, piece_bytes), columns, "piece")
-    pieces = read_rows(plans, partial(_read_document, files), _PIECE_COLUMNS)
+    plan = partial(_plan_document, files, name, piece_bytes), columns
+    pieces = read(paths, plan, "piece", (partial(_read_document, files), _PIECE_COLUMNS))
     return pieces if largest > piece_bytes else pieces.drop("piece")
 
 

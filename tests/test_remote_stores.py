@@ -6,15 +6,18 @@ from email.message import Message
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
+import pyarrow as pa
 import pytest
 from pyarrow import fs
 from pyspark import cloudpickle
 
 from geosluice import FolderStore, NoFilesError, S3Settings, SyncConfig, Target
 from geosluice.queries.loads import sync_sources
+from geosluice.sources import binary_rows
 from geosluice.sources.access import Transport
+from geosluice.sources.parts import file_parts, with_parts
 from tests import builders as b
-from tests.support import assert_rows, put_files
+from tests.support import assert_rows, physical_plan, put_files
 
 SETTINGS = S3Settings("http://s3.example:9000", "made-up-key", "made-up-secret")
 SITE = "https://files.example/"
@@ -92,3 +95,22 @@ def test_source_and_target_take_the_same_settings(spark, monkeypatch):
     assert config.s3.for_spark(spark, "s3://tables/geo") == "s3a://tables/geo"
     assert S3Settings.of_session(spark, "s3a://tables/geo") == SETTINGS
     assert S3Settings.of_session(spark, "s3a://another/geo") == S3Settings()
+
+
+def test_small_files_are_planned_and_fetched_by_one_python_worker(spark, tmp_path):
+    put_files(tmp_path, {"a.json": b.places(1), "b.json": b.places(2)})
+    store = FolderStore(spark, tmp_path)
+    pieces = store.read_pieces(file_parts(with_parts(store.listing(), ["geojson"])))["geojson"]
+    assert physical_plan(pieces).count("MapInArrow") == 1
+    assert {row.file.source: row.file_bytes for row in pieces.collect()} == {
+        path.name: path.read_bytes() for path in tmp_path.iterdir()
+    }
+
+
+def test_a_reader_hands_on_tiny_results_before_they_pile_up():
+    batch = pa.record_batch({"file": range(3_000), "number": range(3_000)})
+    schema = pa.schema({"double": pa.int64(), "error": pa.string()})
+    results = list(binary_rows._read_batches(iter([batch]), lambda number: [{"double": [2 * number]}], schema))
+    assert max(result.num_rows for result in results) <= 128
+    expected = [{"file": n, "double": 2 * n, "error": None} for n in range(3_000)]
+    assert pa.Table.from_batches(results).to_pylist() == expected
