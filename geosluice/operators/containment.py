@@ -1,9 +1,10 @@
 """Which polygons cover which points, in the plane, by equi-joins and built-in expressions.
 
-Each polygon is entered in a grid whose cells are about half its size, so it takes at most nine
+Each polygon is entered in a grid whose cells are half to twice its size, so it takes at most nine
 cells whether it is a shed in degrees or a county in metres. A point looks into one cell of each
-grid in use. Only boxes meet there. A point inside a box is then tested against the edges of one
-horizontal strip of the polygon, so a long outline is neither copied nor walked for every point.
+grid in use, and is shuffled only to those that a bitmap does not know to be empty. Only boxes meet
+there. A point inside a box is then tested against the edges of one horizontal strip of the
+polygon, so a long outline is neither copied nor walked for every point.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from geosluice.functions.geometry import geometry_type
 from geosluice.functions.sql import let, literal
-from geosluice.operators.relational import lookup
+from geosluice.operators.relational import keep_where, likely_matches, lookup
 from geosluice.storage import Scratch
 
 # Cells stay wide enough, next to their distance from the origin, to be numbered exactly.
@@ -24,6 +25,8 @@ _SIDE = "((e[0] - x) * (e[3] - y) - (e[2] - x) * (e[1] - y))"
 _ON_EDGE = f"""y BETWEEN least(e[1], e[3]) AND greatest(e[1], e[3])
     AND x BETWEEN least(e[0], e[2]) AND greatest(e[0], e[2]) AND {_SIDE} = 0"""
 _CROSSES = f"(e[1] > y) != (e[3] > y) AND ({_SIDE} > 0) = (e[3] > e[1])"
+_ROLE = f"""CASE WHEN size(shape[0].coordinates) > 0 THEN CASE {geometry_type("shape")}
+    WHEN 'Point' THEN 'point' WHEN 'Polygon' THEN 'area' WHEN 'MultiPolygon' THEN 'area' END END"""
 
 
 def _edges(ring: str) -> str:
@@ -54,9 +57,9 @@ def covering_polygons(points: DataFrame, polygons: DataFrame, scope: Sequence[st
     finest = f"greatest(abs(min_x), abs(min_y), 1) * {literal(_FINEST_CELL)}"
     size = f"greatest(max_x / 2 - min_x / 2, max_y / 2 - min_y / 2, {finest})"
     boxed = polygons.selectExpr("*", *limits).selectExpr(
-        "*", f"int(ceil(log2({size}))) AS grid", "int(ceil(sqrt(size(flatten(rings))) / 4)) AS strips"
+        "*", f"2 * int(ceil(log2({size}) / 2)) AS grid", "int(ceil(sqrt(size(flatten(rings))) / 4)) AS strips"
     )
-    # A grid is a binary exponent, so there are about a thousand at most.
+    # A grid is an even binary exponent, so there are about five hundred at most.
     grids = [grid for (grid,) in boxed.select("grid").distinct().collect()]
 
     def cell(value: str) -> str:
@@ -73,6 +76,8 @@ def covering_polygons(points: DataFrame, polygons: DataFrame, scope: Sequence[st
     seekers = points.selectExpr("*", f"explode(cast({literal(grids)} AS array<int>)) AS grid").selectExpr(
         "*", f"{cell('x')} AS cell_x", f"{cell('y')} AS cell_y"
     )
+    cell_hash = "xxhash64(grid, cell_x, cell_y) AS cell_hash"
+    seekers = likely_matches(seekers.selectExpr("*", cell_hash), entries.selectExpr(cell_hash), "cell_hash")
     near = lookup(seekers, entries, [*scope, "grid", "cell_x", "cell_y"], "inner")
     in_box = near.where("x BETWEEN min_x AND max_x AND y BETWEEN min_y AND max_y")
     candidates = in_box.selectExpr(*points.columns, "polygon", f"{strip('y')} AS strip")
@@ -91,15 +96,20 @@ def covering_polygons(points: DataFrame, polygons: DataFrame, scope: Sequence[st
     return lookup(candidates, strips, [*key, "strip"], "inner").where(covers).select(*points.columns, "polygon")
 
 
+def points_and_areas(features: DataFrame) -> DataFrame:
+    """The rows that :func:`points_in_areas` uses, so that costly columns need not be made for the others."""
+    return keep_where(features, f"{_ROLE} IS NOT NULL")
+
+
 def points_in_areas(features: DataFrame, scratch: Scratch) -> DataFrame:
     """``(point, area)`` for every Point and area that covers it: rows of ``features``, the area without its shape.
 
     Areas are the rows whose ``shape`` is a Polygon or MultiPolygon. Coordinates compare as they
     are stored, without Z. Repeats on either side are kept, and ``area`` is null for a point in none.
     """
-    role = f"""CASE WHEN size(shape[0].coordinates) > 0 THEN CASE {geometry_type("shape")}
-        WHEN 'Point' THEN 'point' WHEN 'Polygon' THEN 'area' WHEN 'MultiPolygon' THEN 'area' END END"""
-    numbered = features.selectExpr("struct(*) AS feature", f"{role} AS role", "uuid() AS number")
+    numbered = features.selectExpr(
+        "struct(*) AS feature", f"{_ROLE} AS role", "monotonically_increasing_id() AS number"
+    )
     rows = scratch.stage(numbered.where("role IS NOT NULL"))
     points, areas = (
         rows.where(f"role = '{name}'").selectExpr(f"feature AS {name}", f"number AS {name}_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geosluice.functions.geometry import to_wkt
 from geosluice.functions.json_values import canonical_json
-from geosluice.operators.containment import points_in_areas
+from geosluice.operators.containment import points_and_areas, points_in_areas
 from geosluice.queries import DECIMALS
 from geosluice.queries.datasets import chosen_store
 from geosluice.sinks.target import Target
@@ -22,7 +22,7 @@ def join_points_to_areas(
     """Every point of every file, once for each building, zone, parcel or other area that it lies in."""
     store, target = chosen_store(spark, data_dir, folder), Target(spark, output)
     with Scratch(spark) as scratch:
-        features = decode_store(store, store.listing(scratch=scratch), scratch).features()
+        features = points_and_areas(decode_store(store, store.listing(scratch=scratch), scratch).features())
         records = features.selectExpr("file.source", "layer", f"{canonical_json('features')} AS features", "shape")
         joined = points_in_areas(records, scratch).selectExpr(
             "point.source",

@@ -11,7 +11,7 @@ from geosluice.operators.containment import covering_polygons
 from geosluice.queries import spatial, street_maps
 from tests import builders as b
 from tests.model import values as v
-from tests.support import assert_rows, physical_plan, put_files, write_table
+from tests.support import assert_rows, physical_plan, put_files, settings, write_table
 
 
 def write_extract(folder, nodes, ways, relations, kind):
@@ -48,6 +48,21 @@ def test_the_grid_join_equals_testing_every_pair(spark):
     assert "NestedLoop" not in physical_plan(found) and "Cartesian" not in physical_plan(found)
 
 
+def test_points_are_not_shuffled_to_cells_without_polygons(spark):
+    def shuffled_rows(node):
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(shuffled_rows(node.children().apply(n)) for n in range(node.children().size()))
+
+    polygons = [(n, [[[0.0, 0.0], [2.0**n, 0.0], [0.0, 2.0**n]]]) for n in range(10)]
+    points = spark.range(2_000).selectExpr("id * 5000D + 0.25 AS x", "0.25D AS y")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        found = covering_polygons(
+            points, spark.createDataFrame(polygons, "polygon int, rings array<array<array<double>>>")
+        )
+        assert sorted(found.collect()) == [(0.25, 0.25, n) for n in range(10)]
+        assert 0 < shuffled_rows(found._jdf.queryExecution().executedPlan()) < 500
+
+
 def test_points_find_the_areas_of_other_files(spark, tmp_path):
     overlapping = {"type": "MultiPolygon", "coordinates": [[b.square(0, 0, 2)[:-1]], [b.square(1, 1, 2)]]}
     points = [
