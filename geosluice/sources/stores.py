@@ -41,8 +41,8 @@ class FileStore(ABC):
         """``(file_path, file_id, modified_at, size_bytes)`` of the files near the globs.
 
         The listing holds every match and its sidecars, and may hold other files too.
-        Times are in whole seconds. ``file_id`` is unique within the listing. A store
-        that can change meanwhile stages it in ``scratch``, so all steps of a run see the same files.
+        Times are in whole seconds. ``file_id`` is unique within the listing. Given a
+        ``scratch``, it is staged there, so it is made once and all steps of a run see the same files.
         """
 
     @abstractmethod
@@ -86,7 +86,7 @@ class UploadStore(FileStore):
         events = uploads.selectExpr("file_path", upload.format("FALSE", "size_bytes")).union(
             doubtful.selectExpr("file_path", upload.format("TRUE", "length(file_bytes)"))
         )
-        return (
+        current = (
             summarize(events, ["file_path"], "max(upload) AS upload")
             .where("upload.size_bytes IS NOT NULL")
             .selectExpr(
@@ -98,6 +98,7 @@ class UploadStore(FileStore):
                 "upload.delivery",
             )
         )
+        return scratch.stage(current) if scratch else current
 
     def read(self, files: DataFrame) -> DataFrame:
         contents = self._uploads.selectExpr("file_id", "file_path", "file_bytes")

@@ -13,6 +13,7 @@ from geosluice.queries.loads import sync_numbered_layers
 from geosluice.sources import geopackage, osm_pbf, splitting
 from geosluice.sources.parts import file_parts, with_parts
 from geosluice.sources.tables import read_table, stream_table
+from geosluice.storage import Scratch
 from geosluice.streaming import files as streams
 from geosluice.streaming.sink import run_available
 from tests import builders as b
@@ -159,3 +160,12 @@ def test_only_the_bytes_of_chosen_uploads_leave_the_scan(spark, tmp_path):
     while node.nodeName() != "Exchange":
         node = node.children().head()
     assert "file_bytes" in node.output().toString() and node.metrics().apply("shuffleRecordsWritten").value() == 20
+
+
+def test_the_steps_of_a_run_share_one_listing_of_the_uploads(spark, tmp_path):
+    store = upload_store(spark, tmp_path, {"a.gpx": TRACE, "b.osm": STREET_MAP}, 1 << 20)
+    with Scratch(spark) as scratch:
+        listing = store.listing(scratch=scratch)
+        assert not any("geo_files" in path for path in listing.inputFiles())
+        assert sorted(column(listing, "file_path")) == ["a.gpx", "b.osm"]
+        assert sorted(listing.collect()) == sorted(store.listing().collect())
