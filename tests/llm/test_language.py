@@ -62,6 +62,15 @@ def test_the_whole_text_counts(spark, identifier):
     assert verdict.lang == "ol"
 
 
+def test_every_labelled_text_is_counted_once_however_many_there_are(spark):
+    texts = [f"{chr(0x4E00 + n // 200)}{chr(0x5E00 + n % 200)} ka" for n in range(21_000)]
+    docs = documents(spark, [*texts, texts[0], "unlabelled"])
+    fitted = fit_languages(docs.union(docs.where("doc_id < 9")), labels(spark, ["zh"] * 21_001, "string"))
+    grams, uses, _ = character_grams(pa.array(texts), 4)
+    for found, expected in zip(fitted.models["zh"], CharacterModel.from_counts(grams, np.bincount(uses))):
+        assert np.array_equal(found, expected)
+
+
 def test_texts_without_letters_are_undetermined(spark, identifier):
     for text, verdict in zip(ODD_TEXTS * 2, values(spark, ODD_TEXTS * 2, identifier.identify())):
         if any(map(str.isalpha, text or "")):
