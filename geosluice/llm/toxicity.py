@@ -21,12 +21,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from geosluice.llm.arrays import owners, run_offsets
+from geosluice.llm.arrays import blocks, owners, run_offsets
 from geosluice.llm.string_kernel import MAX_SKIPPED, Landmarks, WordMachine
-from geosluice.llm.texts import map_texts
+from geosluice.llm.texts import map_texts, utf8
 from geosluice.llm.training import SampleBound, binary_examples, fit_logistic, logistic
 
 _BLOCK_BYTES = 8 << 20
+# Joined runs take many times the memory of their text, and fitting runs in the submitting process.
+_CALIBRATION_BLOCK_BYTES = 512 << 10
 _LONGEST_WORD = 32
 _SPACED_LETTERS = re.compile(r"(?<!\w)(?:\w ){3,}\w(?!\w)")
 _LONG_RUN = re.compile(rf"\S{{{_LONGEST_WORD + 1},}}")
@@ -64,9 +66,7 @@ class ToxicityModel(NamedTuple):
         return map_texts(text, self._probabilities, "double", _BLOCK_BYTES)
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
-        words = split_words(texts)
-        margins = _bridged_margins(words, self.machine, self.reach)
-        return pa.array(logistic(_evidence(words, margins), self.calibration).round(5))
+        return pa.array(logistic(_evidence(texts, self.machine, self.reach), self.calibration).round(5))
 
 
 def fit_toxicity(
@@ -77,7 +77,9 @@ def fit_toxicity(
     Repeated texts count once, and other columns are ignored. Without examples of both labels the
     model gives all texts one score, which is at most 0.5, and just that for empty tables.
     """
-    return _fit(*binary_examples(docs, labels, bound))
+    model = _fit(*binary_examples(docs, labels, bound))
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -147,11 +149,13 @@ def _bridged_margins(words: Words, machine: WordMachine, reach: int) -> np.ndarr
     return margins
 
 
-def _evidence(words: Words, margins: np.ndarray) -> np.ndarray:
+def _evidence(texts: pa.Array, machine: WordMachine, reach: int) -> np.ndarray:
     """Per text, from 0 to 2: its worst word, its second worst, and the mean of its few worst.
 
     The few grow with the root of the length, as a long text has more chances of a false alarm.
     """
+    words = split_words(texts)
+    margins = _bridged_margins(words, machine, reach)
     places = np.flatnonzero(margins > -1)
     text, strength = np.searchsorted(words.texts, places, "right") - 1, np.minimum(margins[places], 1) + 1
     strength = strength[np.lexsort((-strength, text))] ** 2 / 2
@@ -163,10 +167,12 @@ def _evidence(words: Words, margins: np.ndarray) -> np.ndarray:
 
 def _fit(texts: pa.Array, toxic: np.ndarray, weights: np.ndarray) -> ToxicityModel:
     words = split_words(texts)
+    pa.default_memory_pool().release_unused()
     machine = _train_machine(words, toxic)
     toxic_sizes = pc.utf8_length(words.vocabulary).to_numpy()[machine.margins(words.vocabulary) > 0]
     reach = int(toxic_sizes.max(initial=0)) + MAX_SKIPPED
-    evidence = _evidence(words, _bridged_margins(words, machine, reach))
+    parts = [texts[rows] for rows in blocks(utf8(texts)[1], _CALIBRATION_BLOCK_BYTES)] or [texts]
+    evidence = np.vstack([_evidence(part, machine, reach) for part in parts])
     calibration = fit_logistic(evidence, toxic, weights, ridge=0.3)
     # However many of the examples are toxic, no text is convicted without evidence.
     calibration[-1] = min(calibration[-1], 0)

@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -97,3 +98,17 @@ def test_without_both_labels_all_texts_get_one_score(spark):
     assert score < 0.5
     wary = fit_toxicity(documents(spark, INSULTS), labels(spark, [1] * len(INSULTS)))
     assert values(spark, [None, prose(1)], wary.score()) == [0.5, 0.5]
+
+
+def test_fitting_never_holds_the_joined_runs_of_all_texts(spark):
+    short_words = [first + second for first in "bdfgk" for second in "aeiou"]
+    texts = [f"{prose(n, 2_000, short_words)} {'idiot' * (n % 2)}" for n in range(600)]
+    docs, known = documents(spark, texts), labels(spark, [n % 2 for n in range(600)])
+    tracemalloc.start()
+    try:
+        fitted = fit_toxicity(docs, known)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 25 * sum(map(len, texts))
+    assert [score >= 0.7 for score in values(spark, texts[:2], fitted.score())] == [False, True]
